@@ -1,0 +1,86 @@
+"""The few file operations that Spark's writers lack, on any file system Spark can reach."""
+
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+_COPY_BUFFER_BYTES = 1 << 16
+
+
+class Entry(NamedTuple):
+    """A file or folder inside a folder."""
+
+    name: str
+    n_bytes: int
+
+
+class FileSystem:
+    """The Hadoop file system that holds ``location``: local, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def is_file(self, path: str) -> bool:
+        return self._fs.isFile(self._path(path))
+
+    def count_entries(self, folder: str) -> int:
+        """How many entries a folder has; 0 if it does not exist."""
+        return len(self._fs.listStatus(self._path(folder))) if self.exists(folder) else 0
+
+    def entries(self, folder: str, prefix: str = "") -> list[Entry]:
+        """The entries of a folder whose names start with ``prefix``, by name."""
+        statuses = self._fs.listStatus(self._path(folder))
+        found = (Entry(status.getPath().getName(), status.getLen()) for status in statuses)
+        return sorted(entry for entry in found if entry.name.startswith(prefix))
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small UTF-8 file, which must not exist yet."""
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def concatenate(self, sources: list[str], target: str) -> None:
+        """Create ``target`` from the bytes of ``sources``, through a fixed buffer."""
+        copy_bytes = getattr(self._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+        output = self._fs.create(self._path(target), False)
+        try:
+            for source in sources:
+                stream = self._fs.open(self._path(source))
+                try:
+                    copy_bytes(stream, output, _COPY_BUFFER_BYTES)
+                finally:
+                    stream.close()
+        finally:
+            output.close()
+
+    def publish(self, source: str, target: str) -> None:
+        """Give a finished file or folder its final name, which must still be free."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        destination = self._path(target)
+        self._fs.mkdirs(destination.getParent())
+        if not self._fs.rename(self._path(source), destination):
+            raise OSError(f"could not rename {source} to {target}")
+
+    def discard_at_exit(self, folder: str) -> None:
+        """Remove a working folder that this run created, when the application ends."""
+        self._fs.deleteOnExit(self._path(folder))
