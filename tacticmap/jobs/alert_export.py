@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacticmap.functions.labels import artifact_name, export_name
@@ -50,15 +50,24 @@ def answer_searches(
 ) -> DataFrame:
     """Answer a table of search requests, and return one row about each.
 
-    Writes ``pages``, with the alerts on each request's first page, and ``rejected_requests``.
+    Writes ``rejected_requests``, ``pages`` with the position and id of each alert on a request's
+    first page, and ``alerts`` with those alerts in full. An alert is on many pages, but is written
+    only once; ``read_page`` puts a page together.
     """
     checked = validate_requests(requests)
     answers = answer_requests(checked, alerts, page_size)
-    shown = alerts.join(answers.pages.select("id").distinct(), "id", "left_semi")
-    pages = answers.pages.join(latest_per_key(shown, ["id"], ["last_update_time"]), "id")
+    current = latest_per_key(alerts, ["id"], ["last_update_time"])
+    shown = current.join(answers.pages.select("id").distinct(), "id", "left_semi")
     side_by_side(
         alerts.sparkSession,
-        lambda: pages.write.parquet(f"{output}/pages"),
+        lambda: answers.pages.write.parquet(f"{output}/pages"),
+        lambda: shown.write.parquet(f"{output}/alerts"),
         lambda: quarantine(checked.where("rejection IS NOT NULL"), f"{output}/rejected_requests"),
     )
     return answers.summary
+
+
+def read_page(spark: SparkSession, output: str, request_id: int) -> DataFrame:
+    """The alerts that ``answer_searches`` saved for one request, newest first."""
+    page = spark.read.parquet(f"{output}/pages").where(F.col("request_id") == request_id)
+    return page.join(spark.read.parquet(f"{output}/alerts"), "id").orderBy("position")

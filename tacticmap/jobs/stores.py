@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from tacticmap.functions.labels import run_stamp
 from tacticmap.jobs.intake import load_answers, load_catalogs, load_exports
+from tacticmap.jobs.steps import write_once
 from tacticmap.operators.catalog import compare_catalogs, drop_revoked
 from tacticmap.sources.catalog_files import catalog_entries, newest_release
 from tacticmap.sources.tables import KeyedTable, Load, Table
 from tacticmap.sources.workspace import materialize
 
 _SEED = Load("stored rows")
+_RELEASES = "releases"
 
 
 def _quarantine_path(folder: str) -> str:
@@ -83,41 +85,52 @@ class ReportStore:
 
 
 class CatalogStore:
-    """The technique catalog. ``table`` holds its live entries, and ``revoked`` the others."""
+    """The technique catalog. ``table`` holds the live entries of the edition in use.
+
+    Each edition is also kept whole under ``editions``, as the basis for the next comparison.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.folder = folder
         self.table = Table(spark, f"{folder}/techniques")
-        self.revoked = Table(spark, f"{folder}/revoked_techniques")
 
     def seed(self, catalog: DataFrame) -> None:
         """Start from the stored catalog, unless the store has one already."""
         if not self.table.version():
-            self._replace(catalog)
+            self._switch_to(catalog, None)
 
     def refresh(self, files: DataFrame) -> DataFrame:
         """Switch to the newest readable download, and return what that changed per technique.
 
-        Without a readable download the store stays as it is, and the result has no rows.
+        Without a readable download newer than the edition in use, the store stays as it is and the
+        result has no rows.
         """
-        newest = newest_release(load_catalogs(files, _quarantine_path(self.folder)))
-        release = newest.select("release_id").first()
+        in_use = self.table.loads().get(_RELEASES)
+        downloads = load_catalogs(files, _quarantine_path(self.folder))
+        if in_use is not None:
+            downloads = downloads.where(F.col("release_id") > in_use)
+        newest = newest_release(downloads)
+        release_id = newest.agg(F.max("release_id")).first()[0]
         new = catalog_entries(newest).drop("position")
-        if self.table.version():
-            old = self.table.read().unionByName(self.revoked.read(), allowMissingColumns=True)
-        else:
-            old = new.limit(0)
+        old = self.spark.read.parquet(self._edition(in_use)) if self.table.version() else new.limit(0)
 
-        release_id = F.lit(release.release_id if release else None).cast("bigint")
         changes = compare_catalogs(old, new).select(
-            "technique_id", release_id.alias("release_id"), "status", "renamed", "tactics_changed"
+            "technique_id",
+            F.lit(release_id).cast("bigint").alias("release_id"),
+            "status",
+            "renamed",
+            "tactics_changed",
         )
-        if not release:
+        if release_id is None:
             return changes.limit(0)
-        self._replace(new)
+        self._switch_to(new, release_id)
         return changes
 
-    def _replace(self, catalog: DataFrame) -> None:
-        # The table that readers use changes last, so any failure leaves it as it was.
-        self.revoked.replace(catalog.where("revoked"))
-        self.table.replace(drop_revoked(catalog))
+    def _edition(self, release_id: int | None) -> str:
+        return f"{self.folder}/editions/{'seed' if release_id is None else release_id}"
+
+    def _switch_to(self, catalog: DataFrame, release_id: int | None) -> None:
+        write_once(self.spark, self._edition(release_id), catalog.write.parquet)
+        load = None if release_id is None else Load(_RELEASES, release_id)
+        self.table.replace(drop_revoked(catalog), load)

@@ -9,8 +9,8 @@ from tacticmap.sources.workspace import materialize
 
 HISTORY_DAYS = 28
 
-# A short history is filled up with this many days, and technique sightings, of a typical peer.
-PRIOR_DAYS = 3
+# A short history is filled up with this many alerts, and technique sightings, of a typical peer.
+PRIOR_ALERTS = 3
 PRIOR_SIGHTINGS = 10
 
 _DEVICE_DAY = ["org_key", "device_id", "create_date"]
@@ -22,12 +22,14 @@ def unusual_device_days(
 ) -> DataFrame:
     """Score every UTC date on which a device has current analytics alerts.
 
-    The day is held against two expectations: the device's *own* previous ``history_days``, and its
-    *peers*, the organisation's other devices with alerts that day. Against each there is a surprise
-    for the volume (a Poisson log-likelihood ratio, counted only for an excess) and one for the mix
-    of techniques (their relative entropy). ``score`` is the geometric mean of the own and the peer
-    surprise, so that neither a device that is always noisy nor a day that is bad for the whole
-    organisation ranks high. ``odd_technique_id`` adds most to the own surprise.
+    The day is held against two expectations. The *peer* one is what the organisation's other devices
+    with alerts typically show that day. The *own* one is what the device showed in the previous
+    ``history_days``, with its volume scaled to how busy the peers are today.
+
+    Against each there is a surprise for the volume (a Poisson log-likelihood ratio, counted only for
+    an excess) and one for the mix of techniques (their relative entropy). ``score`` is the geometric
+    mean of the own and the peer surprise, so that neither a device that is always noisy nor a day
+    that is bad for everyone ranks high. ``odd_technique_id`` adds most to the own surprise.
     """
 
     def earlier(value: str, *keys: str) -> str:
@@ -56,11 +58,7 @@ def unusual_device_days(
             F.expr("sum(ln(n_alerts)) AS org_log_alerts"),
             F.expr("sum(sightings) AS org_sightings"),
         )
-        .selectExpr(
-            "*",
-            f"""least(datediff(create_date, min(create_date) OVER (PARTITION BY org_key)),
-                      {history_days}) AS days_known""",
-        )
+        .selectExpr("*", f"{earlier('exp(org_log_alerts / org_devices)', 'org_key')} AS past_typical")
     )
     days = (
         volumes.selectExpr(
@@ -73,7 +71,7 @@ def unusual_device_days(
             "*",
             "exp(coalesce(try_divide(org_log_alerts - ln(n_alerts), org_devices - 1), 0))"
             " AS peer_expected",
-            f"(past_alerts + {PRIOR_DAYS} * peer_expected) / (days_known + {PRIOR_DAYS})"
+            f"peer_expected * (past_alerts + {PRIOR_ALERTS}) / (past_typical + {PRIOR_ALERTS})"
             " AS own_expected",
         )
     )

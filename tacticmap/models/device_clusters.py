@@ -54,7 +54,8 @@ def cluster_devices_by_tactic(
             "transform(tactics, tactic -> coalesce(counts[tactic] / total, 0D)) AS mix",
         )
     )
-    if devices.isEmpty():
+    # MLlib's k-means fails unless it has two different points.
+    if not devices.selectExpr("min(mix) != max(mix)").first()[0]:
         assigned = devices.withColumn("cluster", F.lit(0))
     else:
         points = devices.withColumn("features", array_to_vector("mix"))

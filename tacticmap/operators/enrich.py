@@ -11,7 +11,12 @@ enriched where they are read.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tacticmap.functions.techniques import alert_tokens, extract_ttp_technique, token_codes
+from tacticmap.functions.techniques import (
+    TOKEN_MARKER,
+    alert_tokens,
+    extract_ttp_technique,
+    token_codes,
+)
 from tacticmap.operators.catalog import technique_tactic_bridge, usable_techniques
 from tacticmap.operators.search import filter_alert_type
 from tacticmap.operators.versions import current_alerts
@@ -41,11 +46,15 @@ def flatten_indicators(alerts: DataFrame) -> DataFrame:
     """
     require_columns(alerts, ["threat_indicators"], "alerts")
     fields = alerts.schema["threat_indicators"].dataType.elementType.names
+    # Exploding only the tokens, and looking the other fields up, lets a scan skip the hashes, which
+    # are most of an alert's bytes, whenever nothing downstream uses them.
+    values = {name: f"threat_indicators[indicator_pos].{quoted(name)}" for name in fields}
+    values["ttps"] = "_ttps"
     return alerts.selectExpr(
-        "*", "posexplode(threat_indicators) AS (indicator_pos, _indicator)"
+        "*", "posexplode(threat_indicators.ttps) AS (indicator_pos, _ttps)"
     ).selectExpr(
-        "* EXCEPT (threat_indicators, _indicator)",
-        *(f"_indicator.{quoted(name)} AS {quoted('threat_indicators_' + name)}" for name in fields),
+        "* EXCEPT (threat_indicators, _ttps)",
+        *(f"{value} AS {quoted('threat_indicators_' + name)}" for name, value in values.items()),
     )
 
 
@@ -68,7 +77,10 @@ def enrich_alerts(tokens: DataFrame, bridge: DataFrame) -> DataFrame:
     clashes = {name: f"{name}_x" for name in set(tokens.columns) & set(bridge.columns)}
     if clashes:
         tokens = tokens.withColumnsRenamed(clashes)
-    return tokens.join(bridge, F.expr("mitre_technique = technique_id"))
+    # On a key that can be null, Spark would add a filter that extracts every id again.
+    marked = tokens.where(f"contains(threat_indicators_ttps, '{TOKEN_MARKER}')")
+    named = bridge.where("technique_id != ''")
+    return marked.join(named, F.expr("coalesce(mitre_technique, '') = technique_id"))
 
 
 def build_facts(alerts: DataFrame, catalog: DataFrame) -> DataFrame:

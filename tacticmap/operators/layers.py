@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tacticmap.functions.labels import alert_action_label, join_values
+from tacticmap.operators.joins import join_on_hot_keys
 from tacticmap.operators.ordering import top_per_group
 from tacticmap.operators.watchlist import (
     distinct_report_ids,
@@ -125,7 +126,7 @@ def layer_devices(facts: DataFrame) -> DataFrame:
     names = devices_by_technique(facts)
     totals = names.groupBy(*entry).agg(F.expr("count(device_name) AS n_devices"))
     return (
-        names.join(totals, entry)
+        join_on_hot_keys(names, totals, entry)
         .where("device_name IS NOT NULL OR n_devices = 0")
         .selectExpr(*entry, "device_name", "1L AS score", "n_devices")
     )
@@ -142,7 +143,8 @@ def layer_sensor_action(facts: DataFrame) -> DataFrame:
     totals = labels.groupBy("technique_id").agg(
         F.expr("count(*) AS score"), F.expr("sum(n_facts) AS all_facts")
     )
-    return labels.join(max_score(totals, "all_facts"), "technique_id").drop("n_facts", "all_facts")
+    scored = join_on_hot_keys(labels, max_score(totals, "all_facts"), ["technique_id"])
+    return scored.drop("n_facts", "all_facts")
 
 
 def layer_alert_count(facts: DataFrame) -> DataFrame:
@@ -151,7 +153,7 @@ def layer_alert_count(facts: DataFrame) -> DataFrame:
     totals = ids.groupBy("technique_id").agg(
         F.expr("sum(repeats) AS score"), F.expr("count(*) AS distinct_score")
     )
-    return ids.join(max_score(totals), "technique_id")
+    return join_on_hot_keys(ids, max_score(totals), ["technique_id"])
 
 
 def as_items(

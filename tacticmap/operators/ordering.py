@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tacticmap.operators.joins import broadcast_if_small
 from tacticmap.sources.workspace import checkpoint
 
 Order = Sequence[Column | str]
@@ -64,7 +65,7 @@ def with_position(
     )
     return (
         sliced.selectExpr("*", _run(keys))
-        .join(offsets, "_run")
+        .join(broadcast_if_small(offsets), "_run")
         .withColumn(name, F.expr("_serial + _offset"))
         .drop("_run", "_slice", "_serial", "_offset")
     )
@@ -99,10 +100,12 @@ def with_preceding(
         .selectExpr(_run(keys), *carried, f"count(*) {_earlier(keys, '_slice')} AS _n_earlier")
         .where("_n_earlier > 0")
     )
+    # Only a slice's first key can have begun in an earlier slice, so there is at most one carry per
+    # shuffle partition, whatever the size of the data.
     return (
         sliced.selectExpr("*", _run(keys))
         .selectExpr("*", *local)
-        .join(carries, "_run", "left")
+        .join(F.broadcast(carries), "_run", "left")
         .withColumns(results)
         .drop("_slice", "_serial", *carries.columns)
     )

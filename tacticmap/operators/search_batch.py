@@ -51,17 +51,23 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
 
 def answer_requests(requests: DataFrame, alerts: DataFrame, page_size: int = PAGE_SIZE) -> Answers:
-    """Search the current alerts for each row that ``validate_requests`` returned."""
-    timeline = _numbered_timeline(requests.where("rejection IS NULL"), alerts)
+    """Search the current alerts for each row that ``validate_requests`` returned.
+
+    Equal requests are one search, which is run once.
+    """
+    criteria = "struct(org_key, alert_type, lookback_days, unix_micros(requested_at))"
+    requests = requests.selectExpr("*", f"unhex(md5(to_json({criteria}))) AS search")
+    searches = requests.where("rejection IS NULL").select(
+        "search", "org_key", "alert_type", "lookback_days", "requested_at"
+    )
+    timeline = _numbered_timeline(searches.distinct(), alerts)
     ranges = materialize(
-        timeline.where("request_id IS NOT NULL")
-        .groupBy("request_id", *_FEED)
+        timeline.where("search IS NOT NULL")
+        .groupBy("search", *_FEED)
         .agg(F.expr("min(number) AS low"), F.expr("max(number) AS high"))
         .where("high > low")
     )
-    numbered = timeline.where("request_id IS NULL").select(
-        *_FEED, "number", "id", "first_event_time"
-    )
+    numbered = timeline.where("search IS NULL").select(*_FEED, "number", "id", "first_event_time")
     longest = ranges.agg(F.expr("max(high - low)")).first()[0] or 0
     sizes = _block_sizes(page_size, longest)
     candidates = (
@@ -69,12 +75,9 @@ def answer_requests(requests: DataFrame, alerts: DataFrame, page_size: int = PAG
         .join(_block_pages(numbered, sizes, page_size), [*_FEED, "block_size", "block"])
         .where("number >= low AND number < high")
     )
-    pages = materialize(
-        _first_page(candidates, ["request_id"], page_size).selectExpr(
-            "request_id", "bigint(position) AS position", "id"
-        )
-    )
-    return Answers(_summary(requests, ranges, pages), pages)
+    pages = materialize(_first_page(candidates, ["search"], page_size).select("search", "position", "id"))
+    by_request = requests.select("request_id", "search").join(pages, "search").drop("search")
+    return Answers(_summary(requests, ranges, pages), by_request)
 
 
 def _numbered_timeline(requests: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -93,12 +96,12 @@ def _numbered_timeline(requests: DataFrame, alerts: DataFrame) -> DataFrame:
     lookback = f"least(lookback_days, {_LONGEST_LOOKBACK_DAYS}) * {DAY}"
     ends = requests.withColumn("type", F.explode(types)).selectExpr(
         *_FEED,
-        "request_id",
+        "search",
         f"""stack(2, unix_micros(requested_at) - {lookback}, -1, unix_micros(requested_at), 1)
             AS (moment, side)""",
     )
     timeline = searchable.unionByName(ends, allowMissingColumns=True)
-    order = ["moment", "side", "id", "request_id"]
+    order = ["moment", "side", "id", "search"]
     return materialize(with_preceding(timeline, _FEED, order, {"number": ("sum", "int(side = 0)")}))
 
 
@@ -155,15 +158,15 @@ def _covering_blocks(ranges: DataFrame, sizes: list[int]) -> DataFrame:
 
 
 def _summary(requests: DataFrame, ranges: DataFrame, pages: DataFrame) -> DataFrame:
-    found = ranges.groupBy("request_id").agg(F.expr("sum(high - low) AS num_found"))
-    returned = pages.groupBy("request_id").agg(
+    found = ranges.groupBy("search").agg(F.expr("sum(high - low) AS num_found"))
+    returned = pages.groupBy("search").agg(
         F.expr("count(*) AS n_returned"),
         F.expr("min_by(id, position) AS first_id"),
         F.expr("max_by(id, position) AS last_id"),
     )
     return (
-        requests.join(found, "request_id", "left")
-        .join(returned, "request_id", "left")
+        requests.join(found, "search", "left")
+        .join(returned, "search", "left")
         .selectExpr(
             "request_id",
             "if(rejection IS NULL, 'done', 'rejected') AS status",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tacticmap.functions.text import template_words
 from tacticmap.operators.enrich import alert_techniques
 from tacticmap.operators.graphs import connected_components
+from tacticmap.operators.joins import join_on_hot_keys
 from tacticmap.operators.spread import rarely_shared
 from tacticmap.operators.versions import current_alerts
 from tacticmap.sources.workspace import materialize
@@ -60,10 +61,10 @@ def similar_devices(
         .agg(F.expr(f"ceil(count(*) / {block_size}) AS n_blocks"))
         .where("n_blocks > 1")
     )
-    smaller = smaller.join(crowded, "signature", "left").selectExpr(
+    smaller = join_on_hot_keys(smaller, crowded, ["signature"], "left").selectExpr(
         "signature", "x", "pmod(xxhash64(x.device_id), coalesce(n_blocks, 1)) AS block"
     )
-    larger = larger.join(crowded, "signature", "left").selectExpr(
+    larger = join_on_hot_keys(larger, crowded, ["signature"], "left").selectExpr(
         "signature", "y", "explode(sequence(0L, coalesce(n_blocks, 1) - 1)) AS block"
     )
     shared = " + ".join(f"bit_count(x.{mask} & y.{mask})" for mask in masks)
@@ -174,7 +175,7 @@ def similar_alert_groups(alerts: DataFrame, threshold: Fraction = MIN_SIMILARITY
         F.expr("max(first_event_time) AS last_seen"),
     )
     members = grouped.select("id", "org_key", "program", "component")
-    return members.join(groups, "component").drop("component")
+    return join_on_hot_keys(members, groups, ["component"]).drop("component")
 
 
 def _wording_links(wordings: DataFrame, threshold: Fraction) -> DataFrame:
@@ -204,7 +205,7 @@ def _wording_links(wordings: DataFrame, threshold: Fraction) -> DataFrame:
         .where("n > 1")
     )
     return (
-        buckets.join(hubs, "bucket")
+        join_on_hot_keys(buckets, hubs, ["bucket"])
         .selectExpr("behaviour AS src", "dst")
         .where("src != dst")
         .distinct()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tacticmap.functions.times import SECOND, utc_date
 from tacticmap.operators.catalog import facts_per_token
-from tacticmap.operators.enrich import ttp_tokens
+from tacticmap.operators.enrich import enrich_alerts, ttp_tokens
 from tacticmap.operators.search import LOOKBACK_DAYS
 from tacticmap.operators.spread import indicator_hashes
 from tacticmap.operators.versions import current_alerts
@@ -35,8 +35,7 @@ def approx_technique_reach(alerts: DataFrame, catalog: DataFrame) -> DataFrame:
         "approx_hashes": "lower(threat_indicators_sha256)",
     }
     return (
-        ttp_tokens(alerts)
-        .join(facts_per_token(catalog), F.expr("mitre_technique = technique_id"))
+        enrich_alerts(ttp_tokens(alerts), facts_per_token(catalog))
         .groupBy("technique_id")
         .agg(
             F.expr("sum(weight) AS n_facts"),

@@ -175,6 +175,8 @@ WHERE EXISTS (FROM entries)
 UNION ALL
 SELECT if(count(*) > 0, 'maxValue', 'legendItems'), coalesce(max(score)::VARCHAR, '[]') FROM entries
 UNION ALL
+SELECT 'techniques', '[]' WHERE NOT EXISTS (FROM entries)
+UNION ALL
 SELECT 'techniques.' || i || '.' || unnest(
            ['techniqueID', 'score', 'color', 'comment', 'enabled', 'metadata', 'showSubtechniques']),
        unnest([technique_id, score::VARCHAR, '', '', 'true', '[]', 'false'])

@@ -92,6 +92,8 @@ WATCHLIST_LAYER_DOCUMENT_SQL = f"""
 SELECT * FROM (VALUES {COMMON_LEAVES}, ('description', 'watchlist'), ('version', '4.1'),
                       ('gradient.colors.1', '#7F35B2'), ('legendItems', '[]')) AS leaves(path, value)
 UNION ALL
+SELECT 'techniques', '[]' WHERE NOT EXISTS ({LAYER_WATCHLIST_SQL})
+UNION ALL
 SELECT 'techniques.' || i || '.' || unnest(
            ['techniqueID', 'score', 'color', 'comment', 'enabled', 'metadata', 'showSubtechniques']),
        unnest([technique_id, '1', '', '', 'true', '', 'false'])

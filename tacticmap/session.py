@@ -15,11 +15,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # A JSON object that repeats a key is read by its last value instead of being set aside.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Stream state can outgrow the heap, so it is kept on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

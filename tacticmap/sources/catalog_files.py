@@ -27,7 +27,8 @@ def unpack_catalogs(files: DataFrame, schema: StructType = CATALOG_ENTRY) -> Dat
     return (
         files.withColumn("document", parse_document("body"))
         .withColumn("entries", typed_value("document", ArrayType(schema)))
-        .select("release_id", "downloaded_at", "file", "entries", problem.alias("problem"))
+        .withColumn("problem", problem)
+        .drop("body", "document")
     )
 
 
@@ -39,7 +40,7 @@ def unreadable_catalogs(downloads: DataFrame) -> DataFrame:
 def newest_release(downloads: DataFrame) -> DataFrame:
     """The newest readable one of the unpacked downloads: one row, or none."""
     readable = downloads.where("problem IS NULL")
-    return readable.orderBy(F.desc("release_id"), F.desc("file")).limit(1)
+    return readable.orderBy(F.desc("release_id"), F.desc("entries")).limit(1)
 
 
 def catalog_entries(downloads: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ EXTRAS = "extra_fields"
 MAX_EXTRA_COLUMNS = 500
 
 _FILE_OPTIONS = {"wholetext": "true", "recursiveFileLookup": "true"}
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_documents(

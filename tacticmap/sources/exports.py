@@ -65,7 +65,7 @@ def unpack_exports(
     """
     elements = (
         open_exports(files)
-        .selectExpr("export_id", "file", "problem", "results", "if(problem IS NULL, NULL, body) raw")
+        .selectExpr("* EXCEPT (body, document)", "if(problem IS NULL, NULL, body) AS raw")
         .selectExpr("* EXCEPT (results)", "posexplode_outer(results) AS (position, element)")
         .where("position IS NOT NULL OR problem IS NOT NULL")
         .withColumn("alert", typed_value("element", schema))
@@ -91,9 +91,7 @@ def accepted_alerts(unpacked: DataFrame) -> DataFrame:
 
 def rejected_exports(unpacked: DataFrame) -> DataFrame:
     """The files and alerts that ``unpack_exports`` set aside, with the reason and their text."""
-    return unpacked.where("problem IS NOT NULL").selectExpr(
-        "export_id", "file", "position", "problem", "raw"
-    )
+    return unpacked.where("problem IS NOT NULL").drop("alert", EXTRAS)
 
 
 def read_alert_export(spark: SparkSession, path: str, schema: StructType = ALERT) -> DataFrame:

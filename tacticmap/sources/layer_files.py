@@ -40,6 +40,7 @@ MAX_JOINED_BYTES = 256 << 20
 _REPEATS_PER_ROW = 1_000
 _DOCUMENT_DEPTH = 5
 _GAP = "<gap>"
+_ESCAPED_COMMA = r"\u002c"
 _NAME_START = '{\n    "name": '
 _ENTRY_INDENT = " " * 8
 _FIELD_START = "\n" + " " * 12
@@ -109,7 +110,7 @@ def _escaped(column: str) -> Column:
 
 def _text_field(key: str, column: str) -> Column:
     """An entry's field, or nothing if it is null. Only evidence may hold a plain comma."""
-    value = F.replace(_escaped(column), F.lit(","), F.lit(r","))
+    value = F.replace(_escaped(column), F.lit(","), F.lit(_ESCAPED_COMMA))
     return F.coalesce(F.concat(F.lit(f'{_FIELD_START}"{key}": "'), value, F.lit('",')), F.lit(""))
 
 
@@ -251,7 +252,7 @@ def _assemble(
     parts = files.entries(draft, "part-") if files.exists(draft) else []
     parts.sort(key=lambda part: [int(n) for n in re.findall(r"(?:^part-|[.-]c)(\d+)[.-]", part.name)])
     head, tail = _frame(kind, has_entries=bool(parts))
-    quoted_name = json.dumps(name, ensure_ascii=False).replace(",", r",")
+    quoted_name = json.dumps(name, ensure_ascii=False).replace(",", _ESCAPED_COMMA)
     files.write_text(f"{draft}/head", f"{_NAME_START}{quoted_name}{head}")
     files.write_text(f"{draft}/tail", f"{tail}\n")
     pieces = [f"{draft}/{piece}" for piece in ("head", *(part.name for part in parts), "tail")]

@@ -7,6 +7,7 @@ and no data is ever deleted. A table has one writer at a time.
 """
 
 import json
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
@@ -70,9 +71,6 @@ class Table:
         """The number of the last load applied, per source."""
         return self._manifest()["loads"]
 
-    def has_load(self, load: Load) -> bool:
-        return _holds(self._manifest(), load)
-
     def days(self) -> set[date | None]:
         """The days that have rows."""
         names = {segment["day"] for segment in self._manifest()["segments"]}
@@ -245,7 +243,7 @@ class KeyedTable(Table):
 
 
 def _holds(manifest: dict, load: Load | None) -> bool:
-    return load is not None and manifest["loads"].get(load.source, -1) >= load.number
+    return load is not None and manifest["loads"].get(load.source, -math.inf) >= load.number
 
 
 def _day_names(days: Iterable[date | None]) -> set[str]:

@@ -5,7 +5,8 @@ job has to remember lies either in tables split by day, of which a batch reads o
 touches, or in Spark's state store, where a batch touches only its own keys.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +14,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tacticmap.sources.tables import Load, Table
 
+_DISK_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob:
     """A stream that keeps ``table`` current, with its checkpoint and tables in one folder.
 
     Each table records the last batch it took, so a batch that Spark repeats after a stop is applied
-    exactly once.
+    exactly once. A job with ``large_state`` keeps it in RocksDB, unless the session says otherwise.
     """
 
     output_mode = "append"
+    large_state = False
     table: Table
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -47,14 +56,15 @@ class StreamJob:
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"5 minutes"``, or by default until the backlog is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(rows)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
-            .start()
         )
+        with _defaults(self.spark, _DISK_STATE_SETTINGS if self.large_state else {}):
+            return writer.start()
 
     def catch_up(self, rows: DataFrame) -> DataFrame:
         """Take in all that has arrived since the last run, and return the result."""
@@ -71,6 +81,19 @@ class StreamJob:
             prepared.unpersist()
 
 
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset settings for a moment; a stream copies the session's settings as it starts."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def with_novelty(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate a stream by ``keys``, for update mode, adding ``is_new`` in a key's first batch.
 

@@ -29,7 +29,7 @@ class ScoreLayer(StreamJob):
 
     output_mode = "complete"
 
-    def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame, project: str):
+    def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame, project: str = "live"):
         super().__init__(spark, folder)
         self.catalog = catalog
         self.project = project
@@ -158,6 +158,7 @@ class WatchlistCoverage(StreamJob):
     """
 
     output_mode = "update"
+    large_state = True
 
     def __init__(self, spark: SparkSession, folder: str, reports: DataFrame):
         super().__init__(spark, folder)

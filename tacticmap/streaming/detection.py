@@ -20,6 +20,7 @@ class HighSeverityFeed(StreamJob):
     """Appends one notice per severe alert and technique, in the batch where it first qualifies."""
 
     output_mode = "update"
+    large_state = True
 
     def __init__(
         self, spark: SparkSession, folder: str, catalog: DataFrame, minimum: int = HIGH_SEVERITY

@@ -34,8 +34,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    assert _layout(actual) == _layout(expected)
-    assert actual.num_rows == expected.num_rows
+    assert _layout(actual) == _layout(expected), f"{_layout(actual)} is not {_layout(expected)}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     order = [(name, "ascending") for name, kind in _layout(actual) if kind != "double"]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name, kind in _layout(actual):
