@@ -20,8 +20,11 @@ from pyspark.sql.types import (
 
 from tacticmap.schemas import quoted
 
-_LOCAL_TIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?"
+# The parts of an ISO 8601 time. Seconds and zone may be left out, and then mean 0 and UTC.
+_MINUTE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"
+_SECONDS = ":[0-9]{2}([.][0-9]+)?"
 _ZONE = "(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
+
 _END_MARK = "tacticmap: end of document"
 
 
@@ -93,8 +96,10 @@ def _typed_sql(value: str, data_type: DataType) -> str:
         case TimestampType():
             text = f"try_cast({value} AS string)"
             return f"""try_cast(CASE
-                WHEN {text} RLIKE '{_LOCAL_TIME}{_ZONE}$' THEN {text}
-                WHEN {text} RLIKE '{_LOCAL_TIME}$' THEN concat({text}, 'Z')
+                WHEN {text} RLIKE '{_MINUTE}{_SECONDS}{_ZONE}$' THEN {text}
+                WHEN {text} RLIKE '{_MINUTE}{_SECONDS}$' THEN concat({text}, 'Z')
+                WHEN {text} RLIKE '{_MINUTE}{_ZONE}$' THEN overlay({text}, ':00', 17, 0)
+                WHEN {text} RLIKE '{_MINUTE}$' THEN concat({text}, ':00Z')
             END AS timestamp)"""
         case ArrayType():
             element = _typed_sql("element", data_type.elementType)

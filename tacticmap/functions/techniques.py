@@ -43,8 +43,12 @@ def alert_tokens(indicators: str = "threat_indicators") -> Column:
     return F.flatten(F.array_compact(f"{indicators}.ttps"))
 
 
-def token_codes(tokens: Column | str) -> Column:
-    """The distinct ids that a list of tokens embeds, whether or not a catalog lists them."""
+def embedded_codes(tokens: Column | str) -> Column:
+    """The ids that a list of tokens embeds, with repeats, whether or not a catalog lists them."""
     marked = F.filter(tokens, lambda token: token.contains(TOKEN_MARKER))
-    codes = F.transform(marked, lambda token: F.regexp_extract(token, TOKEN_PATTERN, 1))
-    return F.array_remove(F.array_distinct(codes), "")
+    return F.array_remove(F.transform(marked, lambda t: F.regexp_extract(t, TOKEN_PATTERN, 1)), "")
+
+
+def token_codes(tokens: Column | str) -> Column:
+    """The distinct ``embedded_codes``."""
+    return F.array_distinct(embedded_codes(tokens))

@@ -31,11 +31,6 @@ def utc_date(column: str) -> Column:
     return F.date_from_unix_date(time_slot(column, DAY))
 
 
-def utc_hour(column: str) -> Column:
-    """The start of the UTC hour that holds a timestamp."""
-    return F.timestamp_micros(time_slot(column, HOUR) * HOUR)
-
-
 def utc_midnight(column: str) -> Column:
     """The moment at which a date starts in UTC."""
     return F.expr(f"timestamp_micros(unix_date({column}) * {DAY})")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tacticmap.functions.techniques import alert_tokens, extract_ttp_technique
+from tacticmap.functions.techniques import alert_tokens, embedded_codes
 from tacticmap.functions.times import utc_date
 from tacticmap.operators.catalog import facts_per_token
 from tacticmap.operators.versions import current_alerts
@@ -70,12 +70,11 @@ class DailyScores:
 
 def _contributions(alerts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per alert, its newest version's time and the list of scores that this version adds."""
-    named = F.array_compact(F.transform(alert_tokens(), extract_ttp_technique))
     current = current_alerts(
         alerts,
         "last_update_time",
         utc_date("create_time").alias("create_date"),
-        F.when(F.col("type") == ANALYTICS, named).alias("named"),
+        F.when(F.col("type") == ANALYTICS, embedded_codes(alert_tokens())).alias("named"),
     )
     added = "struct(create_date, technique_id, score)"
     return (

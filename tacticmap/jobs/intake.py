@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tacticmap.jobs.steps import quarantine
 from tacticmap.sources import catalog_files, exports, report_answers
-from tacticmap.sources.documents import spread_extras
+from tacticmap.sources.documents import extras_as_columns
 from tacticmap.sources.workspace import materialize
 
 
@@ -20,7 +20,7 @@ def load_exports(
     unpacked = materialize(exports.unpack_exports(files, required=required, keep_extras=all_fields))
     quarantine(exports.rejected_exports(unpacked), rejects_path)
     alerts = exports.accepted_alerts(unpacked)
-    return spread_extras(alerts) if all_fields else alerts
+    return extras_as_columns(alerts) if all_fields else alerts
 
 
 def load_catalogs(files: DataFrame, rejects_path: str) -> DataFrame:
@@ -38,4 +38,4 @@ def load_answers(answers: DataFrame, rejects_path: str, all_fields: bool = False
     parsed = materialize(report_answers.parse_reports(answers, keep_extras=all_fields))
     quarantine(report_answers.rejected_answers(parsed), rejects_path)
     versions = report_answers.report_versions(parsed)
-    return spread_extras(versions) if all_fields else versions
+    return extras_as_columns(versions) if all_fields else versions

@@ -13,6 +13,9 @@ HISTORY_DAYS = 28
 PRIOR_ALERTS = 3
 PRIOR_SIGHTINGS = 10
 
+# A day's typical volume counts this many quiet devices too, so that a lone device cannot set it.
+PRIOR_DEVICES = 3
+
 _DEVICE_DAY = ["org_key", "device_id", "create_date"]
 _ORG_DAY = ["org_key", "create_date"]
 
@@ -24,10 +27,10 @@ def unusual_device_days(
 
     The day is held against two expectations. The *peer* one is what the organisation's other devices
     with alerts typically show that day. The *own* one is what the device showed in the previous
-    ``history_days``, with its volume scaled to how busy the peers are today.
+    ``history_days``, with its volume scaled to how busy the organisation is today.
 
     Against each there is a surprise for the volume (a Poisson log-likelihood ratio, counted only for
-    an excess) and one for the mix of techniques (their relative entropy). ``score`` is the geometric
+    an excess) and one for the mix of techniques (their relative entropy). ``score`` is the harmonic
     mean of the own and the peer surprise, so that neither a device that is always noisy nor a day
     that is bad for everyone ranks high. ``odd_technique_id`` adds most to the own surprise.
     """
@@ -58,7 +61,8 @@ def unusual_device_days(
             F.expr("sum(ln(n_alerts)) AS org_log_alerts"),
             F.expr("sum(sightings) AS org_sightings"),
         )
-        .selectExpr("*", f"{earlier('exp(org_log_alerts / org_devices)', 'org_key')} AS past_typical")
+        .selectExpr("*", f"exp(org_log_alerts / (org_devices + {PRIOR_DEVICES})) AS typical")
+        .selectExpr("*", f"{earlier('typical', 'org_key')} AS past_typical")
     )
     days = (
         volumes.selectExpr(
@@ -71,7 +75,7 @@ def unusual_device_days(
             "*",
             "exp(coalesce(try_divide(org_log_alerts - ln(n_alerts), org_devices - 1), 0))"
             " AS peer_expected",
-            f"peer_expected * (past_alerts + {PRIOR_ALERTS}) / (past_typical + {PRIOR_ALERTS})"
+            f"typical * (past_alerts + {PRIOR_ALERTS}) / (past_typical + {PRIOR_ALERTS})"
             " AS own_expected",
         )
     )
@@ -93,6 +97,7 @@ def unusual_device_days(
         ratio = f"n_alerts * ln(n_alerts / {expected}) - n_alerts + {expected}"
         return f"if(n_alerts > {expected}, greatest({ratio}, 0), 0)"
 
+    own, peer = (f"({side}_volume_surprise + {side}_mix_surprise)" for side in ("own", "peer"))
     return (
         terms.groupBy(*_DEVICE_DAY, "n_alerts", "own_expected", "peer_expected")
         .agg(
@@ -105,7 +110,6 @@ def unusual_device_days(
             f"{excess('own_expected')} AS own_volume_surprise",
             f"{excess('peer_expected')} AS peer_volume_surprise",
             "odd_technique_id",
-            """sqrt((own_volume_surprise + own_mix_surprise)
-                    * (peer_volume_surprise + peer_mix_surprise)) AS score""",
+            f"coalesce(try_divide(2 * {own} * {peer}, {own} + {peer}), 0) AS score",
         )
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tacticmap.functions.text import alert_terms
 from tacticmap.functions.times import as_utc
 from tacticmap.operators.versions import current_alerts
-from tacticmap.schemas import ANALYTICS
+from tacticmap.schemas import ANALYTICS, CONFIRMED, DISMISSED
 from tacticmap.sources.workspace import materialize
 
 VOCABULARY_SIZE = 1 << 16
@@ -28,20 +28,17 @@ def predict_alert_dismissal(alerts: DataFrame, cutoff: datetime, model_path: str
     else undecided) and ``dismiss_probability``. The model is saved at ``model_path``. Without
     verdicts of both kinds there is nothing to learn, and every alert gets their smoothed rate.
     """
-    examples = materialize(
-        current_alerts(
-            alerts,
-            F.expr("CASE workflow.state WHEN 'DISMISSED' THEN 1 WHEN 'CONFIRMED' THEN 0 END AS label"),
-            F.array_append(alert_terms(with_techniques=True), "<alert>").alias("terms"),
-            (F.col("last_update_time") < as_utc(cutoff)).alias("early"),
-            alert_type=ANALYTICS,
-        ).selectExpr(
-            "id",
-            "CASE WHEN label IS NULL THEN 'undecided' WHEN early THEN 'train' ELSE 'test' END AS split",
-            "label",
-            "terms",
-        )
+    current = current_alerts(
+        alerts,
+        F.expr(f"CASE workflow.state WHEN '{DISMISSED}' THEN 1 WHEN '{CONFIRMED}' THEN 0 END label"),
+        alert_terms(with_techniques=True).alias("terms"),
+        (F.col("last_update_time") < as_utc(cutoff)).alias("early"),
+        alert_type=ANALYTICS,
     )
+    split = "CASE WHEN label IS NULL THEN 'undecided' WHEN early THEN 'train' ELSE 'test' END"
+    # A term that every alert has keeps the vocabulary from ever being empty.
+    terms = "array_append(terms, '<alert>') AS terms"
+    examples = materialize(current.selectExpr("id", f"{split} AS split", "label", terms))
     training, others = examples.where("split = 'train'"), examples.where("split != 'train'")
     n_verdicts, n_dismissed = training.selectExpr("count(*)", "count_if(label = 1)").first()
     if n_dismissed in (0, n_verdicts):

@@ -8,6 +8,7 @@ from functools import reduce
 from itertools import count
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,7 +108,7 @@ def page_rank(
     moves = np.divide(weights, outgoing, out=weights, where=outgoing > 0)
     # Jumps, also those from dead ends, land evenly, so they only scale the solution.
     visits = np.linalg.solve(np.eye(len(names)) - damping * moves, np.ones(len(names)))
-    ranks = list(zip(names, (visits / visits.sum()).tolist()))
+    ranks = pa.table({"node": names, "rank": visits / visits.sum()})
     return nodes.sparkSession.createDataFrame(ranks, nodes.selectExpr("node", "0D AS rank").schema)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tacticmap.sources.workspace import checkpoint
 
 MAX_BROADCAST_ROWS = 200_000
+LANES = 32
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -33,3 +34,17 @@ def join_on_hot_keys(
     key = f"struct({', '.join(keys)}) AS _key"
     keyed_summary = summary.selectExpr(key, f"* EXCEPT ({', '.join(keys)})")
     return rows.selectExpr("*", key).join(keyed_summary, "_key", how).drop("_key")
+
+
+def join_in_lanes(
+    copied: DataFrame, dealt: DataFrame, keys: Sequence[str], number: str, how: str = "inner"
+) -> DataFrame:
+    """A salted join (``how`` is inner or right), which gives every key ``LANES`` tasks.
+
+    The rows of ``dealt`` go to one lane each, by the integer expression ``number``, and those of
+    ``copied`` go to all. Use it where Spark would not see the skew: when small inputs multiply into
+    a large output, and inside a stateful stream.
+    """
+    everywhere = copied.selectExpr("*", f"explode(sequence(0, {LANES - 1})) AS _lane")
+    somewhere = dealt.selectExpr("*", f"int(pmod({number}, {LANES})) AS _lane")
+    return everywhere.join(somewhere, [*keys, "_lane"], how).drop("_lane")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tacticmap.functions.times import DAY
+from tacticmap.operators.joins import join_in_lanes, join_on_hot_keys
 from tacticmap.operators.ordering import with_preceding
 from tacticmap.operators.search import (
     ALL_TYPES,
@@ -70,14 +71,14 @@ def answer_requests(requests: DataFrame, alerts: DataFrame, page_size: int = PAG
     numbered = timeline.where("search IS NULL").select(*_FEED, "number", "id", "first_event_time")
     longest = ranges.agg(F.expr("max(high - low)")).first()[0] or 0
     sizes = _block_sizes(page_size, longest)
-    candidates = (
-        _covering_blocks(ranges, sizes)
-        .join(_block_pages(numbered, sizes, page_size), [*_FEED, "block_size", "block"])
-        .where("number >= low AND number < high")
-    )
-    pages = materialize(_first_page(candidates, ["search"], page_size).select("search", "position", "id"))
-    by_request = requests.select("request_id", "search").join(pages, "search").drop("search")
-    return Answers(_summary(requests, ranges, pages), by_request)
+    blocks = _block_pages(numbered, sizes, page_size)
+    candidates = join_in_lanes(
+        _covering_blocks(ranges, sizes), blocks, [*_FEED, "block_size", "block"], "number"
+    ).where("number >= low AND number < high")
+    best = _first_page(candidates, ["search"], page_size)
+    pages = materialize(best.select("search", "position", "id"))
+    by_request = join_in_lanes(requests.select("request_id", "search"), pages, ["search"], "position")
+    return Answers(_summary(requests, ranges, pages), by_request.drop("search"))
 
 
 def _numbered_timeline(requests: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -164,15 +165,12 @@ def _summary(requests: DataFrame, ranges: DataFrame, pages: DataFrame) -> DataFr
         F.expr("min_by(id, position) AS first_id"),
         F.expr("max_by(id, position) AS last_id"),
     )
-    return (
-        requests.join(found, "search", "left")
-        .join(returned, "search", "left")
-        .selectExpr(
-            "request_id",
-            "if(rejection IS NULL, 'done', 'rejected') AS status",
-            "if(rejection IS NULL, coalesce(num_found, 0), NULL) AS num_found",
-            "if(rejection IS NULL, coalesce(n_returned, 0), NULL) AS n_returned",
-            "first_id",
-            "last_id",
-        )
+    answered = join_on_hot_keys(requests, found.join(returned, "search"), ["search"], "left")
+    return answered.selectExpr(
+        "request_id",
+        "if(rejection IS NULL, 'done', 'rejected') AS status",
+        "if(rejection IS NULL, coalesce(num_found, 0), NULL) AS num_found",
+        "if(rejection IS NULL, coalesce(n_returned, 0), NULL) AS n_returned",
+        "first_id",
+        "last_id",
     )

@@ -69,7 +69,7 @@ def similar_devices(
     )
     shared = " + ".join(f"bit_count(x.{mask} & y.{mask})" for mask in masks)
     return (
-        smaller.join(larger, ["signature", "block"])
+        larger.join(smaller, ["signature", "block"])
         .where("x.size < y.size OR x.size = y.size AND x.device_id < y.device_id")
         .where("x.org_key = y.org_key")
         .selectExpr("x", "y", f"{shared} AS n_shared", "x.size + y.size - n_shared AS n_either")

@@ -20,6 +20,10 @@ ANALYTICS = "CB_ANALYTICS"
 WATCHLIST = "WATCHLIST"
 ALERT_TYPES = (ANALYTICS, WATCHLIST)
 
+# The values of `workflow.state` that are an analyst's verdict.
+DISMISSED = "DISMISSED"
+CONFIRMED = "CONFIRMED"
+
 # Severity runs from 1 to 10; analysts triage from 8 upwards.
 MIN_SEVERITY = 1
 HIGH_SEVERITY = 8

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from tacticmap.functions.json_values import json_elements, json_members, parse_document
 from tacticmap.schemas import TABLES
-from tacticmap.sources.stored import DEFAULT_BATCH_BYTES, stream_parquet, streamable_path
+from tacticmap.sources.stored import (
+    DEFAULT_BATCH_BYTES,
+    spread_small_file,
+    stream_parquet,
+    streamable_path,
+)
 
 # The column that holds fields which no schema declares, and how many may become columns.
 EXTRAS = "extra_fields"
@@ -36,11 +41,11 @@ def read_documents(
     ``modified_at``. Spark does not list files of zero bytes.
     """
     if path.rstrip("/").endswith(".parquet"):
+        columns = ("*", "_metadata.file_path AS file")
         if streaming:
-            saved = stream_parquet(spark, path, TABLES[archive])
-        else:
-            saved = spark.read.schema(TABLES[archive]).parquet(path)
-        return saved.selectExpr("*", "_metadata.file_path AS file")
+            return stream_parquet(spark, path, TABLES[archive]).selectExpr(*columns)
+        saved = spark.read.schema(TABLES[archive]).parquet(path)
+        return spread_small_file(saved.selectExpr(*columns), path)
     if streaming:
         reader = spark.readStream.option("maxBytesPerTrigger", DEFAULT_BATCH_BYTES)
         path = streamable_path(spark, path)
@@ -59,7 +64,7 @@ def read_documents(
     )
 
 
-def spread_extras(rows: DataFrame) -> DataFrame:
+def extras_as_columns(rows: DataFrame) -> DataFrame:
     """Turn the map of undeclared fields into text columns, one per key that occurs.
 
     Keys stay in the map if they differ only by case from another name, which Spark's columns cannot,
@@ -70,11 +75,11 @@ def spread_extras(rows: DataFrame) -> DataFrame:
         return rows
     keys = sorted(row[0] for row in found)
     spellings = Counter(name.lower() for name in [*rows.columns, *keys])
-    spread = [key for key in keys if key and spellings[key.lower()] == 1]
-    wide = rows.select("*", *(F.col(EXTRAS)[key].alias(key) for key in spread))
-    if spread == keys:
+    named = [key for key in keys if key and spellings[key.lower()] == 1]
+    wide = rows.select("*", *(F.col(EXTRAS)[key].alias(key) for key in named))
+    if named == keys:
         return wide.drop(EXTRAS)
-    return wide.withColumn(EXTRAS, F.map_filter(EXTRAS, lambda key, _: ~key.isin(spread)))
+    return wide.withColumn(EXTRAS, F.map_filter(EXTRAS, lambda key, _: ~key.isin(named)))
 
 
 def read_leaves(spark: SparkSession, path: str, depth: int) -> DataFrame:

@@ -119,17 +119,15 @@ def write_alert_export(
     envelopes = pages.join(first_pages, ["export_name", "start"], "full").selectExpr(
         "export_name", "start", f"coalesce(array_sort(page, {in_order}).alert, array()) AS results"
     )
-    run = uuid4().hex
-    draft = f"{folder}/_drafts/{run}"
-    writer = envelopes.write.options(maxRecordsPerFile=1, ignoreNullFields=False, **TIMESTAMP_OPTIONS)
-    writer.partitionBy("export_name").json(draft)
-
+    options = {"maxRecordsPerFile": 1, "ignoreNullFields": False, **TIMESTAMP_OPTIONS}
     files = FileSystem(alerts.sparkSession, folder)
-    files.discard_at_exit(draft)
-    for name, _ in files.entries(draft, "export_name="):
-        if files.exists(f"{folder}/{name}"):
-            files.publish(f"{folder}/{name}", f"{folder}/_superseded/{run}/{name}")
-        files.publish(f"{draft}/{name}", f"{folder}/{name}")
+    superseded = f"{folder}/_superseded/{uuid4().hex}"
+    with files.draft(folder) as draft:
+        envelopes.write.options(**options).partitionBy("export_name").json(draft)
+        for name, _ in files.entries(draft, "export_name="):
+            if files.exists(f"{folder}/{name}"):
+                files.publish(f"{folder}/{name}", f"{superseded}/{name}")
+            files.publish(f"{draft}/{name}", f"{folder}/{name}")
 
 
 def read_saved_searches(spark: SparkSession, folder: str, schema: StructType = ALERT) -> DataFrame:

@@ -1,6 +1,10 @@
 """The few file operations that Spark's writers lack, on any file system Spark can reach."""
 
+import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -81,6 +85,30 @@ class FileSystem:
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not rename {source} to {target}")
 
-    def discard_at_exit(self, folder: str) -> None:
-        """Remove a working folder that this run created, when the application ends."""
-        self._fs.deleteOnExit(self._path(folder))
+    @contextmanager
+    def draft(self, parent: str) -> Iterator[str]:
+        """A new path under ``parent``, hidden from readers, to build output in.
+
+        Whatever has not been published when the block ends is removed.
+        """
+        holder = self._new_folder(parent, "_draft")
+        try:
+            yield f"{holder}/output"
+        finally:
+            self._fs.delete(self._path(holder), True)
+
+    def working_path(self, parent: str) -> str:
+        """A new path under ``parent`` that is removed when the application ends."""
+        holder = self._new_folder(parent, "tacticmap-work")
+        self._fs.deleteOnExit(self._path(holder))
+        return f"{holder}/rows"
+
+    def _new_folder(self, parent: str, label: str) -> str:
+        folder = f"{parent}/{label}-{uuid4().hex}"
+        self._fs.mkdirs(self._path(folder))
+        return folder
+
+
+def parent_of(path: str) -> str:
+    """The folder that holds ``path``."""
+    return posixpath.dirname(path.rstrip("/")) or "."

@@ -13,7 +13,6 @@ from datetime import datetime
 from functools import reduce
 from textwrap import indent
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from tacticmap.functions.labels import artifact_name
 from tacticmap.operators.layers import ANALYTICS_LAYERS, ENTRY_KEYS, LayerKind, layer_entries
 from tacticmap.sources.documents import read_leaves
-from tacticmap.sources.filesystem import FileSystem
+from tacticmap.sources.filesystem import FileSystem, parent_of
 from tacticmap.sources.workspace import materialize
 
 # Display settings that every layer shares.
@@ -39,6 +38,7 @@ MAX_JOINED_BYTES = 256 << 20
 
 _REPEATS_PER_ROW = 1_000
 _DOCUMENT_DEPTH = 5
+_PART_NAME = re.compile(r"part-(?P<task>\d+)-.*c(?P<file>\d+)\.txt")
 _GAP = "<gap>"
 _ESCAPED_COMMA = r"\u002c"
 _NAME_START = '{\n    "name": '
@@ -58,8 +58,15 @@ def layer_path(folder: str, kind: LayerKind, project: str, run_time: datetime) -
     return f"{folder}/{artifact_name(f'{kind.name}.json', project, run_time)}"
 
 
-def _frame(kind: LayerKind, has_entries: bool) -> tuple[str, str]:
-    """The fixed text between a document's name and its entries, and that after their last comma."""
+class _Frame(NamedTuple):
+    """The fixed text on either side of something that comes from the data."""
+
+    before: str
+    after: str
+
+
+def _document_frame(kind: LayerKind, empty: bool = False) -> _Frame:
+    """From a document's name to its entries, and from their last comma to the end."""
     settings = {
         "name": _GAP,
         "description": kind.description,
@@ -69,18 +76,18 @@ def _frame(kind: LayerKind, has_entries: bool) -> tuple[str, str]:
         "sorting": kind.sorting,
         "techniques": _GAP,
         "gradient": {"colors": [NO_SCORE_COLOR, kind.color], "minValue": 0, "maxValue": 1},
-        "legendItems": LEGEND if kind.scored and has_entries else [],
+        "legendItems": LEGEND if kind.scored and not empty else [],
         "metadata": [],
         "showTacticRowBackground": True,
         "tacticRowBackground": TACTIC_ROW_COLOR,
     }
     text = json.dumps({key: value for key, value in settings.items() if value is not None}, indent=4)
     _, head, tail = text.split(f'"{_GAP}"')
-    return f"{head}[", tail.removeprefix(",") if has_entries else f"]{tail}"
+    return _Frame(f"{head}[", f"]{tail}" if empty else tail.removeprefix(","))
 
 
-def _entry_frame(kind: LayerKind) -> tuple[str, str]:
-    """The fixed text between an entry's score and its evidence, and that after the evidence."""
+def _entry_frame(kind: LayerKind) -> _Frame:
+    """From an entry's score to its evidence, and from there to the entry's end."""
     if kind.evidence_title:
         metadata = [{"name": kind.evidence_title, "value": _GAP}]
     else:
@@ -94,7 +101,7 @@ def _entry_frame(kind: LayerKind) -> tuple[str, str]:
     }
     text = indent(json.dumps(fields, indent=4), _ENTRY_INDENT).lstrip(" {")
     before, _, after = text.partition(_GAP)
-    return before, after
+    return _Frame(before, after)
 
 
 def _per_layer(kinds: Sequence[LayerKind], text: Callable[[LayerKind], str]) -> Column:
@@ -126,12 +133,12 @@ def _with_entry_text(
         _text_field("techniqueID", "technique_id"),
         _text_field("tactic", "tactic"),
         F.format_string(f'{_FIELD_START}"score": %d,', "score"),
-        _per_layer(kinds, lambda kind: _entry_frame(kind)[0]),
+        _per_layer(kinds, lambda kind: _entry_frame(kind).before),
     )
     in_layer = f"PARTITION BY {', '.join([*keys, 'layer'])} ORDER BY technique_id, tactic"
     list_end = rf"""if(
         lead(true) OVER ({in_layer}), '', concat_ws(',\n    "maxValue": ', '\n    ]', max_value))"""
-    closing = F.concat(_per_layer(kinds, lambda kind: _entry_frame(kind)[1]), F.expr(list_end))
+    closing = F.concat(_per_layer(kinds, lambda kind: _entry_frame(kind).after), F.expr(list_end))
     return entries.withColumns({"opening": opening, "closing": closing})
 
 
@@ -145,23 +152,27 @@ def layer_document(
     """
     if any(kind.evidence_title for kind in kinds):
         raise ValueError("evidence has no size limit; write such layers with write_layers")
-    text = "struct(technique_id, tactic, concat(opening, closing, ',') AS text)"
-    bodies = (
-        _with_entry_text(entries, kinds, keys)
+    wanted = names.withColumn("layer", F.explode(F.lit([kind.name for kind in kinds])))
+    texts = _with_entry_text(entries, kinds, keys).selectExpr(
+        *keys, "layer", "struct(technique_id, tactic, concat(opening, closing, ',') AS text) AS entry"
+    )
+    gathered = (
+        texts.unionByName(wanted, allowMissingColumns=True)
         .groupBy(*keys, "layer")
-        .agg(F.expr(f"array_join(sort_array(collect_list({text})).text, '') AS body"))
+        .agg(
+            F.expr("max(name) AS name"),
+            F.expr("array_join(sort_array(collect_list(entry)).text, '') AS body"),
+        )
     )
     document = F.concat(
         F.format_string(f'{_NAME_START}"%s"', _escaped("name")),
-        _per_layer(kinds, lambda kind: _frame(kind, True)[0]),
-        F.coalesce(
-            F.concat("body", _per_layer(kinds, lambda kind: _frame(kind, True)[1])),
-            _per_layer(kinds, lambda kind: _frame(kind, False)[1]),
-        ),
+        _per_layer(kinds, lambda kind: _document_frame(kind).before),
+        "body",
+        F.when(
+            F.col("body") == "", _per_layer(kinds, lambda kind: _document_frame(kind, True).after)
+        ).otherwise(_per_layer(kinds, lambda kind: _document_frame(kind).after)),
     )
-    wanted = names.withColumn("layer", F.explode(F.lit([kind.name for kind in kinds])))
-    filled = wanted.join(bodies, [*keys, "layer"], "left")
-    return filled.select(*keys, "layer", document.alias("document"))
+    return gathered.select(*keys, "layer", document.alias("document"))
 
 
 def write_layer(items: DataFrame, kind: LayerKind, name: str, path: str) -> str:
@@ -169,12 +180,11 @@ def write_layer(items: DataFrame, kind: LayerKind, name: str, path: str) -> str:
     spark = items.sparkSession
     names = spark.range(1, numPartitions=1).select(F.lit(name).alias("name"))
     document = layer_document(layer_entries(items), names, [kind]).select("document")
-    draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
-    document.write.text(draft)
     files = FileSystem(spark, path)
-    files.discard_at_exit(draft)
-    (part,) = (entry.name for entry in files.entries(draft, "part-") if entry.n_bytes)
-    files.publish(f"{draft}/{part}", path)
+    with files.draft(parent_of(path)) as draft:
+        document.write.text(draft, compression="none")
+        (part,) = (entry.name for entry in files.entries(draft, "part-") if entry.n_bytes)
+        files.publish(f"{draft}/{part}", path)
     return path
 
 
@@ -199,13 +209,13 @@ def write_layers(
     )
     entries = materialize(_with_entry_text(layer_entries(items, (), *ends), kinds))
 
-    draft = f"{folder}/_draft-{uuid4().hex}"
-    _sorted_pieces(items, entries, kinds).write.partitionBy("layer").text(draft, lineSep=",")
-    files = FileSystem(items.sparkSession, folder)
-    files.discard_at_exit(draft)
+    pieces = _sorted_pieces(items, entries, kinds)
     paths = {kind: layer_path(folder, kind, project, run_time) for kind in kinds}
-    for kind, path in paths.items():
-        _assemble(files, f"{draft}/layer={kind.name}", kind, project, path, max_joined_bytes)
+    files = FileSystem(items.sparkSession, folder)
+    with files.draft(folder) as draft:
+        pieces.write.partitionBy("layer").text(draft, compression="none", lineSep=",")
+        for kind, path in paths.items():
+            _assemble(files, f"{draft}/layer={kind.name}", kind, project, path, max_joined_bytes)
     return WrittenLayers(paths, entries.select(*ENTRY_KEYS, "score", "n_items", "max_value"))
 
 
@@ -250,8 +260,8 @@ def _assemble(
 ) -> None:
     """Put a document's head and tail around the parts in ``draft``, and publish it as ``path``."""
     parts = files.entries(draft, "part-") if files.exists(draft) else []
-    parts.sort(key=lambda part: [int(n) for n in re.findall(r"(?:^part-|[.-]c)(\d+)[.-]", part.name)])
-    head, tail = _frame(kind, has_entries=bool(parts))
+    parts.sort(key=lambda part: [int(number) for number in _PART_NAME.fullmatch(part.name).groups()])
+    head, tail = _document_frame(kind, empty=not parts)
     quoted_name = json.dumps(name, ensure_ascii=False).replace(",", _ESCAPED_COMMA)
     files.write_text(f"{draft}/head", f"{_NAME_START}{quoted_name}{head}")
     files.write_text(f"{draft}/tail", f"{tail}\n")

@@ -9,6 +9,9 @@ from tacticmap.sources.filesystem import FileSystem
 # Bounds the work of one micro-batch, so that a long backlog is taken in steps.
 DEFAULT_BATCH_BYTES = 64 << 30
 
+_SMALL_FILE_BYTES = 128 << 20
+_BYTES_PER_TASK = 128 << 10
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder; it may be one file or a folder of files."""
@@ -27,6 +30,19 @@ def read_table(
     return reader.parquet(table_path(data_dir, name))
 
 
+def spread_small_file(rows: DataFrame, path: str) -> DataFrame:
+    """Share the rows read from ``path`` among the cores, if that is one file too small to split.
+
+    This pays before costly work on each row. Any larger input is left as it is.
+    """
+    spark = rows.sparkSession
+    files = FileSystem(spark, path)
+    if not files.is_file(path) or (n_bytes := files.size(path)) > _SMALL_FILE_BYTES:
+        return rows
+    n_tasks = min(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK)
+    return rows.repartition(n_tasks) if n_tasks > 1 else rows
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:

@@ -226,7 +226,8 @@ class KeyedTable(Table):
     def lookup(self, wanted: DataFrame, *expressions: str) -> DataFrame:
         """``read_columns`` for only the keys that occur in ``wanted``."""
         narrow = self._scan()[0].selectExpr(*self._keys, *self._precedence, *expressions)
-        return self._merge(narrow.join(wanted.select(*self._keys), self._keys, "left_semi"))
+        keys = wanted.select(*self._keys).distinct()
+        return self._merge(narrow.join(keys, self._keys, "left_semi"))
 
     def improvements(self, rows: DataFrame) -> DataFrame:
         """The best of ``rows`` per key, where the table lacks the key or holds a lesser row."""

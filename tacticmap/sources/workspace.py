@@ -41,7 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     it decides whether to broadcast it.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
-    FileSystem(spark, folder).discard_at_exit(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    shared = shared_folder(spark)
+    path = FileSystem(spark, shared).working_path(shared)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

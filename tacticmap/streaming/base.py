@@ -41,10 +41,6 @@ class StreamJob:
         """The streaming plan whose output ``write_batch`` receives."""
         return rows
 
-    def prepare_batch(self, batch: DataFrame) -> DataFrame:
-        """A batch reduced to what ``write_batch`` needs; it is computed once and cached."""
-        return batch
-
     def write_batch(self, batch: DataFrame, load: Load) -> None:
         """Apply one batch to the tables."""
         self.table.append(batch, load)
@@ -61,7 +57,7 @@ class StreamJob:
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self._on_batch)
+            .foreachBatch(lambda batch, number: self.write_batch(batch, Load("stream", number)))
         )
         with _defaults(self.spark, _DISK_STATE_SETTINGS if self.large_state else {}):
             return writer.start()
@@ -71,14 +67,20 @@ class StreamJob:
         self.start(rows).awaitTermination()
         return self.read()
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        prepared = self.prepare_batch(batch).persist()
-        try:
-            # State is saved as its output is read, so even a repeated batch is read to the end.
-            prepared.count()
-            self.write_batch(prepared, Load("stream", batch_id))
-        finally:
-            prepared.unpersist()
+
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """A batch computed once and in full.
+
+    A stateful job needs this even if it reads the batch once: state is saved as its output is read,
+    and a table does not read a batch that it already has.
+    """
+    batch = batch.persist()
+    try:
+        batch.count()
+        yield batch
+    finally:
+        batch.unpersist()
 
 
 @contextmanager

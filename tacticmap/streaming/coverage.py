@@ -1,24 +1,27 @@
 """Streams that keep layers and coverage figures current."""
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacticmap.functions.labels import artifact_name
 from tacticmap.functions.techniques import tag_techniques
-from tacticmap.functions.times import utc_date, utc_hour, utc_midnight
+from tacticmap.functions.times import HOUR, time_slot, utc_date, utc_midnight
 from tacticmap.operators.enrich import build_facts
+from tacticmap.operators.joins import join_in_lanes
 from tacticmap.operators.layers import SCORE, as_items, max_score, technique_scores
 from tacticmap.operators.search import LOOKBACK_DAYS, filter_alert_type
 from tacticmap.schemas import WATCHLIST
 from tacticmap.sources.filesystem import FileSystem
 from tacticmap.sources.layer_files import write_layer
 from tacticmap.sources.tables import Load, Table, distinct_days
-from tacticmap.streaming.base import StreamJob, with_novelty
+from tacticmap.streaming.base import StreamJob, cached, with_novelty
 
-# Spark does not split hot join keys inside a stateful stream, so each report is spread by hand.
-REPORT_SALTS = 16
+
+def _one_of(column: str, numbers: Collection[int]) -> Column:
+    return F.expr(f"{column} IN ({', '.join(map(str, numbers))})" if numbers else "false")
 
 
 class ScoreLayer(StreamJob):
@@ -39,11 +42,13 @@ class ScoreLayer(StreamJob):
         return technique_scores(build_facts(rows, self.catalog))
 
     def write_batch(self, batch: DataFrame, load: Load) -> None:
-        self.table.replace(max_score(batch), load)
-        path = f"{self.folder}/layers/{artifact_name(f'score_{load.number:08d}.json', self.project)}"
-        if not FileSystem(self.spark, path).exists(path):
-            items = as_items(batch, SCORE, repeats="score", n_facts="score")
-            write_layer(items, SCORE, self.project, path)
+        name = artifact_name(f"score_{load.number:08d}.json", self.project)
+        path = f"{self.folder}/layers/{name}"
+        with cached(max_score(batch)) as scores:
+            self.table.replace(scores, load)
+            if not FileSystem(self.spark, path).exists(path):
+                items = as_items(scores, SCORE, repeats="score", n_facts="score")
+                write_layer(items, SCORE, self.project, path)
 
 
 class HourlyTacticCounts(StreamJob):
@@ -61,37 +66,37 @@ class HourlyTacticCounts(StreamJob):
 
     @staticmethod
     def _once_each(rows: DataFrame) -> DataFrame:
-        keys = ["day", "hour_start", "tactic", "id"]
-        return rows.groupBy(*keys).agg(F.expr("max(severity) AS severity"))
+        return rows.groupBy("day", "hour", "tactic", "id").agg(F.expr("max(severity) AS severity"))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         facts = build_facts(rows, self.catalog).dropna(subset=["tactic", "first_event_time"])
         return facts.select(
             utc_date("first_event_time").alias("day"),
-            utc_hour("first_event_time").alias("hour_start"),
+            time_slot("first_event_time", HOUR).alias("hour"),
             "tactic",
             "id",
             "severity",
         )
 
-    def prepare_batch(self, batch: DataFrame) -> DataFrame:
-        return self._once_each(batch)
-
     def write_batch(self, batch: DataFrame, load: Load) -> None:
-        self.seen.append(batch, load)
-        days, hours = distinct_days(batch, "day"), batch.select("hour_start").distinct()
+        with cached(batch) as facts:
+            self.seen.append(facts, load)
+            day_of_hour = dict(facts.select("hour", "day").distinct().collect())
+        days, touched = set(day_of_hour.values()), _one_of("hour", day_of_hour)
         counts = (
             self.seen.read(days)
-            .join(hours, "hour_start", "left_semi")
-            .groupBy("day", "hour_start", "tactic")
+            .where(touched)
+            .groupBy("day", "hour", "tactic")
             .agg(F.expr("count(*) AS n_alerts"), F.expr("max(severity) AS max_severity"))
         )
         if self.table.version():
-            counts = counts.unionByName(self.table.read(days).join(hours, "hour_start", "left_anti"))
+            counts = counts.unionByName(self.table.read(days).where(~touched))
         self.table.replace(counts, load, days)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("day")
+        return self.table.read().selectExpr(
+            f"timestamp_micros(hour * {HOUR}) AS hour_start", "tactic", "n_alerts", "max_severity"
+        )
 
 
 class LookbackCoverage(StreamJob):
@@ -119,12 +124,10 @@ class LookbackCoverage(StreamJob):
             "stack(2, id, NULL, NULL, NULL, technique_id, tactic) AS (id, technique_id, tactic)",
         )
 
-    def prepare_batch(self, batch: DataFrame) -> DataFrame:
-        return batch.distinct()
-
     def write_batch(self, batch: DataFrame, load: Load) -> None:
-        self.seen.append(batch, load)
-        end_days = self._shifted(set(distinct_days(batch, "day")), 1)
+        with cached(batch.distinct()) as members:
+            self.seen.append(members, load)
+            end_days = self._shifted(set(distinct_days(members, "day")), 1)
         seen = self.seen.read(self._shifted(end_days, -1))
         # An alert crosses the shuffle once, with its days, and only then spreads to its periods.
         ends = f"day -> sequence(date_add(day, 1), date_add(day, {self.days}))"
@@ -175,20 +178,16 @@ class WatchlistCoverage(StreamJob):
     def transform(self, rows: DataFrame) -> DataFrame:
         reports = self.reports.select(
             F.expr("id AS report_id"), tag_techniques("tags").alias("technique_ids")
-        ).selectExpr("*", f"explode(sequence(0, {REPORT_SALTS - 1})) AS salt")
-        resolved = (
-            filter_alert_type(rows, [WATCHLIST])
-            .where("report_id IS NOT NULL")
-            .select("org_key", "id", "create_time", "report_id")
-            .selectExpr("*", f"spark_partition_id() % {REPORT_SALTS} AS salt")
-            .join(reports, ["report_id", "salt"], "left")
-            .selectExpr(
-                "org_key",
-                "id",
-                "create_time",
-                "if(technique_ids IS NULL, report_id, NULL) AS missing_report",
-                "explode(coalesce(technique_ids, array(NULL))) AS technique_id",
-            )
+        )
+        named = filter_alert_type(rows, [WATCHLIST]).where("report_id IS NOT NULL")
+        narrow = named.select("org_key", "id", "create_time", "report_id")
+        joined = join_in_lanes(reports, narrow, ["report_id"], "spark_partition_id()", "right")
+        resolved = joined.selectExpr(
+            "org_key",
+            "id",
+            "create_time",
+            "if(technique_ids IS NULL, report_id, NULL) AS missing_report",
+            "explode(coalesce(technique_ids, array(NULL))) AS technique_id",
         )
         keys = ["org_key", "id", "technique_id", "missing_report"]
         return with_novelty(resolved, keys, F.expr("max(create_time) AS last_seen"))

@@ -11,7 +11,7 @@ from tacticmap.operators.search import filter_min_severity
 from tacticmap.operators.timelines import BURST_GAP_MINUTES, merge_bursts
 from tacticmap.schemas import HIGH_SEVERITY
 from tacticmap.sources.tables import Load, Table, distinct_days
-from tacticmap.streaming.base import StreamJob, with_novelty
+from tacticmap.streaming.base import StreamJob, cached, with_novelty
 
 _SIGHTING = ["device_id", "id", "first_event_time"]
 
@@ -35,8 +35,9 @@ class HighSeverityFeed(StreamJob):
         worst = F.expr("max(struct(severity, device_name)) AS worst")
         return with_novelty(severe, ["id", "technique_id"], worst)
 
-    def prepare_batch(self, batch: DataFrame) -> DataFrame:
-        return batch.where("is_new").selectExpr("id", "technique_id", "worst.*")
+    def write_batch(self, batch: DataFrame, load: Load) -> None:
+        with cached(batch.where("is_new").selectExpr("id", "technique_id", "worst.*")) as notices:
+            self.table.append(notices, load)
 
 
 class FirstSeenTechniques(StreamJob):
@@ -86,11 +87,12 @@ class DeviceBursts(StreamJob):
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.dropna(subset=_SIGHTING).select(*_SIGHTING, "severity")
 
-    def prepare_batch(self, batch: DataFrame) -> DataFrame:
-        sightings = batch.groupBy(*_SIGHTING).agg(F.expr("max(severity) AS severity"))
-        return sightings.withColumn("day", utc_date("first_event_time"))
-
     def write_batch(self, batch: DataFrame, load: Load) -> None:
+        distinct = batch.groupBy(*_SIGHTING).agg(F.expr("max(severity) AS severity"))
+        with cached(distinct.withColumn("day", utc_date("first_event_time"))) as sightings:
+            self._add(sightings, load)
+
+    def _add(self, batch: DataFrame, load: Load) -> None:
         days = distinct_days(batch, "day")
         known = self.sightings.read(days) if self.sightings.version() else batch.limit(0)
         marked = batch.join(known.selectExpr(*_SIGHTING, "true AS known"), _SIGHTING, "left")

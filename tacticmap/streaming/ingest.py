@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tacticmap.operators.enrich import build_facts
 from tacticmap.sources.exports import accepted_alerts, rejected_exports, unpack_exports
 from tacticmap.sources.tables import KeyedTable, Load, Table
-from tacticmap.streaming.base import StreamJob
+from tacticmap.streaming.base import StreamJob, cached
 
 
 class ExportFacts(StreamJob):
@@ -25,8 +25,9 @@ class ExportFacts(StreamJob):
         return unpack_exports(rows, required=["id"])
 
     def write_batch(self, batch: DataFrame, load: Load) -> None:
-        self.quarantine.append(rejected_exports(batch), load)
-        self.table.append(build_facts(accepted_alerts(batch), self.catalog), load)
+        with cached(batch) as unpacked:
+            self.quarantine.append(rejected_exports(unpacked), load)
+            self.table.append(build_facts(accepted_alerts(unpacked), self.catalog), load)
 
 
 class CurrentAlerts(StreamJob):

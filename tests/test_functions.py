@@ -102,8 +102,8 @@ def test_days_and_hours_are_utc_in_any_session_zone(unkind_spark):
     ]
     days = evaluate(unkind_spark, "timestamp", times.utc_date("x"), moments)
     assert days == [date(2024, 2, 29), date(1969, 12, 31), None]
-    hours = evaluate(unkind_spark, "timestamp", times.utc_hour("x"), moments[:2])
-    assert hours == [moment.replace(minute=0, second=0, microsecond=0) for moment in moments[:2]]
+    hours = evaluate(unkind_spark, "timestamp", times.time_slot("x", times.HOUR), moments[:2])
+    assert hours == [moment.timestamp() // 3_600 for moment in moments[:2]]
 
 
 def test_a_document_is_exactly_one_complete_value(spark):
