@@ -16,7 +16,7 @@ from tacticmap.jobs.stores import AlertStore, CatalogStore, ReportStore
 from tacticmap.jobs.watchlist_report import watchlist_report
 from tacticmap.operators.search import ALL_TYPES, LOOKBACK_DAYS
 from tacticmap.plans.listing import named_queries
-from tacticmap.schemas import ALERT, ALERT_TYPES, ANALYTICS
+from tacticmap.schemas import ALERT, ALERT_TYPES, ANALYTICS, MIN_SEVERITY
 from tacticmap.session import build_session
 from tacticmap.sources.catalog_files import read_catalog_files
 from tacticmap.sources.exports import read_export_files
@@ -52,9 +52,17 @@ _OPTIONS = {
 
 def _export_alerts(spark: SparkSession, args: Namespace) -> str:
     """Search the stored alerts and save each organisation's results as JSON exports."""
-    alerts = read_table(spark, args.data, "alerts", open_schema=True)
-    as_of = args.as_of or datetime.now(UTC)
-    return export_alerts(alerts, args.output, args.project, as_of, args.org, args.type, args.days)
+    return export_alerts(
+        read_table(spark, args.data, "alerts", open_schema=True),
+        args.output,
+        args.project,
+        args.as_of or datetime.now(UTC),
+        args.org,
+        args.type,
+        args.days,
+        min_severity=args.min_severity,
+        group_by=args.group_by,
+    )
 
 
 def _answer_searches(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -67,9 +75,18 @@ def _answer_searches(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _analytics_report(spark: SparkSession, args: Namespace) -> str:
     """Turn analytics exports into four chart tables, five layers and optionally a CSV."""
-    paths = (args.alert_files, args.catalog_file, args.output)
-    options = {"csv": args.csv, "keep_revoked": args.keep_revoked}
-    return analytics_report(spark, *paths, args.project, **options).folder
+    report = analytics_report(
+        spark,
+        args.alert_files,
+        args.catalog_file,
+        args.output,
+        args.project,
+        csv=args.csv,
+        keep_revoked=args.keep_revoked,
+        scale_gradient=args.scale_gradient,
+        max_items=args.max_items,
+    )
+    return report.folder
 
 
 def _watchlist_report(spark: SparkSession, args: Namespace) -> str:
@@ -162,10 +179,14 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--as-of", **moment)
     sub.add_argument("--org", action="append", help="organisation key; repeatable; default all")
     sub.add_argument("--type", choices=(*ALERT_TYPES, ALL_TYPES), default=ANALYTICS)
+    sub.add_argument("--min-severity", type=int, default=MIN_SEVERITY)
+    sub.add_argument("--group-by", nargs="+", default=(), help="keep the newest alert per value")
 
     sub = command(_analytics_report, "--alert-files", "--catalog-file", "--output", "--project")
     sub.add_argument("--csv", action=BooleanOptionalAction, default=False)
     sub.add_argument("--keep-revoked", action="store_true", help="match revoked techniques too")
+    sub.add_argument("--scale-gradient", action="store_true", help="shade techniques by score")
+    sub.add_argument("--max-items", type=int, help="evidence to list per entry; default all")
 
     sub = command(_watchlist_report, "--alert-files", "--answers", "--output", "--project")
     sub.add_argument("--csv", action=BooleanOptionalAction, default=True)

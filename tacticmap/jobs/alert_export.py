@@ -11,7 +11,7 @@ from tacticmap.jobs.steps import quarantine, side_by_side
 from tacticmap.operators.search import LOOKBACK_DAYS, PAGE_SIZE, search_alerts, searched_types
 from tacticmap.operators.search_batch import answer_requests, validate_requests
 from tacticmap.operators.versions import latest_per_key
-from tacticmap.schemas import ANALYTICS
+from tacticmap.schemas import ANALYTICS, MIN_SEVERITY
 from tacticmap.sources.exports import write_alert_export
 
 
@@ -23,15 +23,20 @@ def export_alerts(
     organisations: Sequence[str] | None = None,
     alert_type: str = ANALYTICS,
     days: int = LOOKBACK_DAYS,
+    *,
+    min_severity: int = MIN_SEVERITY,
+    group_by: Sequence[str] = (),
     page_size: int = PAGE_SIZE,
 ) -> str:
     """Search each organisation's alerts and save them as JSON exports; return their folder.
 
     There is one search per organisation (all of them by default) and type (``ALL`` for both). No
     search is capped: a long one fills several files. Running a search again replaces its files.
+    With ``group_by``, alerts that agree on those columns collapse to the newest one.
     """
     types = searched_types(alert_type)
-    found = search_alerts(alerts, as_of, types, days, organisations=organisations)
+    groups = list(dict.fromkeys(["org_key", "type", *group_by])) if group_by else []
+    found = search_alerts(alerts, as_of, types, days, min_severity, organisations, groups)
     if organisations is None:
         searched = alerts.select("org_key").distinct()
     else:

@@ -1,5 +1,6 @@
 """From analytics exports and a catalog download to the CSV, the chart tables and five layers."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
@@ -12,12 +13,12 @@ from tacticmap.jobs.intake import load_catalogs, load_exports
 from tacticmap.jobs.steps import side_by_side
 from tacticmap.operators import charts
 from tacticmap.operators.enrich import build_facts
-from tacticmap.operators.layers import LAYER_INPUT_COLUMNS, layer_items
+from tacticmap.operators.layers import ANALYTICS_LAYERS, LAYER_INPUT_COLUMNS, cap_items, layer_items
 from tacticmap.sources.catalog_files import catalog_entries, newest_release, read_catalog_files
 from tacticmap.sources.csv_files import write_csv, write_enriched_csv
 from tacticmap.sources.exports import read_export_files
 from tacticmap.sources.layer_files import WrittenLayers, write_layers
-from tacticmap.sources.workspace import checkpoint, materialize
+from tacticmap.workspace import checkpoint, materialize
 
 CHARTS = {
     "severity": charts.count_by_severity,
@@ -44,6 +45,8 @@ def analytics_report(
     *,
     csv: bool = False,
     keep_revoked: bool = False,
+    scale_gradient: bool = False,
+    max_items: int | None = None,
     run_time: datetime | None = None,
 ) -> AnalyticsReport:
     """Write the report into the new folder ``<run time>_<project>_analytics`` in ``output``.
@@ -51,6 +54,7 @@ def analytics_report(
     Each input is a JSON file, a folder or glob of them, or a Parquet archive of saved files. Of
     several catalogs the newest readable one is used. Unreadable files and alerts without an id go to
     ``quarantine``. With ``csv`` the facts are written too, with every field that the exports hold.
+    Layers list all their evidence, unless ``max_items`` shortens the lists for a browser.
     """
     run_time = run_time or datetime.now(UTC)
     folder = f"{output}/{artifact_name('analytics', project, run_time)}"
@@ -69,8 +73,14 @@ def analytics_report(
         write_csv(table, f"{folder}/{artifact_name(f'chart_{name}.csv', project)}")
         return table
 
-    steps = [lambda: write_layers(layer_items(narrow), folder, project, run_time)]
-    steps += [partial(write_chart, name) for name in CHARTS]
+    def write_documents() -> WrittenLayers:
+        kinds = [replace(kind, scale_gradient=scale_gradient) for kind in ANALYTICS_LAYERS]
+        items = layer_items(narrow, kinds)
+        if max_items is not None:
+            items = cap_items(materialize(items), max_items)
+        return write_layers(items, folder, project, run_time, kinds)
+
+    steps = [write_documents, *(partial(write_chart, name) for name in CHARTS)]
     if csv:
         steps.append(lambda: write_enriched_csv(facts, folder, project))
     layers, *tables = side_by_side(spark, *steps)

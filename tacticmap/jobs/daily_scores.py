@@ -9,7 +9,7 @@ from tacticmap.operators.catalog import facts_per_token
 from tacticmap.operators.versions import current_alerts
 from tacticmap.schemas import ANALYTICS
 from tacticmap.sources.tables import KeyedTable, Load, Table, distinct_days
-from tacticmap.sources.workspace import materialize
+from tacticmap.workspace import materialize
 
 
 class DailyScores:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tacticmap.jobs.steps import quarantine
 from tacticmap.sources import catalog_files, exports, report_answers
 from tacticmap.sources.documents import extras_as_columns
-from tacticmap.sources.workspace import materialize
+from tacticmap.workspace import materialize
 
 
 def load_exports(

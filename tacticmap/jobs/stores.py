@@ -17,7 +17,7 @@ from tacticmap.jobs.steps import write_once
 from tacticmap.operators.catalog import compare_catalogs, drop_revoked
 from tacticmap.sources.catalog_files import catalog_entries, newest_release
 from tacticmap.sources.tables import KeyedTable, Load, Table
-from tacticmap.sources.workspace import materialize
+from tacticmap.workspace import materialize
 
 _SEED = Load("stored rows")
 _RELEASES = "releases"

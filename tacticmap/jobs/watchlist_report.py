@@ -16,7 +16,7 @@ from tacticmap.sources.csv_files import write_csv, write_watchlist_csv
 from tacticmap.sources.exports import read_export_files
 from tacticmap.sources.layer_files import layer_path, write_layer
 from tacticmap.sources.report_answers import latest_reports, read_report_answers
-from tacticmap.sources.workspace import materialize
+from tacticmap.workspace import materialize
 
 
 class WatchlistReport(NamedTuple):

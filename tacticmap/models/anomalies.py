@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tacticmap.functions.times import utc_date
 from tacticmap.operators.enrich import alert_technique_sets
-from tacticmap.sources.workspace import materialize
+from tacticmap.workspace import materialize
 
 HISTORY_DAYS = 28
 

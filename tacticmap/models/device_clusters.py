@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacticmap.operators.enrich import alert_tactics
-from tacticmap.sources.workspace import materialize
+from tacticmap.operators.versions import mark_one_row_per_alert
+from tacticmap.workspace import materialize
 
 N_CLUSTERS = 6
 MAX_PASSES = 40
@@ -34,7 +35,7 @@ def cluster_devices_by_tactic(
     counts = materialize(
         alert_tactics(alerts, catalog, "device_id")
         .where("device_id IS NOT NULL")
-        .selectExpr("*", "row_number() OVER (PARTITION BY id ORDER BY tactic) = 1 AS counted")
+        .transform(mark_one_row_per_alert)
         .groupBy("device_id", "tactic")
         .agg(F.expr("count(*) AS n"), F.expr("count_if(counted) AS n_alerts"))
     )

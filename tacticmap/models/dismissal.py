@@ -13,7 +13,7 @@ from tacticmap.functions.text import alert_terms
 from tacticmap.functions.times import as_utc
 from tacticmap.operators.versions import current_alerts
 from tacticmap.schemas import ANALYTICS, CONFIRMED, DISMISSED
-from tacticmap.sources.workspace import materialize
+from tacticmap.workspace import materialize
 
 VOCABULARY_SIZE = 1 << 16
 MIN_VERDICTS_PER_TERM = 20

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacticmap.sources.workspace import checkpoint
+from tacticmap.workspace import checkpoint
 
 FORECAST_DAYS = 7
 SEASON_DAYS = 56

@@ -18,7 +18,7 @@ from tacticmap.functions.techniques import tag_techniques
 from tacticmap.functions.text import alert_terms, words
 from tacticmap.functions.times import as_utc
 from tacticmap.operators.enrich import alert_technique_sets
-from tacticmap.sources.workspace import materialize
+from tacticmap.workspace import materialize
 
 SMOOTHING = 0.3
 

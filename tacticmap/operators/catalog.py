@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacticmap.sources.workspace import materialize
+from tacticmap.workspace import materialize
 
 
 def drop_revoked(catalog: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacticmap.operators.joins import join_on_hot_keys
-from tacticmap.sources.workspace import materialize
+from tacticmap.workspace import materialize
 
 DAMPING = 0.85
 RANK_TOLERANCE = 1e-10

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacticmap.sources.workspace import checkpoint
+from tacticmap.workspace import checkpoint
 
 MAX_BROADCAST_ROWS = 200_000
 LANES = 32

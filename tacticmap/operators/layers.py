@@ -29,7 +29,11 @@ LAYER_INPUT_COLUMNS = ("technique_id", "tactic", "device_name", "id", "sensor_ac
 
 @dataclass(frozen=True)
 class LayerKind:
-    """What sets one layer apart: whether it counts, what evidence it lists, and how it looks."""
+    """What sets one layer apart: whether it counts, what evidence it lists, and how it looks.
+
+    The gradient normally ends at a score of 1, so that all seen techniques have one colour. With
+    ``scale_gradient`` it ends at the layer's maximum.
+    """
 
     name: str
     scored: bool = False
@@ -39,6 +43,7 @@ class LayerKind:
     version: str = "4.2"
     color: str = "#78BE20"
     sorting: int | None = 3
+    scale_gradient: bool = False
 
 
 # The layers, with their evidence titles and separators, format versions and gradient colours.
@@ -184,21 +189,23 @@ def as_items(
 
 def layer_items(facts: DataFrame, kinds: Sequence[LayerKind] = ANALYTICS_LAYERS) -> DataFrame:
     """The items of several analytics layers together. Each reads ``facts``, so store those first."""
-    recipes = {
-        BASIC: (distinct_tactic_techniques, {"tactic": "tactic"}),
-        DEVICES: (devices_by_technique, {"tactic": "tactic", "item": "device_name"}),
-        SCORE: (technique_scores, {"repeats": "score", "n_facts": "score"}),
-        SENSOR_ACTION: (alert_actions_by_technique, {"item": "label", "n_facts": "n_facts"}),
-        ALERT_COUNT: (
-            alert_ids_by_technique,
-            {"item": "id", "repeats": "repeats", "n_facts": "repeats"},
-        ),
-    }
-    layers = []
-    for kind in kinds:
-        aggregate, columns = recipes[kind]
-        layers.append(as_items(aggregate(facts), kind, **columns))
-    return reduce(DataFrame.unionByName, layers)
+    return reduce(DataFrame.unionByName, (_items_of(facts, kind) for kind in kinds))
+
+
+def _items_of(facts: DataFrame, kind: LayerKind) -> DataFrame:
+    match kind.name:
+        case BASIC.name:
+            return as_items(distinct_tactic_techniques(facts), kind, tactic="tactic")
+        case DEVICES.name:
+            return as_items(devices_by_technique(facts), kind, tactic="tactic", item="device_name")
+        case SCORE.name:
+            return as_items(technique_scores(facts), kind, repeats="score", n_facts="score")
+        case SENSOR_ACTION.name:
+            return as_items(alert_actions_by_technique(facts), kind, item="label", n_facts="n_facts")
+        case ALERT_COUNT.name:
+            ids = alert_ids_by_technique(facts)
+            return as_items(ids, kind, item="id", repeats="repeats", n_facts="repeats")
+    raise ValueError(f"{kind.name} is not an analytics layer")
 
 
 def layer_entries(items: DataFrame, keys: Sequence[str] = (), *aggregates: Column) -> DataFrame:
@@ -215,17 +222,35 @@ def layer_entries(items: DataFrame, keys: Sequence[str] = (), *aggregates: Colum
     return max_score(entries, "all_facts", [*keys, "layer"]).drop("all_facts")
 
 
-def capped_evidence(items: DataFrame, max_items: int = CAPPED_ITEMS) -> DataFrame:
-    """Per entry, the exact ``n_items`` and the first ``max_items`` as the text ``evidence``.
+def _first_items(items: DataFrame, max_items: int) -> DataFrame:
+    """Each entry's smallest items, with their repeats cut so that they add up to ``max_items``."""
+    so_far = f"sum(repeats) OVER (PARTITION BY {', '.join(ENTRY_KEYS)} ORDER BY position)"
+    return (
+        top_per_group(items.where("item IS NOT NULL"), ENTRY_KEYS, ["item"], max_items)
+        .selectExpr(*ENTRY_KEYS, "item", f"repeats - greatest({so_far} - {max_items}, 0) AS repeats")
+        .where("repeats > 0")
+    )
 
-    This is the form to load into a browser when the full lists are too long.
+
+def cap_items(items: DataFrame, max_items: int = CAPPED_ITEMS) -> DataFrame:
+    """Items that list only each entry's first ``max_items``, for documents a browser can load.
+
+    All the rest become one row without an item, so that scores stay exact. ``items`` are read
+    several times.
     """
-    # Each item is cut to the room left before it, so a list never exceeds max_items.
-    before = f"sum(repeats) OVER (PARTITION BY {', '.join(ENTRY_KEYS)} ORDER BY position) - repeats"
-    shown = (
-        top_per_group(items.where("item IS NOT NULL"), ENTRY_KEYS, ["item"], max_items)
-        .selectExpr(*ENTRY_KEYS, "item", f"least(repeats, {max_items} - ({before})) AS room")
-        .selectExpr(*ENTRY_KEYS, "array_repeat(item, int(greatest(room, 0))) AS listed")
+    shown = _first_items(items, max_items)
+    rest = (
+        items.unionByName(shown.withColumn("repeats", -F.col("repeats")), allowMissingColumns=True)
+        .groupBy(*ENTRY_KEYS)
+        .agg(F.expr("sum(repeats) AS repeats"), F.expr("sum(n_facts) AS n_facts"))
+    )
+    return shown.unionByName(rest, allowMissingColumns=True)
+
+
+def capped_evidence(items: DataFrame, max_items: int = CAPPED_ITEMS) -> DataFrame:
+    """Per entry, the exact ``n_items`` and the first ``max_items`` as the text ``evidence``."""
+    shown = _first_items(items, max_items).selectExpr(
+        *ENTRY_KEYS, "array_repeat(item, int(repeats)) AS listed"
     )
     totals = layer_entries(items).select(*ENTRY_KEYS, "n_items")
     entries = (

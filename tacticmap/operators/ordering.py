@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tacticmap.operators.joins import broadcast_if_small
-from tacticmap.sources.workspace import checkpoint
+from tacticmap.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
@@ -79,8 +79,8 @@ def with_preceding(
 ) -> DataFrame:
     """Add aggregates over all rows of the same key that come earlier in ``order``.
 
-    ``aggregates`` maps each new column to ``(kind, column)``. The kinds are ``sum`` (0 without
-    earlier rows), ``min``, ``max`` and ``last`` (the nearest value that is not null).
+    ``aggregates`` maps each new column to a kind and an SQL expression. The kinds are ``sum`` (0
+    without earlier rows), ``min``, ``max`` and ``last`` (the nearest value that is not null).
     """
     totals, carried, local, results = [], [], [], {}
     for name, (kind, column) in aggregates.items():

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tacticmap.operators.enrich import alert_technique_sets
 from tacticmap.operators.graphs import page_rank
-from tacticmap.sources.workspace import checkpoint
+from tacticmap.workspace import checkpoint
 
 # A set is frequent if this many alerts hold it, and at least one in this many of all alerts.
 FREQUENT_MIN_ALERTS = 3

@@ -25,7 +25,7 @@ from tacticmap.operators.search import (
 )
 from tacticmap.operators.versions import current_alerts
 from tacticmap.schemas import ALERT_TYPES, ANALYTICS
-from tacticmap.sources.workspace import materialize
+from tacticmap.workspace import materialize
 
 # A lookback this long already reaches before any timestamp; a longer one would overflow.
 _LONGEST_LOOKBACK_DAYS = 10_000_000

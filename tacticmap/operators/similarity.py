@@ -11,7 +11,7 @@ from tacticmap.operators.graphs import connected_components
 from tacticmap.operators.joins import join_on_hot_keys
 from tacticmap.operators.spread import rarely_shared
 from tacticmap.operators.versions import current_alerts
-from tacticmap.sources.workspace import materialize
+from tacticmap.workspace import materialize
 
 MIN_SIMILARITY = Fraction(7, 10)
 MIN_PROFILE_SIZE = 5

@@ -9,7 +9,7 @@ from tacticmap.operators.enrich import enrich_alerts, ttp_tokens
 from tacticmap.operators.search import LOOKBACK_DAYS
 from tacticmap.operators.spread import indicator_hashes
 from tacticmap.operators.versions import current_alerts
-from tacticmap.sources.workspace import checkpoint
+from tacticmap.workspace import checkpoint
 
 # HyperLogLog with 2^14 registers: at most 16 kB a sketch, and a standard error under 1%.
 HLL_PRECISION = 14

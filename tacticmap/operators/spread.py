@@ -11,7 +11,7 @@ from tacticmap.operators.catalog import usable_techniques
 from tacticmap.operators.graphs import connected_components, nearest_sources
 from tacticmap.operators.joins import join_on_hot_keys
 from tacticmap.operators.ordering import top_per_group
-from tacticmap.operators.versions import current_alerts
+from tacticmap.operators.versions import current_alerts, mark_one_row_per_alert
 from tacticmap.schemas import ANALYTICS, MAX_SEVERITY
 
 # A file or account on more devices than this is part of the estate, not a lead.
@@ -44,9 +44,10 @@ def hash_prevalence(alerts: DataFrame, catalog: DataFrame) -> DataFrame:
         .where("sha256 IS NOT NULL")
         .selectExpr("*", "explode_outer(codes) AS code")
         .join(usable, F.expr("code = technique_id"), "left")
+        .transform(mark_one_row_per_alert, "sha256")
         .groupBy("sha256")
         .agg(
-            F.expr("count(DISTINCT id) AS n_alerts"),
+            F.expr("count_if(counted) AS n_alerts"),
             F.expr("count(DISTINCT device_id) AS n_devices"),
             F.expr("count(DISTINCT org_key) AS n_orgs"),
             F.expr("min(first_event_time) AS first_seen"),

@@ -64,42 +64,18 @@ def watchlist_analytics_correlation(
         F.expr("unix_micros(first_event_time) AS moment"),
         time_slot("first_event_time", reach).alias("slot"),
     )
-    # Each mark is (slot, direction, time, side). At equal times a probe on side 1 comes after the
-    # analytics alerts and includes them; the one on side -1 avoids counting them a second time.
-    marks = f"""CASE
-        WHEN device_id IS NULL OR moment IS NULL THEN
-            if(type = '{WATCHLIST}', array((0L, 0, 0L, 1)), NULL)
-        WHEN type = '{ANALYTICS}' THEN array((+slot, 1, +moment, 0), (+slot, -1, +moment, 0))
-        WHEN type = '{WATCHLIST}' THEN array(
-            (slot - 1, -1, moment - {reach}, 1),
-            (+slot, 1, +moment, 1),
-            (+slot, -1, +moment, -1),
-            (slot + 1, 1, moment + {reach}, 1))
-    END"""
     timeline = current.selectExpr(
-        "id", "device_id", "severity", "moment", f"inline({marks}) AS (slot, direction, at, side)"
-    ).selectExpr(
-        "id",
-        "device_id",
-        "moment",
-        "slot",
-        "direction",
-        "side",
-        "direction * at AS progress",
-        "int(side = 0) AS is_neighbour",
-        "if(side = 0, severity, NULL) AS severity",
-        "if(side = 0, struct(moment AS time, id), NULL) AS by_earliest",
-        "if(side = 0, struct(-moment AS time, id), NULL) AS by_latest",
+        "id", "device_id", "severity", "moment", f"inline({_slot_marks(reach)})"
     )
     pieces = with_preceding(
         timeline,
         ["device_id", "slot", "direction"],
         ["progress", "side", "id"],
         {
-            "n": ("sum", "is_neighbour"),
-            "worst": ("max", "severity"),
-            "earliest": ("min", "by_earliest"),
-            "latest": ("min", "by_latest"),
+            "n": ("sum", "int(side = 0)"),
+            "worst": ("max", "if(side = 0, severity, NULL)"),
+            "earliest": ("min", "if(side = 0, struct(moment AS time, id), NULL)"),
+            "latest": ("min", "if(side = 0, struct(-moment AS time, id), NULL)"),
         },
     )
     # A piece lies wholly on one side of the alert, so its nearest member is at one of its ends.
@@ -117,6 +93,30 @@ def watchlist_analytics_correlation(
     )
 
 
+def _slot_marks(reach: int) -> str:
+    """SQL for the places that an alert takes in the walks over slots, forwards and backwards.
+
+    An analytics alert, on side 0, is met in both walks over its own slot. A watchlist alert probes
+    four walks. At equal times a probe on side 1 comes after the analytics alerts and includes them;
+    the one on side -1 avoids counting them a second time.
+    """
+
+    def mark(slot: str, direction: int, time: str, side: int) -> str:
+        progress = f"{direction} * ({time}) AS progress"
+        return f"struct({slot} AS slot, {direction} AS direction, {progress}, {side} AS side)"
+
+    return f"""CASE
+        WHEN type = '{ANALYTICS}' AND device_id IS NOT NULL AND moment IS NOT NULL THEN array(
+            {mark("slot", 1, "moment", 0)},
+            {mark("slot", -1, "moment", 0)})
+        WHEN type = '{WATCHLIST}' THEN array(
+            {mark("slot - 1", -1, f"moment - {reach}", 1)},
+            {mark("slot", 1, "moment", 1)},
+            {mark("slot", -1, "moment", -1)},
+            {mark("slot + 1", 1, f"moment + {reach}", 1)})
+    END"""
+
+
 def merge_bursts(spans: DataFrame, gap_minutes: int = BURST_GAP_MINUTES) -> DataFrame:
     """Join each device's spans that lie at most ``gap_minutes`` apart into bursts.
 

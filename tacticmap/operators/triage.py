@@ -7,6 +7,7 @@ from tacticmap.operators.catalog import technique_tactic_bridge
 from tacticmap.operators.enrich import alert_codes, alert_techniques
 from tacticmap.operators.ordering import top_per_group, with_position
 from tacticmap.operators.search import filter_min_severity
+from tacticmap.operators.versions import mark_one_row_per_alert
 from tacticmap.schemas import HIGH_SEVERITY
 
 TOP_ROWS = 5
@@ -53,12 +54,11 @@ def device_triage_ranking(alerts: DataFrame, catalog: DataFrame) -> DataFrame:
     A device that shows many tactics is further along an attack than one that repeats a single one.
     """
     bridge = technique_tactic_bridge(catalog).select("technique_id", "tactic")
-    # An alert has a row per technique and tactic; marking one of them counts the alert once.
     matched = (
         alert_codes(alerts, "org_key", "device_id", "severity", "first_event_time")
         .where("device_id IS NOT NULL")
         .join(bridge, "technique_id")
-        .selectExpr("*", "row_number() OVER (PARTITION BY id ORDER BY id) = 1 AS counted")
+        .transform(mark_one_row_per_alert)
     )
     devices = matched.groupBy("org_key", "device_id").agg(
         F.expr("count_if(counted) AS n_alerts"),

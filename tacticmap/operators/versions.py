@@ -43,6 +43,15 @@ def current_alerts(
     )
 
 
+def mark_one_row_per_alert(rows: DataFrame, *keys: str) -> DataFrame:
+    """Add ``counted``, true for one row of each alert and ``keys``, to unnested current alerts.
+
+    Such rows are still partitioned by id, so alerts can be counted without shuffling their ids.
+    """
+    alike = ", ".join(["id", *keys])
+    return rows.selectExpr("*", f"row_number() OVER (PARTITION BY {alike} ORDER BY id) = 1 counted")
+
+
 def recent_versions(alerts: DataFrame, candidates: DataFrame) -> DataFrame:
     """The ``alerts`` that are no older than the oldest of ``candidates``.
 

@@ -8,7 +8,7 @@ from tacticmap.plans.inputs import PROJECT, stored_facts
 from tacticmap.plans.shared_sql import FACTS
 from tacticmap.sources.csv_files import read_csv, write_enriched_csv
 from tacticmap.sources.stored import read_table, spread_small_file, table_path
-from tacticmap.sources.workspace import scratch_folder
+from tacticmap.workspace import scratch_folder
 
 _TOKEN_COLUMNS = (
     "indicator_pos",

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tacticmap.operators import sketches
 from tacticmap.plans.inputs import alerts_and_catalog, stored_facts
 from tacticmap.sources.stored import read_table
-from tacticmap.sources.workspace import scratch_folder
+from tacticmap.workspace import scratch_folder
 
 
 def approx_technique_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from tacticmap.operators import layers
 from tacticmap.plans.inputs import AS_OF, PROJECT, stored_facts
 from tacticmap.plans.shared_sql import FACTS
 from tacticmap.sources import layer_files
-from tacticmap.sources.workspace import materialize, scratch_folder
+from tacticmap.workspace import materialize, scratch_folder
 
 # evidence: one row per listed item, or with a null item, of the three evidence layers.
 _EVIDENCE = f"""{FACTS},

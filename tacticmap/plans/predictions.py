@@ -8,7 +8,7 @@ from tacticmap.models import anomalies, device_clusters, dismissal, forecast, te
 from tacticmap.operators.trends import daily_tactic_counts
 from tacticmap.plans.inputs import WEEK_START, alerts_and_catalog
 from tacticmap.sources.stored import read_table
-from tacticmap.sources.workspace import scratch_folder
+from tacticmap.workspace import scratch_folder
 
 # Models learn from what was known before these moments.
 ALERT_CUTOFF = datetime(2024, 2, 15, tzinfo=UTC)

@@ -20,7 +20,7 @@ from tacticmap.plans.shared_sql import (
 )
 from tacticmap.sources.layer_files import read_layer
 from tacticmap.sources.stored import read_table, table_path
-from tacticmap.sources.workspace import scratch_folder
+from tacticmap.workspace import scratch_folder
 
 
 def _digest(report: AnalyticsReport) -> DataFrame:

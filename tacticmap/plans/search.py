@@ -10,7 +10,7 @@ from tacticmap.plans.inputs import AS_OF, PROJECT
 from tacticmap.plans.shared_sql import CURRENT, FOUND
 from tacticmap.sources.exports import read_saved_searches
 from tacticmap.sources.stored import read_table
-from tacticmap.sources.workspace import scratch_folder
+from tacticmap.workspace import scratch_folder
 
 _CRITERIA = ("id", "last_update_time", "org_key", "type", "severity", "create_time")
 

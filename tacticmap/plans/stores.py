@@ -12,7 +12,7 @@ from tacticmap.sources.catalog_files import read_catalog_files
 from tacticmap.sources.exports import read_export_files
 from tacticmap.sources.report_answers import read_report_answers
 from tacticmap.sources.stored import read_table, table_path
-from tacticmap.sources.workspace import scratch_folder
+from tacticmap.workspace import scratch_folder
 
 SECOND_LOAD_START = datetime(2024, 2, 15, tzinfo=UTC)
 

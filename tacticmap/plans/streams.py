@@ -8,7 +8,6 @@ from tacticmap.plans.shared_sql import CURRENT, EXPORTED, FACTS, REPORT_TECHNIQU
 from tacticmap.schemas import ALERT
 from tacticmap.sources.exports import read_export_files
 from tacticmap.sources.stored import read_table, stream_parquet, table_path
-from tacticmap.sources.workspace import scratch_folder
 from tacticmap.streaming.coverage import (
     HourlyTacticCounts,
     LookbackCoverage,
@@ -17,6 +16,7 @@ from tacticmap.streaming.coverage import (
 )
 from tacticmap.streaming.detection import DeviceBursts, FirstSeenTechniques, HighSeverityFeed
 from tacticmap.streaming.ingest import CurrentAlerts, ExportFacts
+from tacticmap.workspace import scratch_folder
 
 
 def _alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tacticmap.sources import layer_files
 from tacticmap.sources.csv_files import read_csv, write_watchlist_csv
 from tacticmap.sources.report_answers import parse_reports, report_versions
 from tacticmap.sources.stored import read_table
-from tacticmap.sources.workspace import materialize, scratch_folder
+from tacticmap.workspace import materialize, scratch_folder
 
 _TAGGED_REPORT = StructType([REPORT_BODY["id"], REPORT_BODY["tags"]])
 

@@ -1 +1 @@
-"""Readers and writers: stored tables, JSON documents, CSV, layer files and shared scratch space."""
+"""Readers and writers: stored tables, JSON documents, CSV folders and layer files."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tacticmap.filesystem import FileSystem
 from tacticmap.functions.json_values import (
     is_blank,
     json_elements,
@@ -19,7 +20,6 @@ from tacticmap.operators.ordering import with_position
 from tacticmap.operators.search import PAGE_SIZE, newest_first
 from tacticmap.schemas import ALERT, ALERT_TYPES, quoted
 from tacticmap.sources.documents import EXTRAS, read_documents
-from tacticmap.sources.filesystem import FileSystem
 
 # A file, or its folder, is named <project>_<lower-cased alert type>_alert.
 _NAME_PATTERN = f"^.*[/=]([^/=]*)_({'|'.join(ALERT_TYPES).lower()})_alert"

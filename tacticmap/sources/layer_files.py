@@ -17,11 +17,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tacticmap.filesystem import FileSystem, parent_of
 from tacticmap.functions.labels import artifact_name
 from tacticmap.operators.layers import ANALYTICS_LAYERS, ENTRY_KEYS, LayerKind, layer_entries
 from tacticmap.sources.documents import read_leaves
-from tacticmap.sources.filesystem import FileSystem, parent_of
-from tacticmap.sources.workspace import materialize
+from tacticmap.workspace import materialize
 
 # Display settings that every layer shares.
 DOMAIN = "enterprise-attack"
@@ -65,8 +65,8 @@ class _Frame(NamedTuple):
     after: str
 
 
-def _document_frame(kind: LayerKind, empty: bool = False) -> _Frame:
-    """From a document's name to its entries, and from their last comma to the end."""
+def _document_text(kind: LayerKind, empty: bool) -> list[str]:
+    """A document's fixed text after its name, after its entries, and after its gradient's end."""
     settings = {
         "name": _GAP,
         "description": kind.description,
@@ -75,15 +75,20 @@ def _document_frame(kind: LayerKind, empty: bool = False) -> _Frame:
         "filters": {"platforms": PLATFORMS},
         "sorting": kind.sorting,
         "techniques": _GAP,
-        "gradient": {"colors": [NO_SCORE_COLOR, kind.color], "minValue": 0, "maxValue": 1},
+        "gradient": {"colors": [NO_SCORE_COLOR, kind.color], "minValue": 0, "maxValue": _GAP},
         "legendItems": LEGEND if kind.scored and not empty else [],
         "metadata": [],
         "showTacticRowBackground": True,
         "tacticRowBackground": TACTIC_ROW_COLOR,
     }
-    text = json.dumps({key: value for key, value in settings.items() if value is not None}, indent=4)
-    _, head, tail = text.split(f'"{_GAP}"')
-    return _Frame(f"{head}[", f"]{tail}" if empty else tail.removeprefix(","))
+    stated = {key: value for key, value in settings.items() if value is not None}
+    return json.dumps(stated, indent=4).split(f'"{_GAP}"')[1:]
+
+
+def _document_frame(kind: LayerKind, empty: bool = False) -> _Frame:
+    """From a document's name to its entries, and from their last comma to the end."""
+    head, gradient, tail = _document_text(kind, empty)
+    return _Frame(f"{head}[", f"]{gradient}1{tail}" if empty else tail.partition(",")[2])
 
 
 def _entry_frame(kind: LayerKind) -> _Frame:
@@ -126,7 +131,7 @@ def _with_entry_text(
 ) -> DataFrame:
     """Add ``opening`` and ``closing``: an entry's text before and after its evidence.
 
-    The last entry of a layer also ends the list and states the layer's maximum.
+    The last entry of a layer also ends the list, and states what depends on the layer's maximum.
     """
     opening = F.concat(
         F.lit(f"\n{_ENTRY_INDENT}{{"),
@@ -136,9 +141,16 @@ def _with_entry_text(
         _per_layer(kinds, lambda kind: _entry_frame(kind).before),
     )
     in_layer = f"PARTITION BY {', '.join([*keys, 'layer'])} ORDER BY technique_id, tactic"
-    list_end = rf"""if(
-        lead(true) OVER ({in_layer}), '', concat_ws(',\n    "maxValue": ', '\n    ]', max_value))"""
-    closing = F.concat(_per_layer(kinds, lambda kind: _entry_frame(kind).after), F.expr(list_end))
+    scaled = F.col("layer").isin([kind.name for kind in kinds if kind.scale_gradient])
+    list_end = F.concat(
+        F.concat_ws(',\n    "maxValue": ', F.lit("\n    ]"), "max_value"),
+        _per_layer(kinds, lambda kind: _document_text(kind, empty=False)[1]),
+        F.format_string("%d\n    }", F.coalesce(F.when(scaled, F.col("max_value")), F.lit(1))),
+    )
+    closing = F.concat(
+        _per_layer(kinds, lambda kind: _entry_frame(kind).after),
+        F.when(F.expr(f"lead(true) OVER ({in_layer})"), "").otherwise(list_end),
+    )
     return entries.withColumns({"opening": opening, "closing": closing})
 
 

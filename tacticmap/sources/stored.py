@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tacticmap.filesystem import FileSystem
 from tacticmap.schemas import TABLES
-from tacticmap.sources.filesystem import FileSystem
 
 # Bounds the work of one micro-batch, so that a long backlog is taken in steps.
 DEFAULT_BATCH_BYTES = 64 << 30

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tacticmap.filesystem import FileSystem
 from tacticmap.operators.versions import latest_per_key
-from tacticmap.sources.filesystem import FileSystem
 
 MAX_SEGMENTS = 24
 

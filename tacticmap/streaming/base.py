@@ -5,13 +5,14 @@ job has to remember lies either in tables split by day, of which a batch reads o
 touches, or in Spark's state store, where a batch touches only its own keys.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tacticmap.session import set_defaults
 from tacticmap.sources.tables import Load, Table
 
 _DISK_STATE_SETTINGS = {
@@ -59,8 +60,13 @@ class StreamJob:
             .trigger(**trigger)
             .foreachBatch(lambda batch, number: self.write_batch(batch, Load("stream", number)))
         )
-        with _defaults(self.spark, _DISK_STATE_SETTINGS if self.large_state else {}):
+        # A stream copies the session's settings as it starts, so they need hold only until then.
+        borrowed = set_defaults(self.spark, _DISK_STATE_SETTINGS) if self.large_state else []
+        try:
             return writer.start()
+        finally:
+            for key in borrowed:
+                self.spark.conf.unset(key)
 
     def catch_up(self, rows: DataFrame) -> DataFrame:
         """Take in all that has arrived since the last run, and return the result."""
@@ -83,19 +89,6 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment; a stream copies the session's settings as it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def with_novelty(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate a stream by ``keys``, for update mode, adding ``is_new`` in a key's first batch.
 

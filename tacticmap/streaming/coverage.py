@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tacticmap.filesystem import FileSystem
 from tacticmap.functions.labels import artifact_name
 from tacticmap.functions.techniques import tag_techniques
 from tacticmap.functions.times import HOUR, time_slot, utc_date, utc_midnight
@@ -14,7 +15,6 @@ from tacticmap.operators.joins import join_in_lanes
 from tacticmap.operators.layers import SCORE, as_items, max_score, technique_scores
 from tacticmap.operators.search import LOOKBACK_DAYS, filter_alert_type
 from tacticmap.schemas import WATCHLIST
-from tacticmap.sources.filesystem import FileSystem
 from tacticmap.sources.layer_files import write_layer
 from tacticmap.sources.tables import Load, Table, distinct_days
 from tacticmap.streaming.base import StreamJob, cached, with_novelty

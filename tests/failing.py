@@ -2,7 +2,7 @@
 
 from unittest.mock import patch
 
-from tacticmap.sources.filesystem import FileSystem
+from tacticmap.filesystem import FileSystem
 
 
 def stopping_at_commit(table_name: str):

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter, defaultdict
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -126,6 +127,27 @@ def test_extreme_layers(spark, tmp_path, alerts):
     assert text_of(alone) == text_of(written.paths[layers.SCORE])
 
 
+def test_shortened_lists_keep_their_scores_and_the_gradient_can_follow_them(spark, tmp_path):
+    alerts = [
+        alert("a", "T1", "T1", "T1", "T2", device_name=None),
+        *(alert(name, "T1", device_name=name) for name in "bcd"),
+    ]
+    catalog = table(spark, "techniques", [technique("T1", "x"), technique("T2", "x")])
+    kinds = [replace(kind, scale_gradient=True) for kind in (layers.DEVICES, layers.ALERT_COUNT)]
+    items = layers.layer_items(build_facts(table(spark, "alerts", alerts), catalog), kinds)
+    written = layer_files.write_layers(layers.cap_items(items, 2), str(tmp_path), "p", NOON, kinds)
+
+    def digest(path):
+        content = json.loads(text_of(path))
+        entries = [(e["score"], e["metadata"][0]["value"]) for e in content["techniques"]]
+        return content["gradient"]["maxValue"], entries
+
+    assert [digest(path) for path in written.paths.values()] == [
+        (1, [(1, "b, c"), (1, "")]),
+        (6, [(6, "a,\n\na"), (1, "a")]),
+    ]
+
+
 def test_an_existing_document_is_never_overwritten(spark, awkward_dir, tmp_path):
     (tmp_path / "layer.json").write_text("mine")
     items = layers.layer_items(stored_facts(spark, awkward_dir), [layers.SCORE])

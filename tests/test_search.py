@@ -82,6 +82,15 @@ def test_a_rerun_replaces_its_own_searches_only(spark, tmp_path):
     assert tuples(files, "project", "alert_type") == [(org, "CB_ANALYTICS") for org in "ABC"]
 
 
+def test_a_grouped_export_keeps_the_newest_alert_of_each_group(spark, tmp_path):
+    rows = [alert("old"), alert("new", first_event_time=at(1)), alert("mild", severity=2)]
+    alerts = table(spark, "alerts", [*rows, alert("elsewhere", org_key="B")])
+    folder = export_alerts(alerts, str(tmp_path), "p", NOON, min_severity=3, group_by=["device_name"])
+    (page,) = Path(folder).glob("export_name=ORG_*/part-*")
+    (saved,) = json.loads(page.read_bytes())["results"]
+    assert (saved["id"], saved["group_size"]) == ("new", 2)
+
+
 @pytest.mark.parametrize("page_size", [3, 40])
 def test_batched_searches_match_searching_one_by_one(unkind_spark, tmp_path, page_size):
     random = Random(page_size)

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from tacticmap.sources import workspace
+from tacticmap import workspace
 from tacticmap.sources.csv_files import read_csv, write_csv
 from tacticmap.sources.tables import KeyedTable, Load, Table
 from tests.awkward_data import TEXTS
