@@ -131,10 +131,9 @@ def omitted_alerts(alerts: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def unmatched_ttp_tokens(alerts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each distinct token that gives no fact: the ``code`` in it, the ``cause`` and its counts."""
-    standing = catalog.groupBy(F.expr("technique_id AS code")).agg(
+    listed = catalog.groupBy(F.expr("technique_id AS code")).agg(
         F.expr(
-            """CASE WHEN bool_or(NOT x_mitre_is_subtechnique AND revoked IS NOT TRUE) THEN 'matched'
-                    WHEN bool_or(revoked) THEN 'revoked'
+            """CASE WHEN bool_or(revoked) THEN 'revoked'
                     WHEN bool_or(x_mitre_is_subtechnique) THEN 'subtechnique'
                     ELSE 'flag_missing' END AS cause"""
         )
@@ -143,11 +142,17 @@ def unmatched_ttp_tokens(alerts: DataFrame, catalog: DataFrame) -> DataFrame:
         ttp_tokens(alerts)
         .selectExpr("id", "threat_indicators_ttps AS token", "mitre_technique AS code")
         .where("token IS NOT NULL")
-        .join(standing, "code", "left")
-        .withColumn("cause", F.expr("coalesce(cause, if(code IS NULL, 'no_code', 'unknown_id'))"))
-        .where("cause != 'matched'")
-        .groupBy("token", "code", "cause")
+        .join(usable_techniques(catalog), F.expr("code = technique_id"), "left_anti")
+        .groupBy("token", "code")
         .agg(F.expr("count(*) AS n_occurrences"), F.expr("count(DISTINCT id) AS n_alerts"))
+        .join(listed, "code", "left")
+        .selectExpr(
+            "token",
+            "code",
+            "coalesce(cause, if(code IS NULL, 'no_code', 'unknown_id')) AS cause",
+            "n_occurrences",
+            "n_alerts",
+        )
     )
 
 

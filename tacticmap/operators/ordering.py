@@ -25,6 +25,10 @@ _AGGREGATES = {
     "last": ("last({0}, true)", "coalesce({1}, {0})"),
 }
 
+# The most rows that a top-k brings together in one task.
+MAX_MERGED_ROWS = 1_000_000
+
+_IDS_PER_PARTITION = 1 << 33
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
@@ -111,6 +115,27 @@ def with_preceding(
     )
 
 
+def first_rows(rows: DataFrame, order: Order, k: int, name: str = "position") -> DataFrame:
+    """The first ``k`` rows in ``order``, numbered from 1 as a bigint.
+
+    Spark's own top-k sends ``k`` rows of every partition to one task, which is too many when both
+    run into thousands. So partitions are first merged in a tree, each keeping its best ``k``.
+    """
+    fan_in = MAX_MERGED_ROWS // max(k, 1)
+    if fan_in < 2:
+        return with_position(rows, [], order, name).where(f"{name} <= {k}")
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while n_partitions > fan_in:
+        n_partitions = -(-n_partitions // fan_in)
+        rows = (
+            rows.sortWithinPartitions(*order)
+            .where(f"monotonically_increasing_id() % {_IDS_PER_PARTITION} < {k}")
+            .repartition(n_partitions)
+        )
+    position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+    return rows.orderBy(*order).limit(k).withColumn(name, position)
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Order, k: int, name: str = "position"
 ) -> DataFrame:

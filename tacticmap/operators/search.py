@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tacticmap.functions.times import as_utc
-from tacticmap.operators.ordering import with_position
+from tacticmap.operators.ordering import first_rows, with_position
 from tacticmap.operators.versions import still_current
 from tacticmap.schemas import ALERT_TYPES, ANALYTICS, MIN_SEVERITY, quoted
 
@@ -15,9 +15,6 @@ ALL_TYPES = "ALL"
 LOOKBACK_DAYS = 7
 PAGE_SIZE = 9_999
 
-# Pages that end within this many rows are found with a top-k; deeper ones need a full sort.
-MAX_TOP_K = 100_000
-
 
 def newest_first() -> list[Column]:
     """The order of search results. The id makes it total, so pages neither overlap nor skip."""
@@ -78,14 +75,10 @@ def newest_alerts(alerts: DataFrame, rows: int | None = None, start: int = 0) ->
     """
     if start < 0 or (rows is not None and rows < 0):
         raise ValueError("a page cannot have a negative start or size")
-    order = newest_first()
-    if rows is not None and start + rows <= MAX_TOP_K:
-        position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-        numbered = alerts.orderBy(*order).limit(start + rows).withColumn("position", position)
+    if rows is None:
+        numbered = with_position(alerts, [], newest_first())
     else:
-        numbered = with_position(alerts, [], order)
-        if rows is not None:
-            numbered = numbered.where(f"position <= {start + rows}")
+        numbered = first_rows(alerts, newest_first(), start + rows)
     return numbered.where(f"position > {start}").selectExpr("position", "* EXCEPT (position)")
 
 

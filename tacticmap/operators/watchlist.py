@@ -5,7 +5,7 @@ the data and a few raise most alerts, so the alert side is reduced to distinct i
 result allows, and the remaining joins leave hot reports to Spark's skew handling.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacticmap.functions.techniques import (
@@ -82,14 +82,6 @@ def report_techniques(reports: DataFrame) -> DataFrame:
     )
 
 
-def watchlist_alert_techniques(
-    alerts: DataFrame, reports: DataFrame, *columns: Column | str
-) -> DataFrame:
-    """One row per current watchlist alert and technique of its report."""
-    current = current_alerts(alerts, "report_id", *columns, alert_type=WATCHLIST)
-    return current.join(report_techniques(reports), "report_id")
-
-
 def watchlist_technique_scores(
     alerts: DataFrame, reports: DataFrame, catalog: DataFrame
 ) -> DataFrame:
@@ -98,10 +90,13 @@ def watchlist_technique_scores(
     ``in_catalog`` exposes accidental matches, such as the T8443 found in the tag ``port8443``.
     """
     scores = (
-        watchlist_alert_techniques(alerts, reports, "device_id", "severity")
+        current_alerts(alerts, "report_id", "device_id", "severity", alert_type=WATCHLIST)
+        .groupBy("report_id", "device_id")
+        .agg(F.expr("count(*) AS n_alerts"), F.expr("max(severity) AS severity"))
+        .join(report_techniques(reports), "report_id")
         .groupBy("technique_id")
         .agg(
-            F.expr("count(*) AS n_alerts"),
+            F.expr("sum(n_alerts) AS n_alerts"),
             F.expr("count(DISTINCT report_id) AS n_reports"),
             F.expr("count(DISTINCT device_id) AS n_devices"),
             F.expr("max(severity) AS max_severity"),

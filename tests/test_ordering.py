@@ -6,8 +6,14 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tacticmap.operators.ordering import asof_join, top_per_group, with_position, with_preceding
-from tests.building import frame, tuples
+from tacticmap.operators.ordering import (
+    asof_join,
+    first_rows,
+    top_per_group,
+    with_position,
+    with_preceding,
+)
+from tests.building import final_plan, frame, tuples
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +68,13 @@ def test_top_per_group(numbers, rows, k):
     assert tuples(top, "step", "position") == sorted(expected)
 
 
+def test_first_rows_are_merged_in_a_tree_when_one_task_would_get_too_many(numbers, monkeypatch):
+    monkeypatch.setattr("tacticmap.operators.ordering.MAX_MERGED_ROWS", 40)
+    first = first_rows(numbers.repartition("step"), [F.desc("step")], 20)
+    assert tuples(first, "position", "step") == [(n, 600 - n) for n in range(1, 21)]
+    assert final_plan(first).count("REPARTITION_BY_NUM") == 2
+
+
 def test_asof_join_takes_the_last_version_not_after_the_event(unkind_spark):
     random = Random(1)
 

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from tacticmap.jobs.alert_export import answer_searches, export_alerts, read_page
-from tacticmap.operators import search
+from tacticmap.operators import ordering, search
 from tacticmap.sources.exports import read_alert_export, read_export_files, read_saved_searches
 from tacticmap.sources.stored import read_table
 from tests.building import NOON, alert, at, table, tuples, values
@@ -35,9 +35,9 @@ def test_only_the_newest_version_decides(spark):
     assert tuples(found, "id", "severity") == [("raised", 9)]
 
 
-@pytest.mark.parametrize("max_top_k", [search.MAX_TOP_K, 0])
-def test_pages_neither_overlap_nor_leave_gaps(unkind_spark, monkeypatch, max_top_k):
-    monkeypatch.setattr(search, "MAX_TOP_K", max_top_k)
+@pytest.mark.parametrize("max_merged_rows", [ordering.MAX_MERGED_ROWS, 0])
+def test_pages_neither_overlap_nor_leave_gaps(unkind_spark, monkeypatch, max_merged_rows):
+    monkeypatch.setattr(ordering, "MAX_MERGED_ROWS", max_merged_rows)
     times = {"a": at(5), "b": at(1), "c": at(1), "d": at(0), "e": None}
     alerts = table(unkind_spark, "alerts", [alert(a, first_event_time=t) for a, t in times.items()])
     pages = [tuples(search.newest_alerts(alerts, 2, start), "position", "id") for start in (0, 2, 4)]
