@@ -52,9 +52,9 @@ def analytics_report(
     """Write the report into the new folder ``<run time>_<project>_analytics`` in ``output``.
 
     Each input is a JSON file, a folder or glob of them, or a Parquet archive of saved files. Of
-    several catalogs the newest readable one is used. Unreadable files and alerts without an id go to
-    ``quarantine``. With ``csv`` the facts are written too, with every field that the exports hold.
-    Layers list all their evidence, unless ``max_items`` shortens the lists for a browser.
+    several catalogs the newest readable one is used. Unreadable files and alerts without an id go
+    to ``quarantine``. With ``csv`` the facts are written too, with every field that the exports
+    hold. Layers list all their evidence, unless ``max_items`` shortens the lists for a browser.
     """
     run_time = run_time or datetime.now(UTC)
     folder = f"{output}/{artifact_name('analytics', project, run_time)}"

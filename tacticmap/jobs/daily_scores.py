@@ -59,7 +59,7 @@ class DailyScores:
             totals(
                 changes.selectExpr("stack(2, 1, contribution, -1, previous) AS (sign, added)")
                 .selectExpr("sign", "inline(added)")
-                .selectExpr("create_date", "technique_id", "sign * score AS score", "sign AS n_alerts")
+                .withColumns({"score": F.expr("sign * score"), "n_alerts": F.col("sign")})
             )
         )
         days = distinct_days(adjustments, "create_date")

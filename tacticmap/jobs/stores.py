@@ -113,7 +113,8 @@ class CatalogStore:
         newest = newest_release(downloads)
         release_id = newest.agg(F.max("release_id")).first()[0]
         new = catalog_entries(newest).drop("position")
-        old = self.spark.read.parquet(self._edition(in_use)) if self.table.version() else new.limit(0)
+        seeded = self.table.version() > 0
+        old = self.spark.read.parquet(self._edition(in_use)) if seeded else new.limit(0)
 
         changes = compare_catalogs(old, new).select(
             "technique_id",

@@ -40,9 +40,9 @@ def watchlist_report(
 ) -> WatchlistReport:
     """Write the report into the new folder ``<run time>_<project>_watchlist`` in ``output``.
 
-    Each input is a JSON file, a folder or glob of them, or a Parquet archive of saved files. Exports
-    known to come from a search for another type are passed over. Unreadable files and answers go to
-    ``quarantine``; of a report's readable answers the last one counts.
+    Each input is a JSON file, a folder or glob of them, or a Parquet archive of saved files.
+    Exports known to come from a search for another type are passed over. Unreadable files and
+    answers go to ``quarantine``; of a report's readable answers the last one counts.
     """
     run_time = run_time or datetime.now(UTC)
     folder = f"{output}/{artifact_name('watchlist', project, run_time)}"
@@ -56,10 +56,11 @@ def watchlist_report(
     unresolved = unresolved_reports(named, reports)
     items = as_items(layer_watchlist(alerts, reports), WATCHLIST_COVERAGE)
     path = layer_path(folder, WATCHLIST_COVERAGE, project, run_time)
+    unresolved_path = f"{folder}/{artifact_name('unresolved_reports.csv', project)}"
 
     steps = [
         lambda: write_layer(items, WATCHLIST_COVERAGE, project, path),
-        lambda: write_csv(unresolved, f"{folder}/{artifact_name('unresolved_reports.csv', project)}"),
+        lambda: write_csv(unresolved, unresolved_path),
     ]
     if csv:
         steps.append(lambda: write_watchlist_csv(joined, folder, project))
@@ -68,7 +69,7 @@ def watchlist_report(
 
 
 def _load_alerts(spark: SparkSession, path: str, folder: str, all_fields: bool) -> DataFrame:
-    files = read_export_files(spark, path).where(f"alert_type = '{WATCHLIST}' OR alert_type IS NULL")
+    files = read_export_files(spark, path).where(f"(alert_type = '{WATCHLIST}') IS NOT FALSE")
     alerts = load_exports(files, f"{folder}/quarantine/exports", all_fields=all_fields)
     return alerts.drop("export_id", "position")
 

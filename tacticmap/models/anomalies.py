@@ -25,14 +25,15 @@ def unusual_device_days(
 ) -> DataFrame:
     """Score every UTC date on which a device has current analytics alerts.
 
-    The day is held against two expectations. The *peer* one is what the organisation's other devices
-    with alerts typically show that day. The *own* one is what the device showed in the previous
-    ``history_days``, with its volume scaled to how busy the organisation is today.
-
-    Against each there is a surprise for the volume (a Poisson log-likelihood ratio, counted only for
-    an excess) and one for the mix of techniques (their relative entropy). ``score`` is the harmonic
-    mean of the own and the peer surprise, so that neither a device that is always noisy nor a day
-    that is bad for everyone ranks high. ``odd_technique_id`` adds most to the own surprise.
+    The day is held against two expectations. The *peer* one is what the organisation's other
+    devices with alerts typically show that day. The *own* one is what the device showed in the
+    previous ``history_days``, with its volume scaled to how busy the organisation is today.
+
+    Against each there is a surprise for the volume (a Poisson log-likelihood ratio, counted only
+    for an excess) and one for the mix of techniques (their relative entropy). ``score`` is the
+    harmonic mean of the own and the peer surprise, so that neither a device that is always noisy
+    nor a day that is bad for everyone ranks high. ``odd_technique_id`` adds most to the own
+    surprise.
     """
 
     def earlier(value: str, *keys: str) -> str:
@@ -88,7 +89,8 @@ def unusual_device_days(
         "*",
         "try_divide(n, sightings) AS share",
         "(org_n - n + 0.5D) / (org_sightings - sightings + 1) AS peer_share",
-        f"(past_n + {PRIOR_SIGHTINGS} * peer_share) / (past_sightings + {PRIOR_SIGHTINGS}) own_share",
+        f"(past_n + {PRIOR_SIGHTINGS} * peer_share) / (past_sightings + {PRIOR_SIGHTINGS})"
+        " AS own_share",
         "share * ln(share / own_share) AS own_term",
         "share * ln(share / peer_share) AS peer_term",
     )

@@ -60,7 +60,9 @@ def cluster_devices_by_tactic(
         assigned = devices.withColumn("cluster", F.lit(0))
     else:
         points = devices.withColumn("features", array_to_vector("mix"))
-        k_means = KMeans(predictionCol="cluster", k=k, seed=seed, maxIter=MAX_PASSES, tol=_TOLERANCE)
+        k_means = KMeans(
+            predictionCol="cluster", k=k, seed=seed, maxIter=MAX_PASSES, tol=_TOLERANCE
+        )
         assigned = k_means.fit(points).transform(points)
 
     profiles = materialize(

@@ -24,13 +24,15 @@ MAX_PASSES = 12
 def predict_alert_dismissal(alerts: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:
     """Learn from verdicts given before ``cutoff``, and score all other current analytics alerts.
 
-    Returns each alert's ``label`` (1 dismissed, 0 confirmed), its ``split`` (test if it has a label,
-    else undecided) and ``dismiss_probability``. The model is saved at ``model_path``. Without
-    verdicts of both kinds there is nothing to learn, and every alert gets their smoothed rate.
+    Returns each alert's ``label`` (1 dismissed, 0 confirmed), its ``split`` (test if it has a
+    label, else undecided) and ``dismiss_probability``. The model is saved at ``model_path``.
+    Without verdicts of both kinds there is nothing to learn, and every alert gets their smoothed
+    rate.
     """
+    state = F.col("workflow.state")
     current = current_alerts(
         alerts,
-        F.expr(f"CASE workflow.state WHEN '{DISMISSED}' THEN 1 WHEN '{CONFIRMED}' THEN 0 END label"),
+        F.when(state == DISMISSED, 1).when(state == CONFIRMED, 0).alias("label"),
         alert_terms(with_techniques=True).alias("terms"),
         (F.col("last_update_time") < as_utc(cutoff)).alias("early"),
         alert_type=ANALYTICS,
@@ -60,4 +62,5 @@ def predict_alert_dismissal(alerts: DataFrame, cutoff: datetime, model_path: str
 def score_dismissal(rows: DataFrame, model_path: str) -> DataFrame:
     """Add ``dismiss_probability`` to rows with ``terms``, by a saved model."""
     scored = PipelineModel.load(model_path).transform(rows)
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("dismiss_probability"))
+    probability = vector_to_array("probability")[1]
+    return scored.select(*rows.columns, probability.alias("dismiss_probability"))

@@ -17,9 +17,9 @@ def forecast_tactic_volume(daily: DataFrame, start: date, days: int = FORECAST_D
     """The ``forecast`` and ``actual`` alerts per tactic on the ``days`` dates from ``start``.
 
     ``daily`` comes from ``daily_tactic_counts``; only its dates before ``start`` inform the result.
-    A forecast is the tactic's level, times the weekday's weight, times the recent trend. Weights and
-    trend are pooled over all tactics, and all three are medians, so that an incident in the history
-    is not projected forward.
+    A forecast is the tactic's level, times the weekday's weight, times the recent trend. Weights
+    and trend are pooled over all tactics, and all three are medians, so that an incident in the
+    history is not projected forward.
     """
     origin = f"DATE '{start.isoformat()}'"
     grid = checkpoint(

@@ -43,7 +43,7 @@ def predict_untagged_techniques(
 
 
 def suggest_report_techniques(reports: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:
-    """Learn from the wording of tagged reports fetched before ``cutoff``, and predict the others."""
+    """Learn from the wording of tagged reports fetched before ``cutoff``; predict the others."""
     terms = F.array_append(words(F.concat_ws(" ", "title", "description")), "<report>")
     examples = reports.select(
         F.expr("id AS report_id"),
@@ -73,14 +73,14 @@ def train_suggester(examples: DataFrame, model_path: str) -> None:
 
 
 def suggest_techniques(rows: DataFrame, model_path: str) -> DataFrame:
-    """Add ``predicted_technique_id`` and ``confidence`` to rows with ``terms``, by a saved model."""
+    """Add a saved model's ``predicted_technique_id`` and ``confidence`` to rows with ``terms``."""
     confidence = F.least(F.array_max(vector_to_array("probability")), F.lit(1.0))
     predicted = PipelineModel.load(model_path).transform(rows)
     return predicted.select(*rows.columns, "predicted_technique_id", confidence.alias("confidence"))
 
 
 def _learn_and_suggest(examples: DataFrame, key: str, model_path: str) -> DataFrame:
-    split = "CASE WHEN size(technique_ids) = 0 THEN 'untagged' WHEN early THEN 'train' ELSE 'test' END"
+    split = "if(size(technique_ids) = 0, 'untagged', if(early, 'train', 'test'))"
     examples = materialize(examples.withColumn("split", F.expr(split)))
     training, others = examples.where("split = 'train'"), examples.where("split != 'train'")
     if training.isEmpty():

@@ -83,7 +83,7 @@ def field_inventory(opened: DataFrame) -> DataFrame:
     """
     # Outer explodes keep Spark from adding a filter that would parse every file a second time.
     per_file = (
-        opened.selectExpr("export_id", "alert_type", "exported_at", "explode_outer(results) AS alert")
+        opened.withColumn("alert", F.explode_outer("results"))
         .select("*", F.explode(json_members("alert")).alias("field", "value"))
         .groupBy("alert_type", "field", json_kind("value").alias("kind"), "export_id")
         .agg(F.expr("count(*) AS n_alerts"), F.expr("min(exported_at) AS exported_at"))

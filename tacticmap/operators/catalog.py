@@ -73,7 +73,7 @@ def compare_catalogs(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def revoked_successors(catalog: DataFrame) -> DataFrame:
-    """Per revoked id, the live ``successor_id`` that its chain of replacements ends in, and ``hops``.
+    """Per revoked id, the live ``successor_id`` that its replacements end in, and the ``hops``.
 
     Both are null for a chain that loops, stops short or leaves the catalog. Every pass doubles the
     length followed, so a chain of n ids takes log2(n) passes.

@@ -173,7 +173,7 @@ def catalog_release_impact(alerts: DataFrame, old: DataFrame, new: DataFrame) ->
 
 
 def subtechnique_scores(alerts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Tokens and current alerts per sub-technique, which the layers drop or fold into the parent."""
+    """Tokens and current alerts per sub-technique, which layers drop or fold into the parent."""
     named = F.array_compact(F.transform(alert_tokens(), extract_subtechnique)).alias("named")
     scores = (
         current_alerts(alerts, named, alert_type=ANALYTICS)
@@ -199,6 +199,6 @@ def platform_layer_scores(alerts: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def revoked_technique_successors(alerts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The revoked ids that current alerts still name, with their live successor and ``n_alerts``."""
+    """The revoked ids that current alerts still name, with their successor and ``n_alerts``."""
     named = alert_codes(alerts).groupBy("technique_id").agg(F.expr("count(*) AS n_alerts"))
     return revoked_successors(catalog).join(named, "technique_id")

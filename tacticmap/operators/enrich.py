@@ -60,7 +60,8 @@ def flatten_indicators(alerts: DataFrame) -> DataFrame:
 
 def explode_ttps(indicators: DataFrame) -> DataFrame:
     """One row per token; an indicator without tokens keeps one row with a null token."""
-    return indicators.withColumn("threat_indicators_ttps", F.explode_outer("threat_indicators_ttps"))
+    tokens = "threat_indicators_ttps"
+    return indicators.withColumn(tokens, F.explode_outer(tokens))
 
 
 def ttp_tokens(alerts: DataFrame) -> DataFrame:
@@ -104,8 +105,9 @@ def alert_codes(alerts: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def alert_techniques(alerts: DataFrame, catalog: DataFrame, *columns: Column | str) -> DataFrame:
-    """``id``, ``columns`` and ``technique_id``, per current analytics alert and usable technique."""
-    return alert_codes(alerts, *columns).join(usable_techniques(catalog), "technique_id", "left_semi")
+    """``id``, ``columns`` and ``technique_id``, per current analytics alert and technique."""
+    codes = alert_codes(alerts, *columns)
+    return codes.join(usable_techniques(catalog), "technique_id", "left_semi")
 
 
 def alert_tactics(alerts: DataFrame, catalog: DataFrame, *columns: Column | str) -> DataFrame:

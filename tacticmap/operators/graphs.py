@@ -92,7 +92,7 @@ def page_rank(
     damping: float = DAMPING,
     max_solved_nodes: int = MAX_SOLVED_NODES,
 ) -> DataFrame:
-    """The ``rank`` of each ``node`` under distinct, directed edges with a ``weight``; ranks sum to 1.
+    """Each ``node`` with its ``rank``, of a total of 1, under directed edges with a ``weight``.
 
     A graph that is checked to be small is solved exactly; a larger one is iterated on the cluster.
     Both inputs are read several times.

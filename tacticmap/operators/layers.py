@@ -188,7 +188,7 @@ def as_items(
 
 
 def layer_items(facts: DataFrame, kinds: Sequence[LayerKind] = ANALYTICS_LAYERS) -> DataFrame:
-    """The items of several analytics layers together. Each reads ``facts``, so store those first."""
+    """The items of several analytics layers. Each layer reads ``facts``, so store those first."""
     return reduce(DataFrame.unionByName, (_items_of(facts, kind) for kind in kinds))
 
 
@@ -201,7 +201,8 @@ def _items_of(facts: DataFrame, kind: LayerKind) -> DataFrame:
         case SCORE.name:
             return as_items(technique_scores(facts), kind, repeats="score", n_facts="score")
         case SENSOR_ACTION.name:
-            return as_items(alert_actions_by_technique(facts), kind, item="label", n_facts="n_facts")
+            labels = alert_actions_by_technique(facts)
+            return as_items(labels, kind, item="label", n_facts="n_facts")
         case ALERT_COUNT.name:
             ids = alert_ids_by_technique(facts)
             return as_items(ids, kind, item="id", repeats="repeats", n_facts="repeats")
@@ -227,7 +228,7 @@ def _first_items(items: DataFrame, max_items: int) -> DataFrame:
     so_far = f"sum(repeats) OVER (PARTITION BY {', '.join(ENTRY_KEYS)} ORDER BY position)"
     return (
         top_per_group(items.where("item IS NOT NULL"), ENTRY_KEYS, ["item"], max_items)
-        .selectExpr(*ENTRY_KEYS, "item", f"repeats - greatest({so_far} - {max_items}, 0) AS repeats")
+        .selectExpr(*ENTRY_KEYS, "item", f"repeats - greatest({so_far} - {max_items}, 0) repeats")
         .where("repeats > 0")
     )
 

@@ -77,7 +77,8 @@ def answer_requests(requests: DataFrame, alerts: DataFrame, page_size: int = PAG
     ).where("number >= low AND number < high")
     best = _first_page(candidates, ["search"], page_size)
     pages = materialize(best.select("search", "position", "id"))
-    by_request = join_in_lanes(requests.select("request_id", "search"), pages, ["search"], "position")
+    askers = requests.select("request_id", "search")
+    by_request = join_in_lanes(askers, pages, ["search"], "position")
     return Answers(_summary(requests, ranges, pages), by_request.drop("search"))
 
 

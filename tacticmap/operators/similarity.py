@@ -1,28 +1,19 @@
-"""Devices that behave alike, and alerts that describe the same threat."""
+"""Devices that show nearly the same techniques."""
 
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacticmap.functions.text import template_words
 from tacticmap.operators.enrich import alert_techniques
-from tacticmap.operators.graphs import connected_components
 from tacticmap.operators.joins import join_on_hot_keys
-from tacticmap.operators.spread import rarely_shared
-from tacticmap.operators.versions import current_alerts
 from tacticmap.workspace import materialize
 
 MIN_SIMILARITY = Fraction(7, 10)
 MIN_PROFILE_SIZE = 5
 PROFILES_PER_BLOCK = 2_000
 
-# A file links behaviours only while few of them involve it; a program's own binary is in all.
-MAX_LINKED_BEHAVIOURS = 5
-
-# MinHash bands: texts that are 70% alike share one of them 96 times in 100.
-_BANDS = 12
-_HASHES_PER_BAND = 4
+_SIGNATURE = ("org_key", "size_class", "first", "second")
 
 
 def similar_devices(
@@ -32,63 +23,82 @@ def similar_devices(
     min_size: int = MIN_PROFILE_SIZE,
     block_size: int = PROFILES_PER_BLOCK,
 ) -> DataFrame:
-    """All pairs of an organisation's devices whose technique sets have a Jaccard similarity of at
-    least ``threshold``, among devices with ``min_size`` techniques.
+    """The pairs of an organisation's devices whose technique sets are ``threshold`` alike.
 
-    The result is exact. With techniques ordered from rare to common, two sets that similar share two
-    of their first few techniques and are of similar size (Wang, Li and Feng, "Can We Beat the Prefix
+    Similarity is Jaccard's, among devices with at least ``min_size`` techniques, and no pair is
+    missed. With techniques ordered from rare to common, two sets that similar share two of their
+    first few techniques and are of similar size (Wang, Li and Feng, "Can We Beat the Prefix
     Filtering?", 2012). Only devices with such a signature in common are compared, as bit masks, and
-    a common signature is spread over tasks in blocks of ``block_size`` devices.
+    a frequent signature is spread over tasks in blocks of ``block_size`` devices.
     """
     if not 0 < threshold < 1 or threshold * min_size <= 1:
         raise ValueError("the threshold must be below 1 and call for two shared techniques")
     profiles, masks = _technique_profiles(alerts, catalog, min_size)
-    num, den = threshold.numerator, threshold.denominator
 
     def size_class(size: str) -> str:
-        return f"floor(log({den} / {num}, {size}))"
-
-    # The smaller set of a pair must share more of its techniques than the larger one.
-    larger_overlap = f"(size * {num} + {den - 1}) div {den}"
-    smaller_overlap = f"(size * {2 * num} + {num + den - 1}) div {num + den}"
-    smaller = _signatures(profiles, smaller_overlap, f"array({size_class('size')})", "x")
-    larger = _signatures(
-        profiles, larger_overlap, f"sequence({size_class(larger_overlap)}, {size_class('size')})", "y"
-    )
+        return f"floor(log({float(1 / threshold)}D, {size}))"
 
-    crowded = (
-        smaller.groupBy("signature")
-        .agg(F.expr(f"ceil(count(*) / {block_size}) AS n_blocks"))
-        .where("n_blocks > 1")
-    )
-    smaller = join_on_hot_keys(smaller, crowded, ["signature"], "left").selectExpr(
-        "signature", "x", "pmod(xxhash64(x.device_id), coalesce(n_blocks, 1)) AS block"
-    )
-    larger = join_on_hot_keys(larger, crowded, ["signature"], "left").selectExpr(
-        "signature", "y", "explode(sequence(0L, coalesce(n_blocks, 1) - 1)) AS block"
-    )
-    shared = " + ".join(f"bit_count(x.{mask} & y.{mask})" for mask in masks)
+    # The smaller set of a pair, x, must share more of its techniques than the larger one, y.
+    x_overlap, y_overlap = _of_size(2 * threshold / (1 + threshold)), _of_size(threshold)
+    own_class, least_class = size_class("size"), size_class(y_overlap)
+    smaller = _signatures(profiles, x_overlap, f"array({own_class})", "x")
+    larger = _signatures(profiles, y_overlap, f"sequence({least_class}, {own_class})", "y")
+
+    # A pair may meet under many signatures; it counts under that of its two rarest techniques.
+    shared = [f"x.{mask} & y.{mask}" for mask in masks]
+    rarer = [f"{bits} & {_bits_below('second', word)}" for word, bits in enumerate(shared)]
     return (
-        larger.join(smaller, ["signature", "block"])
+        _join_in_blocks(larger, smaller, block_size)
         .where("x.size < y.size OR x.size = y.size AND x.device_id < y.device_id")
-        .where("x.org_key = y.org_key")
-        .selectExpr("x", "y", f"{shared} AS n_shared", "x.size + y.size - n_shared AS n_either")
-        .where(f"n_shared * {den}L >= n_either * {num}L")
+        .selectExpr("*", f"{_n_bits(shared)} AS n_shared", "x.size + y.size - n_shared AS size")
+        .where(f"n_shared >= {_of_size(threshold)} AND {_n_bits(rarer)} = 1")
         .selectExpr(
-            "x.org_key",
+            "org_key",
             "least(x.device_id, y.device_id) AS device_a",
             "greatest(x.device_id, y.device_id) AS device_b",
             "n_shared",
-            "n_shared / n_either AS similarity",
+            "n_shared / size AS similarity",
         )
-        .distinct()
     )
 
 
+def _of_size(share: Fraction) -> str:
+    """SQL for the least whole number that is at least ``share`` of the column ``size``."""
+    return f"(size * {share.numerator}L + {share.denominator - 1}) div {share.denominator}"
+
+
+def _n_bits(words: list[str]) -> str:
+    return " + ".join(f"bit_count({word})" for word in words)
+
+
+def _bits_below(rank: str, word: int) -> str:
+    """SQL for the bits of one mask that stand for ranks below ``rank``."""
+    return f"""CASE WHEN {rank} div 64 > {word} THEN -1L
+                    WHEN {rank} div 64 = {word} THEN ~shiftleft(-1L, {rank} % 64)
+                    ELSE 0L END"""
+
+
+def _join_in_blocks(larger: DataFrame, smaller: DataFrame, block_size: int) -> DataFrame:
+    """Join on the signature, dealing a frequent one's ``smaller`` rows into blocks of their own."""
+    crowded = (
+        smaller.groupBy(*_SIGNATURE)
+        .agg(F.expr(f"ceil(count(*) / {block_size}) AS n_blocks"))
+        .where("n_blocks > 1")
+    )
+    n_blocks = "coalesce(n_blocks, 1)"
+    dealt = join_on_hot_keys(smaller, crowded, _SIGNATURE, "left").selectExpr(
+        *_SIGNATURE, "x", f"pmod(xxhash64(x.device_id), {n_blocks}) AS block"
+    )
+    copied = join_on_hot_keys(larger, crowded, _SIGNATURE, "left").selectExpr(
+        *_SIGNATURE, "y", f"explode(sequence(0L, {n_blocks} - 1)) AS block"
+    )
+    return copied.join(dealt, [*_SIGNATURE, "block"])
+
+
 def _technique_profiles(
     alerts: DataFrame, catalog: DataFrame, min_size: int
 ) -> tuple[DataFrame, list[str]]:
-    """Each device's techniques as ``ranks``, rarest first, and as bits in the named mask columns."""
+    """Each device's techniques as ``ranks``, rarest first, and as bits in the named masks."""
     seen = materialize(
         alert_techniques(alerts, catalog, "org_key", "device_id")
         .where("device_id IS NOT NULL")
@@ -108,7 +118,8 @@ def _technique_profiles(
     profiles = (
         seen.join(ranks, "technique_id")
         .groupBy("org_key", "device_id")
-        .agg(F.expr("int(count(*)) AS size"), F.expr("sort_array(collect_list(rank)) AS ranks"), *bits)
+        .agg(F.expr("sort_array(collect_list(rank)) AS ranks"), *bits)
+        .withColumn("size", F.size("ranks"))
         .where(f"size >= {min_size}")
     )
     return materialize(profiles), masks
@@ -118,102 +129,12 @@ def _signatures(profiles: DataFrame, overlap: str, size_classes: str, name: str)
     """Each profile, as the struct ``name``, under every signature of its prefix."""
     return (
         profiles.selectExpr(
-            f"struct(* EXCEPT (ranks)) AS {name}",
+            "org_key",
+            f"struct(* EXCEPT (org_key, ranks)) AS {name}",
             f"slice(ranks, 1, int(size - {overlap}) + 2) AS prefix",
             f"explode({size_classes}) AS size_class",
         )
         .selectExpr("*", "posexplode(prefix) AS (index, first)")
         .selectExpr("*", "explode(slice(prefix, index + 2, size(prefix))) AS second")
-        .selectExpr(f"xxhash64({name}.org_key, size_class, first, second) AS signature", name)
-    )
-
-
-def similar_alert_groups(alerts: DataFrame, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:
-    """Put each current alert in a group with those that describe the same threat on other devices.
-
-    A *behaviour* is an organisation, alert type, program and reason, with the reason's paths and
-    numbers masked. Two behaviours of one program are linked if their wording is ``threshold`` alike
-    or if they involve the same rare file, and a group is whatever the links connect. Returns per
-    alert the ``group_id``, which is the id of the group's newest alert, and the group's size,
-    devices, worst severity and time span.
-    """
-    current = current_alerts(
-        alerts,
-        "org_key",
-        "type",
-        "device_id",
-        "severity",
-        "first_event_time",
-        F.expr("lower(trim(process_name)) AS program"),
-        F.array_join(template_words("reason"), " ").alias("wording"),
-        F.expr("threat_indicators.sha256 AS files"),
-    )
-    # Alerts with no reason have nothing to be alike in, so each is a behaviour of its own.
-    described = materialize(
-        current.selectExpr(
-            "*",
-            "md5(to_json(struct(org_key, type, program))) AS scope",
-            "md5(concat(scope, if(wording = '', concat('#', id), wording))) AS behaviour",
-        )
-    )
-    files = described.selectExpr("scope", "behaviour", "explode(files) AS file").where("file != ''")
-    file_links = rarely_shared(
-        files.withColumn("file", F.lower("file")), ["scope", "file"], "behaviour", MAX_LINKED_BEHAVIOURS
-    ).selectExpr("members[0] AS src", "explode(members) AS dst")
-    wordings = described.where("wording != ''").select("scope", "behaviour", "wording").distinct()
-    components = connected_components(file_links.union(_wording_links(wordings, threshold)))
-
-    grouped = described.join(components, F.expr("behaviour = node"), "left").withColumn(
-        "component", F.expr("coalesce(component, behaviour)")
-    )
-    groups = grouped.groupBy("component").agg(
-        F.expr("max(struct(first_event_time, id)).id AS group_id"),
-        F.expr("count(*) AS group_size"),
-        F.expr("count(DISTINCT device_id) AS n_devices"),
-        F.expr("max(severity) AS max_severity"),
-        F.expr("min(first_event_time) AS first_seen"),
-        F.expr("max(first_event_time) AS last_seen"),
-    )
-    members = grouped.select("id", "org_key", "program", "component")
-    return join_on_hot_keys(members, groups, ["component"]).drop("component")
-
-
-def _wording_links(wordings: DataFrame, threshold: Fraction) -> DataFrame:
-    """Links between behaviours of one scope whose pairs of adjacent words are ``threshold`` alike.
-
-    A behaviour is compared only with the shortest one in each of its MinHash buckets, so the links
-    stay linear in number even where thousands of wordings are near copies.
-    """
-    shingled = materialize(
-        wordings.selectExpr("scope", "behaviour", "split(wording, ' ') AS words").selectExpr(
-            "scope",
-            "behaviour",
-            "array_distinct(transform(words, (word, i) -> xxhash64(get(words, i - 1), word))) AS set",
-        )
-    )
-    minima = [f"min(xxhash64(shingle, {seed}))" for seed in range(_BANDS * _HASHES_PER_BAND)]
-    bands = ", ".join(f"xxhash64(scope, {', '.join(minima[band::_BANDS])})" for band in range(_BANDS))
-    buckets = materialize(
-        shingled.selectExpr("scope", "behaviour", "size(set) AS size", "explode(set) AS shingle")
-        .groupBy("scope", "behaviour", "size")
-        .agg(F.expr(f"array({bands}) AS buckets"))
-        .selectExpr("behaviour", "size", "explode(buckets) AS bucket")
-    )
-    hubs = (
-        buckets.groupBy("bucket")
-        .agg(F.expr("min(struct(size, behaviour)).behaviour AS dst"), F.expr("count(*) AS n"))
-        .where("n > 1")
-    )
-    return (
-        join_on_hot_keys(buckets, hubs, ["bucket"])
-        .selectExpr("behaviour AS src", "dst")
-        .where("src != dst")
-        .distinct()
-        .join(shingled.selectExpr("behaviour AS src", "set AS a"), "src")
-        .join(shingled.selectExpr("behaviour AS dst", "set AS b"), "dst")
-        .where(
-            f"size(array_intersect(a, b)) * {threshold.denominator}L"
-            f" >= size(array_union(a, b)) * {threshold.numerator}L"
-        )
-        .select("src", "dst")
+        .selectExpr(*_SIGNATURE, name)
     )

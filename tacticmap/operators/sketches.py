@@ -57,7 +57,7 @@ def daily_device_sketches(facts: DataFrame) -> DataFrame:
 
 
 def lookback_devices(sketches: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Estimated devices per tactic on each date and in the ``days`` up to it, from sketches alone."""
+    """Estimated devices per tactic on each date and in the ``days`` up to it, from sketches."""
     lookback = f"PARTITION BY tactic ORDER BY unix_date(create_date) RANGE {days - 1} PRECEDING"
     return sketches.selectExpr(
         "tactic",
@@ -72,7 +72,8 @@ def approx_detection_delay(alerts: DataFrame) -> DataFrame:
 
     A negative delay comes from a wrong device clock and is left out.
     """
-    delay = F.expr(f"(unix_micros(create_time) - unix_micros(first_event_time)) / {SECOND} AS delay")
+    micros = "unix_micros(create_time) - unix_micros(first_event_time)"
+    delay = F.expr(f"({micros}) / {SECOND} AS delay")
     quantiles = f"percentile_approx(delay, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
     return (
         current_alerts(alerts, "org_key", "type", delay)
@@ -103,7 +104,9 @@ def frequent_indicator_hashes(
         indicator_hashes(alerts)
         .selectExpr("sha256", f"spark_partition_id() % {_SKETCH_SHARDS} AS shard")
         .groupBy("shard")
-        .agg(F.expr(f"approx_top_k(sha256, {tracked}, {tracked}) AS items"), F.expr("count(*) AS n"))
+        .agg(
+            F.expr(f"approx_top_k(sha256, {tracked}, {tracked}) AS items"), F.expr("count(*) AS n")
+        )
     )
     # Each shard's total travels with its items as one more row, under a null hash.
     counts = checkpoint(

@@ -28,7 +28,7 @@ def indicator_hashes(alerts: DataFrame, *columns: str) -> DataFrame:
 
 
 def hash_prevalence(alerts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per indicator file: its current alerts, devices, organisations, techniques and first event."""
+    """Per indicator file: its current alerts, devices, organisations, techniques and first time."""
     files = F.transform(
         "threat_indicators",
         lambda indicator: F.struct(

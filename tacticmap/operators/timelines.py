@@ -40,7 +40,8 @@ def technique_transitions(
         .groupBy("from_technique", "to_technique")
         .agg(F.expr("count(*) AS n_transitions"), F.expr("count(DISTINCT device_id) AS n_devices"))
         .selectExpr(
-            "*", "n_transitions / sum(n_transitions) OVER (PARTITION BY from_technique) AS probability"
+            "*",
+            "n_transitions / sum(n_transitions) OVER (PARTITION BY from_technique) AS probability",
         )
     )
 
@@ -50,9 +51,9 @@ def watchlist_analytics_correlation(
 ) -> DataFrame:
     """Per current watchlist alert, the analytics alerts on its device within ``minutes``.
 
-    Returns ``n_neighbours``, their ``max_severity`` and the ``nearest_id``. With time cut into slots
-    of ``minutes``, each half of an alert's interval is the end of one slot and the start of the
-    next. Running aggregates over every slot, forwards and backwards, give those four pieces
+    Returns ``n_neighbours``, their ``max_severity`` and the ``nearest_id``. With time cut into
+    slots of ``minutes``, each half of an alert's interval is the end of one slot and the start of
+    the next. Running aggregates over every slot, forwards and backwards, give those four pieces
     directly, so the work is linear however many neighbours an alert has.
     """
     reach = minutes * MINUTE

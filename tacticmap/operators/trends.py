@@ -26,7 +26,8 @@ def weekly_layer_diff(alerts: DataFrame, catalog: DataFrame, week_start: date) -
     """
     first, end = week_start - timedelta(days=7), week_start + timedelta(days=7)
     recent = recent_versions(alerts, filter_created(alerts, first, end))
-    matched = filter_created(alert_techniques(recent, catalog, "org_key", "create_time"), first, end)
+    current = alert_techniques(recent, catalog, "org_key", "create_time")
+    matched = filter_created(current, first, end)
     return (
         matched.withColumn("is_current", utc_date("create_time") >= week_start)
         .groupBy("org_key", "technique_id")

@@ -77,7 +77,11 @@ def triage_backlog(alerts: DataFrame) -> DataFrame:
     so_far = "OVER (PARTITION BY org_key ORDER BY day)"
     return (
         current_alerts(
-            alerts, "org_key", "severity", raised_on.alias("raised_on"), decided_on.alias("decided_on")
+            alerts,
+            "org_key",
+            "severity",
+            raised_on.alias("raised_on"),
+            decided_on.alias("decided_on"),
         )
         .where("raised_on IS NOT NULL")
         .selectExpr("org_key", "severity", "stack(2, raised_on, 1, decided_on, -1) AS (day, step)")

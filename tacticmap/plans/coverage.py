@@ -11,7 +11,7 @@ from tacticmap.sources.stored import read_table, table_path
 
 
 def combined_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per organisation, the techniques seen by analytics alerts, by watchlist alerts, or by both."""
+    """Per organisation, the techniques seen by analytics alerts, watchlist alerts or both."""
     reports = read_table(spark, data_dir, "reports")
     return coverage.combined_coverage(*alerts_and_catalog(spark, data_dir), reports)
 

@@ -50,7 +50,8 @@ FROM indicators
 
 def alert_ttp_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per token of each analytics alert, with the technique id that it embeds."""
-    return enrich.ttp_tokens(read_table(spark, data_dir, "alerts")).selectExpr("id", *_TOKEN_COLUMNS)
+    tokens = enrich.ttp_tokens(read_table(spark, data_dir, "alerts"))
+    return tokens.selectExpr("id", *_TOKEN_COLUMNS)
 
 
 ALERT_TTP_TOKENS_SQL = f"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tacticmap.functions.labels import join_values
-from tacticmap.operators import patterns, similarity
+from tacticmap.operators import patterns, similarity, threat_groups
 from tacticmap.plans.inputs import alerts_and_catalog
 from tacticmap.plans.shared_sql import CURRENT_FACTS
 from tacticmap.sources.stored import read_table
@@ -77,4 +77,4 @@ WHERE 10 * n_shared >= 7 * (len(a.seen) + len(b.seen) - n_shared)
 
 def similar_alert_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current alert with its group: the alerts that describe the same threat."""
-    return similarity.similar_alert_groups(read_table(spark, data_dir, "alerts"))
+    return threat_groups.similar_alert_groups(read_table(spark, data_dir, "alerts"))

@@ -44,7 +44,7 @@ def cluster_devices_by_tactic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_tactic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest week's daily alerts per tactic, as forecast from the weeks before and as counted."""
+    """The latest week's daily alerts per tactic, as forecast from earlier weeks and as counted."""
     daily = daily_tactic_counts(*alerts_and_catalog(spark, data_dir))
     return forecast.forecast_tactic_volume(daily, WEEK_START)
 

@@ -25,7 +25,8 @@ from tacticmap.workspace import scratch_folder
 
 def _digest(report: AnalyticsReport) -> DataFrame:
     """One row per bar of each chart and entry of each layer; the device layer shows its devices."""
-    radar = report.charts["radar"].selectExpr("inline(arrays_zip(tactics, counts)) AS (radar, count)")
+    spokes = "inline(arrays_zip(tactics, counts)) AS (radar, count)"
+    radar = report.charts["radar"].selectExpr(spokes)
     bars = [
         chart.selectExpr(
             f"'chart_{name}' AS artifact",
@@ -54,13 +55,14 @@ UNION ALL SELECT 'devices', technique_id, tactic, count(DISTINCT device_name)
 FROM facts WHERE tactic IS NOT NULL GROUP BY technique_id, tactic
 UNION ALL SELECT unnest(['score', 'alert_count']), technique_id, NULL, count(*)
 FROM facts GROUP BY technique_id
-UNION ALL SELECT 'sensor_action', technique_id, NULL, count(DISTINCT (device_name, id, sensor_action))
+UNION ALL SELECT 'sensor_action', technique_id, NULL,
+                 count(DISTINCT (device_name, id, sensor_action))
 FROM facts GROUP BY technique_id
 """
 
 
 def analytics_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the saved exports and catalog downloads to the CSV, four chart tables and five layers."""
+    """From the saved exports and catalog downloads to the CSV, four charts and five layers."""
     report = analytics_report(
         spark,
         table_path(data_dir, "alert_exports"),
@@ -80,11 +82,12 @@ WITH {EXPORTED}, {DOWNLOADED}, identified AS (SELECT * FROM exported WHERE id IS
 
 
 def search_to_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole weekly routine: save the week's search as JSON files, then report on those files."""
+    """The whole weekly routine: save the week's search as JSON files, then report on them."""
     output = scratch_folder(spark, "report")
     alert_files = export_alerts(read_table(spark, data_dir, "alerts"), output, PROJECT, AS_OF)
     catalog_file = table_path(data_dir, "catalog_files")
-    return _digest(analytics_report(spark, alert_files, catalog_file, output, PROJECT, run_time=AS_OF))
+    report = analytics_report(spark, alert_files, catalog_file, output, PROJECT, run_time=AS_OF)
+    return _digest(report)
 
 
 SEARCH_TO_REPORT_JOB_SQL = f"""

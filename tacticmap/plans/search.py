@@ -18,7 +18,8 @@ _CRITERIA = ("id", "last_update_time", "org_key", "type", "severity", "create_ti
 def search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of the week's current analytics alerts, numbered from the newest."""
     alerts = read_table(spark, data_dir, "alerts").select(*_CRITERIA, "first_event_time")
-    return search.newest_alerts(search.search_alerts(alerts, AS_OF)).drop("last_update_time", "type")
+    found = search.search_alerts(alerts, AS_OF).drop("last_update_time", "type")
+    return search.newest_alerts(found)
 
 
 SEARCH_ALERTS_SQL = f"""

@@ -62,7 +62,8 @@ WITH RECURSIVE shared AS (
              translate(device_username, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
 ), {_LINKS},
 reached(device_id, hops, source_device_id) USING KEY (device_id) AS (
-    SELECT DISTINCT device_id, 0, device_id FROM alerts WHERE severity >= 10 AND device_id IS NOT NULL
+    SELECT DISTINCT device_id, 0, device_id FROM alerts
+    WHERE severity >= 10 AND device_id IS NOT NULL
     UNION ALL
     SELECT dst, hops + 1, min(source_device_id) FROM reached JOIN links ON src = device_id
     WHERE dst NOT IN (SELECT device_id FROM recurring.reached) GROUP BY dst, hops

@@ -36,7 +36,8 @@ candidates AS (
     SELECT id, last_update_time, type, severity, sensor_action, workflow_state, export_id, position
     FROM exported WHERE id IS NOT NULL AND last_update_time IS NOT NULL
     UNION ALL
-    SELECT id, last_update_time, type, severity, sensor_action, workflow.state, NULL, NULL FROM alerts
+    SELECT id, last_update_time, type, severity, sensor_action, workflow.state, NULL, NULL
+    FROM alerts
 )
 SELECT * EXCLUDE (position),
        CASE WHEN export_id IS NULL THEN 'kept'
@@ -69,7 +70,8 @@ SELECT id, fetched_at, title, severity, len(tags)::INTEGER AS n_tags,
        CASE WHEN response_id IS NULL THEN 'kept'
             WHEN id IN (SELECT id FROM reports) THEN 'updated' ELSE 'inserted' END AS outcome
 FROM candidates
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, response_id DESC NULLS FIRST) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY id ORDER BY fetched_at DESC, response_id DESC NULLS FIRST) = 1
 """
 
 

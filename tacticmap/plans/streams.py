@@ -105,7 +105,7 @@ FROM periods GROUP BY ALL
 
 
 def stream_watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve arriving watchlist alerts, and keep each organisation's technique coverage current."""
+    """Resolve arriving watchlist alerts, and keep each organisation's coverage current."""
     reports = read_table(spark, data_dir, "reports")
     job = WatchlistCoverage(spark, scratch_folder(spark, "stream"), reports)
     return job.catch_up(_alert_stream(spark, data_dir))
@@ -145,11 +145,13 @@ WITH sightings AS (
     WHERE device_id IS NOT NULL AND first_event_time IS NOT NULL GROUP BY ALL
 ),
 gaps AS (
-    SELECT *, epoch_us(seen) - lag(epoch_us(seen)) OVER (PARTITION BY device_id ORDER BY seen) AS gap
+    SELECT *, epoch_us(seen) - lag(epoch_us(seen)) OVER (PARTITION BY device_id ORDER BY seen)
+           AS gap
     FROM sightings
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY device_id ORDER BY seen) AS burst
+    SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY device_id ORDER BY seen)
+           AS burst
     FROM gaps
 )
 SELECT device_id, min(seen) AS burst_start, max(seen) AS burst_end, count(*) AS n_alerts,

@@ -82,7 +82,8 @@ devices AS (
 )
 SELECT org_key, device_id,
        row_number() OVER (PARTITION BY org_key
-                          ORDER BY n_tactics DESC, n_high DESC, n_alerts DESC, device_id) AS position,
+                          ORDER BY n_tactics DESC, n_high DESC, n_alerts DESC, device_id)
+           AS position,
        n_alerts, n_high, n_techniques, n_tactics, last_seen
 FROM devices
 """

@@ -9,7 +9,7 @@ from tacticmap.sources.stored import read_table
 
 
 def report_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored report, assessed as dormant, noisy, useful or unclear from analysts' verdicts."""
+    """Every stored report, assessed as dormant, noisy, useful or unclear from the verdicts."""
     alerts, reports = (read_table(spark, data_dir, name) for name in ("alerts", "reports"))
     return tuning.report_effectiveness(alerts, reports)
 
@@ -108,6 +108,7 @@ SELECT technique_id, score, count(DISTINCT id) FILTER (NOT replaced) AS n_alerts
        count(*) FILTER (NOT again AND NOT replaced) - n_alerts AS from_repeated_tokens,
        count(*) FILTER (NOT again AND replaced) AS from_old_versions,
        count(*) FILTER (again) AS from_redeliveries, score - count(*) AS from_further_tactics
-FROM tokens JOIN (SELECT technique_id, count(*) AS score FROM facts GROUP BY ALL) ON code = technique_id
+FROM tokens JOIN (SELECT technique_id, count(*) AS score FROM facts GROUP BY ALL)
+     ON code = technique_id
 GROUP BY technique_id, score
 """

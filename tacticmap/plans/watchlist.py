@@ -67,7 +67,7 @@ FROM (SELECT id, tags, unnest(if(len(tags) > 0, range(len(tags)), [NULL])) AS ta
 
 
 def layer_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries of the watchlist layer: every technique that a triggered report is tagged with."""
+    """The entries of the watchlist layer: every technique in the tags of a triggered report."""
     reports = read_table(spark, data_dir, "reports")
     return layers.layer_watchlist(watchlist_alerts(spark, data_dir), reports)
 
@@ -90,12 +90,13 @@ def watchlist_layer_document(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WATCHLIST_LAYER_DOCUMENT_SQL = f"""
 SELECT * FROM (VALUES {COMMON_LEAVES}, ('description', 'watchlist'), ('version', '4.1'),
-                      ('gradient.colors.1', '#7F35B2'), ('legendItems', '[]')) AS leaves(path, value)
+                      ('gradient.colors.1', '#7F35B2'), ('legendItems', '[]')
+              ) AS leaves(path, value)
 UNION ALL
 SELECT 'techniques', '[]' WHERE NOT EXISTS ({LAYER_WATCHLIST_SQL})
 UNION ALL
 SELECT 'techniques.' || i || '.' || unnest(
-           ['techniqueID', 'score', 'color', 'comment', 'enabled', 'metadata', 'showSubtechniques']),
+       ['techniqueID', 'score', 'color', 'comment', 'enabled', 'metadata', 'showSubtechniques']),
        unnest([technique_id, '1', '', '', 'true', '', 'false'])
 FROM (SELECT *, row_number() OVER (ORDER BY technique_id) - 1 AS i FROM ({LAYER_WATCHLIST_SQL}))
 """
@@ -131,7 +132,7 @@ FROM alerts AS a JOIN reports AS r ON a.report_id = r.id WHERE type = 'WATCHLIST
 
 
 def watchlist_technique_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tagged techniques scored by the current alerts behind them, and checked against the catalog."""
+    """Tagged techniques, scored by their current alerts and checked against the catalog."""
     alerts, catalog = alerts_and_catalog(spark, data_dir)
     reports = read_table(spark, data_dir, "reports")
     return watchlist.watchlist_technique_scores(alerts, reports, catalog)

@@ -67,8 +67,8 @@ def read_documents(
 def extras_as_columns(rows: DataFrame) -> DataFrame:
     """Turn the map of undeclared fields into text columns, one per key that occurs.
 
-    Keys stay in the map if they differ only by case from another name, which Spark's columns cannot,
-    or if there are more than ``MAX_EXTRA_COLUMNS``.
+    Keys stay in the map if they differ only by case from another name, which Spark's columns
+    cannot, or if there are more than ``MAX_EXTRA_COLUMNS``.
     """
     found = rows.selectExpr(f"explode(map_keys({EXTRAS}))").distinct().take(MAX_EXTRA_COLUMNS + 1)
     if len(found) > MAX_EXTRA_COLUMNS:
@@ -99,6 +99,7 @@ def read_leaves(spark: SparkSession, path: str, depth: int) -> DataFrame:
     )
     for _ in range(depth):
         nodes = nodes.withColumn("child", F.explode_outer(children)).selectExpr(
-            "concat_ws('.', path, child.key) AS path", "if(child IS NULL, node, child.value) AS node"
+            "concat_ws('.', path, child.key) AS path",
+            "if(child IS NULL, node, child.value) AS node",
         )
     return nodes.selectExpr("path", "string(node) AS value")

@@ -37,7 +37,7 @@ def read_export_files(spark: SparkSession, path: str, streaming: bool = False) -
 
 
 def open_exports(files: DataFrame) -> DataFrame:
-    """Add each export's parsed ``document``, its ``results``, and the ``problem`` if it has none."""
+    """Add each export's parsed ``document`` and its ``results``, or else the ``problem``."""
     problem = (
         F.when(F.expr("results IS NOT NULL"), None)
         .when(F.expr("document IS NOT NULL"), "no_results")
@@ -105,8 +105,8 @@ def write_alert_export(
     """Save alerts, newest first, under ``folder/export_name=<name>``, a page to a file.
 
     Both inputs have the column ``export_name``; a search without alerts gets one empty file. Each
-    file records where it lies in its search as ``start``. Files that an earlier run saved for one of
-    these searches move to ``folder/_superseded``; those of other searches stay.
+    file records where it lies in its search as ``start``. Files that an earlier run saved for one
+    of these searches move to ``folder/_superseded``; those of other searches stay.
     """
     fields = ", ".join(quoted(name) for name in alerts.columns if name != "export_name")
     in_order = "(a, b) -> int(a._rank - b._rank)"

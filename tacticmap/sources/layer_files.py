@@ -67,6 +67,7 @@ class _Frame(NamedTuple):
 
 def _document_text(kind: LayerKind, empty: bool) -> list[str]:
     """A document's fixed text after its name, after its entries, and after its gradient's end."""
+    # The keys of a layer document, as Navigator's file format names them.
     settings = {
         "name": _GAP,
         "description": kind.description,
@@ -97,6 +98,7 @@ def _entry_frame(kind: LayerKind) -> _Frame:
         metadata = [{"name": kind.evidence_title, "value": _GAP}]
     else:
         metadata = [] if kind.scored else ""
+    # The keys that follow an entry's score in that format.
     fields = {
         "color": "",
         "comment": "",
@@ -166,7 +168,9 @@ def layer_document(
         raise ValueError("evidence has no size limit; write such layers with write_layers")
     wanted = names.withColumn("layer", F.explode(F.lit([kind.name for kind in kinds])))
     texts = _with_entry_text(entries, kinds, keys).selectExpr(
-        *keys, "layer", "struct(technique_id, tactic, concat(opening, closing, ',') AS text) AS entry"
+        *keys,
+        "layer",
+        "struct(technique_id, tactic, concat(opening, closing, ',') AS text) AS entry",
     )
     gathered = (
         texts.unionByName(wanted, allowMissingColumns=True)
@@ -216,7 +220,7 @@ def write_layers(
     # The serial number tells equal items apart, so that exactly one is an entry's first or last.
     items = materialize(items.selectExpr("*", "monotonically_increasing_id() AS serial"))
     ends = (
-        F.expr(f"{end}(struct(item, serial)) FILTER (WHERE item IS NOT NULL).serial AS {end}_serial")
+        F.expr(f"{end}(if(item IS NULL, NULL, struct(item, serial))).serial AS {end}_serial")
         for end in ("min", "max")
     )
     entries = materialize(_with_entry_text(layer_entries(items, (), *ends), kinds))
@@ -272,7 +276,7 @@ def _assemble(
 ) -> None:
     """Put a document's head and tail around the parts in ``draft``, and publish it as ``path``."""
     parts = files.entries(draft, "part-") if files.exists(draft) else []
-    parts.sort(key=lambda part: [int(number) for number in _PART_NAME.fullmatch(part.name).groups()])
+    parts.sort(key=lambda part: [int(n) for n in _PART_NAME.fullmatch(part.name).groups()])
     head, tail = _document_frame(kind, empty=not parts)
     quoted_name = json.dumps(name, ensure_ascii=False).replace(",", _ESCAPED_COMMA)
     files.write_text(f"{draft}/head", f"{_NAME_START}{quoted_name}{head}")
@@ -287,7 +291,10 @@ def _assemble(
 
 
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
-    """A layer file as ``path`` and ``value`` rows, such as ``techniques.0.score`` and ``12``."""
+    """A layer file as ``path`` and ``value`` rows, such as ``techniques.0.score`` and ``12``.
+
+    The file is parsed whole, which suits layers without evidence; see ``read_layer_totals``.
+    """
     return read_leaves(spark, path, _DOCUMENT_DEPTH)
 
 

@@ -65,7 +65,11 @@ class Table:
 
     def version(self) -> int:
         """The number of changes made so far; 0 for a table that was never written."""
-        return self._files.count_entries(f"{self.path}/manifests")
+        # Versions have no gaps, so the count is right unless stray files lie among the manifests.
+        version = self._files.count_entries(f"{self.path}/manifests")
+        while version and not self._files.exists(self._manifest_path(version)):
+            version -= 1
+        return version
 
     def loads(self) -> dict[str, int]:
         """The number of the last load applied, per source."""

@@ -151,11 +151,12 @@ class LookbackCoverage(StreamJob):
 
     def read(self) -> DataFrame:
         period_end = utc_midnight("end_day").alias("period_end")
-        return self.table.read().select("org_key", period_end, "n_alerts", "n_techniques", "n_tactics")
+        counts = ("n_alerts", "n_techniques", "n_tactics")
+        return self.table.read().select("org_key", period_end, *counts)
 
 
 class WatchlistCoverage(StreamJob):
-    """Keeps the distinct watchlist alerts, and the latest one's time, per organisation and technique.
+    """Keeps the distinct watchlist alerts, and their latest time, per organisation and technique.
 
     The table ``unresolved`` collects the report ids that ``reports`` lacks.
     """

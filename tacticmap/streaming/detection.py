@@ -37,7 +37,7 @@ class HighSeverityFeed(StreamJob):
 
     def write_batch(self, batch: DataFrame, load: Load) -> None:
         with cached(batch.where("is_new").selectExpr("id", "technique_id", "worst.*")) as notices:
-            self.table.append(notices, load)
+            self.table.append(notices.hint("rebalance"), load)
 
 
 class FirstSeenTechniques(StreamJob):

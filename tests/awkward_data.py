@@ -1,8 +1,8 @@
 """Tables that keep their promises and nothing more. Every value is made up for the tests.
 
-Any field may change between versions or be null, times tie and fall on the edges of windows, a third
-of the rows share one device, and text holds whatever breaks CSV, JSON and file names. The JSON
-bodies are corrupted on purpose.
+Any field may change between versions or be null, times tie and fall on the edges of windows, a
+third of the rows share one device, and text holds whatever breaks CSV, JSON and file names. The
+JSON bodies are corrupted on purpose.
 """
 
 import json
@@ -28,7 +28,7 @@ TEXTS = [
 ORGS = ["BIG", "BIG", "BIG", "007", "a/b=c%20", "Ü, 'x'"]
 TYPES = ["CB_ANALYTICS"] * 6 + ["WATCHLIST"] * 3 + ["watchlist", None]
 TACTICS = ["recon", "launch", "hide, seek", "Hide", "ëxfil"]
-TAGS = [None, "", "t2001", "T2002.001", "x.t2003", "t2004 T2005", "port8443", "T200", "T２００１", "a|b"]
+TAGS = [None, "", "t2004 T2005", *"t2001 T2002.001 x.t2003 port8443 T200 T２００１ a|b".split()]
 EDGES = [datetime(2024, 2, day, tzinfo=UTC) for day in (12, 15, 19, 26)]
 ODD_TOKENS = [
     None,
@@ -114,7 +114,9 @@ def _alert(random: Random, alert_id: str, version: int) -> dict:
         "device_os": random.choice(["WINDOWS", "LINUX", "MAC", "mac", None]),
         "device_username": random.choice([None, "", "svc", account, account]),
         "sensor_action": random.choice([None, "", "DENY", "deny", "TERMINATE", "ALLOW"]),
-        "threat_indicators": _maybe(random, [_indicator(random) for _ in range(random.randrange(4))]),
+        "threat_indicators": _maybe(
+            random, [_indicator(random) for _ in range(random.randrange(4))]
+        ),
         "report_id": _maybe(random, random.choice(["r0", f"r{random.randrange(30)}"])),
         "report_title": random.choice(TEXTS),
         "workflow": _maybe(random, {"state": state, "changed_by": random.choice(TEXTS)}),
@@ -132,11 +134,14 @@ def _catalog(random: Random) -> list[dict]:
         )
         for number in [*range(15), 1, 2]
     ]
-    replaced_by = {2015: 2016, 2016: 2001, 2017: 2018, 2018: 2017, 2019: 9999, 2020: 2021, 2003: 2015}
+    replaced_by = {15: 16, 16: 1, 17: 18, 18: 17, 19: 99, 20: 21, 3: 15}
     return [
         *entries,
         entries[0],
-        *(technique(f"T{a}", revoked=True, revoked_by=f"T{b}") for a, b in replaced_by.items()),
+        *(
+            technique(f"T{2000 + old}", revoked=True, revoked_by=f"T{2000 + new}")
+            for old, new in replaced_by.items()
+        ),
         technique("T2021", "recon", x_mitre_is_subtechnique=None),
         technique("T2022", tactic=None, revoked=False),
         technique("T2001.001", "recon", x_mitre_is_subtechnique=True),
@@ -158,7 +163,7 @@ def _report(random: Random, report_id: str) -> dict:
 
 
 def _spoiled(random: Random, record: dict):
-    """The record with some keys missing, of the wrong type or new; now and then no record at all."""
+    """The record with some keys missing, wrongly typed or new; now and then no record at all."""
     wrong = [7, 2**40, 7.5, 7.0, True, "seven", "true", [1, "x"], {"a": 1}, None]
     if random.random() < 0.03:
         return random.choice(wrong)

@@ -70,7 +70,8 @@ def test_only_live_top_level_entries_are_usable(catalog):
 def test_no_indicator_gives_no_row_but_no_token_gives_a_null_one(alerts):
     tokens = enrich.ttp_tokens(alerts)
     assert tokens.count() == 14
-    assert tuples(tokens.where("id IN ('A4', 'A5')"), "id", "threat_indicators_ttps") == [("A5", None)]
+    without_tokens = tokens.where("id IN ('A4', 'A5')")
+    assert tuples(without_tokens, "id", "threat_indicators_ttps") == [("A5", None)]
 
 
 def test_unknown_columns_and_indicator_fields_pass_through(alerts, catalog):
@@ -79,7 +80,7 @@ def test_unknown_columns_and_indicator_fields_pass_through(alerts, catalog):
         "type",
         "'mine' AS tactic",
         "7 AS `odd.name`",
-        "transform(threat_indicators, i -> struct(i.ttps AS ttps, 'cmd' AS path)) threat_indicators",
+        "array(struct(threat_indicators[0].ttps AS ttps, 'cmd' AS path)) AS threat_indicators",
     )
     facts = enrich.build_facts(wider, catalog)
     shown = ("tactic_x", "tactic", "`odd.name`", "threat_indicators_path")

@@ -71,7 +71,8 @@ def assert_frequent(reported, counts):
 
 
 def test_frequent_hashes(spark, data_dir):
-    exact = """SELECT lower(i.sha256), count(*) FROM (SELECT unnest(threat_indicators) i FROM alerts)
+    exact = """SELECT lower(i.sha256), count(*)
+               FROM (SELECT unnest(threat_indicators) AS i FROM alerts)
                WHERE i.sha256 IS NOT NULL GROUP BY 1"""
     reported = tuples(estimates.frequent_indicator_hashes(spark, data_dir))
     assert_frequent(reported, dict(sql_rows(exact, data_dir)))
@@ -83,7 +84,8 @@ def test_frequent_hashes_among_far_more_than_a_sketch_holds(spark):
     alerts = spark.range(600_000, numPartitions=3).selectExpr(
         f"array(struct({sha256} AS sha256)) AS threat_indicators"
     )
-    counts = Counter(alerts.selectExpr("lower(threat_indicators[0].sha256)").toArrow()[0].to_pylist())
+    hashes = alerts.selectExpr("lower(threat_indicators[0].sha256)")
+    counts = Counter(hashes.toArrow()[0].to_pylist())
     reported = tuples(sketches.frequent_indicator_hashes(alerts))
     assert [row[0] for row in reported] == ["early", "even"]
     assert_frequent(reported, counts)
@@ -91,7 +93,8 @@ def test_frequent_hashes_among_far_more_than_a_sketch_holds(spark):
 
 def test_the_sample_is_whole_fair_and_repeatable(spark, unkind_spark, data_dir):
     ordered = f"""WITH {CURRENT_FACTS}
-        SELECT technique_id, list(id ORDER BY last_update_time, id) FROM alert_techniques GROUP BY 1"""
+        SELECT technique_id, list(id ORDER BY last_update_time, id)
+        FROM alert_techniques GROUP BY 1"""
     population = dict(sql_rows(ordered, data_dir))
     sample = tuples(technique_review_sample(spark, data_dir))
     assert sample == tuples(technique_review_sample(unkind_spark, data_dir))

@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from tacticmap.operators import graphs, patterns, similarity
+from tacticmap.operators import graphs, patterns, similarity, threat_groups
 from tests.building import alert, at, frame, indicator, table, technique, tuples
 
 
@@ -112,7 +112,8 @@ def test_similar_devices_misses_no_pair_even_in_split_blocks(spark, threshold):
         if org == other_org and min(len(a), len(b)) >= 5 and len(a & b) >= threshold * len(a | b)
     ]
     catalog = table(spark, "techniques", [technique(name) for name in names])
-    pairs = similarity.similar_devices(table(spark, "alerts", alerts), catalog, threshold, block_size=3)
+    seen = table(spark, "alerts", alerts)
+    pairs = similarity.similar_devices(seen, catalog, threshold, block_size=3)
     assert len(expected) > 500
     assert tuples(pairs) == sorted(expected)
 
@@ -129,7 +130,10 @@ def test_alerts_are_grouped_by_wording_or_by_a_rare_file(spark):
             **fields,
         )
 
-    long_start = "ran " + " ".join("".join(pair) for pair in combinations("abcdefgh", 2))
+    def gibberish(letters):
+        return " ".join("".join(pair) for pair in combinations(letters, 2))
+
+    # The reasons are made up for the test.
     alerts = [
         raised("hid-1", "hid a journal 3 times.", 1),
         raised("hid-2", "HID a journal 41 times.  ", 2, program="Tool.exe "),
@@ -139,12 +143,12 @@ def test_alerts_are_grouped_by_wording_or_by_a_rare_file(spark):
         raised("other-deed", "erased the backup catalog"),
         raised("other-program", "hid a journal 3 times.", program="sh"),
         raised("other-org", "hid a journal 3 times.", org_key="ELSE"),
-        raised("long-1", f"{long_start} {long_start.translate(str.maketrans('abcdefgh', 'ijklmnop'))}"),
-        raised("long-2", f"{long_start} {long_start.translate(str.maketrans('abcdefgh', 'stuvwxyz'))}"),
+        raised("long-1", f"ran {gibberish('abcdefgh')} {gibberish('ijklmnop')}"),
+        raised("long-2", f"ran {gibberish('abcdefgh')} {gibberish('stuvwxyz')}"),
         raised("silent-1", None),
         raised("silent-2", None),
     ]
-    groups = similarity.similar_alert_groups(table(spark, "alerts", alerts * 2))
+    groups = threat_groups.similar_alert_groups(table(spark, "alerts", alerts * 2))
     joined = {"hid-1": "hid-3", "hid-2": "hid-3", "drop-1": "drop-2"}
     assert dict(tuples(groups, "id", "group_id")) == {a["id"]: a["id"] for a in alerts} | joined
     summary = ("group_size", "n_devices", "max_severity", "first_seen", "last_seen")

@@ -86,7 +86,7 @@ def text_of(path: str) -> str:
 
 
 @pytest.mark.parametrize("max_joined_bytes", [layer_files.MAX_JOINED_BYTES, 0])
-def test_documents_written_in_parts_are_whole(unkind_spark, awkward_dir, tmp_path, max_joined_bytes):
+def test_documents_made_of_parts_are_whole(unkind_spark, awkward_dir, tmp_path, max_joined_bytes):
     facts, name = stored_facts(unkind_spark, awkward_dir), 'Prüfung, "2"/b'
     written = layer_files.write_layers(
         layers.layer_items(facts), str(tmp_path), name, NOON, max_joined_bytes=max_joined_bytes

@@ -53,7 +53,8 @@ def test_tokens_that_name_techniques_are_hidden_from_the_model(spark):
     tokens = indicator("READ_PIPE", "MITRE_T1_X", "a_mitre_t1_x", None)
     rows = [alert("a", reason="Hid 2 files", threat_indicators=[tokens, None], severity=None)]
     terms = table(spark, "alerts", rows).select(alert_terms(with_techniques=False))
-    assert tuples(terms) == [(["<program>", "<severity>", "<action>", "hid", "files", "READ_PIPE"],)]
+    expected = ["<program>", "<severity>", "<action>", "hid", "files", "READ_PIPE"]
+    assert tuples(terms) == [(expected,)]
 
 
 @pytest.mark.parametrize(("tags", "expected"), [(["t1000"], ("T1000", 1.0)), ([], (None, None))])
@@ -113,19 +114,22 @@ def test_clusters_are_tight_and_their_distances_true(spark, sample_dir):
 def test_fewer_devices_than_clusters(spark):
     alerts = table(spark, "alerts", [alert("a", "T1"), alert("b", "T1", device_id=None)])
     catalog = table(spark, "techniques", [technique("T1", "x", "y")])
-    assert tuples(device_clusters.cluster_devices_by_tactic(alerts, catalog).devices) == [(1, 1, 0, 0)]
+    clustering = device_clusters.cluster_devices_by_tactic(alerts, catalog)
+    assert tuples(clustering.devices) == [(1, 1, 0, 0)]
 
 
 def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    daily = f"WITH {CURRENT_FACTS} SELECT tactic, create_date, count(*) FROM alert_tactics GROUP BY ALL"
+    daily = f"""WITH {CURRENT_FACTS}
+        SELECT tactic, create_date, count(*) FROM alert_tactics GROUP BY ALL"""
     counts = defaultdict(int, {(tactic, day): n for tactic, day, n in sql_rows(daily, data_dir)})
     rows = tuples(predictions.forecast_tactic_volume(spark, data_dir))
 
     week = [WEEK_START + timedelta(n) for n in range(7)]
     tactics = sorted({tactic for tactic, day in counts if day and day < WEEK_START})
     assert [row[:3] for row in rows] == [(t, day, counts[t, day]) for t in tactics for day in week]
-    means = {t: sum(counts[t, WEEK_START - timedelta(n + 1)] for n in range(28)) / 28 for t in tactics}
+    history = [WEEK_START - timedelta(n + 1) for n in range(28)]
+    means = {tactic: sum(counts[tactic, day] for day in history) / 28 for tactic in tactics}
     error = sum(abs(predicted - actual) for *_, actual, predicted in rows)
     assert error <= 0.6 * sum(abs(means[tactic] - actual) for tactic, _, actual, _ in rows)
 

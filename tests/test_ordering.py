@@ -92,7 +92,8 @@ def test_asof_join_takes_the_last_version_not_after_the_event(unkind_spark):
     )
 
     def version_at(key, time):
-        valid = [(s, n) for k, s, n in versions if None not in (k, s, time) and k == key and s <= time]
+        known = [(since, n) for k, since, n in versions if k == key and None not in (k, since)]
+        valid = [(since, n) for since, n in known if time is not None and since <= time]
         return max(valid)[1] if valid else None
 
     expected = [(event, version_at(key, time)) for key, time, event in events]

@@ -79,7 +79,7 @@ def test_an_export_is_parsed_once(plan_of, name):
     assert plan_of(name).count("parseJson") == 1
 
 
-def test_alerts_bucketed_by_id_need_no_shuffle_to_find_current_versions(session, sample_dir, tmp_path):
+def test_bucketed_alerts_need_no_shuffle_to_find_current_versions(session, sample_dir, tmp_path):
     alerts, catalog = alerts_and_catalog(session, sample_dir)
     alerts.write.bucketBy(4, "id").option("path", f"{tmp_path}/alerts").saveAsTable("bucketed")
     plan = final_plan(triage.sensor_action_rates(session.table("bucketed"), catalog))

@@ -38,7 +38,8 @@ def layer_scores(path: Path | str) -> dict[str, int]:
 
 
 def test_analytics_report(spark, tmp_path):
-    first = alert("A", "T1", "T2", policy="strict", site={"city": "Köln"}, ID="clash", position="top")
+    extras = {"policy": "strict", "site": {"city": "Köln"}, "ID": "clash", "position": "top"}
+    first = alert("A", "T1", "T2", **extras)
     alert_files = save(
         tmp_path / "in put",
         monday={"results": [first, alert(None, "T1"), alert("W", "T1", type="WATCHLIST")]},
@@ -49,7 +50,13 @@ def test_analytics_report(spark, tmp_path):
     )
     save(tmp_path, catalog=[technique("T1", "x", "y"), technique("T2", "x", revoked=True)])
     report = analytics_report(
-        spark, alert_files, f"{tmp_path}/catalog.json", f"{tmp_path}/out", "p", csv=True, run_time=NOON
+        spark,
+        alert_files,
+        f"{tmp_path}/catalog.json",
+        f"{tmp_path}/out",
+        "p",
+        csv=True,
+        run_time=NOON,
     )
     folder = tmp_path / "out" / "20240222-120000_p_analytics"
     assert report.folder == str(folder)
@@ -62,7 +69,8 @@ def test_analytics_report(spark, tmp_path):
     assert csv_records(folder / "p_chart_severity.csv") == [
         {"position": "1", "severity": "5", "count": "2"}
     ]
-    assert csv_records(folder / "p_chart_radar.csv") == [{"tactics": '["x","y"]', "counts": "[2,2]"}]
+    (radar,) = csv_records(folder / "p_chart_radar.csv")
+    assert radar == {"tactics": '["x","y"]', "counts": "[2,2]"}
 
     facts = {(row["id"], row["tactic"]): row for row in csv_records(folder / "p_alerts.csv")}
     assert sorted(facts) == [("A", "x"), ("A", "y"), ("B", "x"), ("B", "y")]
@@ -88,7 +96,7 @@ def test_no_alerts_give_empty_tables_and_layers(spark, tmp_path):
 
 
 def test_watchlist_report(spark, tmp_path):
-    named = [{"id": "W1", "report_id": "R1"}, {"report_id": "R1"}, {"report_id": "R2"}, {"id": "W4"}]
+    named = [{"id": "W1", "report_id": "R1"}, {"report_id": "R1"}, {"report_id": "R2"}, {"id": "W"}]
     alert_files = save(
         tmp_path / "alerts",
         p_watchlist_alert={"results": named},
@@ -105,7 +113,8 @@ def test_watchlist_report(spark, tmp_path):
     folder = Path(report.folder)
 
     assert layer_scores(folder / "20240222-120000_p_watchlist.json") == {"T1059": 1}
-    assert csv_records(folder / "p_unresolved_reports.csv") == [{"report_id": "R2", "n_alerts": "2"}]
+    (unresolved,) = csv_records(folder / "p_unresolved_reports.csv")
+    assert unresolved == {"report_id": "R2", "n_alerts": "2"}
     shown = ("id", "report_owner.team", "report_tags", "report_visibility")
     records = csv_records(folder / "p_watchlist_alerts.csv")
     assert sorted(tuple(record[name] for name in shown) for record in records) == [

@@ -40,7 +40,7 @@ def test_pages_neither_overlap_nor_leave_gaps(unkind_spark, monkeypatch, max_mer
     monkeypatch.setattr(ordering, "MAX_MERGED_ROWS", max_merged_rows)
     times = {"a": at(5), "b": at(1), "c": at(1), "d": at(0), "e": None}
     alerts = table(unkind_spark, "alerts", [alert(a, first_event_time=t) for a, t in times.items()])
-    pages = [tuples(search.newest_alerts(alerts, 2, start), "position", "id") for start in (0, 2, 4)]
+    pages = [tuples(search.newest_alerts(alerts, 2, skip), "position", "id") for skip in (0, 2, 4)]
     assert pages == [[(1, "a"), (2, "b")], [(3, "c"), (4, "d")], [(5, "e")]]
 
 
@@ -85,7 +85,7 @@ def test_a_rerun_replaces_its_own_searches_only(spark, tmp_path):
 def test_a_grouped_export_keeps_the_newest_alert_of_each_group(spark, tmp_path):
     rows = [alert("old"), alert("new", first_event_time=at(1)), alert("mild", severity=2)]
     alerts = table(spark, "alerts", [*rows, alert("elsewhere", org_key="B")])
-    folder = export_alerts(alerts, str(tmp_path), "p", NOON, min_severity=3, group_by=["device_name"])
+    folder = export_alerts(alerts, str(tmp_path), "p", NOON, min_severity=3, group_by=["device_id"])
     (page,) = Path(folder).glob("export_name=ORG_*/part-*")
     (saved,) = json.loads(page.read_bytes())["results"]
     assert (saved["id"], saved["group_size"]) == ("new", 2)
@@ -147,7 +147,8 @@ def test_batched_searches_match_searching_one_by_one(unkind_spark, tmp_path, pag
         for position, alert_id in enumerate(ids[:page_size], 1)
     ]
     page = read_page(unkind_spark, str(tmp_path), 7).collect()
-    assert [(row.id, row.device_name) for row in page] == [(a, "host") for a in found[7][:page_size]]
+    assert [row.id for row in page] == found[7][:page_size]
+    assert {row.device_name for row in page} == {"host"}
     rejected = unkind_spark.read.parquet(f"{tmp_path}/rejected_requests")
     assert tuples(rejected, "request_id", "rejection") == [
         (98, "unknown_alert_type"),

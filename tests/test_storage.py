@@ -27,6 +27,7 @@ def test_a_failed_write_leaves_the_last_version_readable(spark, tmp_path):
     failing = spark.range(4).selectExpr("int(if(id = 3, raise_error('stopped'), id)) AS n")
     with pytest.raises(PySparkException, match="stopped"):
         table.replace(failing)
+    (tmp_path / "manifests" / "stray.txt").touch()
     assert (table.version(), values(table.read(), "n")) == (1, [1, 2])
 
 
@@ -40,7 +41,8 @@ def test_a_reader_keeps_its_version(spark, tmp_path):
 
 def test_a_load_is_applied_once(spark, tmp_path):
     table = Table(spark, str(tmp_path))
-    for n, load in enumerate([Load("a", 0), Load("a", 1), Load("a", 1), Load("a", 0), Load("b", 0)]):
+    loads = [Load("a", 0), Load("a", 1), Load("a", 1), Load("a", 0), Load("b", 0)]
+    for n, load in enumerate(loads):
         table.append(numbers(spark, n), load)
     assert (values(table.read(), "n"), table.loads()) == ([0, 1, 4], {"a": 1, "b": 0})
 

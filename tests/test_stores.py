@@ -19,7 +19,12 @@ def test_merging_exports_depends_on_neither_order_nor_repeats(spark, tmp_path, o
     later = {"last_update_time": at(1)}
     files = [
         export(1, alert("tie", severity=1), alert("new", severity=1), alert(None)),
-        export(2, alert("new", severity=2), alert("new", severity=3), alert("old", severity=None, **later)),
+        export(
+            2,
+            alert("new", severity=2),
+            alert("new", severity=3),
+            alert("old", severity=None, **later),
+        ),
     ]
     store = AlertStore(spark, str(tmp_path))
     store.seed(table(spark, "alerts", [alert("tie"), alert("tie"), alert("old")]))

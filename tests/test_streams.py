@@ -25,7 +25,7 @@ from tests.failing import stopping_at_commit
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Adds a file of alerts to the inbox, and returns the inbox as a stream of one file per batch."""
+    """Adds a file of alerts to the inbox, and returns the inbox as a stream of a file per batch."""
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
@@ -43,7 +43,8 @@ def run_with_a_stop(deliver, awkward_dir):
 
     def run(job, stopped_table):
         job.catch_up(deliver(alerts[:900]))
-        with stopping_at_commit(stopped_table), pytest.raises(StreamingQueryException, match="stopped"):
+        stopped = pytest.raises(StreamingQueryException, match="stopped")
+        with stopping_at_commit(stopped_table), stopped:
             job.catch_up(deliver(alerts[900:-10]))
         return job.catch_up(deliver(alerts[-10:]))
 
@@ -82,14 +83,15 @@ def test_score_layer_is_republished(spark, tmp_path, folder, catalog, awkward_di
     documents = sorted(tmp_path.glob("job/layers/p_score_*.json"))
     entries = json.loads(documents[-1].read_bytes())["techniques"]
     assert len(documents) == 3
-    assert [(e["techniqueID"], e["score"]) for e in entries] == tuples(scores, "technique_id", "score")
+    published = [(entry["techniqueID"], entry["score"]) for entry in entries]
+    assert published == tuples(scores, "technique_id", "score")
 
 
 def test_current_alerts(spark, folder, awkward_dir, run_with_a_stop):
     current = run_with_a_stop(CurrentAlerts(spark, folder), "alerts")
     versions = pq.read_table(table_path(awkward_dir, "alerts")).sort_by("last_update_time")
     expected = {row["id"]: row for row in versions.to_pylist()}
-    assert current.toArrow().sort_by("id").to_pylist() == [expected[key] for key in sorted(expected)]
+    assert current.toArrow().sort_by("id").to_pylist() == [expected[a] for a in sorted(expected)]
 
 
 def test_watchlist_coverage(spark, folder, awkward_dir, run_with_a_stop):
@@ -120,7 +122,8 @@ def test_a_late_alert_joins_bursts_across_midnight(spark, folder, deliver):
         return tuples(job.catch_up(deliver(arrow_table("alerts", rows))).drop("device_id"))
 
     long_ago = (at(-9_000), at(-9_000), 1, 5)
-    assert arrive(-9_000, 680, 740) == [long_ago, (at(680), at(680), 1, 5), (at(740), at(740), 1, 5)]
+    apart = [(at(minutes), at(minutes), 1, 5) for minutes in (680, 740)]
+    assert arrive(-9_000, 680, 740) == [long_ago, *apart]
     untouched = job.table.read([at(-9_000).date()]).inputFiles()
     assert arrive(710, 680, severity=9) == [long_ago, (at(680), at(740), 3, 9)]
     assert job.table.read([at(-9_000).date()]).inputFiles() == untouched
