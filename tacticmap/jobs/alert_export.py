@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from tacticmap.functions.labels import artifact_name, export_name
 from tacticmap.jobs.steps import quarantine, side_by_side
 from tacticmap.operators.search import LOOKBACK_DAYS, PAGE_SIZE, search_alerts, searched_types
-from tacticmap.operators.search_batch import answer_requests, validate_requests
-from tacticmap.operators.versions import latest_per_key
+from tacticmap.operators.search_batch import answer_requests, searchable_alerts, validate_requests
 from tacticmap.schemas import ANALYTICS, MIN_SEVERITY
 from tacticmap.sources.exports import write_alert_export
 
@@ -61,8 +60,8 @@ def answer_searches(
     """
     checked = validate_requests(requests)
     answers = answer_requests(checked, alerts, page_size)
-    current = latest_per_key(alerts, ["id"], ["last_update_time"])
-    shown = current.join(answers.pages.select("id").distinct(), "id", "left_semi")
+    on_a_page = answers.pages.select("id").distinct()
+    shown = searchable_alerts(checked, alerts).join(on_a_page, "id", "left_semi")
     side_by_side(
         alerts.sparkSession,
         lambda: answers.pages.write.parquet(f"{output}/pages"),

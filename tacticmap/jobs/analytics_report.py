@@ -16,6 +16,7 @@ from tacticmap.operators.enrich import build_facts
 from tacticmap.operators.layers import ANALYTICS_LAYERS, LAYER_INPUT_COLUMNS, cap_items, layer_items
 from tacticmap.sources.catalog_files import catalog_entries, newest_release, read_catalog_files
 from tacticmap.sources.csv_files import write_csv, write_enriched_csv
+from tacticmap.sources.documents import extras_as_columns
 from tacticmap.sources.exports import read_export_files
 from tacticmap.sources.layer_files import WrittenLayers, write_layers
 from tacticmap.workspace import checkpoint, materialize
@@ -90,7 +91,7 @@ def analytics_report(
 def _load_alerts(spark: SparkSession, path: str, folder: str, all_fields: bool) -> DataFrame:
     files = read_export_files(spark, path)
     alerts = load_exports(files, f"{folder}/quarantine/exports", ["id"], all_fields)
-    return alerts.drop("export_id", "position")
+    return extras_as_columns(alerts.drop("export_id", "position"))
 
 
 def _load_catalog(spark: SparkSession, path: str, folder: str) -> DataFrame:

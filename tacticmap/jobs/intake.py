@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from tacticmap.jobs.steps import quarantine
 from tacticmap.sources import catalog_files, exports, report_answers
-from tacticmap.sources.documents import extras_as_columns
 from tacticmap.workspace import materialize
 
 
@@ -15,12 +14,11 @@ def load_exports(
 ) -> DataFrame:
     """The alerts of readable exports that have the ``required`` fields.
 
-    With ``all_fields``, fields outside the alert schema become text columns.
+    With ``all_fields``, fields outside the alert schema are kept in the map ``extra_fields``.
     """
     unpacked = materialize(exports.unpack_exports(files, required=required, keep_extras=all_fields))
     quarantine(exports.rejected_exports(unpacked), rejects_path)
-    alerts = exports.accepted_alerts(unpacked)
-    return extras_as_columns(alerts) if all_fields else alerts
+    return exports.accepted_alerts(unpacked)
 
 
 def load_catalogs(files: DataFrame, rejects_path: str) -> DataFrame:
@@ -33,9 +31,8 @@ def load_catalogs(files: DataFrame, rejects_path: str) -> DataFrame:
 def load_answers(answers: DataFrame, rejects_path: str, all_fields: bool = False) -> DataFrame:
     """One report version per valid answer.
 
-    With ``all_fields``, fields outside the report schema become text columns.
+    With ``all_fields``, fields outside the report schema are kept in the map ``extra_fields``.
     """
     parsed = materialize(report_answers.parse_reports(answers, keep_extras=all_fields))
     quarantine(report_answers.rejected_answers(parsed), rejects_path)
-    versions = report_answers.report_versions(parsed)
-    return extras_as_columns(versions) if all_fields else versions
+    return report_answers.report_versions(parsed)

@@ -58,7 +58,8 @@ class AlertStore:
 
     def merge_exports(self, files: DataFrame) -> None:
         """Upsert the alerts in the rows of ``read_export_files``; only changes are written."""
-        alerts = load_exports(files, _quarantine_path(self.folder), ["id", "last_update_time"])
+        required = ["id", "last_update_time"]
+        alerts = load_exports(files, _quarantine_path(self.folder), required, all_fields=True)
         _upsert(self.table, alerts.selectExpr("*", "false AS is_seed"))
 
 
@@ -80,7 +81,7 @@ class ReportStore:
 
     def merge_answers(self, answers: DataFrame) -> None:
         """Upsert the reports in the rows of ``read_report_answers``; only changes are written."""
-        versions = load_answers(answers, _quarantine_path(self.folder))
+        versions = load_answers(answers, _quarantine_path(self.folder), all_fields=True)
         _upsert(self.table, versions.selectExpr("*", "false AS is_seed"))
 
 

@@ -13,6 +13,7 @@ from tacticmap.operators.layers import WATCHLIST_COVERAGE, as_items, layer_watch
 from tacticmap.operators.watchlist import enrich_watchlist_alerts, unresolved_reports
 from tacticmap.schemas import WATCHLIST
 from tacticmap.sources.csv_files import write_csv, write_watchlist_csv
+from tacticmap.sources.documents import extras_as_columns
 from tacticmap.sources.exports import read_export_files
 from tacticmap.sources.layer_files import layer_path, write_layer
 from tacticmap.sources.report_answers import latest_reports, read_report_answers
@@ -71,10 +72,10 @@ def watchlist_report(
 def _load_alerts(spark: SparkSession, path: str, folder: str, all_fields: bool) -> DataFrame:
     files = read_export_files(spark, path).where(f"(alert_type = '{WATCHLIST}') IS NOT FALSE")
     alerts = load_exports(files, f"{folder}/quarantine/exports", all_fields=all_fields)
-    return alerts.drop("export_id", "position")
+    return extras_as_columns(alerts.drop("export_id", "position"))
 
 
 def _load_reports(spark: SparkSession, path: str, folder: str, all_fields: bool) -> DataFrame:
     answers = read_report_answers(spark, path)
     versions = load_answers(answers, f"{folder}/quarantine/answers", all_fields)
-    return materialize(latest_reports(versions).drop("response_id", "n_valid"))
+    return extras_as_columns(materialize(latest_reports(versions).drop("response_id", "n_valid")))

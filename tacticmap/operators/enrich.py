@@ -18,6 +18,7 @@ from tacticmap.functions.techniques import (
     token_codes,
 )
 from tacticmap.operators.catalog import technique_tactic_bridge, usable_techniques
+from tacticmap.operators.reshape import suffix_clashes
 from tacticmap.operators.search import filter_alert_type
 from tacticmap.operators.versions import current_alerts
 from tacticmap.schemas import ANALYTICS, quoted, require_columns
@@ -75,9 +76,7 @@ def enrich_alerts(tokens: DataFrame, bridge: DataFrame) -> DataFrame:
 
     An alert column that is named like one of the catalog's gets the suffix ``_x``.
     """
-    clashes = {name: f"{name}_x" for name in set(tokens.columns) & set(bridge.columns)}
-    if clashes:
-        tokens = tokens.withColumnsRenamed(clashes)
+    tokens = suffix_clashes(tokens, bridge.columns, "_x")
     # On a key that can be null, Spark would add a filter that extracts every id again.
     marked = tokens.where(f"contains(threat_indicators_ttps, '{TOKEN_MARKER}')")
     named = bridge.where("technique_id != ''")

@@ -1,6 +1,6 @@
 """Changing the layout of columns, whatever they hold."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -13,6 +13,12 @@ def sort_columns(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*map(quoted, sorted(rows.columns)))
 
 
+def suffix_clashes(rows: DataFrame, others: Iterable[str], suffix: str) -> DataFrame:
+    """Add ``suffix`` to the columns that Spark, which ignores case, would take for ``others``."""
+    taken = {name.lower() for name in others}
+    return rows.toDF(*(name + suffix if name.lower() in taken else name for name in rows.columns))
+
+
 def flatten_structs(rows: DataFrame, prefix: str = "", separator: str = ".") -> DataFrame:
     """Replace nested records by their fields, named like ``<prefix>owner.team``; lists stay."""
     return rows.selectExpr(

@@ -23,12 +23,13 @@ from tacticmap.operators.search import (
     filter_min_severity,
     newest_first,
 )
-from tacticmap.operators.versions import current_alerts
+from tacticmap.operators.versions import still_current
 from tacticmap.schemas import ALERT_TYPES, ANALYTICS
 from tacticmap.workspace import materialize
 
-# A lookback this long already reaches before any timestamp; a longer one would overflow.
-_LONGEST_LOOKBACK_DAYS = 10_000_000
+# The ends of a lookback in microseconds. Ten million days reach before any alert; more overflow.
+_END = "unix_micros(requested_at)"
+_START = f"{_END} - least(lookback_days, 10000000) * {DAY}"
 
 _LEAVES_PER_PAGE = 16
 _BLOCK_GROWTH = 4
@@ -51,6 +52,15 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     return filled.withColumn("rejection", rejection)
 
 
+def searchable_alerts(requests: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The current alerts that a search can find, in the period that the valid requests span."""
+    valid = requests.where("rejection IS NULL")
+    start, end = valid.selectExpr(f"min({_START})", f"max({_END})").first()
+    period = f"create_time BETWEEN timestamp_micros({start}) AND timestamp_micros({end})"
+    in_period = alerts.where("false" if start is None else period)
+    return still_current(filter_min_severity(filter_alert_type(in_period, ALERT_TYPES)), alerts)
+
+
 def answer_requests(requests: DataFrame, alerts: DataFrame, page_size: int = PAGE_SIZE) -> Answers:
     """Search the current alerts for each row that ``validate_requests`` returned.
 
@@ -61,7 +71,10 @@ def answer_requests(requests: DataFrame, alerts: DataFrame, page_size: int = PAG
     searches = requests.where("rejection IS NULL").select(
         "search", "org_key", "alert_type", "lookback_days", "requested_at"
     )
-    timeline = _numbered_timeline(searches.distinct(), alerts)
+    narrow = alerts.select(
+        *_FEED, "id", "last_update_time", "severity", "create_time", "first_event_time"
+    )
+    timeline = _numbered_timeline(searches.distinct(), searchable_alerts(requests, narrow))
     ranges = materialize(
         timeline.where("search IS NOT NULL")
         .groupBy("search", *_FEED)
@@ -84,23 +97,14 @@ def answer_requests(requests: DataFrame, alerts: DataFrame, page_size: int = PAG
 
 def _numbered_timeline(requests: DataFrame, alerts: DataFrame) -> DataFrame:
     """Alerts and both ends of each lookback, each with the ``number`` of alerts before it."""
-    current = current_alerts(alerts, *_FEED, "severity", "create_time", "first_event_time")
-    searchable = (
-        filter_min_severity(filter_alert_type(current, ALERT_TYPES))
-        .where("create_time IS NOT NULL")
-        .selectExpr(
-            *_FEED, "unix_micros(create_time) AS moment", "0 AS side", "id", "first_event_time"
-        )
+    searchable = alerts.selectExpr(
+        *_FEED, "unix_micros(create_time) AS moment", "0 AS side", "id", "first_event_time"
     )
     types = F.when(F.col("alert_type") == ALL_TYPES, F.lit(list(ALERT_TYPES))).otherwise(
         F.array("alert_type")
     )
-    lookback = f"least(lookback_days, {_LONGEST_LOOKBACK_DAYS}) * {DAY}"
     ends = requests.withColumn("type", F.explode(types)).selectExpr(
-        *_FEED,
-        "search",
-        f"""stack(2, unix_micros(requested_at) - {lookback}, -1, unix_micros(requested_at), 1)
-            AS (moment, side)""",
+        *_FEED, "search", f"stack(2, {_START}, -1, {_END}, 1) AS (moment, side)"
     )
     timeline = searchable.unionByName(ends, allowMissingColumns=True)
     order = ["moment", "side", "id", "search"]

@@ -15,7 +15,7 @@ from tacticmap.functions.techniques import (
 )
 from tacticmap.operators.catalog import usable_techniques
 from tacticmap.operators.ordering import asof_join
-from tacticmap.operators.reshape import flatten_structs, sort_columns
+from tacticmap.operators.reshape import flatten_structs, sort_columns, suffix_clashes
 from tacticmap.operators.versions import current_alerts
 from tacticmap.schemas import WATCHLIST, require_columns
 
@@ -54,9 +54,8 @@ def enrich_watchlist_alerts(alerts: DataFrame, reports: DataFrame) -> DataFrame:
     require_columns(alerts, ["report_id"], "watchlist alerts")
     require_columns(reports, ["id"], "reports")
     flat = flatten_structs(reports, "report_")
-    clashes = set(alerts.columns) & set(flat.columns)
-    left = sort_columns(alerts).withColumnsRenamed({c: f"{c}_x" for c in clashes - {"report_id"}})
-    right = flat.withColumnsRenamed({c: f"{c}_y" for c in clashes})
+    left = suffix_clashes(sort_columns(alerts), set(flat.columns) - {"report_id"}, "_x")
+    right = suffix_clashes(flat, alerts.columns, "_y")
     return left.join(right, F.expr("report_id = report_id_y")).drop("report_id_y")
 
 

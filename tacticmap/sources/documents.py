@@ -4,6 +4,7 @@ A multi-line JSON file cannot be split, so a document is the unit of work and pa
 having many. Each reader takes either form and returns the columns of the archive.
 """
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 
@@ -23,6 +24,11 @@ from tacticmap.sources.stored import (
 EXTRAS = "extra_fields"
 MAX_EXTRA_COLUMNS = 500
 
+# Names that enrichment and flattening give to columns of their own.
+_RESERVED = re.compile(
+    r"(_.*|.*_[xy]|.*\..*|threat_indicators_.*|indicator_pos|mitre_technique)?", re.IGNORECASE
+)
+
 _FILE_OPTIONS = {"wholetext": "true", "recursiveFileLookup": "true"}
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -67,15 +73,17 @@ def read_documents(
 def extras_as_columns(rows: DataFrame) -> DataFrame:
     """Turn the map of undeclared fields into text columns, one per key that occurs.
 
-    Keys stay in the map if they differ only by case from another name, which Spark's columns
-    cannot, or if there are more than ``MAX_EXTRA_COLUMNS``.
+    Keys stay in the map if they could be confused with another column, be it only by case, or if
+    there are more than ``MAX_EXTRA_COLUMNS``. Rows without the map are returned as they are.
     """
+    if EXTRAS not in rows.columns:
+        return rows
     found = rows.selectExpr(f"explode(map_keys({EXTRAS}))").distinct().take(MAX_EXTRA_COLUMNS + 1)
     if len(found) > MAX_EXTRA_COLUMNS:
         return rows
     keys = sorted(row[0] for row in found)
     spellings = Counter(name.lower() for name in [*rows.columns, *keys])
-    named = [key for key in keys if key and spellings[key.lower()] == 1]
+    named = [key for key in keys if spellings[key.lower()] == 1 and not _RESERVED.fullmatch(key)]
     wide = rows.select("*", *(F.col(EXTRAS)[key].alias(key) for key in named))
     if named == keys:
         return wide.drop(EXTRAS)

@@ -38,8 +38,9 @@ def layer_scores(path: Path | str) -> dict[str, int]:
 
 
 def test_analytics_report(spark, tmp_path):
-    extras = {"policy": "strict", "site": {"city": "Köln"}, "ID": "clash", "position": "top"}
-    first = alert("A", "T1", "T2", **extras)
+    extras = {"policy": "strict", "site": {"city": "Köln"}, "position": "top", "Tactic": "mine"}
+    clashing = {"ID": "clash", "indicator_pos": "7", "": "nameless"}
+    first = alert("A", "T1", "T2", **extras, **clashing)
     alert_files = save(
         tmp_path / "in put",
         monday={"results": [first, alert(None, "T1"), alert("W", "T1", type="WATCHLIST")]},
@@ -75,7 +76,8 @@ def test_analytics_report(spark, tmp_path):
     facts = {(row["id"], row["tactic"]): row for row in csv_records(folder / "p_alerts.csv")}
     assert sorted(facts) == [("A", "x"), ("A", "y"), ("B", "x"), ("B", "y")]
     assert (facts["A", "x"]["policy"], facts["A", "x"]["site"]) == ("strict", '{"city":"Köln"}')
-    assert json.loads(facts["A", "x"]["extra_fields"]) == {"ID": "clash", "position": "top"}
+    assert json.loads(facts["A", "x"]["extra_fields"]) == clashing
+    assert (facts["A", "x"]["position"], facts["A", "x"]["Tactic_x"]) == ("top", "mine")
 
     rejects = spark.read.parquet(f"{folder}/quarantine/exports")
     assert tuples(rejects, "substring_index(file, '/', -2)", "position", "problem") == [

@@ -22,7 +22,7 @@ def test_merging_exports_depends_on_neither_order_nor_repeats(spark, tmp_path, o
         export(
             2,
             alert("new", severity=2),
-            alert("new", severity=3),
+            alert("new", severity=3, policy="strict"),
             alert("old", severity=None, **later),
         ),
     ]
@@ -35,6 +35,7 @@ def test_merging_exports_depends_on_neither_order_nor_repeats(spark, tmp_path, o
         ("old", None, 2, "host"),
         ("tie", 5, None, "host"),
     ]
+    assert values(store.table.read(), "extra_fields.policy") == [None, None, "strict"]
     assert values(spark.read.parquet(f"{tmp_path}/quarantine/*"), "problem") == ["missing_id"]
 
     version = store.table.version()
