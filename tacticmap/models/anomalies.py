@@ -1,22 +1,23 @@
-"""Days on which a device does not behave like itself or like its peers."""
+"""Days on which a device behaves neither like itself nor like its peers."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacticmap.functions.times import utc_date
 from tacticmap.operators.enrich import alert_technique_sets
+from tacticmap.operators.joins import join_on_hot_keys
 from tacticmap.workspace import materialize
 
 HISTORY_DAYS = 28
 
-# A short history is filled up with this many alerts, and technique sightings, of a typical peer.
-PRIOR_ALERTS = 3
+# A device's history is filled up with this many technique sightings of its peers.
 PRIOR_SIGHTINGS = 10
 
 # A day's typical volume counts this many quiet devices too, so that a lone device cannot set it.
 PRIOR_DEVICES = 3
 
-_DEVICE_DAY = ["org_key", "device_id", "create_date"]
+_DEVICE = ["org_key", "device_id"]
+_DEVICE_DAY = [*_DEVICE, "create_date"]
 _ORG_DAY = ["org_key", "create_date"]
 
 
@@ -32,29 +33,49 @@ def unusual_device_days(
     Against each there is a surprise for the volume (a Poisson log-likelihood ratio, counted only
     for an excess) and one for the mix of techniques (their relative entropy). ``score`` is the
     harmonic mean of the own and the peer surprise, so that neither a device that is always noisy
-    nor a day that is bad for everyone ranks high. ``odd_technique_id`` adds most to the own
-    surprise.
+    nor a day that is bad for everyone ranks high. ``odd_technique_id`` adds most to the own one.
     """
-
-    def earlier(value: str, *keys: str) -> str:
-        window = f"""PARTITION BY {", ".join(keys)} ORDER BY unix_date(create_date)
-            RANGE BETWEEN {history_days} PRECEDING AND 1 PRECEDING"""
-        return f"coalesce(sum({value}) OVER ({window}), 0)"
-
     # The row with a null technique counts the alerts themselves.
     day = utc_date("create_time").alias("create_date")
     counts = materialize(
-        alert_technique_sets(alerts, catalog, "org_key", "device_id", day)
+        alert_technique_sets(alerts, catalog, *_DEVICE, day)
         .where("device_id IS NOT NULL AND create_date IS NOT NULL")
         .selectExpr("*", "explode(array_append(technique_ids, NULL)) AS technique_id")
         .groupBy(*_DEVICE_DAY, "technique_id")
         .agg(F.expr("count(*) AS n"), F.expr("sum(size(technique_ids)) AS sightings"))
     )
-    volumes = counts.where("technique_id IS NULL").selectExpr(
-        *_DEVICE_DAY, "n AS n_alerts", "sightings"
-    )
+    volumes = counts.where("technique_id IS NULL").drop("technique_id")
     techniques = counts.where("technique_id IS NOT NULL").drop("sightings")
+    days = _with_volume_surprises(volumes.withColumnRenamed("n", "n_alerts"), history_days)
+
+    expected = ("n_alerts", "own_expected", "peer_expected")
+    own, peer = (f"({side}_volume_surprise + {side}_mix_surprise)" for side in ("own", "peer"))
+    return (
+        _with_mix_terms(days, techniques, history_days)
+        .groupBy(*_DEVICE_DAY, *expected, "own_volume_surprise", "peer_volume_surprise")
+        .agg(
+            F.expr("greatest(sum(own_term), 0) AS own_mix_surprise"),
+            F.expr("greatest(sum(peer_term), 0) AS peer_mix_surprise"),
+            F.expr("max(struct(own_term, technique_id)).technique_id AS odd_technique_id"),
+        )
+        .selectExpr("*", f"coalesce(try_divide(2 * {own} * {peer}, {own} + {peer}), 0) AS score")
+    )
+
+
+def _past_sum(value: str, keys: list[str], days: int) -> str:
+    """SQL for a sum over the days before. A key has one row a day, so no window is large."""
+    return f"""coalesce(sum({value}) OVER (
+        PARTITION BY {", ".join(keys)} ORDER BY unix_date(create_date)
+        RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING), 0)"""
+
+
+def _deviance(seen: str, expected: str) -> str:
+    """SQL for the Poisson log-likelihood ratio of a count against its expectation."""
+    return f"(if({seen} = 0, 0, {seen} * ln({seen} / ({expected}))) - {seen} + {expected})"
+
 
+def _with_volume_surprises(volumes: DataFrame, history_days: int) -> DataFrame:
+    """Add both expected volumes, and the surprise against each, to rows of devices and days."""
     org_days = (
         volumes.groupBy(*_ORG_DAY)
         .agg(
@@ -63,29 +84,35 @@ def unusual_device_days(
             F.expr("sum(sightings) AS org_sightings"),
         )
         .selectExpr("*", f"exp(org_log_alerts / (org_devices + {PRIOR_DEVICES})) AS typical")
-        .selectExpr("*", f"{earlier('typical', 'org_key')} AS past_typical")
+        .selectExpr("*", f"{_past_sum('typical', ['org_key'], history_days)} AS past_typical")
     )
-    days = (
-        volumes.selectExpr(
-            "*",
-            f"{earlier('n_alerts', 'org_key', 'device_id')} AS past_alerts",
-            f"{earlier('sightings', 'org_key', 'device_id')} AS past_sightings",
-        )
-        .join(org_days, _ORG_DAY)
-        .selectExpr(
-            "*",
-            "exp(coalesce(try_divide(org_log_alerts - ln(n_alerts), org_devices - 1), 0))"
-            " AS peer_expected",
-            f"typical * (past_alerts + {PRIOR_ALERTS}) / (past_typical + {PRIOR_ALERTS})"
-            " AS own_expected",
-        )
+    days = volumes.selectExpr(
+        "*",
+        f"{_past_sum('n_alerts', _DEVICE, history_days)} AS past_alerts",
+        f"{_past_sum('sightings', _DEVICE, history_days)} AS past_sightings",
+    )
+    # Today and the history are both tested against their common rate, so a short history, which
+    # proves little, gives little surprise.
+    rate = "(n_alerts + past_alerts) / (typical + past_typical)"
+    today = _deviance("n_alerts", f"{rate} * typical")
+    history = _deviance("past_alerts", f"{rate} * past_typical")
+    among_peers = _deviance("n_alerts", "peer_expected")
+    return join_on_hot_keys(days, org_days, _ORG_DAY).selectExpr(
+        "*",
+        "try_divide(past_alerts, past_typical) * typical AS own_expected",
+        "exp((org_log_alerts - ln(n_alerts)) / greatest(org_devices - 1, 1)) AS peer_expected",
+        f"if(n_alerts > own_expected, greatest({today} + {history}, 0), 0) AS own_volume_surprise",
+        f"if(n_alerts > peer_expected, greatest({among_peers}, 0), 0) AS peer_volume_surprise",
     )
 
-    org_techniques = techniques.groupBy(*_ORG_DAY, "technique_id").agg(F.expr("sum(n) AS org_n"))
-    mixes = techniques.selectExpr(
-        "*", f"{earlier('n', 'org_key', 'device_id', 'technique_id')} AS past_n"
-    ).join(org_techniques, [*_ORG_DAY, "technique_id"])
-    terms = days.join(mixes, _DEVICE_DAY, "left").selectExpr(
+
+def _with_mix_terms(days: DataFrame, techniques: DataFrame, history_days: int) -> DataFrame:
+    """One row per device, day and technique, with what it adds to each relative entropy."""
+    org_keys = [*_ORG_DAY, "technique_id"]
+    org_techniques = techniques.groupBy(*org_keys).agg(F.expr("sum(n) AS org_n"))
+    past = f"{_past_sum('n', [*_DEVICE, 'technique_id'], history_days)} AS past_n"
+    mixes = join_on_hot_keys(techniques.selectExpr("*", past), org_techniques, org_keys)
+    return days.join(mixes, _DEVICE_DAY, "left").selectExpr(
         "*",
         "try_divide(n, sightings) AS share",
         "(org_n - n + 0.5D) / (org_sightings - sightings + 1) AS peer_share",
@@ -94,24 +121,3 @@ def unusual_device_days(
         "share * ln(share / own_share) AS own_term",
         "share * ln(share / peer_share) AS peer_term",
     )
-
-    def excess(expected: str) -> str:
-        ratio = f"n_alerts * ln(n_alerts / {expected}) - n_alerts + {expected}"
-        return f"if(n_alerts > {expected}, greatest({ratio}, 0), 0)"
-
-    own, peer = (f"({side}_volume_surprise + {side}_mix_surprise)" for side in ("own", "peer"))
-    return (
-        terms.groupBy(*_DEVICE_DAY, "n_alerts", "own_expected", "peer_expected")
-        .agg(
-            F.expr("greatest(sum(own_term), 0) AS own_mix_surprise"),
-            F.expr("greatest(sum(peer_term), 0) AS peer_mix_surprise"),
-            F.expr("max(struct(own_term, technique_id)).technique_id AS odd_technique_id"),
-        )
-        .selectExpr(
-            "* EXCEPT (odd_technique_id)",
-            f"{excess('own_expected')} AS own_volume_surprise",
-            f"{excess('peer_expected')} AS peer_volume_surprise",
-            "odd_technique_id",
-            f"coalesce(try_divide(2 * {own} * {peer}, {own} + {peer}), 0) AS score",
-        )
-    )

@@ -42,7 +42,7 @@ TOP_HIGH_SEVERITY_SQL = _top_facts_sql("severity >= 8")
 
 
 def top_for_technique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most severe facts of ``WATCHED_TECHNIQUE``."""
+    """The five most severe facts of one technique, Account Manipulation."""
     return triage.top_for_technique(_shown_facts(spark, data_dir), WATCHED_TECHNIQUE)
 
 

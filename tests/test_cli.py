@@ -1,8 +1,10 @@
+import re
 from pathlib import Path
 
 import pytest
 
 from tacticmap.cli import main
+from tacticmap.plans.listing import named_queries
 
 
 @pytest.fixture
@@ -50,6 +52,11 @@ def test_command_writes_its_output(run, tmp_path, line, written):
     assert (tmp_path / "new" / written).exists()
 
 
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == set(named_queries())
+
+
 def test_an_unknown_alert_type_is_refused(run):
     with pytest.raises(SystemExit):
         run("export-alerts --data DATA --output OUT --project p --type EVENTS")

@@ -165,8 +165,7 @@ def test_planted_device_days_stand_out_from_noise_and_from_a_bad_day_for_all(spa
     scored = anomalies.unusual_device_days(table(spark, "alerts", alerts), catalog)
     assert scored.count() == 12 * 8
     assert all(math.isfinite(score) and score >= 0 for score in values(scored, "score"))
-    settled = scored.where(f"create_date > DATE '{at(days=6).date()}'")
-    top = tuples(settled, "score", "device_id", "create_date", "odd_technique_id")[-2:]
+    top = tuples(scored, "score", "device_id", "create_date", "odd_technique_id")[-2:]
     assert [row[1:] for row in top] == [
         (changed, at(days=9).date(), "T3"),
         (flooded, at(days=8).date(), "T1"),
