@@ -1,4 +1,4 @@
-"""Joining on keys of which one may hold a large share of the rows."""
+"""Joins that stay balanced under hot keys, and that broadcast only what is known to be small."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tacticmap.workspace import checkpoint
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_HASHES = 5_000_000
 LANES = 32
 
 
@@ -21,6 +22,18 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys occur in ``wanted``, and in rare cases another; join exactly after.
+
+    Keys are compared by a 64-bit hash, of which millions can be broadcast. So a large table is
+    matched against a load without being shuffled.
+    """
+    key_hash = F.xxhash64(*keys)
+    hashes = wanted.select(key_hash.alias("_hash")).distinct()
+    few_or_many = broadcast_if_small(hashes, MAX_BROADCAST_HASHES)
+    return rows.join(few_or_many, key_hash == F.col("_hash"), "left_semi")
+
+
 def join_on_hot_keys(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

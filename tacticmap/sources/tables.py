@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tacticmap.filesystem import FileSystem
+from tacticmap.operators.joins import prefilter
 from tacticmap.operators.versions import latest_per_key
 
 MAX_SEGMENTS = 24
@@ -228,10 +229,9 @@ class KeyedTable(Table):
         return self._merge(narrow) if overlapping else narrow
 
     def lookup(self, wanted: DataFrame, *expressions: str) -> DataFrame:
-        """``read_columns`` for only the keys that occur in ``wanted``."""
+        """``read_columns`` for the keys that occur in ``wanted``, and perhaps a few others."""
         narrow = self._scan()[0].selectExpr(*self._keys, *self._precedence, *expressions)
-        keys = wanted.select(*self._keys).distinct()
-        return self._merge(narrow.join(keys, self._keys, "left_semi"))
+        return self._merge(prefilter(narrow, wanted, self._keys))
 
     def improvements(self, rows: DataFrame) -> DataFrame:
         """The best of ``rows`` per key, where the table lacks the key or holds a lesser row."""

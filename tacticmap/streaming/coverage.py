@@ -1,9 +1,8 @@
 """Streams that keep layers and coverage figures current."""
 
-from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacticmap.filesystem import FileSystem
@@ -18,10 +17,7 @@ from tacticmap.schemas import WATCHLIST
 from tacticmap.sources.layer_files import write_layer
 from tacticmap.sources.tables import Load, Table, distinct_days
 from tacticmap.streaming.base import StreamJob, cached, with_novelty
-
-
-def _one_of(column: str, numbers: Collection[int]) -> Column:
-    return F.expr(f"{column} IN ({', '.join(map(str, numbers))})" if numbers else "false")
+from tacticmap.streaming.ledger import Ledger
 
 
 class ScoreLayer(StreamJob):
@@ -54,57 +50,39 @@ class ScoreLayer(StreamJob):
 class HourlyTacticCounts(StreamJob):
     """Keeps the distinct alerts and worst severity per tactic and hour of first event.
 
-    ``seen`` remembers the alerts of each hour. A batch recounts the hours it touches from there, so
-    repeats change nothing and a late row corrects its hour.
+    A batch adds only the alerts that its ledger has not seen in that hour and tactic, so repeats
+    change nothing and a late row corrects its hour.
     """
 
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame):
         super().__init__(spark, folder)
         self.catalog = catalog
-        self.seen = Table(spark, f"{folder}/seen", day_column="day", merge=self._once_each)
-        self.table = Table(spark, f"{folder}/hourly_counts", day_column="day")
+        self.ledger = Ledger(spark, f"{folder}/ledger", ["hour_start", "tactic"])
+        self.table = Table(spark, f"{folder}/hourly_counts", merge=self._added_up)
 
     @staticmethod
-    def _once_each(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("day", "hour", "tactic", "id").agg(F.expr("max(severity) AS severity"))
+    def _added_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("hour_start", "tactic").agg(
+            F.expr("sum(n_alerts) AS n_alerts"), F.expr("max(max_severity) AS max_severity")
+        )
 
     def transform(self, rows: DataFrame) -> DataFrame:
         facts = build_facts(rows, self.catalog).dropna(subset=["tactic", "first_event_time"])
-        return facts.select(
-            utc_date("first_event_time").alias("day"),
-            time_slot("first_event_time", HOUR).alias("hour"),
-            "tactic",
-            "id",
-            "severity",
-        )
+        hour_start = F.timestamp_micros(time_slot("first_event_time", HOUR) * HOUR)
+        return facts.select(hour_start.alias("hour_start"), "tactic", "id", "severity")
 
     def write_batch(self, batch: DataFrame, load: Load) -> None:
-        with cached(batch) as facts:
-            self.seen.append(facts, load)
-            day_of_hour = dict(facts.select("hour", "day").distinct().collect())
-        days, touched = set(day_of_hour.values()), _one_of("hour", day_of_hour)
-        counts = (
-            self.seen.read(days)
-            .where(touched)
-            .groupBy("day", "hour", "tactic")
-            .agg(F.expr("count(*) AS n_alerts"), F.expr("max(severity) AS max_severity"))
-        )
-        if self.table.version():
-            counts = counts.unionByName(self.table.read(days).where(~touched))
-        self.table.replace(counts, load, days)
-
-    def read(self) -> DataFrame:
-        return self.table.read().selectExpr(
-            f"timestamp_micros(hour * {HOUR}) AS hour_start", "tactic", "n_alerts", "max_severity"
-        )
+        worst = F.expr("max(severity) AS max_severity")
+        distinct = batch.groupBy("hour_start", "tactic", "id").agg(worst)
+        with self.ledger.checking(distinct.withColumn("day", utc_date("hour_start")), load) as seen:
+            self.table.append(seen.selectExpr("*", "bigint(is_new) AS n_alerts"), load)
 
 
 class LookbackCoverage(StreamJob):
-    """Keeps each organisation's distinct alerts, techniques and tactics in the days before each
-    UTC midnight.
+    """Keeps each organisation's distinct alerts, techniques and tactics per lookback period.
 
-    ``seen`` has a row per organisation, day and alert, and one per technique and tactic. A batch
-    recounts only the periods that hold one of its days.
+    A period is the ``days`` before a UTC midnight. A batch adds an alert to the periods that hold
+    it, unless the ledger shows that another of its versions is counted there already.
     """
 
     def __init__(
@@ -113,46 +91,75 @@ class LookbackCoverage(StreamJob):
         super().__init__(spark, folder)
         self.catalog = catalog
         self.days = days
-        self.seen = Table(spark, f"{folder}/seen", day_column="day", merge=DataFrame.distinct)
-        self.table = Table(spark, f"{folder}/coverage", day_column="end_day")
+        self.ledger = Ledger(spark, f"{folder}/ledger", ["org_key"])
+        self.table = Table(spark, f"{folder}/coverage", merge=self._added_up)
+
+    @staticmethod
+    def _added_up(rows: DataFrame) -> DataFrame:
+        """A period has a row or two per segment, with lists no longer than the catalog."""
+        return rows.groupBy("org_key", "end_day").agg(
+            F.expr("sum(n_alerts) AS n_alerts"),
+            F.expr("array_distinct(flatten(collect_list(technique_ids))) AS technique_ids"),
+            F.expr("array_distinct(flatten(collect_list(tactics))) AS tactics"),
+        )
 
     def transform(self, rows: DataFrame) -> DataFrame:
         facts = build_facts(rows, self.catalog).where("create_time IS NOT NULL")
-        return facts.withColumn("day", utc_date("create_time")).selectExpr(
+        day = utc_date("create_time").alias("day")
+        return facts.select("org_key", day, "id", "technique_id", "tactic")
+
+    def write_batch(self, batch: DataFrame, load: Load) -> None:
+        with cached(batch) as facts, cached(self._days_of_alerts(facts)) as alerts:
+            gained = f"array_except({self._period_ends('days')}, {self._period_ends('known')})"
+            counts = (
+                alerts.selectExpr("org_key", f"explode({gained}) AS end_day")
+                .groupBy("org_key", "end_day")
+                .agg(F.expr("count(*) AS n_alerts"))
+            )
+            changes = counts.unionByName(self._sets_seen(facts), allowMissingColumns=True)
+            self.table.append(changes, load)
+            new_days = "explode(array_except(days, known)) AS day"
+            self.ledger.record(alerts.selectExpr("org_key", "id", new_days), load)
+
+    def read(self) -> DataFrame:
+        return self.table.read().select(
             "org_key",
-            "day",
-            "stack(2, id, NULL, NULL, NULL, technique_id, tactic) AS (id, technique_id, tactic)",
+            utc_midnight("end_day").alias("period_end"),
+            "n_alerts",
+            F.expr("bigint(size(technique_ids)) AS n_techniques"),
+            F.expr("bigint(size(tactics)) AS n_tactics"),
         )
 
-    def write_batch(self, batch: DataFrame, load: Load) -> None:
-        with cached(batch.distinct()) as members:
-            self.seen.append(members, load)
-            end_days = self._shifted(set(distinct_days(members, "day")), 1)
-        seen = self.seen.read(self._shifted(end_days, -1))
-        # An alert crosses the shuffle once, with its days, and only then spreads to its periods.
-        ends = f"day -> sequence(date_add(day, 1), date_add(day, {self.days}))"
-        coverage = (
-            seen.groupBy("org_key", "id", "technique_id", "tactic")
-            .agg(F.expr(f"array_distinct(flatten(transform(collect_set(day), {ends}))) AS ends"))
-            .withColumn("end_day", F.explode("ends"))
-            .where(F.col("end_day").isin(sorted(end_days)))
+    def _period_ends(self, days: str) -> str:
+        """SQL for the last midnights of all periods that hold one of a list of days."""
+        ends = f"held -> sequence(date_add(held, 1), date_add(held, {self.days}))"
+        return f"array_distinct(flatten(transform({days}, {ends})))"
+
+    def _days_of_alerts(self, facts: DataFrame) -> DataFrame:
+        """Per alert, its ``days`` in this batch and the ``known`` ones within a period of them."""
+        nearby = {
+            day + timedelta(shift)
+            for day in distinct_days(facts, "day")
+            for shift in range(1 - self.days, self.days)
+        }
+        known = self.ledger.recall(facts, nearby).withColumnRenamed("day", "known")
+        return (
+            facts.unionByName(known, allowMissingColumns=True)
+            .groupBy("org_key", "id")
+            .agg(F.expr("collect_set(day) AS days"), F.expr("collect_set(known) AS known"))
+        )
+
+    def _sets_seen(self, facts: DataFrame) -> DataFrame:
+        return (
+            facts.drop("id")
+            .distinct()
+            .selectExpr("*", f"explode({self._period_ends('array(day)')}) AS end_day")
             .groupBy("org_key", "end_day")
             .agg(
-                F.expr("count(id) AS n_alerts"),
-                F.expr("bigint(size(collect_set(technique_id))) AS n_techniques"),
-                F.expr("bigint(size(collect_set(tactic))) AS n_tactics"),
+                F.expr("collect_set(technique_id) AS technique_ids"),
+                F.expr("collect_set(tactic) AS tactics"),
             )
         )
-        self.table.replace(coverage, load, end_days)
-
-    def _shifted(self, days: set[date], direction: int) -> set[date]:
-        steps = range(1, self.days + 1)
-        return {day + timedelta(days=direction * step) for day in days for step in steps}
-
-    def read(self) -> DataFrame:
-        period_end = utc_midnight("end_day").alias("period_end")
-        counts = ("n_alerts", "n_techniques", "n_tactics")
-        return self.table.read().select("org_key", period_end, *counts)
 
 
 class WatchlistCoverage(StreamJob):

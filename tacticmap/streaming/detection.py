@@ -12,6 +12,7 @@ from tacticmap.operators.timelines import BURST_GAP_MINUTES, merge_bursts
 from tacticmap.schemas import HIGH_SEVERITY
 from tacticmap.sources.tables import Load, Table, distinct_days
 from tacticmap.streaming.base import StreamJob, cached, with_novelty
+from tacticmap.streaming.ledger import Ledger
 
 _SIGHTING = ["device_id", "id", "first_event_time"]
 
@@ -74,14 +75,14 @@ class FirstSeenTechniques(StreamJob):
 class DeviceBursts(StreamJob):
     """Keeps each device's bursts of activity, merging those that a late alert connects.
 
-    ``sightings`` remembers what has been counted. Bursts are filed under the day they end on, and a
+    A ledger remembers the sightings counted. Bursts are filed under the day they end on, and a
     batch rewrites only the days that hold a burst within one gap of its own days.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = BURST_GAP_MINUTES):
         super().__init__(spark, folder)
         self.gap_minutes = gap_minutes
-        self.sightings = Table(spark, f"{folder}/sightings", day_column="day")
+        self.ledger = Ledger(spark, f"{folder}/ledger", ["device_id", "first_event_time"])
         self.table = Table(spark, f"{folder}/bursts", day_column="day")
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -89,28 +90,21 @@ class DeviceBursts(StreamJob):
 
     def write_batch(self, batch: DataFrame, load: Load) -> None:
         distinct = batch.groupBy(*_SIGHTING).agg(F.expr("max(severity) AS severity"))
-        with cached(distinct.withColumn("day", utc_date("first_event_time"))) as sightings:
-            self._add(sightings, load)
-
-    def _add(self, batch: DataFrame, load: Load) -> None:
-        days = distinct_days(batch, "day")
-        known = self.sightings.read(days) if self.sightings.version() else batch.limit(0)
-        marked = batch.join(known.selectExpr(*_SIGHTING, "true AS known"), _SIGHTING, "left")
-        # A known sighting adds no alert, but a new version of it may raise the severity.
-        spans = marked.selectExpr(
-            "device_id",
-            "first_event_time AS burst_start",
-            "first_event_time AS burst_end",
-            "if(known, 0L, 1L) AS n_alerts",
-            "severity AS max_severity",
-        )
-        reopened = self._days_within_reach(days)
-        if reopened:
-            spans = spans.unionByName(self.table.read(reopened).drop("day"))
-        bursts = merge_bursts(spans, self.gap_minutes).withColumn("day", utc_date("burst_end"))
-        # The sightings change last: until then, a repeated batch finds the same ones new.
-        self.table.replace(bursts, load, reopened)
-        self.sightings.append(marked.where("known IS NULL").select(*_SIGHTING, "day"), load)
+        dated = distinct.withColumn("day", utc_date("first_event_time"))
+        with self.ledger.checking(dated, load) as sightings:
+            # A known sighting adds no alert, but a new version of it may raise the severity.
+            spans = sightings.selectExpr(
+                "device_id",
+                "first_event_time AS burst_start",
+                "first_event_time AS burst_end",
+                "bigint(is_new) AS n_alerts",
+                "severity AS max_severity",
+            )
+            reopened = self._days_within_reach(distinct_days(sightings, "day"))
+            if reopened:
+                spans = spans.unionByName(self.table.read(reopened).drop("day"))
+            bursts = merge_bursts(spans, self.gap_minutes)
+            self.table.replace(bursts.withColumn("day", utc_date("burst_end")), load, reopened)
 
     def _days_within_reach(self, days: list[date]) -> list[date]:
         """The days under which bursts are filed that a sighting on one of ``days`` could join."""

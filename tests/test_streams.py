@@ -64,8 +64,8 @@ def catalog(spark, awkward_dir):
 @pytest.mark.parametrize(
     ("job_class", "stopped_table", "sql"),
     [
-        (HourlyTacticCounts, "hourly_counts", stated.STREAM_HOURLY_TACTIC_COUNTS_SQL),
-        (LookbackCoverage, "coverage", stated.STREAM_LOOKBACK_COVERAGE_SQL),
+        (HourlyTacticCounts, "ledger", stated.STREAM_HOURLY_TACTIC_COUNTS_SQL),
+        (LookbackCoverage, "ledger", stated.STREAM_LOOKBACK_COVERAGE_SQL),
         (FirstSeenTechniques, "first_seen", stated.STREAM_FIRST_SEEN_TECHNIQUES_SQL),
     ],
     ids=["hourly counts", "lookback coverage", "first seen"],
@@ -110,7 +110,7 @@ def test_each_notice_is_sent_once(spark, folder, catalog, awkward_dir, run_with_
 
 
 def test_device_bursts(spark, folder, awkward_dir, run_with_a_stop):
-    bursts = run_with_a_stop(DeviceBursts(spark, folder), "sightings")
+    bursts = run_with_a_stop(DeviceBursts(spark, folder), "ledger")
     assert_matches_sql(bursts, stated.STREAM_DEVICE_BURSTS_SQL, awkward_dir)
 
 
