@@ -4,6 +4,7 @@ import logging
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,20 +22,20 @@ from tacticmap.session import build_session
 from tacticmap.sources.catalog_files import read_catalog_files
 from tacticmap.sources.exports import read_export_files
 from tacticmap.sources.report_answers import read_report_answers
-from tacticmap.sources.stored import read_table, stream_parquet, table_path
+from tacticmap.sources.stored import read_catalog, read_table, stream_parquet, table_path
 from tacticmap.streaming import coverage, detection, ingest
 
-# Per stream, its job and the stored table that it looks things up in.
+# Per stream, its job and the readers of the stored tables that it looks things up in.
 STREAMS = {
-    "current-alerts": (ingest.CurrentAlerts, None),
-    "device-bursts": (detection.DeviceBursts, None),
-    "export-facts": (ingest.ExportFacts, "techniques"),
-    "first-seen-techniques": (detection.FirstSeenTechniques, "techniques"),
-    "high-severity-feed": (detection.HighSeverityFeed, "techniques"),
-    "hourly-tactic-counts": (coverage.HourlyTacticCounts, "techniques"),
-    "lookback-coverage": (coverage.LookbackCoverage, "techniques"),
-    "score-layer": (coverage.ScoreLayer, "techniques"),
-    "watchlist-coverage": (coverage.WatchlistCoverage, "reports"),
+    "current-alerts": (ingest.CurrentAlerts,),
+    "device-bursts": (detection.DeviceBursts,),
+    "export-facts": (ingest.ExportFacts, read_catalog),
+    "first-seen-techniques": (detection.FirstSeenTechniques, read_catalog),
+    "high-severity-feed": (detection.HighSeverityFeed, read_catalog),
+    "hourly-tactic-counts": (coverage.HourlyTacticCounts, read_catalog),
+    "lookback-coverage": (coverage.LookbackCoverage, read_catalog),
+    "score-layer": (coverage.ScoreLayer, read_catalog),
+    "watchlist-coverage": (coverage.WatchlistCoverage, partial(read_table, name="reports")),
 }
 
 _DOCUMENTS = "a JSON file, a folder or glob of them, or a .parquet archive of saved files"
@@ -97,8 +98,10 @@ def _watchlist_report(spark: SparkSession, args: Namespace) -> str:
 
 def _org_coverage(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write every organisation's alerts and layers; run it again to finish a stopped run."""
-    tables = (read_table(spark, args.data, name) for name in ("alerts", "techniques", "reports"))
-    return org_coverage(*tables, args.output, args.as_of, args.days).groupBy("layer").count()
+    alerts, reports = (read_table(spark, args.data, name) for name in ("alerts", "reports"))
+    catalog = read_catalog(spark, args.data)
+    entries = org_coverage(alerts, catalog, reports, args.output, args.as_of, args.days)
+    return entries.groupBy("layer").count()
 
 
 def _audit_alerts(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -135,15 +138,14 @@ def _load_scores(spark: SparkSession, args: Namespace) -> str:
     """Apply one load of alerts to the daily technique scores; its path identifies it."""
     job = DailyScores(spark, args.output)
     alerts = spark.read.schema(ALERT).parquet(args.load)
-    job.apply(args.load, alerts, read_table(spark, args.data, "techniques"))
+    job.apply(args.load, alerts, read_catalog(spark, args.data))
     return job.scores.path
 
 
 def _stream(spark: SparkSession, args: Namespace) -> str:
     """Run a streaming job until it has caught up or, with --every, until it is stopped."""
-    job_class, lookup = STREAMS[args.name]
-    lookups = [read_table(spark, args.data, lookup)] if lookup else []
-    job = job_class(spark, args.output, *lookups)
+    job_class, *readers = STREAMS[args.name]
+    job = job_class(spark, args.output, *(read(spark, args.data) for read in readers))
     if job_class is ingest.ExportFacts:
         source = args.source or table_path(args.data, "alert_exports")
         rows = read_export_files(spark, source, streaming=True)

@@ -13,6 +13,7 @@ from tacticmap.jobs.intake import load_catalogs, load_exports
 from tacticmap.jobs.steps import side_by_side
 from tacticmap.operators import charts
 from tacticmap.operators.enrich import build_facts
+from tacticmap.operators.joins import broadcast_if_small
 from tacticmap.operators.layers import ANALYTICS_LAYERS, LAYER_INPUT_COLUMNS, cap_items, layer_items
 from tacticmap.sources.catalog_files import catalog_entries, newest_release, read_catalog_files
 from tacticmap.sources.csv_files import write_csv, write_enriched_csv
@@ -96,4 +97,4 @@ def _load_alerts(spark: SparkSession, path: str, folder: str, all_fields: bool)
 
 def _load_catalog(spark: SparkSession, path: str, folder: str) -> DataFrame:
     downloads = load_catalogs(read_catalog_files(spark, path), f"{folder}/quarantine/catalogs")
-    return materialize(catalog_entries(newest_release(downloads)))
+    return broadcast_if_small(catalog_entries(newest_release(downloads)))

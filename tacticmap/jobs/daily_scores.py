@@ -31,16 +31,17 @@ class DailyScores:
         if stopped := self.scores.loads().keys() - finished.keys() - {name}:
             raise RuntimeError(f"load {min(stopped)!r} was stopped half-way; repeat it first")
 
-        changes = materialize(self._changes(_contributions(alerts, catalog)))
+        changes = materialize(self._changes(alerts, catalog))
         # The ledger changes last: until then, a repeated load finds the same changes.
         self._adjust_scores(changes, Load(name))
         self.ledger.append(changes.drop("previous"), Load(name))
 
-    def _changes(self, incoming: DataFrame) -> DataFrame:
+    def _changes(self, alerts: DataFrame, catalog: DataFrame) -> DataFrame:
         """The incoming versions that are news, each with the contribution it supersedes."""
+        incoming = _contributions(alerts, catalog)
         if not self.ledger.version():
             return incoming.selectExpr("*", "if(false, contribution, NULL) AS previous")
-        held = self.ledger.lookup(incoming, "contribution AS previous")
+        held = self.ledger.lookup(alerts, "contribution AS previous")
         return (
             incoming.join(held.withColumnRenamed("last_update_time", "held_time"), "id", "left")
             .where("held_time IS NULL OR last_update_time > held_time")

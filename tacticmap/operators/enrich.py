@@ -4,8 +4,8 @@ There are two views of the result. *Facts* count everything: one row per token,
 entry and tactic, of every delivered version. Charts and layers are built from them. *Alert
 techniques* count each alert once, in its current version; trends and triage are built from those.
 
-The catalog joins carry no hint: Spark broadcasts the catalog after checking its size, so alerts are
-enriched where they are read.
+The joins here carry no hint. The catalog is broadcast once ``read_catalog`` or Spark has checked
+its size, so alerts are enriched where they are read.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -7,7 +7,7 @@ from tacticmap.operators.search import filter_alert_type
 from tacticmap.plans.inputs import PROJECT, stored_facts
 from tacticmap.plans.shared_sql import FACTS
 from tacticmap.sources.csv_files import read_csv, write_enriched_csv
-from tacticmap.sources.stored import read_table, spread_small_file, table_path
+from tacticmap.sources.stored import read_catalog, read_table, spread_small_file, table_path
 from tacticmap.workspace import scratch_folder
 
 _TOKEN_COLUMNS = (
@@ -79,7 +79,7 @@ def enriched_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the facts with all alert columns as CSV, and return the records read back."""
     alerts = read_table(spark, data_dir, "alerts", open_schema=True)
     alerts = spread_small_file(alerts, table_path(data_dir, "alerts"))
-    facts = enrich.build_facts(alerts, read_table(spark, data_dir, "techniques"))
+    facts = enrich.build_facts(alerts, read_catalog(spark, data_dir))
     path = write_enriched_csv(facts, scratch_folder(spark, "csv"), PROJECT)
     return read_csv(spark, path, facts.schema).selectExpr(
         "id",

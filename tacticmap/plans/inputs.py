@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tacticmap.operators.enrich import build_facts
 from tacticmap.operators.search import filter_alert_type
 from tacticmap.schemas import WATCHLIST
-from tacticmap.sources.stored import read_table
+from tacticmap.sources.stored import read_catalog, read_table
 
 # The named queries report on one fixed week; the operators and jobs take any.
 PROJECT = "review"
@@ -17,7 +17,7 @@ WEEK_START = date(2024, 2, 19)
 
 def alerts_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The stored alert feed and the stored technique catalog."""
-    return read_table(spark, data_dir, "alerts"), read_table(spark, data_dir, "techniques")
+    return read_table(spark, data_dir, "alerts"), read_catalog(spark, data_dir)
 
 
 def stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:

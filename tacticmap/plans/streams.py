@@ -7,7 +7,7 @@ from tacticmap.plans.layers import LAYER_SCORE_SQL
 from tacticmap.plans.shared_sql import CURRENT, EXPORTED, FACTS, REPORT_TECHNIQUES, facts_of
 from tacticmap.schemas import ALERT
 from tacticmap.sources.exports import read_export_files
-from tacticmap.sources.stored import read_table, stream_parquet, table_path
+from tacticmap.sources.stored import read_catalog, read_table, stream_parquet, table_path
 from tacticmap.streaming.coverage import (
     HourlyTacticCounts,
     LookbackCoverage,
@@ -24,7 +24,7 @@ def _alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _folder_and_catalog(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
-    return scratch_folder(spark, "stream"), read_table(spark, data_dir, "techniques")
+    return scratch_folder(spark, "stream"), read_catalog(spark, data_dir)
 
 
 def stream_export_facts(spark: SparkSession, data_dir: str) -> DataFrame:

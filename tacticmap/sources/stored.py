@@ -1,6 +1,7 @@
 """The stored Parquet tables, as batches and as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tacticmap.filesystem import FileSystem
@@ -9,6 +10,8 @@ from tacticmap.schemas import TABLES
 # Bounds the work of one micro-batch, so that a long backlog is taken in steps.
 DEFAULT_BATCH_BYTES = 64 << 30
 
+MAX_BROADCAST_CATALOG_BYTES = 4 << 20
+
 _SMALL_FILE_BYTES = 128 << 20
 _BYTES_PER_TASK = 128 << 10
 
@@ -30,6 +33,17 @@ def read_table(
     return reader.parquet(table_path(data_dir, name))
 
 
+def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored techniques, to be joined to alerts: marked for broadcast if their files are small.
+
+    A few techniques hold most tokens, so this should not hang on the session's own threshold. A
+    catalog beyond the limit is joined like any other table.
+    """
+    catalog, path = read_table(spark, data_dir, "techniques"), table_path(data_dir, "techniques")
+    is_small = FileSystem(spark, path).size(path) <= MAX_BROADCAST_CATALOG_BYTES
+    return F.broadcast(catalog) if is_small else catalog
+
+
 def spread_small_file(rows: DataFrame, path: str) -> DataFrame:
     """Share the rows read from ``path`` among the cores, if that is one file too small to split.
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tacticmap.filesystem import FileSystem
 from tacticmap.session import set_defaults
 from tacticmap.sources.tables import Load, Table
 
@@ -52,11 +53,15 @@ class StreamJob:
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"5 minutes"``, or by default until the backlog is done."""
+        progress = f"{self.folder}/checkpoint"
+        if self.table.version() and not FileSystem(self.spark, progress).exists(progress):
+            # Batches would be numbered from 0 again, and the tables would skip them as repeats.
+            raise RuntimeError(f"{progress} is gone; start the stream in a new folder")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.transform(rows)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", progress)
             .trigger(**trigger)
             .foreachBatch(lambda batch, number: self.write_batch(batch, Load("stream", number)))
         )

@@ -14,8 +14,8 @@ from tacticmap.sources.stored import table_path
 
 NOON = datetime(2024, 2, 22, 12, tzinfo=UTC)
 
-# Nothing is broadcast or gathered into one partition, and neither zone nor SQL mode is the usual
-# one.
+# Spark broadcasts nothing and merges no partitions of its own accord, and neither zone nor SQL mode
+# is the usual one.
 UNKIND_SETTINGS = {
     "spark.sql.shuffle.partitions": "5",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -6,7 +6,7 @@ import pytest
 
 from tacticmap.operators import triage
 from tacticmap.operators.joins import broadcast_if_small, join_on_hot_keys
-from tacticmap.plans.inputs import alerts_and_catalog
+from tacticmap.plans.inputs import alerts_and_catalog, stored_facts
 from tacticmap.plans.listing import named_queries
 from tests.building import final_plan
 
@@ -99,6 +99,12 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(session):
     assert joined.where("count = 40001").count() == 40_001
 
 
+def test_only_a_catalog_measured_as_small_is_broadcast(unkind_spark, awkward_dir, monkeypatch):
+    assert "Broadcast" in final_plan(stored_facts(unkind_spark, awkward_dir))
+    monkeypatch.setattr("tacticmap.sources.stored.MAX_BROADCAST_CATALOG_BYTES", 100)
+    assert "Broadcast" not in final_plan(stored_facts(unkind_spark, awkward_dir))
+
+
 def test_only_a_side_counted_as_small_is_broadcast(unkind_spark):
     rows = unkind_spark.range(100)
     assert "Broadcast" in final_plan(rows.join(broadcast_if_small(rows, max_rows=100), "id"))

@@ -97,6 +97,17 @@ def test_no_alerts_give_empty_tables_and_layers(spark, tmp_path):
     assert not Path(report.folder, "p_alerts.csv").exists()
 
 
+def test_revoked_techniques_can_be_kept_and_a_repeated_key_counts_once(spark, tmp_path):
+    export = json.dumps({"results": [alert("A", "T1")]}, default=str)
+    repeated = export.replace('"id": "A"', '"id": "first", "id": "last"')
+    save(tmp_path, alerts=repeated, catalog=[technique("T1", "x", revoked=True)])
+    paths = (f"{tmp_path}/alerts.json", f"{tmp_path}/catalog.json", f"{tmp_path}/out")
+    report = analytics_report(spark, *paths, "p", keep_revoked=True, max_items=5)
+    (document,) = Path(report.folder).glob("2*_alert_count.json")
+    (entry,) = json.loads(document.read_bytes())["techniques"]
+    assert (entry["techniqueID"], entry["metadata"][0]["value"]) == ("T1", "last")
+
+
 def test_watchlist_report(spark, tmp_path):
     named = [{"id": "W1", "report_id": "R1"}, {"report_id": "R1"}, {"report_id": "R2"}, {"id": "W"}]
     alert_files = save(

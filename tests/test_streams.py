@@ -10,6 +10,7 @@ from tacticmap.plans import streams as stated
 from tacticmap.schemas import ALERT
 from tacticmap.sources.exports import read_export_files
 from tacticmap.sources.stored import read_table, stream_parquet, table_path
+from tacticmap.sources.tables import Load
 from tacticmap.streaming.coverage import (
     HourlyTacticCounts,
     LookbackCoverage,
@@ -129,6 +130,13 @@ def test_a_late_alert_joins_bursts_across_midnight(spark, folder, deliver):
     assert job.table.read([at(-9_000).date()]).inputFiles() == untouched
 
 
+def test_a_table_without_its_checkpoint_is_not_continued(spark, folder, deliver):
+    job = CurrentAlerts(spark, folder)
+    job.table.append(table(spark, "alerts", [alert("old")]), Load("stream", 0))
+    with pytest.raises(RuntimeError, match="checkpoint is gone"):
+        job.start(deliver(arrow_table("alerts", [alert("new")])))
+
+
 def test_export_files_are_enriched_exactly_once(spark, tmp_path, folder):
     job = ExportFacts(spark, folder, table(spark, "techniques", [technique("T1", "x")]))
     inbox = tmp_path / "exports"
