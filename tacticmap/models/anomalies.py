@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tacticmap.functions.times import utc_date
 from tacticmap.operators.enrich import alert_technique_sets
-from tacticmap.operators.joins import join_on_hot_keys
+from tacticmap.operators.joins import join_to_aggregate
 from tacticmap.workspace import materialize
 
 HISTORY_DAYS = 28
@@ -97,7 +97,7 @@ def _with_volume_surprises(volumes: DataFrame, history_days: int) -> DataFrame:
     today = _deviance("n_alerts", f"{rate} * typical")
     history = _deviance("past_alerts", f"{rate} * past_typical")
     among_peers = _deviance("n_alerts", "peer_expected")
-    return join_on_hot_keys(days, org_days, _ORG_DAY).selectExpr(
+    return join_to_aggregate(days, org_days, _ORG_DAY).selectExpr(
         "*",
         "try_divide(past_alerts, past_typical) * typical AS own_expected",
         "exp((org_log_alerts - ln(n_alerts)) / greatest(org_devices - 1, 1)) AS peer_expected",
@@ -111,7 +111,7 @@ def _with_mix_terms(days: DataFrame, techniques: DataFrame, history_days: int) -
     org_keys = [*_ORG_DAY, "technique_id"]
     org_techniques = techniques.groupBy(*org_keys).agg(F.expr("sum(n) AS org_n"))
     past = f"{_past_sum('n', [*_DEVICE, 'technique_id'], history_days)} AS past_n"
-    mixes = join_on_hot_keys(techniques.selectExpr("*", past), org_techniques, org_keys)
+    mixes = join_to_aggregate(techniques.selectExpr("*", past), org_techniques, org_keys)
     return days.join(mixes, _DEVICE_DAY, "left").selectExpr(
         "*",
         "try_divide(n, sightings) AS share",

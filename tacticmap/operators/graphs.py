@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacticmap.operators.joins import join_on_hot_keys
+from tacticmap.operators.joins import join_to_aggregate
 from tacticmap.workspace import materialize
 
 DAMPING = 0.85
@@ -47,14 +47,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the smallest node in its neighbourhood."""
     smallest = links.groupBy(F.expr("src AS dst")).agg(F.expr("min(dst) AS smallest"))
-    moved = join_on_hot_keys(links, smallest, ["dst"], "left")
+    moved = join_to_aggregate(links, smallest, ["dst"], "left")
     return moved.selectExpr("src", "coalesce(smallest, dst) AS dst").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node, and its smaller neighbours, at the smallest of those neighbours."""
     smallest = links.groupBy("src").agg(F.expr("min(dst) AS smallest"))
-    moved = join_on_hot_keys(links, smallest, ["src"])
+    moved = join_to_aggregate(links, smallest, ["src"])
     return moved.selectExpr("if(dst = smallest, src, dst) AS src", "smallest AS dst").distinct()
 
 

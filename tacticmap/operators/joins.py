@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tacticmap.schemas import quoted
 from tacticmap.workspace import checkpoint
 
 MAX_BROADCAST_ROWS = 200_000
@@ -34,7 +35,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(few_or_many, key_hash == F.col("_hash"), "left_semi")
 
 
-def join_on_hot_keys(
+def join_to_aggregate(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join rows to a per-key aggregate (``how`` is inner or left); null is a key like any other.
@@ -55,9 +56,36 @@ def join_in_lanes(
     """A salted join (``how`` is inner or right), which gives every key ``LANES`` tasks.
 
     The rows of ``dealt`` go to one lane each, by the integer expression ``number``, and those of
-    ``copied`` go to all. Use it where Spark would not see the skew: when small inputs multiply into
-    a large output, and inside a stateful stream.
+    ``copied`` go to all. Use it where those are few, or where Spark would not see the skew: when
+    small inputs multiply into a large output, and inside a stateful stream.
     """
     everywhere = copied.selectExpr("*", f"explode(sequence(0, {LANES - 1})) AS _lane")
-    somewhere = dealt.selectExpr("*", f"int(pmod({number}, {LANES})) AS _lane")
+    # A lane that could be null would earn this side a filter, and so a shuffle it cannot share.
+    somewhere = dealt.selectExpr("*", f"coalesce(int(pmod({number}, {LANES})), 0) AS _lane")
     return everywhere.join(somewhere, [*keys, "_lane"], how).drop("_lane")
+
+
+def join_salting_hot_keys(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
+) -> DataFrame:
+    """Join to a ``lookup`` too large to copy (``how`` is inner or left), salting only the hot keys.
+
+    A first pass over the key column finds the keys that would overfill a shuffle partition, and
+    gives each a lane for every partition's worth of rows. There are fewer such keys than
+    partitions, so their list is safe to broadcast.
+    """
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(F.col(key).alias("_hot")).count()
+    fair_share = counts.agg(F.sum("count") / n_partitions).scalar()
+    hot = counts.select("_hot", F.ceil(F.col("count") / fair_share).alias("_n_lanes"))
+    hot = F.broadcast(checkpoint(hot.where("_n_lanes > 1")))
+
+    def with_lane(side: DataFrame, lane: str) -> DataFrame:
+        marked = side.join(hot, F.expr(f"{key} <=> _hot"), "left")
+        return marked.selectExpr("* EXCEPT (_hot, _n_lanes)", f"{lane} AS _lane")
+
+    # The input partition picks the lane: that also parts exact copies, and is the same on a retry.
+    dealt = with_lane(rows, "spark_partition_id() % coalesce(_n_lanes, 1)")
+    copied = with_lane(lookup, "explode(sequence(0L, coalesce(_n_lanes, 1) - 1))")
+    added = [name for name in lookup.columns if name != key]
+    return dealt.join(copied, [key, "_lane"], how).selectExpr(*map(quoted, rows.columns + added))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tacticmap.functions.labels import alert_action_label, join_values
-from tacticmap.operators.joins import join_on_hot_keys
+from tacticmap.operators.joins import join_in_lanes
 from tacticmap.operators.ordering import top_per_group
 from tacticmap.operators.watchlist import (
     distinct_report_ids,
@@ -125,13 +125,20 @@ def layer_score(facts: DataFrame) -> DataFrame:
     return max_score(technique_scores(facts))
 
 
+def _with_totals(items: DataFrame, totals: DataFrame, entry: Sequence[str], item: str) -> DataFrame:
+    """Put each entry's totals beside its items. Entries are few, so salting them costs nothing."""
+    added = [name for name in totals.columns if name not in entry]
+    joined = join_in_lanes(totals, items, entry, f"xxhash64({item})")
+    return joined.selectExpr(*items.columns, *added)
+
+
 def layer_devices(facts: DataFrame) -> DataFrame:
     """One row per entry and device name; an entry without any name keeps one row with null."""
     entry = ["technique_id", "tactic"]
     names = devices_by_technique(facts)
     totals = names.groupBy(*entry).agg(F.expr("count(device_name) AS n_devices"))
     return (
-        join_on_hot_keys(names, totals, entry)
+        _with_totals(names, totals, entry, "device_name")
         .where("device_name IS NOT NULL OR n_devices = 0")
         .selectExpr(*entry, "device_name", "1L AS score", "n_devices")
     )
@@ -148,7 +155,7 @@ def layer_sensor_action(facts: DataFrame) -> DataFrame:
     totals = labels.groupBy("technique_id").agg(
         F.expr("count(*) AS score"), F.expr("sum(n_facts) AS all_facts")
     )
-    scored = join_on_hot_keys(labels, max_score(totals, "all_facts"), ["technique_id"])
+    scored = _with_totals(labels, max_score(totals, "all_facts"), ["technique_id"], "id")
     return scored.drop("n_facts", "all_facts")
 
 
@@ -158,7 +165,7 @@ def layer_alert_count(facts: DataFrame) -> DataFrame:
     totals = ids.groupBy("technique_id").agg(
         F.expr("sum(repeats) AS score"), F.expr("count(*) AS distinct_score")
     )
-    return join_on_hot_keys(ids, max_score(totals), ["technique_id"])
+    return _with_totals(ids, max_score(totals), ["technique_id"], "id")
 
 
 def as_items(

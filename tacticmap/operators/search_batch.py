@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tacticmap.functions.times import DAY
-from tacticmap.operators.joins import join_in_lanes, join_on_hot_keys
+from tacticmap.operators.joins import join_in_lanes, join_to_aggregate
 from tacticmap.operators.ordering import with_preceding
 from tacticmap.operators.search import (
     ALL_TYPES,
@@ -170,7 +170,7 @@ def _summary(requests: DataFrame, ranges: DataFrame, pages: DataFrame) -> DataFr
         F.expr("min_by(id, position) AS first_id"),
         F.expr("max_by(id, position) AS last_id"),
     )
-    answered = join_on_hot_keys(requests, found.join(returned, "search"), ["search"], "left")
+    answered = join_to_aggregate(requests, found.join(returned, "search"), ["search"], "left")
     return answered.selectExpr(
         "request_id",
         "if(rejection IS NULL, 'done', 'rejected') AS status",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacticmap.operators.enrich import alert_techniques
-from tacticmap.operators.joins import join_on_hot_keys
+from tacticmap.operators.joins import join_to_aggregate
 from tacticmap.workspace import materialize
 
 MIN_SIMILARITY = Fraction(7, 10)
@@ -86,10 +86,10 @@ def _join_in_blocks(larger: DataFrame, smaller: DataFrame, block_size: int) -> D
         .where("n_blocks > 1")
     )
     n_blocks = "coalesce(n_blocks, 1)"
-    dealt = join_on_hot_keys(smaller, crowded, _SIGNATURE, "left").selectExpr(
+    dealt = join_to_aggregate(smaller, crowded, _SIGNATURE, "left").selectExpr(
         *_SIGNATURE, "x", f"pmod(xxhash64(x.device_id), {n_blocks}) AS block"
     )
-    copied = join_on_hot_keys(larger, crowded, _SIGNATURE, "left").selectExpr(
+    copied = join_to_aggregate(larger, crowded, _SIGNATURE, "left").selectExpr(
         *_SIGNATURE, "y", f"explode(sequence(0L, {n_blocks} - 1)) AS block"
     )
     return copied.join(dealt, [*_SIGNATURE, "block"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tacticmap.functions.techniques import token_codes
 from tacticmap.operators.catalog import usable_techniques
 from tacticmap.operators.graphs import connected_components, nearest_sources
-from tacticmap.operators.joins import join_on_hot_keys
+from tacticmap.operators.joins import join_salting_hot_keys
 from tacticmap.operators.ordering import top_per_group
 from tacticmap.operators.versions import current_alerts, mark_one_row_per_alert
 from tacticmap.schemas import ANALYTICS, MAX_SEVERITY
@@ -80,7 +80,7 @@ def shared_hash_device_groups(alerts: DataFrame, most: int = MAX_SHARED_DEVICES)
     links = shared.selectExpr("members[0] AS src", "explode(members) AS dst")
     devices = connected_components(links).selectExpr("node AS device_id", "component AS group_id")
     sizes = devices.groupBy("group_id").agg(F.expr("count(*) AS group_size"))
-    return join_on_hot_keys(devices, sizes, ["group_id"])
+    return join_salting_hot_keys(devices, sizes, "group_id")
 
 
 def shared_account_reach(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tacticmap.functions.text import template_words
 from tacticmap.operators.graphs import connected_components
-from tacticmap.operators.joins import join_on_hot_keys
+from tacticmap.operators.joins import join_salting_hot_keys, join_to_aggregate
 from tacticmap.operators.spread import rarely_shared
 from tacticmap.operators.versions import current_alerts
 from tacticmap.workspace import materialize
@@ -60,8 +60,12 @@ def similar_alert_groups(alerts: DataFrame, threshold: Fraction = MIN_SIMILARITY
     wordings = described.where("wording != ''").select("scope", "behaviour", "wording").distinct()
     components = connected_components(file_links.union(_wording_links(wordings, threshold)))
 
-    grouped = described.join(components, F.expr("behaviour = node"), "left").withColumn(
-        "component", F.expr("coalesce(component, behaviour)")
+    members = described.drop("type", "wording", "files", "scope")
+    labels = components.withColumnRenamed("node", "behaviour")
+    grouped = materialize(
+        join_salting_hot_keys(members, labels, "behaviour", "left").selectExpr(
+            "* EXCEPT (behaviour, component)", "coalesce(component, behaviour) AS component"
+        )
     )
     groups = grouped.groupBy("component").agg(
         F.expr("max(struct(first_event_time, id)).id AS group_id"),
@@ -71,8 +75,8 @@ def similar_alert_groups(alerts: DataFrame, threshold: Fraction = MIN_SIMILARITY
         F.expr("min(first_event_time) AS first_seen"),
         F.expr("max(first_event_time) AS last_seen"),
     )
-    members = grouped.select("id", "org_key", "program", "component")
-    return join_on_hot_keys(members, groups, ["component"]).drop("component")
+    shown = grouped.select("id", "org_key", "program", "component")
+    return join_salting_hot_keys(shown, groups, "component").drop("component")
 
 
 def _wording_links(wordings: DataFrame, threshold: Fraction) -> DataFrame:
@@ -103,7 +107,7 @@ def _wording_links(wordings: DataFrame, threshold: Fraction) -> DataFrame:
         .where("n > 1")
     )
     return (
-        join_on_hot_keys(buckets, hubs, ["bucket"])
+        join_to_aggregate(buckets, hubs, ["bucket"])
         .selectExpr("behaviour AS src", "dst")
         .where("src != dst")
         .distinct()

@@ -1,8 +1,8 @@
 """Watchlist alerts and the reports (detection rules) that raised them.
 
 A watchlist alert has no tokens; its techniques are those in its report's tags. Reports grow with
-the data and a few raise most alerts, so the alert side is reduced to distinct ids wherever the
-result allows, and the remaining joins leave hot reports to Spark's skew handling.
+the data and a few raise most alerts, so alerts are aggregated before a join wherever the result
+allows, and otherwise the hot reports are salted.
 """
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from tacticmap.functions.techniques import (
     tag_techniques,
 )
 from tacticmap.operators.catalog import usable_techniques
+from tacticmap.operators.joins import join_salting_hot_keys
 from tacticmap.operators.ordering import asof_join
 from tacticmap.operators.reshape import flatten_structs, sort_columns, suffix_clashes
 from tacticmap.operators.versions import current_alerts
@@ -55,8 +56,8 @@ def enrich_watchlist_alerts(alerts: DataFrame, reports: DataFrame) -> DataFrame:
     require_columns(reports, ["id"], "reports")
     flat = flatten_structs(reports, "report_")
     left = suffix_clashes(sort_columns(alerts), set(flat.columns) - {"report_id"}, "_x")
-    right = suffix_clashes(flat, alerts.columns, "_y")
-    return left.join(right, F.expr("report_id = report_id_y")).drop("report_id_y")
+    right = suffix_clashes(flat, set(alerts.columns) - {"report_id"}, "_y")
+    return join_salting_hot_keys(left, right, "report_id")
 
 
 def explode_report_tags(reports: DataFrame, keep_list: bool = False) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tacticmap.filesystem import FileSystem, parent_of
 from tacticmap.functions.labels import artifact_name
+from tacticmap.operators.joins import join_in_lanes
 from tacticmap.operators.layers import ANALYTICS_LAYERS, ENTRY_KEYS, LayerKind, layer_entries
 from tacticmap.sources.documents import read_leaves
 from tacticmap.workspace import materialize
@@ -241,8 +242,7 @@ def _sorted_pieces(items: DataFrame, entries: DataFrame, kinds: Sequence[LayerKi
     frames = entries.selectExpr(entry, "opening", "closing", "min_serial", "max_serial")
     last_run = f"if(item IS NULL, 0, (repeats - 1) div {_REPEATS_PER_ROW})"
     runs = (
-        items.selectExpr("*", entry)
-        .join(frames, "entry")
+        join_in_lanes(frames, items.selectExpr("*", entry), ["entry"], "serial")
         .where("item IS NOT NULL OR min_serial IS NULL")
         .selectExpr("*", f"explode(sequence(0, {last_run})) AS run")
         .selectExpr(

@@ -5,10 +5,10 @@ import re
 import pytest
 
 from tacticmap.operators import triage
-from tacticmap.operators.joins import broadcast_if_small, join_on_hot_keys
+from tacticmap.operators.joins import broadcast_if_small, join_salting_hot_keys, join_to_aggregate
 from tacticmap.plans.inputs import alerts_and_catalog, stored_facts
 from tacticmap.plans.listing import named_queries
-from tests.building import final_plan
+from tests.building import final_plan, tuples
 
 
 @pytest.fixture
@@ -94,11 +94,22 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(session):
     }.items():
         session.conf.set(key, value)
     rows = session.range(50_000, numPartitions=8).selectExpr("id", "if(id % 5 > 0, 0, id) AS key")
-    joined = join_on_hot_keys(rows, rows.groupBy("key").count(), ["key"])
+    joined = join_to_aggregate(rows, rows.groupBy("key").count(), ["key"])
     assert "skew=true" in final_plan(joined)
     assert joined.where("count = 40001").count() == 40_001
 
 
+def test_only_hot_keys_are_salted_and_no_row_is_lost_or_doubled(unkind_spark):
+    rows = unkind_spark.range(9_000, numPartitions=8).selectExpr(
+        "CASE WHEN id % 9 < 7 THEN 0 WHEN id % 9 = 7 THEN id END AS key", "id"
+    )
+    lookup = unkind_spark.range(0, 9_000, 2).selectExpr("id AS key", "-id AS `a.b`")
+    joined = join_salting_hot_keys(rows, lookup, "key", "left")
+    assert tuples(joined) == tuples(rows.join(lookup, "key", "left"))
+    tasks = joined.selectExpr("key", "spark_partition_id() AS task").distinct()
+    assert tasks.where("key = 0").count() > 1
+
+
 def test_only_a_catalog_measured_as_small_is_broadcast(unkind_spark, awkward_dir, monkeypatch):
     assert "Broadcast" in final_plan(stored_facts(unkind_spark, awkward_dir))
     monkeypatch.setattr("tacticmap.sources.stored.MAX_BROADCAST_CATALOG_BYTES", 100)
