@@ -1,3 +1,5 @@
+"""Column expressions. All tokens, tags, reasons and broken JSON here are made up for the tests."""
+
 from datetime import UTC, date, datetime, timedelta, timezone
 
 import pytest

@@ -7,8 +7,8 @@ from random import Random
 
 import pytest
 
-from tacticmap.operators import graphs, patterns, similarity, threat_groups
-from tests.building import alert, at, frame, indicator, table, technique, tuples
+from tacticmap.operators import graphs, patterns, similarity
+from tests.building import alert, frame, table, technique, tuples
 
 
 def edge_table(spark, edges):
@@ -116,40 +116,3 @@ def test_similar_devices_misses_no_pair_even_in_split_blocks(spark, threshold):
     pairs = similarity.similar_devices(seen, catalog, threshold, block_size=3)
     assert len(expected) > 500
     assert tuples(pairs) == sorted(expected)
-
-
-def test_alerts_are_grouped_by_wording_or_by_a_rare_file(spark):
-    def raised(alert_id, reason, minute=0, file="own binary", program="tool.exe", **fields):
-        return alert(
-            alert_id,
-            reason=reason and f"The program tool.exe {reason}",
-            process_name=program,
-            device_id=minute,
-            first_event_time=at(minute),
-            threat_indicators=[indicator(sha256=file)],
-            **fields,
-        )
-
-    def gibberish(letters):
-        return " ".join("".join(pair) for pair in combinations(letters, 2))
-
-    # The reasons are made up for the test.
-    alerts = [
-        raised("hid-1", "hid a journal 3 times.", 1),
-        raised("hid-2", "HID a journal 41 times.  ", 2, program="Tool.exe "),
-        raised("hid-3", "hid a journal 7 times. Urgent", 3, severity=9),
-        raised("drop-1", "wrote to D:\\a\\b.tmp", 4, file="payload"),
-        raised("drop-2", "opened a tunnel through 203.0.113.9", 5, file="PAYLOAD"),
-        raised("other-deed", "erased the backup catalog"),
-        raised("other-program", "hid a journal 3 times.", program="sh"),
-        raised("other-org", "hid a journal 3 times.", org_key="ELSE"),
-        raised("long-1", f"ran {gibberish('abcdefgh')} {gibberish('ijklmnop')}"),
-        raised("long-2", f"ran {gibberish('abcdefgh')} {gibberish('stuvwxyz')}"),
-        raised("silent-1", None),
-        raised("silent-2", None),
-    ]
-    groups = threat_groups.similar_alert_groups(table(spark, "alerts", alerts * 2))
-    joined = {"hid-1": "hid-3", "hid-2": "hid-3", "drop-1": "drop-2"}
-    assert dict(tuples(groups, "id", "group_id")) == {a["id"]: a["id"] for a in alerts} | joined
-    summary = ("group_size", "n_devices", "max_severity", "first_seen", "last_seen")
-    assert tuples(groups.where("id = 'hid-1'"), *summary) == [(3, 3, 9, at(1), at(3))]

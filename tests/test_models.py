@@ -4,6 +4,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from statistics import geometric_mean
 
 import numpy as np
 import pytest
@@ -170,3 +171,52 @@ def test_planted_device_days_stand_out_from_noise_and_from_a_bad_day_for_all(spa
         (changed, at(days=9).date(), "T3"),
         (flooded, at(days=8).date(), "T1"),
     ]
+
+
+def surprises(days: dict, org_key: str, device: int, day: date) -> list[float]:
+    """One day's four surprises, from the lists of techniques of each device's alerts per day."""
+    past = [day - timedelta(n + 1) for n in range(anomalies.HISTORY_DAYS)]
+    today = days[org_key, day][device]
+    peers = [alerts for other, alerts in days[org_key, day].items() if other != device]
+    history = [names for d in past for names in days.get((org_key, d), {}).get(device, [])]
+
+    def typical(d):
+        sizes = [len(alerts) for alerts in days.get((org_key, d), {}).values()]
+        return geometric_mean(sizes + [1] * anomalies.PRIOR_DEVICES) if sizes else 0
+
+    def deviance(seen, expected):
+        return (seen * math.log(seen / expected) if seen else 0) - seen + expected
+
+    n, total = len(today), len(today) + len(history)
+    pooled = total * typical(day) / sum(map(typical, [day, *past]))
+    own_volume = deviance(n, pooled) + deviance(total - n, total - pooled) if n > pooled else 0
+    usual = geometric_mean([len(alerts) for alerts in peers] or [1])
+
+    seen, before = (Counter(sum(alerts, [])) for alerts in (today, history))
+    around = Counter(name for alerts in peers for names in alerts for name in names)
+    own_mix = peer_mix = 0
+    for name, count in seen.items():
+        share, peer_share = count / seen.total(), (around[name] + 0.5) / (around.total() + 1)
+        prior = anomalies.PRIOR_SIGHTINGS
+        own_share = (before[name] + prior * peer_share) / (before.total() + prior)
+        own_mix += share * math.log(share / own_share)
+        peer_mix += share * math.log(share / peer_share)
+    return [own_volume, deviance(n, usual) if n > usual else 0, max(own_mix, 0), max(peer_mix, 0)]
+
+
+def test_surprises_match_a_day_by_day_calculation(unkind_spark, awkward_dir):
+    listed = f"""WITH {CURRENT_FACTS}
+        SELECT org_key, create_date, device_id,
+               (SELECT list(technique_id) FROM alert_techniques AS t WHERE t.id = a.id)
+        FROM current_alerts AS a
+        WHERE type = 'CB_ANALYTICS' AND device_id IS NOT NULL AND create_date IS NOT NULL"""
+    days = defaultdict(lambda: defaultdict(list))
+    for org_key, day, device, names in sql_rows(listed, awkward_dir):
+        days[org_key, day][device].append(names or [])
+
+    scored = anomalies.unusual_device_days(*alerts_and_catalog(unkind_spark, awkward_dir))
+    columns = (f"{side}_{part}_surprise" for part in ("volume", "mix") for side in ("own", "peer"))
+    rows = tuples(scored, "org_key", "device_id", "create_date", *columns)
+    assert len(rows) == sum(map(len, days.values()))
+    for org_key, device, day, *found in rows:
+        assert found == pytest.approx(surprises(days, org_key, device, day), abs=1e-9)

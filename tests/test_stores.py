@@ -80,6 +80,7 @@ def test_errors_and_stale_answers_do_not_overwrite_reports(spark, tmp_path):
 
 def test_the_catalog_changes_only_when_a_refresh_succeeds(spark, tmp_path):
     release = json.dumps([technique("T1", revoked=True), technique("T2")])
+    # The second download is cut off on purpose.
     good, cut_off = {"release_id": 1, "body": release}, {"release_id": 2, "body": release[:-1]}
     downloads = table(spark, "catalog_files", [good, cut_off])
     store = CatalogStore(spark, str(tmp_path))
