@@ -1,5 +1,6 @@
 """The first step of every job that reads JSON: parse it once, and set aside what is unusable."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from tacticmap.jobs.steps import quarantine
 from tacticmap.sources import catalog_files, exports, report_answers
 from tacticmap.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 
 def load_exports(
     files: DataFrame, rejects_path: str, required: Sequence[str] = (), all_fields: bool = False
@@ -25,7 +28,10 @@ def load_catalogs(files: DataFrame, rejects_path: str) -> DataFrame:
     """The readable catalog downloads, one row each."""
     downloads = materialize(catalog_files.unpack_catalogs(files))
     quarantine(catalog_files.unreadable_catalogs(downloads), rejects_path)
-    return downloads.where("problem IS NULL")
+    readable = downloads.where("problem IS NULL")
+    if readable.isEmpty():
+        log.warning("no catalog download is readable")
+    return readable
 
 
 def load_answers(answers: DataFrame, rejects_path: str, all_fields: bool = False) -> DataFrame:

@@ -14,6 +14,8 @@ from tacticmap.sources.tables import Load, Table, distinct_days
 from tacticmap.streaming.base import StreamJob, cached, with_novelty
 from tacticmap.streaming.ledger import Ledger
 
+NOTICES_PER_FILE = 1_000_000
+
 _SIGHTING = ["device_id", "id", "first_event_time"]
 
 
@@ -38,7 +40,8 @@ class HighSeverityFeed(StreamJob):
 
     def write_batch(self, batch: DataFrame, load: Load) -> None:
         with cached(batch.where("is_new").selectExpr("id", "technique_id", "worst.*")) as notices:
-            self.table.append(notices.hint("rebalance"), load)
+            n_files = notices.count() // NOTICES_PER_FILE + 1
+            self.table.append(notices.repartition(n_files), load)
 
 
 class FirstSeenTechniques(StreamJob):

@@ -7,7 +7,7 @@ from tacticmap.session import build_session
 from tests.awkward_data import write_awkward_tables
 from tests.building import UNKIND_SETTINGS
 
-_JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+_JVM_OPTIONS = "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
