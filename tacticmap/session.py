@@ -1,6 +1,9 @@
 """The Spark session that the command line and the tests use."""
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +26,10 @@ SQL_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# How many open blocks of ``temporary_settings`` rely on each setting of each session.
+_borrowed: Counter[tuple[SparkSession, str]] = Counter()
+_borrowing = Lock()
+
 
 def build_session(
     app_name: str = "tacticmap",
@@ -44,3 +51,21 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     for key in unset:
         spark.conf.set(key, defaults[key])
     return unset
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset settings for the length of a block. Blocks may overlap, also across threads."""
+    with _borrowing:
+        filled = set_defaults(spark, defaults)
+        held = [(spark, key) for key in defaults if key in filled or _borrowed[spark, key]]
+        _borrowed.update(held)
+    try:
+        yield
+    finally:
+        with _borrowing:
+            _borrowed.subtract(held)
+            for _, key in held:
+                if not _borrowed[spark, key]:
+                    del _borrowed[spark, key]
+                    spark.conf.unset(key)

@@ -28,6 +28,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tacticmap-{label}-{uuid4().hex}"
 
 
+def working_path(spark: SparkSession) -> str:
+    """A new path in the shared folder, whose content is removed when the application ends."""
+    shared = shared_folder(spark)
+    return FileSystem(spark, shared).working_path(shared)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
@@ -41,7 +47,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     it decides whether to broadcast it.
     """
     spark = rows.sparkSession
-    shared = shared_folder(spark)
-    path = FileSystem(spark, shared).working_path(shared)
+    path = working_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
