@@ -7,36 +7,109 @@ texts or tokens, the query gives their digests.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tacticmap.llm.embedding_dedup import embedding_classes
 from tacticmap.llm.line_dedup import drop_common_lines
+from tacticmap.llm.mixing import capped_shares, mix_sources
+from tacticmap.llm.packing import pack_documents
+from tacticmap.llm.quality import classify_quality
+from tacticmap.llm.simhash import simhash_classes
 from tacticmap.llm.suffix_dedup import remove_repeated_bytes
+from tacticmap.llm.top_products import top_inner_products
+from tacticmap.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, rule_table
 from tacticmap.llm.window_dedup import remove_repeated_windows
 from tacticmap.sources.stored import read_table
 
+QUANTIZATION_STEPS = 64
+QUERY_ID_DIVISOR = 20
 
-def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+
+
+def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """A table of the corpus, with the columns that its files have."""
     return read_table(spark, data_dir, name, open_schema=True)
 
 
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in a reading order in which no source dominates."""
+    docs = corpus_table(spark, data_dir).select("doc_id", "source", "text")
+    return mix_sources(docs, capped_shares(docs)).drop("text")
+
+
+def mixture_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of all documents in sequences of 2,048 tokens that each mirror the corpus."""
+    return piece_digests(pack_documents(corpus_table(spark, data_dir)))
+
+
+def piece_digests(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with a checksum in place of their ids."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source"
+    )
+
+
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best integer inner products of every twentieth embedding with all the others."""
+    # A component that is not finite, or beyond a bigint, becomes null and so excludes its vector.
+    scaled = f"{QUANTIZATION_STEPS} * double(x)"
+    quantized = corpus_table(spark, data_dir, "embeddings").selectExpr(
+        "vec_id",
+        f"transform(embedding, x -> if(abs({scaled}) < 9e18, floor({scaled}), NULL)) AS embedding",
+    )
+    return top_inner_products(quantized.where(f"vec_id % {QUERY_ID_DIVISOR} = 0"), quantized)
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.95 or more, its group, and whether it stays."""
+    embeddings = corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return embedding_classes(embeddings).drop("embedding")
+
+
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and its group of fingerprints chained by two bits or fewer."""
+    return simhash_classes(corpus_table(spark, data_dir)).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-word windows of smaller ids."""
-    return remove_repeated_windows(_table(spark, data_dir, "documents")).select(
+    return remove_repeated_windows(corpus_table(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once the lines of three or more stay only in the last."""
-    return drop_common_lines(_table(spark, data_dir, "documents")).select(
+    return drop_common_lines(corpus_table(spark, data_dir)).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256")
     )
 
 
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule and verdict for every page's URL; a page that no rule fits is allowed."""
+    pages = corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, rule_table(spark, URL_RULES)).drop("url")
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur twice."""
-    return remove_repeated_bytes(_table(spark, data_dir, "documents")).select(
+    return remove_repeated_bytes(corpus_table(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good prose, learnt from heuristics, and whether it stays."""
+    return classify_quality(corpus_table(spark, data_dir)).select("doc_id", "quality_score", "kept")
