@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 _COPY_BUFFER_BYTES = 1 << 16
 
+# The folders that this process has made. No other is ever removed.
+_own_folders: set[str] = set()
+
 
 class Entry(NamedTuple):
     """A file or folder inside a folder."""
@@ -95,23 +98,34 @@ class FileSystem:
 
         Whatever has not been published when the block ends is removed.
         """
-        holder = self._new_folder(parent, "_draft")
+        holder = self.new_folder(parent, "_draft")
         try:
             yield f"{holder}/output"
         finally:
-            self._fs.delete(self._path(holder), True)
+            self.remove_if_own(holder)
 
     def working_path(self, parent: str) -> str:
         """A new path under ``parent`` that is removed when the application ends."""
-        holder = self._new_folder(parent, "tacticmap-work")
+        holder = self.new_folder(parent, "tacticmap-work")
         self._fs.deleteOnExit(self._path(holder))
         return f"{holder}/rows"
 
-    def _new_folder(self, parent: str, label: str) -> str:
+    def new_folder(self, parent: str, label: str) -> str:
+        """Make a folder under ``parent`` with a name that nothing has used yet."""
         folder = f"{parent}/{label}-{uuid4().hex}"
         self._fs.mkdirs(self._path(folder))
+        _own_folders.add(folder)
         return folder
 
+    def remove_if_own(self, folder: str) -> bool:
+        """Remove a folder if ``new_folder`` made it in this process, and say whether it did."""
+        if folder not in _own_folders:
+            return False
+        self._fs.delete(self._path(folder), True)
+        self._fs.cancelDeleteOnExit(self._path(folder))
+        _own_folders.discard(folder)
+        return True
+
 
 def parent_of(path: str) -> str:
     """The folder that holds ``path``."""

@@ -1,14 +1,20 @@
 """Intermediate results in the cluster's shared folder, where losing an executor loses nothing."""
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tacticmap.filesystem import FileSystem
+from tacticmap.filesystem import FileSystem, parent_of
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_interim_tables: ContextVar[list[DataFrame]] = ContextVar("interim_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
@@ -49,4 +55,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = working_path(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _folders[table] = parent_of(path)
+    _interim_tables.get([]).append(table)
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the files of tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            FileSystem(table.sparkSession, folder).remove_if_own(folder)
+
+
+def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, then discard the tables it materialized on the way."""
+    interim: list[DataFrame] = []
+    token = _interim_tables.set(interim)
+    try:
+        rows = build()
+    finally:
+        _interim_tables.reset(token)
+    table = materialize(rows)
+    discard(*interim)
+    return table
