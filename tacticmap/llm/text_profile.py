@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from itertools import pairwise
 from operator import eq
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
@@ -42,6 +43,7 @@ class Signals(NamedTuple):
     stop_words: float
     top_word: float
     stutter: float
+    repeated_pairs: float
 
 
 class TextProfile:
@@ -51,6 +53,7 @@ class TextProfile:
         words = text.lower().split()
         shaped = np.frombuffer(b" " + text.translate(_SHAPES), np.uint8)
         self.n_words = len(words)
+        self._sequence = words
         self._words = Counter(words)
         self._shapes = Counter(shaped[1:][shaped[1:] != shaped[:-1]].tobytes().split())
         self._n_stutters = sum(map(eq, words, words[1:]))
@@ -73,6 +76,7 @@ class TextProfile:
             stop_words=sum(self._words.get(word, 0) for word in STOP_WORDS) / total,
             top_word=max(self._words.values(), default=0) / total,
             stutter=self._n_stutters / total,
+            repeated_pairs=(total - 1 - len(set(pairwise(self._sequence)))) / total,
         )
 
     def features(self, n_features: int) -> tuple[np.ndarray, np.ndarray]:

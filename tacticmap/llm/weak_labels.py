@@ -27,7 +27,7 @@ class Labeller(NamedTuple):
     name: str
     good_if: str = "false"
     bad_if: str = "false"
-    min_words: int = 10
+    min_words: int = 20
 
     def vote(self) -> Column:
         """1 for good, -1 for bad and 0 for no opinion."""
@@ -37,12 +37,15 @@ class Labeller(NamedTuple):
         )
 
 
+# One flaw is enough for a vote against. A vote in favour takes signs of prose of different kinds,
+# since spam made of repeated real words has some of them.
 LABELLERS = (
-    Labeller("plain words", "plain >= 0.85", "plain < 0.6"),
-    Labeller("stop words", "stop_words BETWEEN 0.1 AND 0.6", "stop_words < 0.04", 25),
-    Labeller("sentences", "sentence_ends BETWEEN 0.03 AND 0.3", "sentence_ends < 0.01", 25),
-    Labeller("punctuation", "punctuated BETWEEN 0.05 AND 0.35", "punctuated > 0.5"),
-    Labeller("vocabulary", "variety >= 0.88", "variety < 0.7"),
+    Labeller("plain words", "plain >= 0.85 AND repeated_pairs < 0.3", "plain < 0.6"),
+    Labeller("stop words", "stop_words >= 0.1 AND variety >= 0.8", "stop_words < 0.04", 25),
+    Labeller("sentences", "sentence_ends >= 0.03 AND stutter < 0.1", "sentence_ends < 0.01", 25),
+    Labeller("vocabulary", "variety >= 0.88 AND punctuated < 0.35", "variety < 0.7"),
+    Labeller("punctuation", bad_if="punctuated > 0.5"),
+    Labeller("repeated pairs", bad_if="repeated_pairs > 0.6"),
     Labeller("dominant word", bad_if="top_word > 0.3"),
     Labeller("stutter", bad_if="stutter > 0.3", min_words=4),
     Labeller("shouting", bad_if="capitals > 0.5", min_words=4),

@@ -19,7 +19,7 @@ def test_signals_are_fractions_of_the_words():
     eighths = {name: value * 8 for name, value in signals._asdict().items() if name != "variety"}
     assert eighths == {
         **{"n_words": 64, "plain": 6, "capitals": 1, "symbolic": 1, "punctuated": 3},
-        **{"sentence_ends": 1, "stop_words": 2, "top_word": 2, "stutter": 0},
+        **{"sentence_ends": 1, "stop_words": 2, "top_word": 2, "stutter": 0, "repeated_pairs": 0},
     }
 
 
