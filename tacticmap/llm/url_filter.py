@@ -117,10 +117,10 @@ def _sweep(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     tops = {f"top_{n}": ("last", f"if(level = {n}, struct(item), NULL)") for n in levels}
     events = points.withColumns({"key": F.col("key").cast("binary"), "step": F.lit(0)})
     stack = F.array_compact(F.array(*(F.col(f"{name}.item") for name in tops)))
+    merged = events.unionByName(levelled, allowMissingColumns=True)
+    # The address breaks ties, so that the pages of one busy host fall into many slices.
     return (
-        with_preceding(
-            events.unionByName(levelled, allowMissingColumns=True), [], [*order, "host"], tops
-        )
+        with_preceding(merged, [], [*order, "host", "path"], tops)
         .where("step = 0")
         .select(*points.columns, stack.alias("stack"))
     )
