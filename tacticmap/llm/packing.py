@@ -57,7 +57,7 @@ def pack_documents(
     def tokenize(texts: pa.Array) -> pa.Array:
         encoder = encoder_for(definition)
         end = encoder.packed([end_id])
-        ids = [encoder(text) + end for text in python_values(texts)]
+        ids = [own + end for own in encoder(texts)]
         sizes = pa.array([len(own) // len(end) for own in ids], pa.int64())
         return pa.StructArray.from_arrays([sizes, pa.array(ids, pa.binary())], ["size", "ids"])
 

@@ -2,14 +2,24 @@
 
 import os
 from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import batched
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tacticmap.llm.arrays import list_column, python_values
+
 VOCABULARY_FILE = "word_bpe_49k.json"
 MAX_CACHED_WORDS = 650_000
 
+_MAX_CACHED_WORD_BYTES = 64
+_BYTES_AT_ONCE = 16 << 20
+_WORDS_AT_ONCE = 1024
+
 # Made-up text that shows whether white space changes a tokenizer's ids.
 _PROBE = " One two,  Three\n\nfour\t5 's é. "
 
@@ -22,44 +32,54 @@ def read_tokenizer(path: str | None = None) -> str:
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> "Encoder":
     """This process's encoder for a tokenizer's JSON, which lasts from task to task."""
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(Tokenizer.from_str(definition))
 
 
 class Encoder:
     """Encodes UTF-8 text as packed ids, of two bytes each where the vocabulary allows, else four.
 
-    Where a tokenizer drops white space, a text's ids are those of its words in a row. They are then
-    remembered for the first ``MAX_CACHED_WORDS`` words met, which include the frequent ones.
+    Where a tokenizer drops white space, a text's ids are those of its words in a row. Each distinct
+    word of a batch is then encoded once, and the first ``MAX_CACHED_WORDS`` met, which include the
+    frequent ones, are remembered.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self.typecode = "H" if max(tokenizer.get_vocab().values()) < 1 << 16 else "I"
-        self._words = _Memo(self._whole)
-        self._drops_space = self._whole(_PROBE.encode()) == self._by_word(_PROBE.encode())
+        self._typecode = "H" if max(tokenizer.get_vocab().values()) < 1 << 16 else "I"
+        self._known: dict[bytes, bytes] = {}
+        probe = pa.array([_PROBE.encode()])
+        self._drops_space = self._whole(probe) == self._by_word(probe)
 
-    def __call__(self, text: bytes) -> bytes:
-        return self._by_word(text) if self._drops_space else self._whole(text)
+    def __call__(self, texts: pa.Array) -> Iterator[bytes]:
+        encode = self._by_word if self._drops_space else self._whole
+        step = len(texts) // (texts.nbytes // _BYTES_AT_ONCE + 1) + 1
+        for start in range(0, len(texts), step):
+            yield from python_values(encode(texts[start : start + step].cast(pa.binary())))
 
     def packed(self, ids: list[int]) -> bytes:
-        return array(self.typecode, ids).tobytes()
-
-    def _whole(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return self.packed(encoding.ids)
-
-    def _by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self._words.__getitem__, text.split()))
-
-
-class _Memo(dict):
-    def __init__(self, compute):
-        self._compute = compute
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._compute(word)
-        if len(self) < MAX_CACHED_WORDS and len(word) < 64:
-            self[word] = ids
-        return ids
+        return array(self._typecode, ids).tobytes()
+
+    def _encode(self, texts: Iterable[bytes], at_once: int) -> Iterator[bytes]:
+        for batch in batched((text.decode(errors="replace") for text in texts), at_once):
+            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
+                yield self.packed(encoding.ids)
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        return pa.array(self._encode(python_values(texts), 1), pa.binary())
+
+    def _by_word(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts.view(pa.string()))
+        coded = words.flatten().view(pa.binary()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = list(map(self._known.get, distinct))
+        unknown = [place for place, own in enumerate(ids) if own is None]
+        for place, own in zip(unknown, self._encode(distinct[unknown], _WORDS_AT_ONCE)):
+            ids[place], word = own, distinct[place]
+            if len(self._known) < MAX_CACHED_WORDS and len(word) <= _MAX_CACHED_WORD_BYTES:
+                self._known[word] = own
+        per_word = pa.array(ids, pa.binary()).take(coded.indices)
+        return pc.binary_join(list_column(words.value_lengths().to_numpy(), per_word), b"")

@@ -5,6 +5,7 @@ from math import floor
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -80,13 +81,15 @@ def test_windows_are_full_wherever_queues_are_cut_or_run_dry(queues, window, ste
 @given(st.lists(st.text(max_size=6) | st.sampled_from([" ", "\n", "'s", "\u0301", "Σ", "\x1c"])))
 def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, parts):
     encoder, text = encoder_for(read_tokenizer()), "".join(parts) + "<|endoftext|>"
-    assert encoder(text.encode()) == encoder.packed(ids_of(tokenizer, text)[:-1])
+    expected = encoder.packed(ids_of(tokenizer, text)[:-1])
+    assert list(encoder(pa.array([text.encode(), b""]))) == [expected, b""]
 
 
 def test_a_tokenizer_that_keeps_white_space_sees_whole_texts():
     definition = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     encoder, text = encoder_for(definition), "two  words\n"
-    assert encoder(text.encode()) == encoder.packed(ids_of(Tokenizer.from_str(definition), text)[:-1])
+    expected = encoder.packed(ids_of(Tokenizer.from_str(definition), text)[:-1])
+    assert list(encoder(pa.array([text.encode()]))) == [expected]
 
 
 def test_every_sequence_holds_the_target_shares_until_a_source_is_used_up(spark):
