@@ -2,10 +2,10 @@
 
 ``from_json`` is too forgiving for alert data: it turns numbers into text and into times, accepts
 text after the end of a document, and lets one bad field spoil its neighbours. Here a document is
-parsed once into a ``VARIANT``, and each value is taken only if it has the type the schema asks for.
+parsed once into ``VARIANT`` values, and each is taken only if it has the type the schema asks for.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -19,13 +19,31 @@ from pyspark.sql.types import (
 )
 
 from tacticmap.schemas import quoted
+from tacticmap.session import JSON_SETTINGS, set_defaults
 
-# The parts of an ISO 8601 time. Seconds and zone may be left out, and then mean 0 and UTC.
-_MINUTE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"
-_SECONDS = ":[0-9]{2}([.][0-9]+)?"
-_ZONE = "(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
+# An ISO 8601 time, with or without separators. Seconds and zone may be left out, and then mean 0
+# and UTC. The second pattern is the usual spelling, which Spark reads as it is.
+_TIME = (
+    "^([0-9]{4})-?([0-9]{2})-?([0-9]{2})[T ]([0-9]{2}):?([0-9]{2})"
+    "(?::?([0-9]{2})(?:[.,]([0-9]+))?)?(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$"
+)
+_USUAL_TIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?Z$"
 
 _END_MARK = "tacticmap: end of document"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flaw",
+}
+
+
+def allow_repeated_keys(documents: DataFrame) -> DataFrame:
+    """Have the session of ``documents`` read a repeated key by its last value, and return them.
+
+    Spark looks this up only when a query runs, so the setting has to stay.
+    """
+    set_defaults(documents.sparkSession, JSON_SETTINGS)
+    return documents
 
 
 def parse_document(text: str) -> Column:
@@ -41,6 +59,28 @@ def parse_document(text: str) -> Column:
     )
 
 
+def parse_in_parts(text: str, shape: str) -> Column:
+    """The text column as the SQL type ``shape`` if it is one complete value of that type, else null.
+
+    A variant holds 128 MB at most. With a shape such as ``array<variant>`` that limits each element,
+    and not the document.
+    """
+    wrapped = F.concat(F.lit('{"values": ['), text, F.lit(f', null], "{_END_MARK}": true}}'))
+    schema = f"values array<{shape}>, `{_END_MARK}` boolean, flaw string"
+
+    def value_if_complete(parsed: Column) -> Column:
+        ends_there = (F.array_size(parsed["values"]) == 2) & F.get(parsed["values"], 1).isNull()
+        return F.when(parsed["flaw"].isNull() & parsed[_END_MARK] & ends_there, parsed["values"][0])
+
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), value_if_complete)[0]
+
+
+def why_unreadable(text: str, if_complete: str) -> Column:
+    """``blank`` or ``malformed``, or ``if_complete`` for a text that is JSON of another shape."""
+    is_complete = parse_in_parts(text, "string").isNotNull() | parse_document(text).isNotNull()
+    return F.when(is_blank(text), "blank").when(is_complete, if_complete).otherwise("malformed")
+
+
 def is_blank(text: str) -> Column:
     """Whether the text column is null, empty or only JSON white space."""
     return F.expr(rf"{text} IS NULL OR NOT {text} RLIKE '[^ \t\r\n]'")
@@ -57,9 +97,38 @@ def json_members(value: str) -> Column:
 
 
 def unknown_members(value: str, known: StructType) -> Column:
-    """The members of a variant object that ``known`` has no field for, as a map of text."""
-    unknown = F.map_filter(json_members(value), lambda key, _: ~key.isin(known.names))
-    return F.transform_values(unknown, lambda _, member: member.cast("string"))
+    """What a variant object holds that ``known`` has no field for, as a list of ``key`` and ``value``.
+
+    Members of known records and lists of records count too, under a key such as ``owner.region`` or
+    ``threat_indicators.0.size``.
+    """
+    return F.expr(_unknown_sql(value, known, "''"))
+
+
+def _unknown_sql(value: str, known: StructType, prefix: str) -> str:
+    names = ", ".join(f"'{name}'" for name in known.names)
+    own = f"filter(map_entries(bound), member -> member.key NOT IN ({names}))"
+    found = [f"transform({own}, m -> struct(concat({prefix}, m.key) AS key, m.value AS value))"]
+    for field in known:
+        member, inner = f"bound['{field.name}']", f"{prefix}, '{field.name}.'"
+        match field.dataType:
+            case StructType() as record:
+                found.append(_unknown_sql(member, record, inner))
+            case ArrayType(elementType=StructType() as record):
+                place = f"place_{len(inner)}"
+                each = _unknown_sql("element", record, f"{inner}, {place}, '.'")
+                elements = f"coalesce(try_cast({member} AS array<variant>), array())"
+                found.append(f"flatten(transform({elements}, (element, {place}) -> {each}))")
+    members = f"try_cast({value} AS map<string, variant>)"
+    return _binding(members, f"coalesce(concat({', '.join(found)}), array())")
+
+
+def text_map(members: str) -> Column:
+    """A list of ``key`` and ``value`` as a map of text, in which the first of equal keys counts."""
+    first = "filter(bound, (member, n) -> array_position(bound.key, member.key) = n + 1)"
+    distinct = f"if(size(array_distinct(bound.key)) = size(bound), bound, {first})"
+    entries = f"transform({distinct}, member -> struct(member.key, string(member.value)))"
+    return F.expr(_binding(members, f"map_from_entries({entries})"))
 
 
 def json_kind(value: str) -> Column:
@@ -81,6 +150,11 @@ def typed_value(value: str, data_type: DataType) -> Column:
     return F.expr(_typed_sql(value, data_type))
 
 
+def typed_elements(values: str, data_type: DataType) -> Column:
+    """``typed_value`` of each variant in a list."""
+    return F.expr(f"transform({values}, element -> {_typed_sql('element', data_type)})")
+
+
 def _typed_sql(value: str, data_type: DataType) -> str:
     kind = f"schema_of_variant({value})"
     cast = f"try_cast({value} AS {data_type.simpleString()})"
@@ -95,11 +169,11 @@ def _typed_sql(value: str, data_type: DataType) -> str:
             return f"if({kind} RLIKE '^(BIGINT|DECIMAL|DOUBLE)', {cast}, NULL)"
         case TimestampType():
             text = f"try_cast({value} AS string)"
+            spelled = f"regexp_replace({text}, '{_TIME}', '$1-$2-$3T$4:$5:$6.$70')"
+            zone = f"coalesce(nullif(regexp_extract({text}, '{_TIME}', 8), ''), 'Z')"
             return f"""try_cast(CASE
-                WHEN {text} RLIKE '{_MINUTE}{_SECONDS}{_ZONE}$' THEN {text}
-                WHEN {text} RLIKE '{_MINUTE}{_SECONDS}$' THEN concat({text}, 'Z')
-                WHEN {text} RLIKE '{_MINUTE}{_ZONE}$' THEN overlay({text}, ':00', 17, 0)
-                WHEN {text} RLIKE '{_MINUTE}$' THEN concat({text}, ':00Z')
+                WHEN {text} RLIKE '{_USUAL_TIME}' THEN {text}
+                WHEN {text} RLIKE '{_TIME}' THEN concat(replace({spelled}, ':.', ':00.'), {zone})
             END AS timestamp)"""
         case ArrayType():
             element = _typed_sql("element", data_type.elementType)

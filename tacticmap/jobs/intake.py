@@ -17,7 +17,7 @@ def load_exports(
 ) -> DataFrame:
     """The alerts of readable exports that have the ``required`` fields.
 
-    With ``all_fields``, fields outside the alert schema are kept in the map ``extra_fields``.
+    With ``all_fields``, fields outside the alert schema are kept in ``extra_fields``.
     """
     unpacked = materialize(exports.unpack_exports(files, required=required, keep_extras=all_fields))
     quarantine(exports.rejected_exports(unpacked), rejects_path)
@@ -37,7 +37,7 @@ def load_catalogs(files: DataFrame, rejects_path: str) -> DataFrame:
 def load_answers(answers: DataFrame, rejects_path: str, all_fields: bool = False) -> DataFrame:
     """One report version per valid answer.
 
-    With ``all_fields``, fields outside the report schema are kept in the map ``extra_fields``.
+    With ``all_fields``, fields outside the report schema are kept in ``extra_fields``.
     """
     parsed = materialize(report_answers.parse_reports(answers, keep_extras=all_fields))
     quarantine(report_answers.rejected_answers(parsed), rejects_path)

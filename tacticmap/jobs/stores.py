@@ -11,11 +11,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tacticmap.functions.json_values import text_map
 from tacticmap.functions.labels import run_stamp
 from tacticmap.jobs.intake import load_answers, load_catalogs, load_exports
 from tacticmap.jobs.steps import write_once
 from tacticmap.operators.catalog import compare_catalogs, drop_revoked
 from tacticmap.sources.catalog_files import catalog_entries, newest_release
+from tacticmap.sources.open_fields import EXTRAS
 from tacticmap.sources.tables import KeyedTable, Load, Table
 from tacticmap.workspace import materialize
 
@@ -28,7 +30,7 @@ def _quarantine_path(folder: str) -> str:
 
 
 def _upsert(table: KeyedTable, candidates: DataFrame) -> None:
-    changes = materialize(table.improvements(candidates))
+    changes = materialize(table.improvements(candidates.withColumn(EXTRAS, text_map(EXTRAS))))
     if not changes.isEmpty():
         table.append(changes)
 

@@ -13,18 +13,18 @@ from tacticmap.operators.layers import WATCHLIST_COVERAGE, as_items, layer_watch
 from tacticmap.operators.watchlist import enrich_watchlist_alerts, unresolved_reports
 from tacticmap.schemas import WATCHLIST
 from tacticmap.sources.csv_files import write_csv, write_watchlist_csv
-from tacticmap.sources.documents import extras_as_columns
 from tacticmap.sources.exports import read_export_files
 from tacticmap.sources.layer_files import layer_path, write_layer
+from tacticmap.sources.open_fields import EXTRAS, extras_as_columns, flatten_members
 from tacticmap.sources.report_answers import latest_reports, read_report_answers
 from tacticmap.workspace import materialize
 
 
 class WatchlistReport(NamedTuple):
-    """The folder of one run, alerts beside their reports, ids without one, and the layer's file."""
+    """The folder of one run, the alerts per report id with and without a report, and the layer."""
 
     folder: str
-    joined: DataFrame
+    resolved: DataFrame
     unresolved: DataFrame
     layer_path: str
 
@@ -37,13 +37,15 @@ def watchlist_report(
     project: str,
     *,
     csv: bool = True,
+    title: str | None = None,
     run_time: datetime | None = None,
 ) -> WatchlistReport:
     """Write the report into the new folder ``<run time>_<project>_watchlist`` in ``output``.
 
     Each input is a JSON file, a folder or glob of them, or a Parquet archive of saved files.
     Exports known to come from a search for another type are passed over. Unreadable files and
-    answers go to ``quarantine``; of a report's readable answers the last one counts.
+    answers go to ``quarantine``; of a report's readable answers the last one counts. The layer is
+    called ``title``, or else like the project.
     """
     run_time = run_time or datetime.now(UTC)
     folder = f"{output}/{artifact_name('watchlist', project, run_time)}"
@@ -52,30 +54,34 @@ def watchlist_report(
         lambda: _load_alerts(spark, alert_files, folder, all_fields=csv),
         lambda: _load_reports(spark, answers, folder, all_fields=csv),
     )
-    joined = enrich_watchlist_alerts(alerts, reports)
     named = alerts.groupBy("report_id").agg(F.expr("count(*) AS n_alerts"))
+    resolved = named.join(reports.selectExpr("id AS report_id"), "report_id", "left_semi")
     unresolved = unresolved_reports(named, reports)
     items = as_items(layer_watchlist(alerts, reports), WATCHLIST_COVERAGE)
     path = layer_path(folder, WATCHLIST_COVERAGE, project, run_time)
     unresolved_path = f"{folder}/{artifact_name('unresolved_reports.csv', project)}"
 
     steps = [
-        lambda: write_layer(items, WATCHLIST_COVERAGE, project, path),
+        lambda: write_layer(items, WATCHLIST_COVERAGE, title or project, path),
         lambda: write_csv(unresolved, unresolved_path),
     ]
     if csv:
-        steps.append(lambda: write_watchlist_csv(joined, folder, project))
+        steps.append(
+            lambda: write_watchlist_csv(enrich_watchlist_alerts(alerts, reports), folder, project)
+        )
     side_by_side(spark, *steps)
-    return WatchlistReport(folder, joined, unresolved, path)
+    return WatchlistReport(folder, resolved, unresolved, path)
 
 
 def _load_alerts(spark: SparkSession, path: str, folder: str, all_fields: bool) -> DataFrame:
     files = read_export_files(spark, path).where(f"(alert_type = '{WATCHLIST}') IS NOT FALSE")
     alerts = load_exports(files, f"{folder}/quarantine/exports", all_fields=all_fields)
-    return extras_as_columns(alerts.drop("export_id", "position"))
+    alerts = alerts.drop("export_id", "position")
+    return extras_as_columns(alerts) if all_fields else alerts
 
 
 def _load_reports(spark: SparkSession, path: str, folder: str, all_fields: bool) -> DataFrame:
     answers = read_report_answers(spark, path)
     versions = load_answers(answers, f"{folder}/quarantine/answers", all_fields)
-    return extras_as_columns(materialize(latest_reports(versions).drop("response_id", "n_valid")))
+    reports = materialize(latest_reports(versions).drop("response_id", "n_valid"))
+    return extras_as_columns(flatten_members(reports, EXTRAS)) if all_fields else reports

@@ -59,9 +59,9 @@ def audit_exports(opened: DataFrame) -> DataFrame:
     def count(condition: str) -> str:
         return f"bigint(array_size(filter(results, alert -> {condition})))"
 
-    counted = opened.withColumn(
-        "num_found", typed_value("try_variant_get(document, '$.num_found')", LongType())
-    ).selectExpr("*", "bigint(array_size(results)) AS n_alerts")
+    counted = opened.withColumn("num_found", typed_value("num_found", LongType())).selectExpr(
+        "*", "bigint(array_size(results)) AS n_alerts"
+    )
     return counted.selectExpr(
         "export_id",
         """CASE WHEN problem IS NOT NULL THEN problem

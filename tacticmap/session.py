@@ -22,10 +22,11 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One sketch or set per technique fits in memory; the default falls back to sorting at 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
-    # A JSON object that repeats a key is read by its last value instead of being set aside.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# A JSON object that repeats a key is read by its last value instead of being set aside.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 # How many open blocks of ``temporary_settings`` rely on each setting of each session.
 _borrowed: Counter[tuple[SparkSession, str]] = Counter()
 _borrowing = Lock()

@@ -2,9 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
-
-from tacticmap.functions.json_values import is_blank, parse_document, typed_value
+from pyspark.sql.types import StructType
+
+from tacticmap.functions.json_values import (
+    allow_repeated_keys,
+    parse_in_parts,
+    typed_elements,
+    why_unreadable,
+)
 from tacticmap.schemas import CATALOG_ENTRY
 from tacticmap.sources.documents import read_documents
 
@@ -18,17 +23,12 @@ def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
 
 def unpack_catalogs(files: DataFrame, schema: StructType = CATALOG_ENTRY) -> DataFrame:
     """One row per download, with its typed ``entries`` or else the ``problem`` with it."""
-    problem = (
-        F.when(F.expr("entries IS NOT NULL"), None)
-        .when(F.expr("document IS NOT NULL"), "not_an_array")
-        .when(is_blank("body"), "blank")
-        .otherwise("malformed")
-    )
     return (
-        files.withColumn("document", parse_document("body"))
-        .withColumn("entries", typed_value("document", ArrayType(schema)))
-        .withColumn("problem", problem)
-        .drop("body", "document")
+        allow_repeated_keys(files)
+        .withColumn("entries", parse_in_parts("body", "array<variant>"))
+        .withColumn("entries", typed_elements("entries", schema))
+        .withColumn("problem", F.when(F.isnull("entries"), why_unreadable("body", "not_an_array")))
+        .drop("body")
     )
 
 

@@ -4,14 +4,19 @@ A multi-line JSON file cannot be split, so a document is the unit of work and pa
 having many. Each reader takes either form and returns the columns of the archive.
 """
 
-import re
-from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tacticmap.functions.json_values import json_elements, json_members, parse_document
+from tacticmap.functions.json_values import (
+    allow_repeated_keys,
+    json_elements,
+    json_members,
+    parse_document,
+)
 from tacticmap.schemas import TABLES
 from tacticmap.sources.stored import (
     DEFAULT_BATCH_BYTES,
@@ -19,16 +24,9 @@ from tacticmap.sources.stored import (
     stream_parquet,
     streamable_path,
 )
+from tacticmap.workspace import materialize
 
-# The column that holds fields which no schema declares, and how many may become columns.
-EXTRAS = "extra_fields"
-MAX_EXTRA_COLUMNS = 500
-
-# Names that enrichment and flattening give to columns of their own.
-_RESERVED = re.compile(
-    r"(_.*|.*_[xy]|.*\..*|threat_indicators_.*|indicator_pos|mitre_technique)?", re.IGNORECASE
-)
-
+_LEVELS_PER_PASS = 3
 _FILE_OPTIONS = {"wholetext": "true", "recursiveFileLookup": "true"}
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -44,7 +42,7 @@ def read_documents(
 
     A path that ends in ``.parquet`` is such a table. Any other is a JSON file, or a folder or glob
     of them; ``file_columns`` then derive the table's other columns from ``file`` and
-    ``modified_at``. Spark does not list files of zero bytes.
+    ``modified_at``. A file of zero bytes has an empty ``body`` and no time; a stream skips it.
     """
     if path.rstrip("/").endswith(".parquet"):
         columns = ("*", "_metadata.file_path AS file")
@@ -57,47 +55,65 @@ def read_documents(
         path = streamable_path(spark, path)
     else:
         reader = spark.read
+    files = reader.format("text").options(**_FILE_OPTIONS).load(path)
+    texts = files.selectExpr(
+        "_metadata.file_path AS uri", "_metadata.file_modification_time AS modified_at", "value"
+    )
+    if not streaming:
+        texts = texts.union(_empty_files(spark, path))
+    return texts.selectExpr(
+        "url_decode(replace(uri, '+', '%2B')) AS file",
+        "modified_at",
+        f"if(startswith(value, '{_BYTE_ORDER_MARK}'), substring(value, 2), value) AS body",
+    ).selectExpr(*file_columns, "body", "file")
+
+
+def _empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files that Spark lists but never scans. Only names are read here."""
+    files = spark.read.format("binaryFile").options(**_FILE_OPTIONS).load(path)
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
     return (
-        reader.format("text")
-        .options(**_FILE_OPTIONS)
-        .load(path)
-        .selectExpr(
-            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file",
-            "_metadata.file_modification_time AS modified_at",
-            f"if(startswith(value, '{_BYTE_ORDER_MARK}'), substring(value, 2), value) AS body",
-        )
-        .selectExpr(*file_columns, "body", "file")
+        listed.selectExpr("regexp_replace(uri, '^([^:/]+):///', '$1:/') AS uri")
+        .subtract(files.select("_metadata.file_path"))
+        .selectExpr("uri", "timestamp(NULL) AS modified_at", "'' AS value")
     )
 
 
-def extras_as_columns(rows: DataFrame) -> DataFrame:
-    """Turn the map of undeclared fields into text columns, one per key that occurs.
-
-    Keys stay in the map if they could be confused with another column, be it only by case, or if
-    there are more than ``MAX_EXTRA_COLUMNS``. Rows without the map are returned as they are.
-    """
-    if EXTRAS not in rows.columns:
-        return rows
-    found = rows.selectExpr(f"explode(map_keys({EXTRAS}))").distinct().take(MAX_EXTRA_COLUMNS + 1)
-    if len(found) > MAX_EXTRA_COLUMNS:
-        return rows
-    keys = sorted(row[0] for row in found)
-    spellings = Counter(name.lower() for name in [*rows.columns, *keys])
-    named = [key for key in keys if spellings[key.lower()] == 1 and not _RESERVED.fullmatch(key)]
-    wide = rows.select("*", *(F.col(EXTRAS)[key].alias(key) for key in named))
-    if named == keys:
-        return wide.drop(EXTRAS)
-    return wide.withColumn(EXTRAS, F.map_filter(EXTRAS, lambda key, _: ~key.isin(named)))
-
-
 def read_leaves(spark: SparkSession, path: str, depth: int) -> DataFrame:
     """A JSON file as ``path`` and ``value`` rows, one per scalar or empty list or object.
 
     Paths join keys and list indexes with dots. Anything below ``depth`` levels stays JSON text.
     """
-    nodes = spark.read.text(path, wholetext=True).select(
+    nodes = allow_repeated_keys(spark.read.text(path, wholetext=True)).select(
         F.expr("string(NULL) AS path"), parse_document("value").alias("node")
     )
+    return _unnested(nodes, depth).selectExpr("path", "string(node) AS value")
+
+
+def scalars_of(cells: DataFrame) -> DataFrame:
+    """One row per scalar in the text ``value``, other than null and the empty text.
+
+    A text that spells a JSON list or object gives those inside it, at any depth, each with its
+    ``path``. Any other text is its own scalar, and has an empty path.
+    """
+    nested = F.when(F.expr("left(value, 1) IN ('[', '{')"), parse_document("value"))
+    nodes = allow_repeated_keys(cells).withColumns({"path": F.expr("string(NULL)"), "node": nested})
+    is_container = F.coalesce(F.size(json_members("node")), F.lit(-1)) >= 0
+    is_container |= json_elements("node").isNotNull()
+    scalars = []
+    while not scalars or not nodes.isEmpty():
+        level = materialize(
+            _unnested(nodes, _LEVELS_PER_PASS)
+            .withColumn("value", F.expr("if(node IS NULL AND path IS NULL, value, string(node))"))
+            .withColumn("node", F.when(is_container, F.col("node")))
+        )
+        scalars.append(level.where("node IS NULL AND value != ''").drop("node"))
+        nodes = level.where("node IS NOT NULL AND value NOT IN ('[]', '{}')")
+    return reduce(DataFrame.union, scalars).fillna({"path": ""})
+
+
+def _unnested(nodes: DataFrame, depth: int) -> DataFrame:
+    """Replace each list or object ``node`` by its children, ``depth`` times, and extend ``path``."""
     children = F.coalesce(
         F.map_entries(json_members("node")),
         F.transform(
@@ -107,7 +123,8 @@ def read_leaves(spark: SparkSession, path: str, depth: int) -> DataFrame:
     )
     for _ in range(depth):
         nodes = nodes.withColumn("child", F.explode_outer(children)).selectExpr(
-            "concat_ws('.', path, child.key) AS path",
+            "* EXCEPT (path, node, child)",
+            "if(child IS NULL, path, concat_ws('.', path, child.key)) AS path",
             "if(child IS NULL, node, child.value) AS node",
         )
-    return nodes.selectExpr("path", "string(node) AS value")
+    return nodes

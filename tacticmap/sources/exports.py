@@ -1,25 +1,34 @@
 """Alert export files: JSON objects whose ``results`` array holds the alerts of one search."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tacticmap.filesystem import FileSystem
+from tacticmap.filesystem import FileSystem, parent_of
 from tacticmap.functions.json_values import (
-    is_blank,
-    json_elements,
-    parse_document,
+    allow_repeated_keys,
+    parse_in_parts,
     typed_value,
     unknown_members,
+    why_unreadable,
 )
 from tacticmap.functions.times import TIMESTAMP_OPTIONS
-from tacticmap.operators.ordering import with_position
+from tacticmap.operators.joins import broadcast_if_small
+from tacticmap.operators.ordering import with_preceding
 from tacticmap.operators.search import PAGE_SIZE, newest_first
 from tacticmap.schemas import ALERT, ALERT_TYPES, quoted
-from tacticmap.sources.documents import EXTRAS, read_documents
+from tacticmap.sources.documents import read_documents
+from tacticmap.sources.open_fields import EXTRAS
+from tacticmap.workspace import discard, materialize
+
+PAGE_BYTES = 64 << 20
+
+_PARALLEL_RENAMES = 16
+_SEARCH_FOLDER = "export_name="
 
 # A file, or its folder, is named <project>_<lower-cased alert type>_alert.
 _NAME_PATTERN = f"^.*[/=]([^/=]*)_({'|'.join(ALERT_TYPES).lower()})_alert"
@@ -37,17 +46,13 @@ def read_export_files(spark: SparkSession, path: str, streaming: bool = False) -
 
 
 def open_exports(files: DataFrame) -> DataFrame:
-    """Add each export's parsed ``document`` and its ``results``, or else the ``problem``."""
-    problem = (
-        F.when(F.expr("results IS NOT NULL"), None)
-        .when(F.expr("document IS NOT NULL"), "no_results")
-        .when(is_blank("body"), "blank")
-        .otherwise("malformed")
-    )
+    """Add each export's ``results`` and ``num_found`` as variants, or else its ``problem``."""
+    envelope = parse_in_parts("body", "struct<results: array<variant>, num_found: variant>")
     return (
-        files.withColumn("document", parse_document("body"))
-        .withColumn("results", json_elements("document", "$.results"))
-        .withColumn("problem", problem)
+        allow_repeated_keys(files)
+        .withColumn("envelope", envelope)
+        .selectExpr("* EXCEPT (envelope)", "envelope.*")
+        .withColumn("problem", F.when(F.isnull("results"), why_unreadable("body", "no_results")))
     )
 
 
@@ -61,11 +66,11 @@ def unpack_exports(
 
     Store the result, then split it with ``accepted_alerts`` and ``rejected_exports``. An alert is
     rejected if one of its ``required`` fields is null. ``keep_extras`` adds the fields that
-    ``schema`` lacks, as a map.
+    ``schema`` lacks.
     """
     elements = (
         open_exports(files)
-        .selectExpr("* EXCEPT (body, document)", "if(problem IS NULL, NULL, body) AS raw")
+        .selectExpr("* EXCEPT (body, num_found)", "if(problem IS NULL, NULL, body) AS raw")
         .selectExpr("* EXCEPT (results)", "posexplode_outer(results) AS (position, element)")
         .where("position IS NOT NULL OR problem IS NOT NULL")
         .withColumn("alert", typed_value("element", schema))
@@ -100,38 +105,78 @@ def read_alert_export(spark: SparkSession, path: str, schema: StructType = ALERT
 
 
 def write_alert_export(
-    alerts: DataFrame, searches: DataFrame, folder: str, page_size: int = PAGE_SIZE
+    alerts: DataFrame,
+    searches: DataFrame,
+    folder: str,
+    page_size: int = PAGE_SIZE,
+    page_bytes: int = PAGE_BYTES,
 ) -> None:
     """Save alerts, newest first, under ``folder/export_name=<name>``, a page to a file.
 
-    Both inputs have the column ``export_name``; a search without alerts gets one empty file. Each
-    file records where it lies in its search as ``start``. Files that an earlier run saved for one
-    of these searches move to ``folder/_superseded``; those of other searches stay.
+    Both inputs have the column ``export_name``; a search without alerts gets one empty file. A page
+    ends after ``page_size`` alerts or about ``page_bytes``, and records where it lies in its search
+    as ``start``. Files that an earlier run saved for one of these searches move to
+    ``folder/_superseded``; those of other searches stay.
     """
-    fields = ", ".join(quoted(name) for name in alerts.columns if name != "export_name")
-    in_order = "(a, b) -> int(a._rank - b._rank)"
-    pages = (
-        with_position(alerts, ["export_name"], newest_first(), "_rank")
-        .groupBy("export_name", F.expr(f"(_rank - 1) div {page_size} * {page_size} AS start"))
-        .agg(F.expr(f"collect_list(struct(_rank, struct({fields}) AS alert)) AS page"))
+    fields = F.struct(*(quoted(name) for name in alerts.columns if name != "export_name"))
+    text = F.to_json(fields, {"ignoreNullFields": "false", **TIMESTAMP_OPTIONS})
+    texts = materialize(
+        alerts.select("export_name", "id", "first_event_time", text.alias("text")).withColumn(
+            "n_bytes", F.octet_length("text")
+        )
     )
-    first_pages = searches.selectExpr("export_name", "0L AS start").distinct()
-    envelopes = pages.join(first_pages, ["export_name", "start"], "full").selectExpr(
-        "export_name", "start", f"coalesce(array_sort(page, {in_order}).alert, array()) AS results"
+    starts = broadcast_if_small(_later_pages(texts.drop("text"), page_size, page_bytes))
+    in_order = "struct(first_event_time IS NULL, -unix_micros(first_event_time), id, text)"
+    envelope = """concat('{"start":', start, ',"results":[', array_join(page.text, ','), ']}')"""
+    envelopes = (
+        texts.join(starts, ["export_name", "id"], "left")
+        .unionByName(searches.select("export_name"), allowMissingColumns=True)
+        .groupBy("export_name", F.expr("coalesce(start, 0) AS start"))
+        .agg(F.expr(f"sort_array(collect_list({in_order})) AS page"))
+        .selectExpr("export_name", f"{envelope} AS envelope")
     )
-    options = {"maxRecordsPerFile": 1, "ignoreNullFields": False, **TIMESTAMP_OPTIONS}
     files = FileSystem(alerts.sparkSession, folder)
-    superseded = f"{folder}/_superseded/{uuid4().hex}"
-    with files.draft(folder) as draft:
-        envelopes.write.options(**options).partitionBy("export_name").json(draft)
-        for name, _ in files.entries(draft, "export_name="):
-            if files.exists(f"{folder}/{name}"):
-                files.publish(f"{folder}/{name}", f"{superseded}/{name}")
-            files.publish(f"{draft}/{name}", f"{folder}/{name}")
+    with files.draft(parent_of(folder)) as draft:
+        envelopes.write.option("maxRecordsPerFile", 1).partitionBy("export_name").text(draft)
+        # One rename makes the run final, however many searches it has.
+        files.publish(draft, f"{folder}/_pending" if _settle(files, folder) else folder)
+    discard(texts)
+    _settle(files, folder)
+
+
+def _later_pages(sizes: DataFrame, page_size: int, page_bytes: int) -> DataFrame:
+    """The ``start`` of the page of each ``id`` that is not on the first page of its search."""
+    before = {"n_before": ("sum", "1L"), "bytes_before": ("sum", "n_bytes")}
+    page = f"export_name, n_before div {page_size}, bytes_before div {page_bytes}"
+    return (
+        with_preceding(sizes, ["export_name"], newest_first(), before)
+        .where(f"n_before >= {page_size} OR bytes_before >= {page_bytes}")
+        .selectExpr("export_name", "id", f"min(n_before) OVER (PARTITION BY {page}) AS start")
+    )
+
+
+def _settle(files: FileSystem, folder: str) -> bool:
+    """Put the searches of a pending run in place, also after a stop; say if ``folder`` exists."""
+    pending, superseded = f"{folder}/_pending", f"{folder}/_superseded/{uuid4().hex}"
+
+    def replace(name: str) -> None:
+        if files.exists(f"{folder}/{name}"):
+            files.publish(f"{folder}/{name}", f"{superseded}/{name}")
+        files.publish(f"{pending}/{name}", f"{folder}/{name}")
+
+    if files.exists(pending):
+        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+            list(pool.map(replace, (name for name, _ in files.entries(pending, _SEARCH_FOLDER))))
+        files.publish(pending, f"{superseded}/_settled")
+    return files.exists(folder)
 
 
 def read_saved_searches(spark: SparkSession, folder: str, schema: StructType = ALERT) -> DataFrame:
-    """What ``write_alert_export`` saved: alerts with ``export_name`` and ``position``, from 1."""
+    """What ``write_alert_export`` saved: alerts with ``export_name`` and ``position``, from 1.
+
+    If the last run was stopped while it replaced searches, that is finished first.
+    """
+    _settle(FileSystem(spark, folder), folder)
     envelope = StructType().add("start", "long").add("results", ArrayType(schema))
     reader = spark.read.schema(envelope.add("export_name", "string"))
     return (

@@ -152,6 +152,9 @@ def test_times_must_be_iso_8601_and_default_to_utc(unkind_spark):
         '"2024-01-04T10:33:56.077Z"': moment.replace(microsecond=77_000),
         '"2024-01-04T12:33:56+02:00"': moment,
         '"2024-01-04T10:33:56"': moment,
+        '"20240104T103356Z"': moment,
+        '"20240104T093356-0100"': moment,
+        '"2024-01-04T10:33:56,077Z"': moment.replace(microsecond=77_000),
         '"2024-01-04T10:33Z"': moment.replace(second=0),
         '"2024-02-30T10:33:56Z"': None,
         '"2024"': None,

@@ -76,7 +76,7 @@ def test_groups_are_cut_to_their_top_before_the_shuffle(plan_of, name):
 
 @pytest.mark.parametrize("name", ["export_file_audit", "export_field_inventory"])
 def test_an_export_is_parsed_once(plan_of, name):
-    assert plan_of(name).count("parseJson") == 1
+    assert plan_of(name).count("StructField(results,") == 1
 
 
 def test_bucketed_alerts_need_no_shuffle_to_find_current_versions(session, sample_dir, tmp_path):
