@@ -8,8 +8,6 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-_COPY_BUFFER_BYTES = 1 << 16
-
 # The folders that this process has made. No other is ever removed.
 _own_folders: set[str] = set()
 
@@ -25,8 +23,8 @@ class FileSystem:
     """The Hadoop file system that holds ``location``: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._gateway = spark.sparkContext._gateway
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -35,10 +33,6 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
-    def count_entries(self, folder: str) -> int:
-        """How many entries a folder has; 0 if it does not exist."""
-        return len(self._fs.listStatus(self._path(folder))) if self.exists(folder) else 0
-
     def entries(self, folder: str, prefix: str = "") -> list[Entry]:
         """The entries of a folder whose names start with ``prefix``, by name."""
         statuses = self._fs.listStatus(self._path(folder))
@@ -69,19 +63,22 @@ class FileSystem:
         finally:
             stream.close()
 
-    def concatenate(self, sources: list[str], target: str) -> None:
-        """Create ``target`` from the bytes of ``sources``, through a fixed buffer."""
-        copy_bytes = getattr(self._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
-        output = self._fs.create(self._path(target), False)
-        try:
-            for source in sources:
-                stream = self._fs.open(self._path(source))
-                try:
-                    copy_bytes(stream, output, _COPY_BUFFER_BYTES)
-                finally:
-                    stream.close()
-        finally:
-            output.close()
+    def can_splice(self, folder: str) -> bool:
+        """Whether files under ``folder`` can be joined by the file system itself."""
+        return self._fs.hasPathCapability(self._path(folder), "fs.capability.paths.concat")
+
+    def splice(self, parts: list[str]) -> str:
+        """Join files of one folder into a new file beside them, and return its path."""
+        target = f"{parent_of(parts[0])}/{uuid4().hex}"
+        sources = self._gateway.new_array(self._path, len(parts))
+        sources[0 : len(parts)] = list(map(self._path, parts))
+        self.write_bytes(target, b"")
+        self._fs.concat(self._path(target), sources)
+        return target
+
+    def resolve(self, path: str) -> str:
+        """The full name of an existing path, on the file system behind any mount point."""
+        return self._fs.resolvePath(self._path(path)).toString()
 
     def publish(self, source: str, target: str) -> None:
         """Give a finished file or folder its final name, which must still be free."""

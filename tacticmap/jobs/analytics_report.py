@@ -1,5 +1,6 @@
 """From analytics exports and a catalog download to the CSV, the chart tables and five layers."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
@@ -12,14 +13,20 @@ from tacticmap.functions.labels import artifact_name
 from tacticmap.jobs.intake import load_catalogs, load_exports
 from tacticmap.jobs.steps import side_by_side
 from tacticmap.operators import charts
-from tacticmap.operators.enrich import build_facts
+from tacticmap.operators.catalog import project_catalog
+from tacticmap.operators.enrich import build_facts, tally_facts
 from tacticmap.operators.joins import broadcast_if_small
-from tacticmap.operators.layers import ANALYTICS_LAYERS, LAYER_INPUT_COLUMNS, cap_items, layer_items
+from tacticmap.operators.layers import LAYER_INPUT_COLUMNS, cap_items, layer_items, titled
 from tacticmap.sources.catalog_files import catalog_entries, newest_release, read_catalog_files
 from tacticmap.sources.csv_files import write_csv, write_enriched_csv
-from tacticmap.sources.documents import extras_as_columns
 from tacticmap.sources.exports import read_export_files
 from tacticmap.sources.layer_files import WrittenLayers, write_layers
+from tacticmap.sources.open_fields import (
+    EXTRAS,
+    extras_as_columns,
+    extras_of_own_indicator,
+    flatten_members,
+)
 from tacticmap.workspace import checkpoint, materialize
 
 CHARTS = {
@@ -49,6 +56,7 @@ def analytics_report(
     keep_revoked: bool = False,
     scale_gradient: bool = False,
     max_items: int | None = None,
+    titles: Mapping[str, str] | None = None,
     run_time: datetime | None = None,
 ) -> AnalyticsReport:
     """Write the report into the new folder ``<run time>_<project>_analytics`` in ``output``.
@@ -57,7 +65,9 @@ def analytics_report(
     several catalogs the newest readable one is used. Unreadable files and alerts without an id go
     to ``quarantine``. With ``csv`` the facts are written too, with every field that the exports
     hold. Layers list all their evidence, unless ``max_items`` shortens the lists for a browser.
+    A layer is called like the project, unless ``titles`` has its name.
     """
+    kinds = [replace(kind, scale_gradient=scale_gradient) for kind in titled(titles or {})]
     run_time = run_time or datetime.now(UTC)
     folder = f"{output}/{artifact_name('analytics', project, run_time)}"
     alerts, catalog = side_by_side(
@@ -68,7 +78,7 @@ def analytics_report(
     if keep_revoked:
         catalog = catalog.withColumn("revoked", F.lit(False))
     facts = build_facts(alerts, catalog)
-    narrow = materialize(facts.select(*LAYER_INPUT_COLUMNS, "severity", "technique"))
+    narrow = materialize(tally_facts(facts, *LAYER_INPUT_COLUMNS, "severity", "technique"))
 
     def write_chart(name: str) -> DataFrame:
         table = checkpoint(CHARTS[name](narrow))
@@ -76,15 +86,18 @@ def analytics_report(
         return table
 
     def write_documents() -> WrittenLayers:
-        kinds = [replace(kind, scale_gradient=scale_gradient) for kind in ANALYTICS_LAYERS]
         items = layer_items(narrow, kinds)
         if max_items is not None:
             items = cap_items(materialize(items), max_items)
         return write_layers(items, folder, project, run_time, kinds)
 
+    def write_facts() -> str:
+        wide = extras_as_columns(extras_of_own_indicator(facts), project_catalog(catalog).columns)
+        return write_enriched_csv(wide, folder, project)
+
     steps = [write_documents, *(partial(write_chart, name) for name in CHARTS)]
     if csv:
-        steps.append(lambda: write_enriched_csv(facts, folder, project))
+        steps.append(write_facts)
     layers, *tables = side_by_side(spark, *steps)
     return AnalyticsReport(folder, dict(zip(CHARTS, tables)), layers)
 
@@ -92,7 +105,8 @@ def analytics_report(
 def _load_alerts(spark: SparkSession, path: str, folder: str, all_fields: bool) -> DataFrame:
     files = read_export_files(spark, path)
     alerts = load_exports(files, f"{folder}/quarantine/exports", ["id"], all_fields)
-    return extras_as_columns(alerts.drop("export_id", "position"))
+    alerts = alerts.drop("export_id", "position")
+    return flatten_members(alerts, EXTRAS, "threat_indicators.") if all_fields else alerts
 
 
 def _load_catalog(spark: SparkSession, path: str, folder: str) -> DataFrame:

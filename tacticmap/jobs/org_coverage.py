@@ -32,9 +32,10 @@ def org_coverage(
 ) -> DataFrame:
     """Cover the ``days`` up to ``as_of``, and return every organisation's layer entries.
 
-    The folder ``<as of>_<days>d`` in ``output`` gets three steps, each one Spark job for all
-    organisations: ``alerts/org=<key>``, ``entries``, and ``layers/org=<key>/layer=<name>`` with one
-    JSON document in each. Run again with the same arguments, it does only the missing steps.
+    The folder ``<as of>_<days>d`` in ``output`` gets four steps, each one Spark job:
+    ``organisations``, ``alerts/org=<key>``, ``entries``, and ``layers/org=<key>/layer=<name>`` with
+    one JSON document in each, which is empty for an organisation that had a quiet week.
+    Run again with the same arguments, it does only the missing steps.
     """
     spark = alerts.sparkSession
     folder = f"{output}/{run_stamp(as_of)}_{days}d"
@@ -43,6 +44,10 @@ def org_coverage(
         by_org = search_alerts(alerts, as_of, ALERT_TYPES, days).selectExpr("*", "org_key AS org")
         by_org.hint("rebalance", "org").write.partitionBy("org").parquet(path)
 
+    everyone = alerts.selectExpr("org_key", "org_key AS name").distinct()
+    names_path = write_once(spark, f"{folder}/organisations", everyone.write.parquet)
+    names = spark.read.schema(everyone.schema).parquet(names_path)
+
     found_path = write_once(spark, f"{folder}/alerts", write_alerts)
     found = spark.read.schema(alerts.schema).parquet(found_path)
 
@@ -51,7 +56,6 @@ def org_coverage(
     entries = spark.read.schema(planned.schema).parquet(entries_path)
 
     def write_documents(path: str) -> None:
-        names = found.selectExpr("org_key", "org_key AS name").distinct()
         documents = layer_document(entries, names, [SCORE, WATCHLIST_COVERAGE], _BY_ORG)
         documents.withColumnRenamed("org_key", "org").write.partitionBy("org", "layer").text(path)
 

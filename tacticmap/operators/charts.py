@@ -6,9 +6,11 @@ The windows here run over finished counts: one row per severity, tactic or techn
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tacticmap.operators.enrich import fact_count
+
 
 def _ranked_counts(facts: DataFrame, key: str, order: str) -> DataFrame:
-    counts = facts.where(f"{key} IS NOT NULL").groupBy(key).count()
+    counts = facts.where(f"{key} IS NOT NULL").groupBy(key).agg(fact_count(facts).alias("count"))
     return counts.selectExpr(f"row_number() OVER (ORDER BY {order}) AS position", key, "count")
 
 

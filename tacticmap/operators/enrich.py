@@ -93,6 +93,19 @@ def project_layer_facts(facts: DataFrame) -> DataFrame:
     return facts.selectExpr(*LAYER_FACT_COLUMNS)
 
 
+def tally_facts(facts: DataFrame, *columns: str) -> DataFrame:
+    """The distinct values of ``columns``, each with ``n_alike``, the number of facts that have them.
+
+    Charts and layers take this in place of the facts.
+    """
+    return facts.groupBy(*columns).agg(F.expr("count(*) AS n_alike"))
+
+
+def fact_count(facts: DataFrame) -> Column:
+    """The aggregate that counts ``facts``, be they single or tallied."""
+    return F.expr("sum(n_alike)" if "n_alike" in facts.columns else "count(*)")
+
+
 def alert_codes(alerts: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per current analytics alert and distinct ``technique_id`` that its tokens embed.
 

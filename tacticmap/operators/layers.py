@@ -5,14 +5,15 @@ techniques hold most of it, so it is never gathered into one value: evidence sta
 and an entry's totals are aggregated beside it.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tacticmap.functions.labels import alert_action_label, join_values
+from tacticmap.operators.enrich import fact_count
 from tacticmap.operators.joins import join_in_lanes
 from tacticmap.operators.ordering import top_per_group
 from tacticmap.operators.watchlist import (
@@ -32,7 +33,7 @@ class LayerKind:
     """What sets one layer apart: whether it counts, what evidence it lists, and how it looks.
 
     The gradient normally ends at a score of 1, so that all seen techniques have one colour. With
-    ``scale_gradient`` it ends at the layer's maximum.
+    ``scale_gradient`` it ends at the layer's maximum. ``title`` names its tab in the viewer.
     """
 
     name: str
@@ -44,6 +45,7 @@ class LayerKind:
     color: str = "#78BE20"
     sorting: int | None = 3
     scale_gradient: bool = False
+    title: str | None = None
 
 
 # The layers, with their evidence titles and separators, format versions and gradient colours.
@@ -60,9 +62,16 @@ ANALYTICS_LAYERS = (BASIC, DEVICES, SCORE, SENSOR_ACTION, ALERT_COUNT)
 EVIDENCE_LAYERS = (DEVICES, SENSOR_ACTION, ALERT_COUNT)
 
 
+def titled(titles: Mapping[str, str]) -> list[LayerKind]:
+    """The analytics layers, with a title for those that ``titles`` has by name."""
+    if unknown := titles.keys() - {kind.name for kind in ANALYTICS_LAYERS}:
+        raise ValueError(f"no layer is called {', '.join(sorted(unknown))}")
+    return [replace(kind, title=titles.get(kind.name)) for kind in ANALYTICS_LAYERS]
+
+
 def technique_scores(facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The ``score`` of each technique id, optionally per ``keys``: its number of facts."""
-    return facts.groupBy(*keys, "technique_id").agg(F.expr("count(*) AS score"))
+    return facts.groupBy(*keys, "technique_id").agg(fact_count(facts).alias("score"))
 
 
 def max_score(scores: DataFrame, column: str = "score", keys: Sequence[str] = ()) -> DataFrame:
@@ -71,30 +80,32 @@ def max_score(scores: DataFrame, column: str = "score", keys: Sequence[str] = ()
     return scores.selectExpr("*", f"max({column}) OVER ({grouping}) AS max_value")
 
 
-def distinct_tactic_techniques(facts: DataFrame) -> DataFrame:
+def distinct_tactic_techniques(facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Every technique and tactic seen together; a null tactic is kept."""
-    return facts.select("technique_id", "tactic").distinct()
+    return facts.select(*keys, "technique_id", "tactic").distinct()
 
 
-def devices_by_technique(facts: DataFrame) -> DataFrame:
+def devices_by_technique(facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The distinct device names, null among them, of each technique and known tactic."""
     placed = facts.where("tactic IS NOT NULL")
-    return placed.select("technique_id", "tactic", "device_name").distinct()
+    return placed.select(*keys, "technique_id", "tactic", "device_name").distinct()
 
 
-def alert_actions_by_technique(facts: DataFrame) -> DataFrame:
+def alert_actions_by_technique(facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each technique's distinct device, alert and sensor action, with ``label`` and ``n_facts``."""
     return (
-        facts.groupBy("technique_id", "device_name", "id", "sensor_action")
-        .agg(F.expr("count(*) AS n_facts"))
+        facts.groupBy(*keys, "technique_id", "device_name", "id", "sensor_action")
+        .agg(fact_count(facts).alias("n_facts"))
         .withColumn("label", alert_action_label("id", "sensor_action"))
     )
 
 
-def alert_ids_by_technique(facts: DataFrame, distinct: bool = False) -> DataFrame:
+def alert_ids_by_technique(
+    facts: DataFrame, distinct: bool = False, keys: Sequence[str] = ()
+) -> DataFrame:
     """Each technique's alert ids. ``repeats`` counts an id's facts, or is 1 with ``distinct``."""
-    repeats = F.expr("max(1L)" if distinct else "count(*)")
-    return facts.groupBy("technique_id", "id").agg(repeats.alias("repeats"))
+    repeats = F.expr("max(1L)") if distinct else fact_count(facts)
+    return facts.groupBy(*keys, "technique_id", "id").agg(repeats.alias("repeats"))
 
 
 def _unscored_entries(seen: DataFrame) -> DataFrame:
@@ -194,25 +205,32 @@ def as_items(
     )
 
 
-def layer_items(facts: DataFrame, kinds: Sequence[LayerKind] = ANALYTICS_LAYERS) -> DataFrame:
-    """The items of several analytics layers. Each layer reads ``facts``, so store those first."""
-    return reduce(DataFrame.unionByName, (_items_of(facts, kind) for kind in kinds))
+def layer_items(
+    facts: DataFrame, kinds: Sequence[LayerKind] = ANALYTICS_LAYERS, keys: Sequence[str] = ()
+) -> DataFrame:
+    """The items of several analytics layers, optionally per ``keys``.
+
+    Each layer reads ``facts``, so tally and store those first.
+    """
+    return reduce(DataFrame.unionByName, (_items_of(facts, kind, keys) for kind in kinds))
 
 
-def _items_of(facts: DataFrame, kind: LayerKind) -> DataFrame:
+def _items_of(facts: DataFrame, kind: LayerKind, keys: Sequence[str]) -> DataFrame:
     match kind.name:
         case BASIC.name:
-            return as_items(distinct_tactic_techniques(facts), kind, tactic="tactic")
+            return as_items(distinct_tactic_techniques(facts, keys), kind, keys, tactic="tactic")
         case DEVICES.name:
-            return as_items(devices_by_technique(facts), kind, tactic="tactic", item="device_name")
+            devices = devices_by_technique(facts, keys)
+            return as_items(devices, kind, keys, tactic="tactic", item="device_name")
         case SCORE.name:
-            return as_items(technique_scores(facts), kind, repeats="score", n_facts="score")
+            scores = technique_scores(facts, keys)
+            return as_items(scores, kind, keys, repeats="score", n_facts="score")
         case SENSOR_ACTION.name:
-            labels = alert_actions_by_technique(facts)
-            return as_items(labels, kind, item="label", n_facts="n_facts")
+            labels = alert_actions_by_technique(facts, keys)
+            return as_items(labels, kind, keys, item="label", n_facts="n_facts")
         case ALERT_COUNT.name:
-            ids = alert_ids_by_technique(facts)
-            return as_items(ids, kind, item="id", repeats="repeats", n_facts="repeats")
+            ids = alert_ids_by_technique(facts, keys=keys)
+            return as_items(ids, kind, keys, item="id", repeats="repeats", n_facts="repeats")
     raise ValueError(f"{kind.name} is not an analytics layer")
 
 

@@ -1,10 +1,12 @@
 """Reducing a feed with repeats and revisions to the current version of each thing."""
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tacticmap.functions.times import as_utc
 from tacticmap.schemas import quoted
 
 
@@ -72,3 +74,27 @@ def still_current(candidates: DataFrame, alerts: DataFrame) -> DataFrame:
     )
     newest = latest_per_key(versions, ["id"], ["last_update_time", "_candidate"])
     return newest.where("_candidate").drop("_candidate")
+
+
+def versions_as_of(
+    alerts: DataFrame, first: datetime, every: timedelta, n_times: int, *columns: Column | str
+) -> DataFrame:
+    """``id`` and ``columns`` of each alert's newest version at ``n_times`` evenly spaced moments.
+
+    Each version that is ever the newest comes once, with ``from_time`` and ``until_time``: the
+    numbers, from 0, of the first and the last such moment.
+    """
+    step = every // timedelta(microseconds=1)
+    since_first = F.unix_micros("last_update_time") - F.unix_micros(F.lit(as_utc(first)))
+    return (
+        alerts.select("id", since_first.alias("age"), F.struct(*columns).alias("_row"))
+        .groupBy("id", F.expr(f"(greatest(age, 0) + {step - 1}) div {step} AS from_time"))
+        .agg(F.expr("max_by(_row, age) AS _row"))
+        .where(f"from_time < {n_times}")
+        .selectExpr(
+            "id",
+            "_row.*",
+            "from_time",
+            f"lead(from_time, 1, {n_times}) OVER (PARTITION BY id ORDER BY from_time) - 1 until_time",
+        )
+    )

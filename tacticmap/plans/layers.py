@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tacticmap.operators import layers
+from tacticmap.operators.enrich import tally_facts
 from tacticmap.plans.inputs import AS_OF, PROJECT, stored_facts
 from tacticmap.plans.shared_sql import FACTS
 from tacticmap.sources import layer_files
@@ -31,7 +32,7 @@ COMMON_LEAVES = """
 
 def _layer_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts in the narrow, stored form from which several layers are built."""
-    return materialize(stored_facts(spark, data_dir).selectExpr(*layers.LAYER_INPUT_COLUMNS))
+    return materialize(tally_facts(stored_facts(spark, data_dir), *layers.LAYER_INPUT_COLUMNS))
 
 
 def technique_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """The end-to-end report jobs. Each writes to a new shared folder and returns a digest of it."""
 
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tacticmap.jobs.alert_export import export_alerts
 from tacticmap.jobs.analytics_report import AnalyticsReport, analytics_report
+from tacticmap.jobs.layer_backfill import backfill_layers
 from tacticmap.jobs.org_coverage import org_coverage
 from tacticmap.jobs.watchlist_report import watchlist_report
 from tacticmap.plans.inputs import AS_OF, PROJECT, alerts_and_catalog
@@ -22,6 +24,15 @@ from tacticmap.sources.layer_files import read_layer
 from tacticmap.sources.stored import read_table, table_path
 from tacticmap.workspace import scratch_folder
 
+BACKFILLED_RUNS = (datetime(2024, 1, 8, tzinfo=UTC), datetime(2024, 3, 4, tzinfo=UTC))
+LAYER_TITLES = {
+    "basic": "Techniques seen",
+    "devices": "Devices affected",
+    "score": "Scores",
+    "sensor_action": "Sensor actions",
+    "alert_count": "Alert counts",
+}
+
 
 def _digest(report: AnalyticsReport) -> DataFrame:
     """One row per bar of each chart and entry of each layer; the device layer shows its devices."""
@@ -105,10 +116,9 @@ def watchlist_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
         PROJECT,
         run_time=AS_OF,
     )
-    exported = report.joined.groupBy("report_id").count()
     techniques = read_layer(spark, report.layer_path).where("endswith(path, '.techniqueID')")
     return (
-        exported.selectExpr("'csv' AS artifact", "report_id AS item", "count AS value")
+        report.resolved.selectExpr("'csv' AS artifact", "report_id AS item", "n_alerts AS value")
         .union(report.unresolved.selectExpr("'unresolved'", "report_id", "n_alerts"))
         .union(techniques.selectExpr("'layer'", "value", "1L"))
     )
@@ -148,3 +158,35 @@ entries AS (
 )
 SELECT *, max(score) OVER (PARTITION BY org_key, layer) AS max_score FROM entries
 """
+
+
+def layer_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write five titled layers for each of nine past Mondays, and return the entries in them."""
+    output = scratch_folder(spark, "backfill")
+    tables = alerts_and_catalog(spark, data_dir)
+    return backfill_layers(*tables, output, PROJECT, *BACKFILLED_RUNS, titles=LAYER_TITLES)
+
+
+LAYER_BACKFILL_JOB_SQL = f"""
+WITH at_the_time AS (
+    SELECT * FROM alerts
+    JOIN generate_series(TIMESTAMPTZ '2024-01-08 00:00:00+00', TIMESTAMPTZ '2024-03-04 00:00:00+00',
+                         INTERVAL 168 HOURS) AS runs(as_of) ON last_update_time <= as_of
+    QUALIFY row_number() OVER (PARTITION BY as_of, id ORDER BY last_update_time DESC) = 1
+),
+found AS (
+    SELECT * FROM at_the_time
+    WHERE severity >= 1 AND create_time BETWEEN as_of - INTERVAL 168 HOURS AND as_of
+), {facts_of("found")}
+SELECT DISTINCT as_of, 'basic' AS layer, 'Techniques seen' AS title, technique_id, tactic,
+       1::BIGINT AS score
+FROM facts
+UNION ALL SELECT DISTINCT as_of, 'devices', 'Devices affected', technique_id, tactic, 1
+FROM facts WHERE tactic IS NOT NULL
+UNION ALL SELECT as_of, unnest(['score', 'alert_count']), unnest(['Scores', 'Alert counts']),
+                 technique_id, NULL, count(*)
+FROM facts GROUP BY as_of, technique_id
+UNION ALL SELECT as_of, 'sensor_action', 'Sensor actions', technique_id, NULL,
+                 count(DISTINCT (device_name, id, sensor_action))
+FROM facts GROUP BY as_of, technique_id
+"""

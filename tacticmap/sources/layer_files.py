@@ -3,7 +3,7 @@
 A layer without evidence has at most one entry per technique and tactic, so its document is built as
 one value. With evidence, a single string in the document can list a large share of all alerts. That
 document is never held anywhere: it is cut at its commas into rows, which Spark sorts and writes in
-parallel with a comma after each. The part files, in order, are the document.
+parallel with a comma after each. The part files are then spliced into one.
 """
 
 import json
@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacticmap.filesystem import FileSystem, parent_of
-from tacticmap.functions.labels import artifact_name
+from tacticmap.functions.labels import artifact_name, run_stamp
 from tacticmap.operators.joins import join_in_lanes
 from tacticmap.operators.layers import ANALYTICS_LAYERS, ENTRY_KEYS, LayerKind, layer_entries
 from tacticmap.sources.documents import read_leaves
-from tacticmap.workspace import materialize
+from tacticmap.sources.splicing import splice_files
+from tacticmap.workspace import discard, materialize
 
 # Display settings that every layer shares.
 DOMAIN = "enterprise-attack"
@@ -34,12 +35,10 @@ LEGEND = [
     {"color": "#0091da", "label": "TTP identified"},
 ]
 
-# A document up to this size becomes one file; a larger one stays a folder of numbered parts.
-MAX_JOINED_BYTES = 256 << 20
-
 _REPEATS_PER_ROW = 1_000
 _DOCUMENT_DEPTH = 5
 _PART_NAME = re.compile(r"part-(?P<task>\d+)-.*c(?P<file>\d+)\.txt")
+_ENTRY_FIELDS = "name string, techniqueID string, tactic string, score bigint"
 _GAP = "<gap>"
 _ESCAPED_COMMA = r"\u002c"
 _NAME_START = '{\n    "name": '
@@ -211,56 +210,72 @@ def write_layers(
     project: str,
     run_time: datetime,
     kinds: Sequence[LayerKind] = ANALYTICS_LAYERS,
-    max_joined_bytes: int = MAX_JOINED_BYTES,
 ) -> WrittenLayers:
-    """Write one UTF-8 document per kind, with all its evidence in ascending order.
+    """Write one UTF-8 file per kind, with all its evidence in ascending order.
+
+    ``items`` come from ``layer_items``. Files are named by ``layer_path``, and each appears whole or
+    not at all. A layer without a title is called like the project.
+    """
+    one_run = items.withColumn("run", F.lit(run_stamp(run_time)))
+    entries = write_layer_runs(one_run, folder, project, [(run_time, kind) for kind in kinds])
+    paths = {kind: layer_path(folder, kind, project, run_time) for kind in kinds}
+    return WrittenLayers(paths, entries.drop("run"))
+
+
+def write_layer_runs(
+    items: DataFrame, folder: str, project: str, documents: Sequence[tuple[datetime, LayerKind]]
+) -> DataFrame:
+    """Write the ``documents`` of several run times in one pass, and return their entries.
 
-    ``items`` come from ``layer_items``. Documents are named by ``layer_path``, and each appears
-    whole or not at all.
+    ``items`` have the column ``run``, which is the ``run_stamp`` of their time.
     """
+    spark, kinds = items.sparkSession, list(dict.fromkeys(kind for _, kind in documents))
     # The serial number tells equal items apart, so that exactly one is an entry's first or last.
     items = materialize(items.selectExpr("*", "monotonically_increasing_id() AS serial"))
     ends = (
         F.expr(f"{end}(if(item IS NULL, NULL, struct(item, serial))).serial AS {end}_serial")
         for end in ("min", "max")
     )
-    entries = materialize(_with_entry_text(layer_entries(items, (), *ends), kinds))
+    entries = materialize(_with_entry_text(layer_entries(items, ["run"], *ends), kinds, ["run"]))
 
     pieces = _sorted_pieces(items, entries, kinds)
-    paths = {kind: layer_path(folder, kind, project, run_time) for kind in kinds}
-    files = FileSystem(items.sparkSession, folder)
+    files = FileSystem(spark, folder)
     with files.draft(folder) as draft:
-        pieces.write.partitionBy("layer").text(draft, compression="none", lineSep=",")
-        for kind, path in paths.items():
-            _assemble(files, f"{draft}/layer={kind.name}", kind, project, path, max_joined_bytes)
-    return WrittenLayers(paths, entries.select(*ENTRY_KEYS, "score", "n_items", "max_value"))
+        pieces.write.partitionBy("run", "layer").text(draft, compression="none", lineSep=",")
+        parts = [_framed_parts(files, draft, *document, project) for document in documents]
+        for (run_time, kind), whole in zip(documents, splice_files(spark, draft, parts)):
+            files.publish(whole, layer_path(folder, kind, project, run_time))
+    discard(items)
+    return entries.select("run", *ENTRY_KEYS, "score", "n_items", "max_value")
 
 
 def _sorted_pieces(items: DataFrame, entries: DataFrame, kinds: Sequence[LayerKind]) -> DataFrame:
     """Each layer's entries as ordered rows of text that lack only the comma between them."""
-    entry = f"struct({', '.join(ENTRY_KEYS)}) AS entry"
+    keys = ["run", *ENTRY_KEYS]
+    entry = f"struct({', '.join(keys)}) AS entry"
     frames = entries.selectExpr(entry, "opening", "closing", "min_serial", "max_serial")
-    last_run = f"if(item IS NULL, 0, (repeats - 1) div {_REPEATS_PER_ROW})"
-    runs = (
+    last_row = f"if(item IS NULL, 0, (repeats - 1) div {_REPEATS_PER_ROW})"
+    rows = (
         join_in_lanes(frames, items.selectExpr("*", entry), ["entry"], "serial")
         .where("item IS NOT NULL OR min_serial IS NULL")
-        .selectExpr("*", f"explode(sequence(0, {last_run})) AS run")
+        .selectExpr("*", f"explode(sequence(0, {last_row})) AS row")
         .selectExpr(
-            *ENTRY_KEYS,
+            *keys,
             "item",
             "serial",
-            "run",
-            f"int(least(repeats - run * {_REPEATS_PER_ROW}, {_REPEATS_PER_ROW})) AS n",
-            "if(item IS NULL OR serial = min_serial AND run = 0, opening, NULL) AS opening",
-            f"if(item IS NULL OR serial = max_serial AND run = {last_run}, closing, '') AS closing",
+            "row",
+            f"int(least(repeats - row * {_REPEATS_PER_ROW}, {_REPEATS_PER_ROW})) AS n",
+            "if(item IS NULL OR serial = min_serial AND row = 0, opening, NULL) AS opening",
+            f"if(item IS NULL OR serial = max_serial AND row = {last_row}, closing, '') AS closing",
         )
     )
     after_comma = _per_layer(kinds, lambda kind: json.dumps(kind.separator)[2:-1])
     item = F.coalesce(_escaped("item"), F.lit(""))
     return (
-        runs.orderBy(*ENTRY_KEYS, "item", "serial", "run")
+        rows.orderBy(*keys, "item", "serial", "row")
         .withColumns({"after_comma": after_comma, "listed": item})
         .selectExpr(
+            "run",
             "layer",
             """concat(
                 coalesce(opening, after_comma),
@@ -271,23 +286,19 @@ def _sorted_pieces(items: DataFrame, entries: DataFrame, kinds: Sequence[LayerKi
     )
 
 
-def _assemble(
-    files: FileSystem, draft: str, kind: LayerKind, name: str, path: str, max_joined_bytes: int
-) -> None:
-    """Put a document's head and tail around the parts in ``draft``, and publish it as ``path``."""
-    parts = files.entries(draft, "part-") if files.exists(draft) else []
-    parts.sort(key=lambda part: [int(n) for n in _PART_NAME.fullmatch(part.name).groups()])
+def _framed_parts(
+    files: FileSystem, draft: str, run_time: datetime, kind: LayerKind, project: str
+) -> list[str]:
+    """Write a document's head and tail beside its parts, and name them all relative to ``draft``."""
+    own = f"run={run_stamp(run_time)}/layer={kind.name}"
+    listed = files.entries(f"{draft}/{own}", "part-") if files.exists(f"{draft}/{own}") else []
+    parts = [part.name for part in listed]
+    parts.sort(key=lambda name: [int(n) for n in _PART_NAME.fullmatch(name).groups()])
     head, tail = _document_frame(kind, empty=not parts)
-    quoted_name = json.dumps(name, ensure_ascii=False).replace(",", _ESCAPED_COMMA)
-    files.write_text(f"{draft}/head", f"{_NAME_START}{quoted_name}{head}")
-    files.write_text(f"{draft}/tail", f"{tail}\n")
-    pieces = [f"{draft}/{piece}" for piece in ("head", *(part.name for part in parts), "tail")]
-    if sum(part.n_bytes for part in parts) <= max_joined_bytes:
-        files.concatenate(pieces, f"{draft}/whole")
-    else:
-        for number, piece in enumerate(pieces):
-            files.publish(piece, f"{draft}/whole/part-{number:08d}")
-    files.publish(f"{draft}/whole", path)
+    title = json.dumps(kind.title or project, ensure_ascii=False).replace(",", _ESCAPED_COMMA)
+    files.write_text(f"{draft}/{own}/head", f"{_NAME_START}{title}{head}")
+    files.write_text(f"{draft}/{own}/tail", f"{tail}\n")
+    return [f"{own}/{name}" for name in ("head", *parts, "tail")]
 
 
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
@@ -298,6 +309,43 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
     return read_leaves(spark, path, _DOCUMENT_DEPTH)
 
 
+def read_layer_entries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The entries of files from ``write_layers``: ``file_name``, ``title``, the keys and ``score``.
+
+    Files of any size are read in parallel, split at commas, and their evidence is passed over.
+    """
+    field = r'^(?:[{]\n {4}"(name)"|(?:\n {4}"techniques": \[)?\n {8}[{]\n +"(techniqueID)"'
+    field += r'|\n {12}"(tactic|score)"): (?s)(.*)'
+    in_file = "OVER (PARTITION BY file_name ORDER BY place)"
+    fields = (
+        spark.read.text(list(paths), lineSep=",")
+        .selectExpr(
+            "value",
+            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+            "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+        )
+        .where(F.col("value").rlike(field))
+        .withColumn("value", F.regexp_replace("value", field, '{"$1$2$3": $4}'))
+        .withColumn("field", F.from_json("value", _ENTRY_FIELDS))
+        .selectExpr(
+            "file_name",
+            "field.*",
+            f"first(field.name) {in_file} AS title",
+            f"count(field.techniqueID) {in_file} AS entry",
+        )
+    )
+    return (
+        fields.where("entry > 0")
+        .groupBy("file_name", "title", "entry")
+        .agg(
+            F.expr("max(techniqueID) AS technique_id"),
+            F.expr("max(tactic) AS tactic"),
+            F.expr("max(score) AS score"),
+        )
+        .drop("entry")
+    )
+
+
 def read_layer_totals(spark: SparkSession, paths: Mapping[LayerKind, str]) -> DataFrame:
     """Check what ``write_layers`` wrote: per layer its entries, scores, evidence and maximum.
 

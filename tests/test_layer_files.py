@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from tacticmap.filesystem import FileSystem
 from tacticmap.operators import layers
 from tacticmap.operators.enrich import build_facts
 from tacticmap.plans.inputs import stored_facts
@@ -81,20 +82,36 @@ def expected_documents(facts, name):
 
 
 def text_of(path: str) -> str:
-    parts = sorted(Path(path).glob("part-*")) if Path(path).is_dir() else [Path(path)]
-    return b"".join(part.read_bytes() for part in parts).decode()
+    return Path(path).read_text(encoding="utf-8")
 
 
-@pytest.mark.parametrize("max_joined_bytes", [layer_files.MAX_JOINED_BYTES, 0])
-def test_documents_made_of_parts_are_whole(unkind_spark, awkward_dir, tmp_path, max_joined_bytes):
+@pytest.fixture(params=["copied by a task", "spliced in place"])
+def file_system(request, monkeypatch):
+    """The local file system, which can splice files if it keeps no checksums."""
+    connect = FileSystem.__init__
+
+    def without_checksums(files, *arguments):
+        connect(files, *arguments)
+        files._fs = files._fs.getRawFileSystem()
+
+    if request.param == "spliced in place":
+        monkeypatch.setattr(FileSystem, "__init__", without_checksums)
+        monkeypatch.delattr(FileSystem, "resolve")
+
+
+def test_documents_written_in_parts_are_one_file(unkind_spark, awkward_dir, tmp_path, file_system):
     facts, name = stored_facts(unkind_spark, awkward_dir), 'Prüfung, "2"/b'
-    written = layer_files.write_layers(
-        layers.layer_items(facts), str(tmp_path), name, NOON, max_joined_bytes=max_joined_bytes
-    )
+    written = layer_files.write_layers(layers.layer_items(facts), f"{tmp_path}/a %20b", name, NOON)
     expected = expected_documents(facts, name)
     assert {kind.name: json.loads(text_of(p)) for kind, p in written.paths.items()} == expected
     assert "Ünï 要 🔒" in text_of(written.paths[layers.DEVICES])
-    assert all(Path(path).is_file() == bool(max_joined_bytes) for path in written.paths.values())
+
+    entries = layer_files.read_layer_entries(unkind_spark, list(written.paths.values()))
+    assert Counter(tuples(entries)) == Counter(
+        (Path(path).name, name, e["techniqueID"], e.get("tactic"), e["score"])
+        for kind, path in written.paths.items()
+        for e in expected[kind.name]["techniques"]
+    )
 
     totals = layer_files.read_layer_totals(unkind_spark, written.paths).drop("file_name")
     assert tuples(totals) == sorted(

@@ -174,6 +174,8 @@ def test_org_coverage_resumes_where_it_stopped(spark, tmp_path, monkeypatch):
         ("org=A", "layer=watchlist"): {"T1059": 1},
         ("org=b%2F1", "layer=score"): {"T1": 1},
         ("org=b%2F1", "layer=watchlist"): {},
+        ("org=C", "layer=score"): {},
+        ("org=C", "layer=watchlist"): {},
     }
     assert values(spark.read.parquet(f"{folder}/alerts/org=A"), "id") == ["A1", "A2"]
 
