@@ -35,6 +35,21 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(few_or_many, key_hash == F.col("_hash"), "left_semi")
 
 
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose keys may occur in ``wanted``, and those whose keys certainly do not.
+
+    ``rows`` are never shuffled: if the keys are too many to broadcast, all are in the first part.
+    """
+    key_hash = F.xxhash64(*keys)
+    hashes = checkpoint(wanted.select(key_hash.alias("_hash")).distinct())
+    if hashes.count() > MAX_BROADCAST_HASHES:
+        return rows, rows.limit(0)
+    few, is_wanted = F.broadcast(hashes), key_hash == F.col("_hash")
+    return rows.join(few, is_wanted, "left_semi"), rows.join(few, is_wanted, "left_anti")
+
+
 def join_to_aggregate(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -56,8 +71,8 @@ def join_in_lanes(
     """A salted join (``how`` is inner or right), which gives every key ``LANES`` tasks.
 
     The rows of ``dealt`` go to one lane each, by the integer expression ``number``, and those of
-    ``copied`` go to all. Use it where those are few, or where Spark would not see the skew: when
-    small inputs multiply into a large output, and inside a stateful stream.
+    ``copied`` go to all. Use it where those are few, or where Spark would not see the skew because
+    small inputs multiply into a large output.
     """
     everywhere = copied.selectExpr("*", f"explode(sequence(0, {LANES - 1})) AS _lane")
     # A lane that could be null would earn this side a filter, and so a shuffle it cannot share.
@@ -65,6 +80,29 @@ def join_in_lanes(
     return everywhere.join(somewhere, [*keys, "_lane"], how).drop("_lane")
 
 
+def join_in_blocks(
+    copied: DataFrame, dealt: DataFrame, keys: Sequence[str], member: str, block_size: int
+) -> DataFrame:
+    """An inner join that spreads a key with over ``block_size`` rows in ``dealt`` over many tasks.
+
+    Those rows go to one block each, by a hash of ``member``, and the key's rows of ``copied`` go to
+    all its blocks. No other row is copied.
+    """
+    crowded = (
+        dealt.groupBy(*keys)
+        .agg(F.expr(f"ceil(count(*) / {block_size}) AS _n_blocks"))
+        .where("_n_blocks > 1")
+    )
+
+    def with_block(side: DataFrame, block: str) -> DataFrame:
+        sized = join_to_aggregate(side, crowded, keys, "left").fillna({"_n_blocks": 1})
+        return sized.selectExpr("* EXCEPT (_n_blocks)", f"{block} AS _block")
+
+    everywhere = with_block(copied, "explode(sequence(0L, _n_blocks - 1))")
+    somewhere = with_block(dealt, f"pmod(xxhash64({member}), _n_blocks)")
+    return everywhere.join(somewhere, [*keys, "_block"]).drop("_block")
+
+
 def join_salting_hot_keys(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacticmap.operators.enrich import alert_techniques
-from tacticmap.operators.joins import join_to_aggregate
+from tacticmap.operators.joins import join_in_blocks
 from tacticmap.workspace import materialize
 
 MIN_SIMILARITY = Fraction(7, 10)
@@ -48,7 +48,7 @@ def similar_devices(
     shared = [f"x.{mask} & y.{mask}" for mask in masks]
     rarer = [f"{bits} & {_bits_below('second', word)}" for word, bits in enumerate(shared)]
     return (
-        _join_in_blocks(larger, smaller, block_size)
+        join_in_blocks(larger, smaller, _SIGNATURE, "x.device_id", block_size)
         .where("x.size < y.size OR x.size = y.size AND x.device_id < y.device_id")
         .selectExpr("*", f"{_n_bits(shared)} AS n_shared", "x.size + y.size - n_shared AS size")
         .where(f"n_shared >= {_of_size(threshold)} AND {_n_bits(rarer)} = 1")
@@ -78,23 +78,6 @@ def _bits_below(rank: str, word: int) -> str:
                     ELSE 0L END"""
 
 
-def _join_in_blocks(larger: DataFrame, smaller: DataFrame, block_size: int) -> DataFrame:
-    """Join on the signature, dealing a frequent one's ``smaller`` rows into blocks of their own."""
-    crowded = (
-        smaller.groupBy(*_SIGNATURE)
-        .agg(F.expr(f"ceil(count(*) / {block_size}) AS n_blocks"))
-        .where("n_blocks > 1")
-    )
-    n_blocks = "coalesce(n_blocks, 1)"
-    dealt = join_to_aggregate(smaller, crowded, _SIGNATURE, "left").selectExpr(
-        *_SIGNATURE, "x", f"pmod(xxhash64(x.device_id), {n_blocks}) AS block"
-    )
-    copied = join_to_aggregate(larger, crowded, _SIGNATURE, "left").selectExpr(
-        *_SIGNATURE, "y", f"explode(sequence(0L, {n_blocks} - 1)) AS block"
-    )
-    return copied.join(dealt, [*_SIGNATURE, "block"])
-
-
 def _technique_profiles(
     alerts: DataFrame, catalog: DataFrame, min_size: int
 ) -> tuple[DataFrame, list[str]]:

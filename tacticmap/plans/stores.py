@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tacticmap.jobs.daily_scores import DailyScores
+from tacticmap.jobs.retention import AlertRetention
 from tacticmap.jobs.stores import AlertStore, CatalogStore, ReportStore, with_outcome
 from tacticmap.plans.inputs import alerts_and_catalog
 from tacticmap.plans.shared_sql import ANSWERED, CURRENT_FACTS, DOWNLOADED, EXPORTED
@@ -15,6 +16,7 @@ from tacticmap.sources.stored import read_table, table_path
 from tacticmap.workspace import scratch_folder
 
 SECOND_LOAD_START = datetime(2024, 2, 15, tzinfo=UTC)
+UPKEEP_TIME = datetime(2024, 3, 1, tzinfo=UTC)
 
 
 def merge_alert_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,3 +120,34 @@ WITH {CURRENT_FACTS}
 SELECT create_date, technique_id, count(*) AS score, count(DISTINCT id) AS n_alerts
 FROM facts GROUP BY ALL
 """
+
+
+def alert_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a store in two loads, keep its last 30 days, and return the versions in both tiers."""
+    alerts, folder = read_table(spark, data_dir, "alerts"), scratch_folder(spark, "retention")
+    job = AlertRetention(spark, f"{folder}/store", f"{folder}/archive")
+    early = alerts["last_update_time"] < SECOND_LOAD_START
+    job.load("first", alerts.where(early))
+    job.load("second", alerts.where(~early))
+    job.upkeep(UPKEEP_TIME)
+    return job.read().selectExpr(
+        *("tier", "status", "id", "last_update_time", "superseded_at"),
+        *("org_key", "severity", "create_time", "reason"),
+        "workflow.state AS workflow_state",
+        "array_size(threat_indicators) AS n_indicators",
+    )
+
+
+ALERT_RETENTION_JOB_SQL = """
+WITH versions AS (
+    SELECT *, lead(last_update_time) OVER (PARTITION BY id ORDER BY last_update_time) superseded_at,
+           CASE WHEN superseded_at IS NOT NULL THEN 'superseded'
+                WHEN create_time < TIMESTAMPTZ '2024-01-31 00:00:00+00' THEN 'expired'
+                ELSE 'current' END AS status
+    FROM (SELECT DISTINCT ON (id, last_update_time) * FROM alerts)
+)
+SELECT if(status = 'current', 'store', 'archive') AS tier, status, id, last_update_time,
+       superseded_at, org_key, severity, create_time, reason, workflow.state AS workflow_state,
+       len(threat_indicators)::INTEGER AS n_indicators
+FROM versions
+"""

@@ -3,14 +3,15 @@
 Plain Parquet folders cannot be updated safely: overwriting one destroys it before the new rows
 exist. Here every write goes to a new folder, and becomes visible when a numbered manifest that
 lists the table's folders is renamed into place. A stopped writer leaves the last version readable,
-and no data is ever deleted. A table has one writer at a time.
+and replaced folders stay until ``clear_replaced``. A table has one writer at a time.
+
+Days are given as numbers, counted from 1970, since Python's dates cannot hold all of Spark's.
 """
 
 import json
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from datetime import date
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tacticmap.filesystem import FileSystem
-from tacticmap.operators.joins import prefilter
+from tacticmap.operators.joins import prefilter, split_by_keys
 from tacticmap.operators.versions import latest_per_key
 
 MAX_SEGMENTS = 24
@@ -35,9 +36,9 @@ class Load(NamedTuple):
     number: int = 0
 
 
-def distinct_days(rows: DataFrame, column: str) -> list[date | None]:
-    """The values of a date column: a list that the calendar bounds."""
-    return [row[0] for row in rows.select(column).distinct().collect()]
+def distinct_days(rows: DataFrame, column: str) -> list[int | None]:
+    """The day numbers in a date column: a list that the calendar bounds."""
+    return [row[0] for row in rows.select(F.unix_date(column)).distinct().collect()]
 
 
 class Table:
@@ -63,32 +64,46 @@ class Table:
         self._merge = merge or (lambda rows: rows)
         self._max_segments = max_segments
         self._files = FileSystem(spark, path)
+        self._version = 0
 
     def version(self) -> int:
         """The number of changes made so far; 0 for a table that was never written."""
-        # Versions have no gaps, so the count is right unless stray files lie among the manifests.
-        version = self._files.count_entries(f"{self.path}/manifests")
-        while version and not self._files.exists(self._manifest_path(version)):
-            version -= 1
-        return version
+        # Versions have no gaps, so the last is found in growing steps from the last one known.
+        step = 1
+        while step:
+            if self._files.exists(self._manifest_path(self._version + step)):
+                self._version, step = self._version + step, 2 * step
+            else:
+                step //= 2
+        return self._version
 
     def loads(self) -> dict[str, int]:
         """The number of the last load applied, per source."""
         return self._manifest()["loads"]
 
-    def days(self) -> set[date | None]:
+    def days(self) -> set[int | None]:
         """The days that have rows."""
         names = {segment["day"] for segment in self._manifest()["segments"]}
-        return {None if name == _NO_DAY else date.fromisoformat(name) for name in names}
+        return {None if name == _NO_DAY else int(name) for name in names}
 
     def folders(self) -> list[str]:
-        """The folders of the current version. Any other under ``data`` is free to be archived."""
+        """The folders of the current version."""
         return self._paths(self._manifest()["segments"])
 
-    def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
+    def read(self, days: Iterable[int | None] | None = None) -> DataFrame:
         """The current version, or only some of its days. Later changes do not affect the result."""
-        rows, overlapping = self._scan(days)
-        return self._merge(rows) if overlapping else rows
+        segments, schema = self._segments(days)
+        rows = self._rows(segments, schema)
+        return self._merge(rows) if _overlap(segments) else rows
+
+    def read_matching(
+        self, wanted: DataFrame, columns: Sequence[str], days: Iterable[int | None] | None = None
+    ) -> DataFrame:
+        """The rows that agree with one of ``wanted`` in ``columns``, and perhaps a few others.
+
+        They are picked before segments are merged, so only they are shuffled.
+        """
+        return self._merge(prefilter(self._rows(*self._segments(days)), wanted, columns))
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add rows, unless ``load`` was applied before."""
@@ -103,7 +118,7 @@ class Table:
         self,
         rows: DataFrame,
         load: Load | None = None,
-        days: Iterable[date | None] | None = None,
+        days: Iterable[int | None] | None = None,
     ) -> None:
         """Put rows in place of the whole table or of ``days``, unless ``load`` was applied before.
 
@@ -122,7 +137,20 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table fully merged, after which reading it needs no shuffle."""
-        self.replace(self.read())
+        if _overlap(self._manifest()["segments"]):
+            self.replace(self.read())
+
+    def clear_replaced(self) -> list[str]:
+        """Remove the folders that this process wrote and the table no longer uses.
+
+        Returns the unused folders of other runs, which are left for their owner to delete. Readers
+        of an earlier version must have finished.
+        """
+        data = f"{self.path}/data"
+        in_use = {segment["folder"].split("/")[1] for segment in self._manifest()["segments"]}
+        written = self._files.entries(data) if self._files.exists(data) else []
+        unused = [f"{data}/{entry.name}" for entry in written if entry.name not in in_use]
+        return [folder for folder in unused if not self._files.remove_if_own(folder)]
 
     def _manifest(self) -> dict:
         version = self.version()
@@ -136,8 +164,7 @@ class Table:
     def _paths(self, segments: list[dict]) -> list[str]:
         return [f"{self.path}/{segment['folder']}" for segment in segments]
 
-    def _scan(self, days: Iterable[date | None] | None = None) -> tuple[DataFrame, bool]:
-        """The unmerged rows, and whether any day of them lies in more than one segment."""
+    def _segments(self, days: Iterable[int | None] | None = None) -> tuple[list[dict], StructType]:
         manifest = self._manifest()
         if not manifest["version"]:
             raise FileNotFoundError(f"no table has been written at {self.path}")
@@ -145,17 +172,17 @@ class Table:
         if days is not None:
             names = _day_names(days)
             segments = [segment for segment in segments if segment["day"] in names]
-        rows = self._rows(segments, StructType.fromJson(manifest["schema"]))
-        return rows, len({segment["day"] for segment in segments}) < len(segments)
+        return segments, StructType.fromJson(manifest["schema"])
 
     def _rows(self, segments: list[dict], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*self._paths(segments))
 
     def _write(self, rows: DataFrame) -> list[dict]:
-        folder = f"data/{uuid4().hex}"
-        target = f"{self.path}/{folder}"
+        holder = self._files.new_folder(f"{self.path}/data", "write")
+        target = f"{holder}/rows"
+        folder = target.removeprefix(f"{self.path}/")
         if self._day_column:
-            day = F.expr(f"coalesce(cast({self._day_column} AS string), '{_NO_DAY}')")
+            day = F.expr(f"coalesce(string(unix_date({self._day_column})), '{_NO_DAY}')")
             by_day = rows.withColumn(_DAY_FOLDER, day).hint("rebalance", _DAY_FOLDER)
             by_day.write.partitionBy(_DAY_FOLDER).parquet(target)
             names = [entry.name for entry in self._files.entries(target, _DAY_FOLDER)]
@@ -203,7 +230,10 @@ class Table:
 
 
 class KeyedTable(Table):
-    """A table with one row per key: the one that is greatest in ``precedence``."""
+    """A table with one row per key: the one that is greatest in ``precedence``.
+
+    With ``day_column``, all rows of a key must have the same day.
+    """
 
     def __init__(
         self,
@@ -212,27 +242,44 @@ class KeyedTable(Table):
         keys: Sequence[str],
         precedence: Sequence[str],
         max_segments: int = MAX_SEGMENTS,
+        day_column: str | None = None,
     ):
         super().__init__(
             spark,
             path,
+            day_column=day_column,
             merge=lambda rows: latest_per_key(rows, keys, precedence),
             max_segments=max_segments,
         )
         self._keys = list(keys)
         self._precedence = list(precedence)
+        self._identity = list(dict.fromkeys([*keys, *precedence]))
+
+    def read(self, days: Iterable[int | None] | None = None) -> DataFrame:
+        return self._settled(days, ["*"])
 
     def read_columns(self, *expressions: str) -> DataFrame:
         """The keys, the precedence columns and ``expressions``; nothing else is read or merged."""
-        rows, overlapping = self._scan()
-        narrow = rows.selectExpr(*self._keys, *self._precedence, *expressions)
-        return self._merge(narrow) if overlapping else narrow
+        return self._settled(None, [*self._identity, *expressions])
 
     def lookup(self, wanted: DataFrame, *expressions: str) -> DataFrame:
         """``read_columns`` for the keys that occur in ``wanted``, and perhaps a few others."""
-        narrow = self._scan()[0].selectExpr(*self._keys, *self._precedence, *expressions)
+        narrow = self._rows(*self._segments()).selectExpr(*self._identity, *expressions)
         return self._merge(prefilter(narrow, wanted, self._keys))
 
+    def _settled(self, days: Iterable[int | None] | None, columns: list[str]) -> DataFrame:
+        """Merge the smaller segments with only those rows of the largest that share a key."""
+        segments, schema = self._segments(days)
+        by_size = sorted(segments, key=lambda segment: segment["n_bytes"])
+        largest = list({segment["day"]: segment for segment in by_size}.values())
+        bulk = self._rows(largest, schema).selectExpr(*columns)
+        if not _overlap(segments):
+            return bulk
+        smaller = [segment for segment in segments if segment not in largest]
+        changes = self._rows(smaller, schema).selectExpr(*columns)
+        contested, untouched = split_by_keys(bulk, changes, self._keys)
+        return untouched.unionByName(self._merge(contested.union(changes)))
+
     def improvements(self, rows: DataFrame) -> DataFrame:
         """The best of ``rows`` per key, where the table lacks the key or holds a lesser row."""
         best = self._merge(rows)
@@ -251,8 +298,12 @@ def _holds(manifest: dict, load: Load | None) -> bool:
     return load is not None and manifest["loads"].get(load.source, -math.inf) >= load.number
 
 
-def _day_names(days: Iterable[date | None]) -> set[str]:
-    return {day.isoformat() if day else _NO_DAY for day in days}
+def _overlap(segments: list[dict]) -> bool:
+    return len({segment["day"] for segment in segments}) < len(segments)
+
+
+def _day_names(days: Iterable[int | None]) -> set[str]:
+    return {_NO_DAY if day is None else str(day) for day in days}
 
 
 def _widened(manifest: dict, incoming: StructType) -> StructType:

@@ -1,6 +1,6 @@
 """Small made-up rows for the tests, and ways to turn them into tables."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -30,6 +30,10 @@ def at(minutes: float = 0, days: float = 0) -> datetime:
     return NOON + timedelta(minutes=minutes, days=days)
 
 
+def day_number(day: date) -> int:
+    return (day - date(1970, 1, 1)).days
+
+
 def indicator(*tokens: str | None, sha256: str | None = "aa") -> dict:
     return {"sha256": sha256, "ttps": list(tokens)}
 
@@ -102,3 +106,18 @@ def final_plan(rows: DataFrame) -> str:
     """Run the query, and return the physical plan it ended up with."""
     rows.toArrow()
     return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows crossed the shuffles of a query that has run."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    return below(rows._jdf.queryExecution().executedPlan())

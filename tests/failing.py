@@ -7,11 +7,27 @@ from tacticmap.filesystem import FileSystem
 
 def stopping_at_commit(table_name: str):
     """Within this context, the named table's rows get written but the commit fails."""
+    return stopping_before_publishing(f"/{table_name}/manifests/")
+
+
+def stopping_before_publishing(path_part: str):
+    """Within this context, nothing whose final path contains ``path_part`` gets that name."""
     publish = FileSystem.publish
 
     def publish_or_stop(files, source, target):
-        if f"/{table_name}/manifests/" in target:
+        if path_part in target:
             raise InterruptedError("stopped before the commit")
         publish(files, source, target)
 
     return patch.object(FileSystem, "publish", publish_or_stop)
+
+
+def stopping_after_batch(job):
+    """Within this context, a stream's tables take a batch but Spark never hears that they did."""
+    write_batch = job.write_batch
+
+    def write_and_stop(batch, load):
+        write_batch(batch, load)
+        raise InterruptedError("stopped after the batch")
+
+    return patch.object(job, "write_batch", write_and_stop)

@@ -9,10 +9,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tacticmap import workspace
+from tacticmap.session import temporary_settings
 from tacticmap.sources.csv_files import read_csv, write_csv
 from tacticmap.sources.tables import KeyedTable, Load, Table
 from tests.awkward_data import TEXTS
-from tests.building import NOON, frame, tuples, values
+from tests.building import NOON, day_number, final_plan, frame, shuffled_rows, tuples, values
 
 MONDAY, TUESDAY = date(2024, 2, 19), date(2024, 2, 20)
 
@@ -55,12 +56,12 @@ def test_an_unwritten_table_says_so(spark, tmp_path):
 def test_days_are_replaced_and_read_alone(spark, tmp_path):
     table = Table(spark, str(tmp_path), day_column="day")
     table.replace(frame(spark, "day date, n int", [(MONDAY, 1), (TUESDAY, 2), (None, 3)]))
-    untouched = table.read([MONDAY]).inputFiles()
-    table.replace(frame(spark, "day date, n int", [(None, 4)]), days=[TUESDAY, None])
+    untouched = table.read([day_number(MONDAY)]).inputFiles()
+    table.replace(frame(spark, "day date, n int", [(None, 4)]), days=[day_number(TUESDAY), None])
     assert tuples(table.read()) == [(None, 4), (MONDAY, 1)]
-    assert table.read([MONDAY]).inputFiles() == untouched
-    assert table.days() == {MONDAY, None}
-    assert table.read([TUESDAY]).isEmpty()
+    assert table.read([day_number(MONDAY)]).inputFiles() == untouched
+    assert table.days() == {day_number(MONDAY), None}
+    assert table.read([day_number(TUESDAY)]).isEmpty()
 
 
 def test_columns_can_be_added_but_not_retyped(spark, tmp_path):
@@ -86,6 +87,51 @@ def test_small_segments_are_folded_without_rewriting_the_large_one(spark, tmp_pa
     assert (len(table.folders()), tuples(table.read().where("key <= 1"))) == (1, expected)
 
 
+def test_a_small_append_does_not_make_reads_shuffle_the_large_segment(unkind_spark, tmp_path):
+    table = KeyedTable(unkind_spark, str(tmp_path), ["key"], ["version"])
+    table.append(unkind_spark.range(50_000).selectExpr("id AS key", "5 AS version"))
+    table.append(frame(unkind_spark, "key bigint, version int", [(0, 9), (1, 1), (-1, 1)]))
+    rows = table.read()
+    assert "LeftAnti" in final_plan(rows) and 3 <= shuffled_rows(rows) <= 5
+    assert tuples(rows.where("key <= 2")) == [(-1, 1), (0, 9), (1, 5), (2, 5)]
+
+
+def test_only_replaced_folders_of_this_process_are_cleared(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.append(numbers(spark, 1))
+    table.append(numbers(spark, 2))
+    foreign = tmp_path / "data" / "write-of-an-earlier-run"
+    foreign.mkdir()
+    table.compact()
+    assert table.clear_replaced() == [str(foreign)]
+    assert set(tmp_path.glob("data/*")) == {foreign, Path(*table.folders()).parent}
+    assert values(table.read(), "n") == [1, 2]
+
+
+def test_interim_tables_are_freed_once_their_result_is_stored(spark):
+    interim = []
+
+    def build():
+        interim.append(workspace.materialize(numbers(spark, 1)))
+        return interim[0].union(outer)
+
+    outer = workspace.materialize(numbers(spark, 2))
+    assert values(workspace.materialize_result(build), "n") == [1, 2]
+    assert not any(Path(path.removeprefix("file://")).exists() for path in interim[0].inputFiles())
+    assert values(outer, "n") == [2]
+
+
+def test_temporary_settings_outlast_overlapping_blocks_and_yield_to_the_session(spark):
+    session = spark.newSession()
+    session.conf.set("chosen", "mine")
+    first, second = (temporary_settings(session, {"lent": "1", "chosen": "1"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert (session.conf.get("lent"), session.conf.get("chosen")) == ("1", "mine")
+    assert (session.conf.get("lent", None), session.conf.get("chosen")) == (None, "mine")
+
+
 def test_csv_reads_back_without_loss_here_and_elsewhere(unkind_spark, tmp_path):
     moment = NOON.replace(microsecond=123_456)
     columns = "text string, n int, `a.b` array<string>, nested struct<at: timestamp>, at timestamp"

@@ -6,7 +6,7 @@ import pytest
 
 from tacticmap.jobs.daily_scores import DailyScores
 from tacticmap.jobs.stores import AlertStore, CatalogStore, ReportStore
-from tests.building import NOON, alert, at, table, technique, tuples, values
+from tests.building import NOON, alert, at, day_number, table, technique, tuples, values
 from tests.failing import stopping_at_commit
 
 
@@ -118,7 +118,7 @@ def test_a_revision_takes_back_its_old_scores(spark, tmp_path, stopped_table):
     job = DailyScores(spark, str(tmp_path))
     job.apply("first", table(spark, "alerts", first), catalog)
     quiet_day = at(days=-5).date()
-    untouched = job.scores.read([quiet_day]).inputFiles()
+    untouched = job.scores.read([day_number(quiet_day)]).inputFiles()
 
     revisions = table(spark, "alerts", second)
     with stopping_at_commit(stopped_table), pytest.raises(InterruptedError):
@@ -134,5 +134,5 @@ def test_a_revision_takes_back_its_old_scores(spark, tmp_path, stopped_table):
         (quiet_day, "T1", 2, 1),
         (NOON.date(), "T2", 1, 1),
     ]
-    assert job.scores.read([quiet_day]).inputFiles() == untouched
+    assert job.scores.read([day_number(quiet_day)]).inputFiles() == untouched
     assert (job.scores.version(), set(job.scores.loads())) == (2, {"first", "second"})
