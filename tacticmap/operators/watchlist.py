@@ -13,13 +13,16 @@ from tacticmap.functions.techniques import (
     normalize_technique_id,
     tag_techniques,
 )
+from tacticmap.functions.times import DAY
 from tacticmap.operators.catalog import usable_techniques
 from tacticmap.operators.joins import join_salting_hot_keys
-from tacticmap.operators.ordering import asof_join
+from tacticmap.operators.ordering import asof_join, with_preceding
 from tacticmap.operators.reshape import flatten_structs, sort_columns, suffix_clashes
 from tacticmap.operators.versions import current_alerts
 from tacticmap.schemas import WATCHLIST, require_columns
 
+RESOLUTION_DAYS = 7
+
 
 def distinct_report_ids(alerts: DataFrame) -> DataFrame:
     """Each ``report_id`` that the alerts name, once."""
@@ -123,3 +126,43 @@ def report_tags_at_alert_time(alerts: DataFrame, report_versions: DataFrame) ->
         current, versions, ["report_id"], ["create_time", "id"], ["fetched_at", "response_id"]
     )
     return matched.selectExpr("id", "report_id", "version.response_id", "version.technique_ids")
+
+
+def resolve_reports(alerts: DataFrame, lookups: DataFrame, days: int = RESOLUTION_DAYS) -> DataFrame:
+    """Give each alert the first lookup of its report that ``succeeded`` within ``days`` of it.
+
+    Adds that lookup's ``response_id``, ``fetched_at`` and ``report_title``, and a ``status``:
+    resolved, failed if all lookups in that time did, or waiting if there were none. A report's
+    alerts and lookups are walked once, from the latest back, so no pairs are formed.
+    """
+    timeline = alerts.selectExpr("*", "create_time AS moment").unionByName(
+        lookups.dropna(subset="report_id").selectExpr(
+            "report_id",
+            "fetched_at AS moment",
+            "struct(fetched_at, response_id, report_title) AS lookup",
+            "succeeded",
+        ),
+        allowMissingColumns=True,
+    )
+    # Lookups have no id, and nulls sort first, so at equal times they come before the alerts.
+    order = [F.desc("moment"), "id", "lookup.response_id"]
+    following = {
+        "next_try": ("min", "lookup.fetched_at"),
+        "next_success": ("min", "if(succeeded, lookup, NULL)"),
+    }
+
+    def in_time(moment: str) -> str:
+        return f"unix_micros({moment}) - unix_micros(create_time) <= {days * DAY}"
+
+    return (
+        with_preceding(timeline, ["report_id"], order, following)
+        .where("lookup IS NULL")
+        .selectExpr("*", f"if({in_time('next_success.fetched_at')}, next_success, NULL) AS found")
+        .selectExpr(
+            *alerts.columns,
+            f"""CASE WHEN found IS NOT NULL THEN 'resolved'
+                     WHEN {in_time("next_try")} THEN 'failed'
+                     ELSE 'waiting' END AS status""",
+            "found.*",
+        )
+    )

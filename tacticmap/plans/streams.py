@@ -4,9 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tacticmap.plans.inputs import PROJECT
 from tacticmap.plans.layers import LAYER_SCORE_SQL
-from tacticmap.plans.shared_sql import CURRENT, EXPORTED, FACTS, REPORT_TECHNIQUES, facts_of
+from tacticmap.plans.shared_sql import (
+    ANSWERED,
+    CURRENT,
+    EXPORTED,
+    FACTS,
+    REPORT_TECHNIQUES,
+    facts_of,
+)
 from tacticmap.schemas import ALERT
 from tacticmap.sources.exports import read_export_files
+from tacticmap.sources.report_answers import read_report_answers
 from tacticmap.sources.stored import read_catalog, read_table, stream_parquet, table_path
 from tacticmap.streaming.coverage import (
     HourlyTacticCounts,
@@ -16,6 +24,7 @@ from tacticmap.streaming.coverage import (
 )
 from tacticmap.streaming.detection import DeviceBursts, FirstSeenTechniques, HighSeverityFeed
 from tacticmap.streaming.ingest import CurrentAlerts, ExportFacts
+from tacticmap.streaming.resolution import ReportResolution
 from tacticmap.workspace import scratch_folder
 
 
@@ -172,3 +181,25 @@ SELECT device_id, technique_id, min(first_event_time) AS first_seen,
        max(first_event_time) AS last_seen, first(id ORDER BY first_event_time, id) AS first_alert_id
 FROM facts WHERE device_id IS NOT NULL AND first_event_time IS NOT NULL GROUP BY ALL
 """
+
+
+def stream_report_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold each watchlist alert until a lookup of its report succeeds, from two separate feeds."""
+    job = ReportResolution(spark, scratch_folder(spark, "stream"))
+    answers = read_report_answers(spark, table_path(data_dir, "report_responses"), streaming=True)
+    return job.catch_up(job.both_feeds(_alert_stream(spark, data_dir), answers))
+
+
+STREAM_REPORT_RESOLUTION_SQL = f"""
+WITH {CURRENT}, {ANSWERED}
+SELECT a.id, a.report_id,
+       CASE WHEN s.id IS NOT NULL THEN 'resolved'
+            WHEN r.response_id IS NOT NULL THEN 'failed' ELSE 'waiting' END AS status,
+       s.response_id, s.fetched_at, s.title AS report_title
+FROM current_alerts AS a
+LEFT JOIN report_responses AS r ON r.requested_id = a.report_id
+     AND r.fetched_at BETWEEN a.create_time AND a.create_time + INTERVAL 168 HOURS
+LEFT JOIN answered AS s ON s.response_id = r.response_id AND s.id = r.requested_id
+WHERE a.type = 'WATCHLIST'
+QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY s.fetched_at NULLS LAST, s.response_id) = 1
+"""

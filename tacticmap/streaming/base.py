@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tacticmap.filesystem import FileSystem
-from tacticmap.session import set_defaults
+from tacticmap.session import temporary_settings
 from tacticmap.sources.tables import Load, Table
 
 _DISK_STATE_SETTINGS = {
@@ -51,6 +51,11 @@ class StreamJob:
         """The result as of the last finished batch."""
         return self.table.read()
 
+    def tables(self) -> list[Table]:
+        """All the tables that the job writes."""
+        parts = (getattr(part, "table", part) for part in vars(self).values())
+        return [part for part in parts if isinstance(part, Table)]
+
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"5 minutes"``, or by default until the backlog is done."""
         progress = f"{self.folder}/checkpoint"
@@ -66,12 +71,8 @@ class StreamJob:
             .foreachBatch(lambda batch, number: self.write_batch(batch, Load("stream", number)))
         )
         # A stream copies the session's settings as it starts, so they need hold only until then.
-        borrowed = set_defaults(self.spark, _DISK_STATE_SETTINGS) if self.large_state else []
-        try:
+        with temporary_settings(self.spark, _DISK_STATE_SETTINGS if self.large_state else {}):
             return writer.start()
-        finally:
-            for key in borrowed:
-                self.spark.conf.unset(key)
 
     def catch_up(self, rows: DataFrame) -> DataFrame:
         """Take in all that has arrived since the last run, and return the result."""

@@ -1,6 +1,6 @@
 """Streams that keep layers and coverage figures current."""
 
-from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from tacticmap.functions.labels import artifact_name
 from tacticmap.functions.techniques import tag_techniques
 from tacticmap.functions.times import HOUR, time_slot, utc_date, utc_midnight
 from tacticmap.operators.enrich import build_facts
-from tacticmap.operators.joins import join_in_lanes
+from tacticmap.operators.joins import join_salting_hot_keys, prefilter
 from tacticmap.operators.layers import SCORE, as_items, max_score, technique_scores
 from tacticmap.operators.search import LOOKBACK_DAYS, filter_alert_type
 from tacticmap.schemas import WATCHLIST
@@ -18,6 +18,7 @@ from tacticmap.sources.layer_files import write_layer
 from tacticmap.sources.tables import Load, Table, distinct_days
 from tacticmap.streaming.base import StreamJob, cached, with_novelty
 from tacticmap.streaming.ledger import Ledger
+from tacticmap.workspace import materialize
 
 
 class ScoreLayer(StreamJob):
@@ -138,7 +139,7 @@ class LookbackCoverage(StreamJob):
     def _days_of_alerts(self, facts: DataFrame) -> DataFrame:
         """Per alert, its ``days`` in this batch and the ``known`` ones within a period of them."""
         nearby = {
-            day + timedelta(shift)
+            day + shift
             for day in distinct_days(facts, "day")
             for shift in range(1 - self.days, self.days)
         }
@@ -165,7 +166,8 @@ class LookbackCoverage(StreamJob):
 class WatchlistCoverage(StreamJob):
     """Keeps the distinct watchlist alerts, and their latest time, per organisation and technique.
 
-    The table ``unresolved`` collects the report ids that ``reports`` lacks.
+    The state holds which reports each alert has named, and when. Tags are mined once, and a batch
+    looks up only its own reports. The table ``unresolved`` collects the ids that ``reports`` lacks.
     """
 
     output_mode = "update"
@@ -183,24 +185,36 @@ class WatchlistCoverage(StreamJob):
             F.expr("sum(n_alerts) AS n_alerts"), F.expr("max(last_seen) AS last_seen")
         )
 
+    @cached_property
+    def _tagged(self) -> DataFrame:
+        techniques = tag_techniques("tags").alias("technique_ids")
+        return materialize(self.reports.select(F.expr("id AS report_id"), techniques))
+
     def transform(self, rows: DataFrame) -> DataFrame:
-        reports = self.reports.select(
-            F.expr("id AS report_id"), tag_techniques("tags").alias("technique_ids")
-        )
-        named = filter_alert_type(rows, [WATCHLIST]).where("report_id IS NOT NULL")
-        narrow = named.select("org_key", "id", "create_time", "report_id")
-        joined = join_in_lanes(reports, narrow, ["report_id"], "spark_partition_id()", "right")
-        resolved = joined.selectExpr(
-            "org_key",
-            "id",
-            "create_time",
-            "if(technique_ids IS NULL, report_id, NULL) AS missing_report",
-            "explode(coalesce(technique_ids, array(NULL))) AS technique_id",
+        # In a stream the current timestamp is that of the batch, also if the batch is repeated.
+        return (
+            filter_alert_type(rows, [WATCHLIST])
+            .where("report_id IS NOT NULL")
+            .withColumn("arrival", F.current_timestamp())
+            .groupBy("org_key", "id")
+            .agg(
+                F.expr("max(arrival) AS now"),
+                F.expr("collect_set(struct(report_id, create_time, arrival)) AS sightings"),
+            )
         )
-        keys = ["org_key", "id", "technique_id", "missing_report"]
-        return with_novelty(resolved, keys, F.expr("max(create_time) AS last_seen"))
 
     def write_batch(self, batch: DataFrame, load: Load) -> None:
-        self.unresolved.append(batch.selectExpr("missing_report AS report_id").dropna(), load)
-        tagged = batch.where("technique_id IS NOT NULL")
-        self.table.append(tagged.selectExpr("*", "bigint(is_new) AS n_alerts"), load)
+        with cached(batch.selectExpr("org_key", "id", "now", "inline(sightings)")) as sightings:
+            named = prefilter(self._tagged, sightings, ["report_id"])
+            missing = sightings.select("report_id").distinct().join(named, "report_id", "left_anti")
+            self.unresolved.append(missing, load)
+            per_alert = (
+                join_salting_hot_keys(sightings, named, "report_id")
+                .selectExpr("*", "explode(technique_ids) AS technique_id")
+                .groupBy("org_key", "id", "technique_id")
+                .agg(
+                    F.expr("bigint(min(arrival) = max(now)) AS n_alerts"),
+                    F.expr("max(create_time) AS last_seen"),
+                )
+            )
+            self.table.append(per_alert, load)

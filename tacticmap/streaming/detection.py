@@ -1,7 +1,5 @@
 """Streams that tell analysts what is new: severe alerts, first sightings and bursts."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from tacticmap.operators.enrich import build_facts
 from tacticmap.operators.search import filter_min_severity
 from tacticmap.operators.timelines import BURST_GAP_MINUTES, merge_bursts
 from tacticmap.schemas import HIGH_SEVERITY
-from tacticmap.sources.tables import Load, Table, distinct_days
+from tacticmap.sources.tables import KeyedTable, Load, Table, distinct_days
 from tacticmap.streaming.base import StreamJob, cached, with_novelty
 from tacticmap.streaming.ledger import Ledger
 
@@ -78,15 +76,16 @@ class FirstSeenTechniques(StreamJob):
 class DeviceBursts(StreamJob):
     """Keeps each device's bursts of activity, merging those that a late alert connects.
 
-    A ledger remembers the sightings counted. Bursts are filed under the day they end on, and a
-    batch rewrites only the days that hold a burst within one gap of its own days.
+    A ledger remembers the sightings counted. Bursts are filed under the day they end on. A batch
+    reopens only its own devices' bursts near its own days, and appends what becomes of them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = BURST_GAP_MINUTES):
         super().__init__(spark, folder)
         self.gap_minutes = gap_minutes
         self.ledger = Ledger(spark, f"{folder}/ledger", ["device_id", "first_event_time"])
-        self.table = Table(spark, f"{folder}/bursts", day_column="day")
+        keys, precedence = ["day", "device_id", "burst_start"], ["batch", "is_live"]
+        self.table = KeyedTable(spark, f"{folder}/bursts", keys, precedence, day_column="day")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.dropna(subset=_SIGHTING).select(*_SIGHTING, "severity")
@@ -103,25 +102,27 @@ class DeviceBursts(StreamJob):
                 "bigint(is_new) AS n_alerts",
                 "severity AS max_severity",
             )
-            reopened = self._days_within_reach(distinct_days(sightings, "day"))
-            if reopened:
-                spans = spans.unionByName(self.table.read(reopened).drop("day"))
-            bursts = merge_bursts(spans, self.gap_minutes)
-            self.table.replace(bursts.withColumn("day", utc_date("burst_end")), load, reopened)
-
-    def _days_within_reach(self, days: list[date]) -> list[date]:
-        """The days under which bursts are filed that a sighting on one of ``days`` could join."""
-        if not days or not self.table.version():
-            return []
-        gap = self.gap_minutes * MINUTE
-        recent = [day for day in self.table.days() if (min(days) - day).days <= gap // DAY + 1]
-        numbers = ", ".join(f"{(day - date(1970, 1, 1)).days}L" for day in days)
-        near = self.table.read(recent).where(
-            f"""exists(array({numbers}), n ->
+            if self.table.version():
+                reopened = self._within_reach(sightings).select(*spans.columns)
+            else:
+                reopened = spans.limit(0)
+            bursts = merge_bursts(spans.union(reopened), self.gap_minutes)
+            changes = bursts.withColumn("is_live", F.lit(True)).union(
+                reopened.withColumn("is_live", F.lit(False))
+            )
+            filing = {"day": utc_date("burst_end"), "batch": F.lit(load.number).cast("bigint")}
+            self.table.append(changes.withColumns(filing), load)
+
+    def _within_reach(self, sightings: DataFrame) -> DataFrame:
+        """The bursts of the sighted devices that lie within one gap of a day with a sighting."""
+        days, gap = distinct_days(sightings, "day"), self.gap_minutes * MINUTE
+        recent = [day for day in self.table.days() if days and min(days) - day <= gap // DAY + 1]
+        numbers = f"cast(array({', '.join(map(str, days))}) AS array<bigint>)"
+        return self.table.read_matching(sightings, ["device_id"], recent).where(
+            f"""is_live AND exists({numbers}, n ->
                 unix_micros(burst_end) + {gap} >= n * {DAY}
                 AND unix_micros(burst_start) - {gap} < (n + 1) * {DAY})"""
         )
-        return distinct_days(near, "day")
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("day")
+        return self.table.read().where("is_live").drop("day", "batch", "is_live")

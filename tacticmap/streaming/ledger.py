@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,18 +19,18 @@ class Ledger:
     """
 
     def __init__(self, spark: SparkSession, path: str, details: Sequence[str]):
-        self._table = Table(spark, path, day_column="day")
+        self.table = Table(spark, path, day_column="day")
         self._columns = ["day", "id", *details]
 
-    def recall(self, batch: DataFrame, days: Iterable[date]) -> DataFrame:
+    def recall(self, batch: DataFrame, days: Iterable[int]) -> DataFrame:
         """What is recorded on ``days`` for the alerts of a batch, and perhaps for a few others."""
-        if not self._table.version():
+        if not self.table.version():
             return batch.select(*self._columns).limit(0)
-        return prefilter(self._table.read(days), batch, ["id"])
+        return prefilter(self.table.read(days), batch, ["id"])
 
     def record(self, rows: DataFrame, load: Load) -> None:
         """Add rows that the ledger does not have yet."""
-        self._table.append(rows.select(*self._columns), load)
+        self.table.append(rows.select(*self._columns), load)
 
     @contextmanager
     def checking(self, batch: DataFrame, load: Load) -> Iterator[DataFrame]:

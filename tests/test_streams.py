@@ -1,6 +1,8 @@
 """Each stream, fed in shuffled batches and stopped in the middle of one, against a single batch."""
 
 import json
+from datetime import UTC, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tacticmap.plans import streams as stated
 from tacticmap.schemas import ALERT
 from tacticmap.sources.exports import read_export_files
+from tacticmap.sources.report_answers import read_report_answers
 from tacticmap.sources.stored import read_table, stream_parquet, table_path
 from tacticmap.sources.tables import Load
 from tacticmap.streaming.coverage import (
@@ -19,9 +22,10 @@ from tacticmap.streaming.coverage import (
 )
 from tacticmap.streaming.detection import DeviceBursts, FirstSeenTechniques, HighSeverityFeed
 from tacticmap.streaming.ingest import CurrentAlerts, ExportFacts
-from tests.building import alert, arrow_table, at, table, technique, tuples, values
+from tacticmap.streaming.resolution import ReportResolution
+from tests.building import alert, arrow_table, at, day_number, table, technique, tuples, values
 from tests.comparing import assert_matches_sql, sql_rows
-from tests.failing import stopping_at_commit
+from tests.failing import stopping_after_batch, stopping_at_commit
 
 
 @pytest.fixture
@@ -39,14 +43,16 @@ def deliver(spark, tmp_path):
 
 @pytest.fixture
 def run_with_a_stop(deliver, awkward_dir):
-    """Feeds a job the awkward alerts in three batches, the second of which fails at first."""
+    """Feeds a job the awkward alerts in three batches, and stops it twice in the second."""
     alerts = pq.read_table(table_path(awkward_dir, "alerts"))
 
     def run(job, stopped_table):
         job.catch_up(deliver(alerts[:900]))
         stopped = pytest.raises(StreamingQueryException, match="stopped")
         with stopping_at_commit(stopped_table), stopped:
-            job.catch_up(deliver(alerts[900:-10]))
+            job.catch_up(inbox := deliver(alerts[900:-10]))
+        with stopping_after_batch(job), pytest.raises(StreamingQueryException, match="after the"):
+            job.catch_up(inbox)
         return job.catch_up(deliver(alerts[-10:]))
 
     return run
@@ -125,9 +131,52 @@ def test_a_late_alert_joins_bursts_across_midnight(spark, folder, deliver):
     long_ago = (at(-9_000), at(-9_000), 1, 5)
     apart = [(at(minutes), at(minutes), 1, 5) for minutes in (680, 740)]
     assert arrive(-9_000, 680, 740) == [long_ago, *apart]
-    untouched = job.table.read([at(-9_000).date()]).inputFiles()
+    untouched = job.table.read([day_number(at(-9_000).date())]).inputFiles()
     assert arrive(710, 680, severity=9) == [long_ago, (at(680), at(740), 3, 9)]
-    assert job.table.read([at(-9_000).date()]).inputFiles() == untouched
+    assert job.table.read([day_number(at(-9_000).date())]).inputFiles() == untouched
+
+
+def test_a_late_alert_reopens_only_the_bursts_of_its_own_device(spark, folder, deliver):
+    job = DeviceBursts(spark, folder)
+    job.catch_up(deliver(arrow_table("alerts", [alert(f"a{n}", device_id=n) for n in range(50)])))
+    before = set(job.table.folders())
+    late = alert("late", device_id=7, first_event_time=at(-10))
+    bursts = job.catch_up(deliver(arrow_table("alerts", [late])))
+    (added,) = set(job.table.folders()) - before
+    assert set(values(spark.read.parquet(added), "device_id")) == {7}
+    assert tuples(bursts, "device_id", "n_alerts") == [(n, 1 + (n == 7)) for n in range(50)]
+
+
+def test_placeholder_dates_count_in_their_seven_periods(spark, folder, deliver):
+    job = LookbackCoverage(spark, folder, table(spark, "techniques", [technique("T1", "x")]))
+    times = (datetime(1, 1, 1, tzinfo=UTC), datetime(9999, 12, 31, tzinfo=UTC))
+    rows = arrow_table("alerts", [alert(str(time), "T1", create_time=time) for time in times])
+    job.catch_up(deliver(rows))
+    assert values(job.catch_up(deliver(rows)), "n_alerts") == [1] * 14
+
+
+@pytest.mark.parametrize("ahead", ["alerts", "report_responses"])
+def test_reports_are_resolved_whichever_feed_runs_ahead(spark, tmp_path, folder, awkward_dir, ahead):
+    job, feeds = ReportResolution(spark, folder), ("alerts", "report_responses")
+    (behind,) = set(feeds) - {ahead}
+    inboxes = {name: Path(table_path(str(tmp_path), name)) for name in feeds}
+    for inbox in inboxes.values():
+        inbox.mkdir()
+
+    def arrive(name, half):
+        rows = pq.read_table(table_path(awkward_dir, name))
+        pq.write_table(rows[half::2], inboxes[name] / f"{half}.parquet")
+        alerts = stream_parquet(spark, str(inboxes["alerts"]), ALERT)
+        answers = read_report_answers(spark, str(inboxes["report_responses"]), streaming=True)
+        return job.catch_up(job.both_feeds(alerts, answers))
+
+    arrive(ahead, 0)
+    with stopping_at_commit("alerts"), pytest.raises(StreamingQueryException, match="stopped"):
+        arrive(behind, 1)
+    with stopping_after_batch(job), pytest.raises(StreamingQueryException, match="after the"):
+        arrive(ahead, 1)
+    assert_matches_sql(arrive(behind, 0), stated.STREAM_REPORT_RESOLUTION_SQL, awkward_dir)
+    assert job.quarantine.read().count() == job.lookups.read().where("NOT succeeded").count() > 0
 
 
 def test_a_table_without_its_checkpoint_is_not_continued(spark, folder, deliver):
@@ -150,6 +199,8 @@ def test_export_files_are_enriched_exactly_once(spark, tmp_path, folder):
     arrive("first", alert("A", "T1"))
     with stopping_at_commit("facts"), pytest.raises(StreamingQueryException, match="stopped"):
         arrive("second", alert("A", "T1"), alert("B", "T1"), alert(None, "T1"))
+    with stopping_after_batch(job), pytest.raises(StreamingQueryException, match="after the"):
+        arrive("quiet")
     # This file is cut short on purpose.
     facts = arrive("third", alert("C", "T1"), cut=-1)
     assert values(facts, "id") == ["A", "A", "B"]
