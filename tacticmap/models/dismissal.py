@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,19 +15,20 @@ from tacticmap.operators.versions import current_alerts
 from tacticmap.schemas import ANALYTICS, CONFIRMED, DISMISSED
 from tacticmap.workspace import materialize
 
-VOCABULARY_SIZE = 1 << 16
-MIN_VERDICTS_PER_TERM = 20
-REGULARIZATION = 0.1
-MAX_PASSES = 12
+N_FEATURES = 1 << 16
+REGULARIZATION = 0.01
+MAX_PASSES = 20
 
 
-def predict_alert_dismissal(alerts: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:
+def predict_alert_dismissal(
+    alerts: DataFrame, cutoff: datetime, model_path: str, n_features: int = N_FEATURES
+) -> DataFrame:
     """Learn from verdicts given before ``cutoff``, and score all other current analytics alerts.
 
     Returns each alert's ``label`` (1 dismissed, 0 confirmed), its ``split`` (test if it has a
     label, else undecided) and ``dismiss_probability``. The model is saved at ``model_path``.
     Without verdicts of both kinds there is nothing to learn, and every alert gets their smoothed
-    rate.
+    rate. Terms are hashed to ``n_features`` features, so none is dropped however many there are.
     """
     state = F.col("workflow.state")
     current = current_alerts(
@@ -38,24 +39,19 @@ def predict_alert_dismissal(alerts: DataFrame, cutoff: datetime, model_path: str
         alert_type=ANALYTICS,
     )
     split = "CASE WHEN label IS NULL THEN 'undecided' WHEN early THEN 'train' ELSE 'test' END"
-    # A term that every alert has keeps the vocabulary from ever being empty.
-    terms = "array_append(terms, '<alert>') AS terms"
-    examples = materialize(current.selectExpr("id", f"{split} AS split", "label", terms))
+    examples = materialize(current.selectExpr("id", f"{split} AS split", "label", "terms"))
     training, others = examples.where("split = 'train'"), examples.where("split != 'train'")
     n_verdicts, n_dismissed = training.selectExpr("count(*)", "count_if(label = 1)").first()
     if n_dismissed in (0, n_verdicts):
         rate = F.lit((n_dismissed + 1) / (n_verdicts + 2))
         return others.withColumn("dismiss_probability", rate).drop("terms")
 
-    vocabulary = CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        binary=True,
-        vocabSize=VOCABULARY_SIZE,
-        minDF=min(MIN_VERDICTS_PER_TERM, max(n_verdicts // 10, 1)),
+    hashing = HashingTF(inputCol="terms", outputCol="features", binary=True, numFeatures=n_features)
+    # Unscaled features share one penalty, which holds the weights of rare terms near zero.
+    classifier = LogisticRegression(
+        regParam=REGULARIZATION, maxIter=MAX_PASSES, standardization=False
     )
-    classifier = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_PASSES)
-    Pipeline(stages=[vocabulary, classifier]).fit(training).save(model_path)
+    Pipeline(stages=[hashing, classifier]).fit(training).save(model_path)
     return score_dismissal(others, model_path).drop("terms")
 
 

@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +22,8 @@ from tacticmap.workspace import materialize
 
 SMOOTHING = 0.3
 
-# Every task gets a copy of the model, so its vocabulary shrinks as the techniques grow in number.
-MAX_MODEL_WEIGHTS = 8_000_000
+# Terms are hashed, so none is dropped and the model's size does not depend on the vocabulary.
+N_FEATURES = 1 << 14
 
 
 def predict_untagged_techniques(
@@ -54,18 +54,18 @@ def suggest_report_techniques(reports: DataFrame, cutoff: datetime, model_path:
     return _learn_and_suggest(examples, "report_id", model_path)
 
 
-def train_suggester(examples: DataFrame, model_path: str) -> None:
+def train_suggester(examples: DataFrame, model_path: str, n_features: int = N_FEATURES) -> None:
     """Fit and save a model from ``terms`` and ``technique_ids``; several ids share one vote."""
     votes = examples.selectExpr(
         "terms", "1 / size(technique_ids) AS vote", "explode(technique_ids) AS technique_id"
     )
     labels = StringIndexer(inputCol="technique_id", outputCol="label").fit(votes)
     techniques = labels.labels
-    vocabulary = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=MAX_MODEL_WEIGHTS // len(techniques)
-    ).fit(examples)
+    buckets = f"transform(terms, term -> string(pmod(xxhash64(term), {n_features})))"
     stages = [
-        vocabulary,
+        SQLTransformer(statement=f"SELECT *, {buckets} AS buckets FROM __THIS__"),
+        # This has room for every bucket. It leaves out the empty ones, which smoothing would count.
+        CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=n_features),
         NaiveBayes(smoothing=SMOOTHING, weightCol="vote"),
         IndexToString(inputCol="prediction", outputCol="predicted_technique_id", labels=techniques),
     ]

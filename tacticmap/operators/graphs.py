@@ -1,25 +1,21 @@
 """Graph algorithms on edge tables with the columns ``src`` and ``dst``.
 
-Every pass is written to the shared folder. That keeps plans short, and a lost executor costs at
-most the pass under way. No pass gathers a node's neighbours: they are only aggregated and joined.
+Passes are written to the shared folder. That keeps plans short, and a lost executor costs only the
+work since the last one. No pass gathers a node's neighbours: they are only aggregated and joined.
 """
 
 from functools import reduce
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacticmap.operators.joins import join_to_aggregate
-from tacticmap.workspace import materialize
+from tacticmap.workspace import discard, materialize
 
 DAMPING = 0.85
-RANK_TOLERANCE = 1e-10
-
-# Up to this many nodes, ranks are the solution of one small linear system.
-MAX_SOLVED_NODES = 1_000
+RANK_TOLERANCE = 1e-11
+RANK_STEPS_PER_PASS = 12
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -39,7 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        previous, links = links, materialize(_small_star(_large_star(links)))
+        discard(previous)
     members = links.selectExpr("src AS node", "dst AS component")
     return members.union(links.selectExpr("dst", "dst AS component").distinct())
 
@@ -86,55 +83,34 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         levels.append(frontier)
 
 
-def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = DAMPING,
-    max_solved_nodes: int = MAX_SOLVED_NODES,
-) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING) -> DataFrame:
     """Each ``node`` with its ``rank``, of a total of 1, under directed edges with a ``weight``.
 
-    A graph that is checked to be small is solved exactly; a larger one is iterated on the cluster.
-    Both inputs are read several times.
+    Jumps, also those from dead ends, land evenly, so they only scale the ranks. It is enough to
+    iterate "one visit, plus the damped inflow" and to divide by the total at the end. A step then
+    needs no sum over all nodes, and a dozen of them make one plan.
     """
-    names = [row.node for row in nodes.select("node").take(max_solved_nodes + 1)]
-    if len(names) > max_solved_nodes:
-        return _iterated_rank(nodes, edges, damping)
-    index = {name: position for position, name in enumerate(names)}
-    weights = np.zeros((len(names), len(names)))
-    for source, target, weight in edges.select("src", "dst", "weight").collect():
-        weights[index[target], index[source]] = weight
-    outgoing = weights.sum(axis=0)
-    moves = np.divide(weights, outgoing, out=weights, where=outgoing > 0)
-    # Jumps, also those from dead ends, land evenly, so they only scale the solution.
-    visits = np.linalg.solve(np.eye(len(names)) - damping * moves, np.ones(len(names)))
-    ranks = pa.table({"node": names, "rank": visits / visits.sum()})
-    return nodes.sparkSession.createDataFrame(ranks, nodes.selectExpr("node", "0D AS rank").schema)
-
-
-def _iterated_rank(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    n_nodes = nodes.count()
     outgoing = edges.groupBy("src").agg(F.expr("sum(weight) AS outgoing"))
     moves = materialize(
-        edges.join(outgoing, "src").selectExpr("src", "dst", "weight / outgoing AS share")
-    )
-    ranks = materialize(
-        nodes.join(outgoing, F.expr("node = src"), "left").selectExpr(
-            "node", "src IS NOT NULL AS moves_on", f"1D / {n_nodes} AS rank", "1D AS change"
+        join_to_aggregate(edges, outgoing, ["src"]).selectExpr(
+            "src AS node", "dst", f"{damping}D * weight / outgoing AS share"
         )
     )
+    jumps = materialize(nodes.selectExpr("node", "1D AS visits"))
+
+    def step(before: DataFrame) -> DataFrame:
+        inflow = before.join(moves, "node").selectExpr("dst", "visits * share")
+        return jumps.union(inflow).groupBy("node").agg(F.expr("sum(visits) AS visits"))
+
+    visits = jumps.withColumn("visits", F.lit(1 / (1 - damping)))
     while True:
-        change, moving = ranks.selectExpr("sum(change)", "sum(if(moves_on, rank, 0))").first()
-        if change < RANK_TOLERANCE:
-            return ranks.select("node", "rank")
-        inflow = (
-            ranks.join(moves, F.expr("node = src"))
-            .groupBy(F.expr("dst AS node"))
-            .agg(F.expr("sum(rank * share) AS inflow"))
-        )
-        updated = f"{(1 - damping * moving) / n_nodes}D + {damping}D * coalesce(inflow, 0)"
-        ranks = materialize(
-            ranks.join(inflow, "node", "left").selectExpr(
-                "node", "moves_on", f"abs({updated} - rank) AS change", f"{updated} AS rank"
-            )
-        )
+        previous = visits
+        for _ in range(RANK_STEPS_PER_PASS):
+            visits = step(visits)
+        visits = materialize(visits)
+        both = visits.join(previous.withColumnRenamed("visits", "before"), "node")
+        change, total = both.selectExpr("sum(abs(visits - before))", "sum(visits)").first()
+        discard(previous)
+        if not total or change < RANK_TOLERANCE * total:
+            discard(moves, jumps)
+            return visits.select("node", (F.col("visits") / total).alias("rank"))

@@ -7,19 +7,16 @@ from pyspark.sql import functions as F
 
 from tacticmap.functions.text import template_words
 from tacticmap.operators.graphs import connected_components
-from tacticmap.operators.joins import join_salting_hot_keys, join_to_aggregate
-from tacticmap.operators.spread import rarely_shared
+from tacticmap.operators.joins import join_in_blocks, join_salting_hot_keys, join_to_aggregate
 from tacticmap.operators.versions import current_alerts
 from tacticmap.workspace import materialize
 
 MIN_SIMILARITY = Fraction(7, 10)
 
-# A file links behaviours only while few of them involve it; a program's own binary is in all.
-MAX_LINKED_BEHAVIOURS = 5
+# A file is taken for part of its program only if it is in at least this share of its alerts.
+OWN_FILE_SHARE = 0.1
 
-# MinHash bands: texts that are 70% alike share one of them 96 times in 100.
-_BANDS = 12
-_HASHES_PER_BAND = 4
+WORDINGS_PER_BLOCK = 1_000
 
 
 def similar_alert_groups(alerts: DataFrame, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:
@@ -27,9 +24,9 @@ def similar_alert_groups(alerts: DataFrame, threshold: Fraction = MIN_SIMILARITY
 
     A *behaviour* is an organisation, alert type, program and reason, with the reason's paths and
     numbers masked. Two behaviours of one program are linked if their wording is ``threshold`` alike
-    or if they involve the same rare file, and a group is whatever the links connect. Returns per
-    alert the ``group_id``, which is the id of the group's newest alert, and the group's size,
-    devices, worst severity and time span.
+    or if they involve the same file, other than the program's own. A group is whatever the links
+    connect. Returns per alert the ``group_id``, which is the id of the group's newest alert, and
+    the group's size, devices, worst severity and time span.
     """
     current = current_alerts(
         alerts,
@@ -40,7 +37,7 @@ def similar_alert_groups(alerts: DataFrame, threshold: Fraction = MIN_SIMILARITY
         "first_event_time",
         F.expr("lower(trim(process_name)) AS program"),
         F.array_join(template_words("reason"), " ").alias("wording"),
-        F.expr("threat_indicators.sha256 AS files"),
+        F.expr("array_distinct(transform(threat_indicators.sha256, f -> lower(f))) AS files"),
     )
     # Alerts with no reason have nothing to be alike in, so each is a behaviour of its own.
     described = materialize(
@@ -50,15 +47,9 @@ def similar_alert_groups(alerts: DataFrame, threshold: Fraction = MIN_SIMILARITY
             "md5(concat(scope, if(wording = '', concat('#', id), wording))) AS behaviour",
         )
     )
-    files = described.selectExpr("scope", "behaviour", "explode(files) AS file").where("file != ''")
-    file_links = rarely_shared(
-        files.withColumn("file", F.lower("file")),
-        ["scope", "file"],
-        "behaviour",
-        MAX_LINKED_BEHAVIOURS,
-    ).selectExpr("members[0] AS src", "explode(members) AS dst")
     wordings = described.where("wording != ''").select("scope", "behaviour", "wording").distinct()
-    components = connected_components(file_links.union(_wording_links(wordings, threshold)))
+    links = _file_links(described).union(_wording_links(wordings, threshold))
+    components = connected_components(links)
 
     members = described.drop("type", "wording", "files", "scope")
     labels = components.withColumnRenamed("node", "behaviour")
@@ -79,11 +70,39 @@ def similar_alert_groups(alerts: DataFrame, threshold: Fraction = MIN_SIMILARITY
     return join_salting_hot_keys(shown, groups, "component").drop("component")
 
 
+def _file_links(described: DataFrame) -> DataFrame:
+    """Links from each behaviour to the first of its scope that involves the same foreign file.
+
+    A program's own files say nothing about a threat. They are those in ``OWN_FILE_SHARE`` of its
+    alerts that are also its commonest file or, like its other versions, seen in several
+    organisations. Every other file links, however far it has spread.
+    """
+    with_files = described.where("size(files) > 0")
+    files = with_files.selectExpr("*", "explode(files) AS file").where("file != ''")
+    counts = materialize(
+        files.groupBy("program", "file").agg(
+            F.expr("count(*) AS n"), F.expr("min(org_key) < max(org_key) AS is_widespread")
+        )
+    )
+    programs = (
+        counts.unionByName(with_files.groupBy("program").count(), allowMissingColumns=True)
+        .groupBy("program")
+        .agg(F.expr("max(count) AS n_alerts"), F.expr("max(n) AS n_commonest"))
+    )
+    is_own = f"n >= {OWN_FILE_SHARE} * n_alerts AND (n = n_commonest OR is_widespread)"
+    foreign = join_to_aggregate(counts, programs, ["program"]).where(f"n > 1 AND NOT ({is_own})")
+    sightings = files.select("program", "file", "scope", "behaviour").distinct()
+    shared = materialize(join_to_aggregate(sightings, foreign, ["program", "file"]))
+    firsts = shared.groupBy("scope", "file").agg(F.expr("min(behaviour) AS dst"))
+    return join_to_aggregate(shared, firsts, ["scope", "file"]).selectExpr("behaviour src", "dst")
+
+
 def _wording_links(wordings: DataFrame, threshold: Fraction) -> DataFrame:
     """Links between behaviours of one scope whose pairs of adjacent words are ``threshold`` alike.
 
-    A behaviour is compared only with the shortest one in each of its MinHash buckets, so the links
-    stay linear in number even where thousands of wordings are near copies.
+    With the pairs ordered from rare to common, two wordings that alike share one of their first few
+    (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007). Only those are
+    compared, so no link is missed.
     """
     shingled = materialize(
         wordings.selectExpr("scope", "behaviour", "split(wording, ' ') AS words").selectExpr(
@@ -92,24 +111,28 @@ def _wording_links(wordings: DataFrame, threshold: Fraction) -> DataFrame:
             "array_distinct(transform(words, (w, i) -> xxhash64(get(words, i - 1), w))) AS set",
         )
     )
-    minima = [f"min(xxhash64(shingle, {seed}))" for seed in range(_BANDS * _HASHES_PER_BAND)]
-    banded = (", ".join(minima[band::_BANDS]) for band in range(_BANDS))
-    bands = ", ".join(f"xxhash64(scope, {band})" for band in banded)
-    buckets = materialize(
-        shingled.selectExpr("scope", "behaviour", "size(set) AS size", "explode(set) AS shingle")
-        .groupBy("scope", "behaviour", "size")
-        .agg(F.expr(f"array({bands}) AS buckets"))
-        .selectExpr("behaviour", "size", "explode(buckets) AS bucket")
+    pairs = shingled.selectExpr("scope", "behaviour", "size(set) AS size", "explode(set) AS pair")
+    rarity = "row_number() OVER (PARTITION BY behaviour ORDER BY count, pair)"
+    prefixes = materialize(
+        join_to_aggregate(pairs, pairs.groupBy("scope", "pair").count(), ["scope", "pair"])
+        .selectExpr("*", f"size + 1 - {rarity} AS n_from_here")
+        .where(f"n_from_here * {threshold.denominator}L >= size * {threshold.numerator}L")
+        .where("count > 1")
     )
-    hubs = (
-        buckets.groupBy("bucket")
-        .agg(F.expr("min(struct(size, behaviour)).behaviour AS dst"), F.expr("count(*) AS n"))
-        .where("n > 1")
+    sources, targets = (
+        prefixes.selectExpr("scope", "pair", f"struct(behaviour, size, n_from_here) AS {name}")
+        for name in "ab"
     )
+    # At the rarest pair that two wordings share, only the pairs from there on can be shared.
+    most = "least(a.n_from_here, b.n_from_here)"
     return (
-        join_to_aggregate(buckets, hubs, ["bucket"])
-        .selectExpr("behaviour AS src", "dst")
-        .where("src != dst")
+        join_in_blocks(sources, targets, ["scope", "pair"], "b.behaviour", WORDINGS_PER_BLOCK)
+        .where("a.behaviour < b.behaviour")
+        .where(
+            f"{most} * {threshold.denominator}L"
+            f" >= (a.size + b.size - {most}) * {threshold.numerator}L"
+        )
+        .selectExpr("a.behaviour AS src", "b.behaviour AS dst")
         .distinct()
         .join(shingled.selectExpr("behaviour AS src", "set AS a"), "src")
         .join(shingled.selectExpr("behaviour AS dst", "set AS b"), "dst")

@@ -66,14 +66,12 @@ def test_each_node_gets_the_least_of_its_nearest_sources(unkind_spark):
     assert tuples(reached) == sorted((node, *nearest) for node, nearest in best.items())
 
 
-@pytest.mark.parametrize("max_solved_nodes", [10, 0], ids=["solved", "iterated"])
-def test_page_rank_with_a_dead_end_and_a_loner(spark, max_solved_nodes):
+def test_page_rank_with_a_dead_end_and_a_loner(spark):
     weights, damping = {("a", "b"): 3, ("a", "c"): 1, ("b", "a"): 2, ("b", "d"): 5}, 0.3
     ranks = graphs.page_rank(
         frame(spark, "node string", [(node,) for node in "abcde"]),
         frame(spark, "src string, dst string, weight int", [(*e, w) for e, w in weights.items()]),
         damping,
-        max_solved_nodes,
     )
     assert dict(tuples(ranks)) == pytest.approx(walker_shares("abcde", weights, damping), abs=1e-9)
 

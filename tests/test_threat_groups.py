@@ -48,23 +48,47 @@ def test_alerts_are_grouped_by_wording_or_by_a_rare_file(spark):
     assert tuples(groups.where("id = 'hid-1'"), *summary) == [(3, 3, 9, at(1), at(3))]
 
 
+def test_a_payload_is_one_group_however_far_it_spreads(spark):
+    def raised(name, n, *files):
+        # Made-up reasons, of which no two are alike.
+        reason = name + "".join("abcdefghij"[int(digit)] for digit in str(n))
+        found = [indicator(sha256=file) for file in ("own binary", *files)]
+        return alert(reason, reason=reason, device_id=n, threat_indicators=found)
+
+    spread = {"five": 5, "six": 6, "many": 500}
+    alerts = [raised(name, n, name) for name, size in spread.items() for n in range(size)]
+    alerts += [raised("alone", n) for n in range(3)]
+    groups = threat_groups.similar_alert_groups(table(spark, "alerts", alerts))
+    sizes = dict(tuples(groups, "group_id", "n_devices"))
+    assert sorted(sizes.values()) == [1, 1, 1, 5, 6, 500]
+
+
 def exact_groups(current: list[dict]) -> dict[str, frozenset]:
     """Each alert's group when every two behaviours of a program are compared."""
     members, with_file = defaultdict(lambda: defaultdict(set)), defaultdict(set)
+    n_alerts, holders = Counter(), defaultdict(lambda: defaultdict(dict))
     for row in current:
         program = row["process_name"] and row["process_name"].strip().lower()
         scope = (row["org_key"], row["type"], program)
         behaviour = tuple(row["words"]) or (row["id"],)
         members[scope][behaviour].add(row["id"])
+        n_alerts[program] += bool(row["threat_indicators"])
         for found in filter(None, row["threat_indicators"] or []):
             if found["sha256"]:
                 with_file[scope, found["sha256"].lower()].add(behaviour)
+                holders[program][found["sha256"].lower()][row["id"]] = row["org_key"]
+
+    def is_own(program, file):
+        orgs = list(holders[program][file].values())
+        if 10 * len(orgs) < n_alerts[program]:
+            return False
+        return len(set(orgs)) > 1 or len(orgs) == max(map(len, holders[program].values()))
 
     links = [
         (scope, a, b)
-        for (scope, _), behaviours in with_file.items()
+        for (scope, file), behaviours in with_file.items()
         for a, b in pairwise(behaviours)
-        if len(behaviours) <= 5
+        if not is_own(scope[2], file)
     ]
     for scope, behaviours in members.items():
         pairs = {words: set(pairwise((None, *words))) for words in behaviours}
@@ -81,7 +105,7 @@ def exact_groups(current: list[dict]) -> dict[str, frozenset]:
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
-def test_hashing_joins_nothing_wrongly_and_misses_little(spark, request, data):
+def test_groups_equal_those_from_comparing_all_pairs(spark, request, data):
     alerts = read_table(spark, request.getfixturevalue(data), "alerts")
     versions = alerts.withColumn("words", template_words("reason")).toArrow()
     current = {row["id"]: row for row in versions.sort_by("last_update_time").to_pylist()}
@@ -91,4 +115,4 @@ def test_hashing_joins_nothing_wrongly_and_misses_little(spark, request, data):
     sizes = Counter(group_id for _, group_id, _ in found)
     assert [row[0] for row in found] == sorted(current)
     assert all(group_id in exact[a] and size == sizes[group_id] for a, group_id, size in found)
-    assert sum(size == len(exact[a]) for a, _, size in found) >= 0.99 * len(found)
+    assert all(size == len(exact[a]) for a, _, size in found)
