@@ -25,6 +25,7 @@ from tacticmap.operators.enrich import (
 from tacticmap.operators.versions import current_alerts
 from tacticmap.operators.watchlist import report_techniques
 from tacticmap.schemas import ANALYTICS, HIGH_SEVERITY, WATCHLIST
+from tacticmap.workspace import materialize
 
 # The layer platform of each `device_os`.
 PLATFORM_OF_OS = {"WINDOWS": "windows", "LINUX": "linux", "MAC": "macOS"}
@@ -202,3 +203,33 @@ def revoked_technique_successors(alerts: DataFrame, catalog: DataFrame) -> DataF
     """The revoked ids that current alerts still name, with their successor and ``n_alerts``."""
     named = alert_codes(alerts).groupBy("technique_id").agg(F.expr("count(*) AS n_alerts"))
     return revoked_successors(catalog).join(named, "technique_id")
+
+
+def org_peer_benchmark(alerts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For each organisation and seen technique, the ``share`` of its devices that are affected.
+
+    Beside it stand the technique's ``median_share`` over all organisations, unaffected ones
+    included, and the organisation's ``share_rank`` among them, from 1 for the most affected.
+    """
+    sets = alert_technique_sets(alerts, catalog, "org_key", "device_id").dropna(subset="device_id")
+    # Every device also counts under the null technique, which gives its organisation's total.
+    counts = materialize(
+        sets.selectExpr("*", "explode(array_append(technique_ids, NULL)) AS technique_id")
+        .groupBy("org_key", "technique_id")
+        .agg(F.expr("count(DISTINCT device_id) AS n_affected"))
+    )
+    seen = counts.agg(F.collect_set("technique_id")).scalar()
+    peers = "PARTITION BY technique_id"
+    return (
+        counts.where("technique_id IS NULL")
+        .select("org_key", F.expr("n_affected AS n_devices"), seen.alias("seen"))
+        .withColumn("technique_id", F.explode("seen"))
+        .join(counts, ["org_key", "technique_id"], "left")
+        .fillna({"n_affected": 0})
+        .selectExpr("* EXCEPT (seen)", "n_affected / n_devices AS share")
+        .selectExpr(
+            "*",
+            f"percentile(share, 0.5) OVER ({peers}) AS median_share",
+            f"bigint(rank() OVER ({peers} ORDER BY share DESC)) AS share_rank",
+        )
+    )

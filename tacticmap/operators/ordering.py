@@ -22,6 +22,7 @@ _AGGREGATES = {
     "sum": ("sum({0})", "coalesce({0}, 0) + coalesce({1}, 0)"),
     "min": ("min({0})", "least({0}, {1})"),
     "max": ("max({0})", "greatest({0}, {1})"),
+    "or": ("bit_or({0})", "coalesce({0}, 0) | coalesce({1}, 0)"),
     "last": ("last({0}, true)", "coalesce({1}, {0})"),
 }
 
@@ -83,8 +84,9 @@ def with_preceding(
 ) -> DataFrame:
     """Add aggregates over all rows of the same key that come earlier in ``order``.
 
-    ``aggregates`` maps each new column to a kind and an SQL expression. The kinds are ``sum`` (0
-    without earlier rows), ``min``, ``max`` and ``last`` (the nearest value that is not null).
+    ``aggregates`` maps each new column to a kind and an SQL expression. The kinds are ``sum`` and
+    the bitwise ``or`` (0 without earlier rows), ``min``, ``max`` and ``last`` (the nearest value
+    that is not null).
     """
     totals, carried, local, results = [], [], [], {}
     for name, (kind, column) in aggregates.items():

@@ -176,3 +176,31 @@ SELECT technique_id, reached AS successor_id, hops, count(DISTINCT id) AS n_aler
 FROM tokens JOIN withdrawn ON code = technique_id LEFT JOIN successors USING (technique_id)
 GROUP BY ALL
 """
+
+
+def org_peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How widely each technique touches each organisation's devices, against all organisations."""
+    return coverage.org_peer_benchmark(*alerts_and_catalog(spark, data_dir))
+
+
+ORG_PEER_BENCHMARK_SQL = f"""
+WITH {CURRENT_FACTS},
+estates AS (
+    SELECT org_key, count(DISTINCT device_id) AS n_devices FROM current_alerts
+    WHERE type = 'CB_ANALYTICS' AND device_id IS NOT NULL GROUP BY org_key
+),
+affected AS (
+    SELECT org_key, technique_id, count(DISTINCT device_id) AS n FROM alert_techniques
+    WHERE device_id IS NOT NULL GROUP BY org_key, technique_id
+),
+shares AS (
+    SELECT org_key, technique_id, n_devices, coalesce(n, 0) AS n_affected,
+           coalesce(n, 0) / n_devices AS share
+    FROM (SELECT *, unnest((SELECT list(DISTINCT technique_id) FROM affected)) AS technique_id
+          FROM estates)
+    LEFT JOIN affected USING (org_key, technique_id)
+)
+SELECT *, median(share) OVER (PARTITION BY technique_id) AS median_share,
+       rank() OVER (PARTITION BY technique_id ORDER BY share DESC) AS share_rank
+FROM shares
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tacticmap.operators import triage
+from tacticmap.operators import escalations, triage
 from tacticmap.plans.inputs import alerts_and_catalog, stored_facts
 from tacticmap.plans.shared_sql import CURRENT_FACTS, FACTS
 
@@ -109,3 +109,21 @@ FROM alert_techniques GROUP BY technique_id
 def technique_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fair, repeatable sample of 20 current alerts per technique."""
     return triage.sample_per_technique(*alerts_and_catalog(spark, data_dir))
+
+
+def multi_tactic_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts at which a device has shown seven or more tactics within 24 hours."""
+    return escalations.multi_tactic_escalations(*alerts_and_catalog(spark, data_dir))
+
+
+MULTI_TACTIC_ESCALATIONS_SQL = f"""
+WITH {CURRENT_FACTS}
+SELECT a.id, a.org_key, a.device_id, a.first_event_time, count(DISTINCT c.id) AS n_alerts,
+       count(DISTINCT c.tactic)::INTEGER AS n_tactics,
+       string_agg(DISTINCT c.tactic, ',' ORDER BY c.tactic) AS tactics,
+       max(c.severity) AS max_severity
+FROM (SELECT DISTINCT id, org_key, device_id, first_event_time FROM alert_tactics) AS a
+JOIN alert_tactics AS c ON c.org_key = a.org_key AND c.device_id = a.device_id
+ AND c.first_event_time BETWEEN a.first_event_time - INTERVAL 24 HOURS AND a.first_event_time
+GROUP BY a.id, a.org_key, a.device_id, a.first_event_time HAVING n_tactics >= 7
+"""
