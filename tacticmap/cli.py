@@ -12,7 +12,10 @@ from tacticmap.jobs.alert_audit import audit_alerts
 from tacticmap.jobs.alert_export import answer_searches, export_alerts
 from tacticmap.jobs.analytics_report import analytics_report
 from tacticmap.jobs.daily_scores import DailyScores
+from tacticmap.jobs.layer_backfill import backfill_layers
+from tacticmap.jobs.open_exports import export_indicators, export_reports
 from tacticmap.jobs.org_coverage import org_coverage
+from tacticmap.jobs.retention import KEPT_DAYS, AlertRetention
 from tacticmap.jobs.stores import AlertStore, CatalogStore, ReportStore
 from tacticmap.jobs.watchlist_report import watchlist_report
 from tacticmap.operators.search import ALL_TYPES, LOOKBACK_DAYS
@@ -23,7 +26,8 @@ from tacticmap.sources.catalog_files import read_catalog_files
 from tacticmap.sources.exports import read_export_files
 from tacticmap.sources.report_answers import read_report_answers
 from tacticmap.sources.stored import read_catalog, read_table, stream_parquet, table_path
-from tacticmap.streaming import coverage, detection, ingest
+from tacticmap.streaming import coverage, detection, ingest, resolution
+from tacticmap.streaming.base import StreamJob
 
 # Per stream, its job and the readers of the stored tables that it looks things up in.
 STREAMS = {
@@ -34,10 +38,13 @@ STREAMS = {
     "high-severity-feed": (detection.HighSeverityFeed, read_catalog),
     "hourly-tactic-counts": (coverage.HourlyTacticCounts, read_catalog),
     "lookback-coverage": (coverage.LookbackCoverage, read_catalog),
+    "report-resolution": (resolution.ReportResolution,),
     "score-layer": (coverage.ScoreLayer, read_catalog),
     "watchlist-coverage": (coverage.WatchlistCoverage, partial(read_table, name="reports")),
 }
 
+STORES = {"alert-store": AlertStore, "report-store": ReportStore}
+
 _DOCUMENTS = "a JSON file, a folder or glob of them, or a .parquet archive of saved files"
 
 _OPTIONS = {
@@ -48,6 +55,13 @@ _OPTIONS = {
     "--catalog-file": {"required": True, "help": f"catalog downloads: {_DOCUMENTS}"},
     "--answers": {"required": True, "help": f"report answers: {_DOCUMENTS}"},
     "--days": {"type": int, "default": LOOKBACK_DAYS, "help": "length of the lookback"},
+    "--title": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("LAYER", "TITLE"),
+        "help": "name of one layer in the viewer; repeatable; default the project",
+    },
 }
 
 
@@ -86,6 +100,7 @@ def _analytics_report(spark: SparkSession, args: Namespace) -> str:
         keep_revoked=args.keep_revoked,
         scale_gradient=args.scale_gradient,
         max_items=args.max_items,
+        titles=dict(args.title),
     )
     return report.folder
 
@@ -93,7 +108,25 @@ def _analytics_report(spark: SparkSession, args: Namespace) -> str:
 def _watchlist_report(spark: SparkSession, args: Namespace) -> str:
     """Turn watchlist exports into a CSV, a list of unresolved reports and a layer."""
     paths = (args.alert_files, args.answers, args.output)
-    return watchlist_report(spark, *paths, args.project, csv=args.csv).folder
+    return watchlist_report(spark, *paths, args.project, csv=args.csv, title=args.title).folder
+
+
+def _export_indicators(spark: SparkSession, args: Namespace) -> str:
+    """Write the indicators of analytics exports as CSV, with every field that they have."""
+    return export_indicators(spark, args.alert_files, args.output, args.project)
+
+
+def _export_reports(spark: SparkSession, args: Namespace) -> str:
+    """Write the reports in saved answers as CSV, with every field that they have."""
+    return export_reports(spark, args.answers, args.output, args.project)
+
+
+def _backfill_layers(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the layers of past weeks as they were then; run it again to finish a stopped run."""
+    tables = read_table(spark, args.data, "alerts"), read_catalog(spark, args.data)
+    runs = (args.first, args.last, args.days)
+    entries = backfill_layers(*tables, args.output, args.project, *runs, dict(args.title))
+    return entries.groupBy("as_of").count().orderBy("as_of")
 
 
 def _org_coverage(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -142,19 +175,46 @@ def _load_scores(spark: SparkSession, args: Namespace) -> str:
     return job.scores.path
 
 
+def _retain_alerts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add any loads to a store of alert versions, then archive the old and superseded ones."""
+    job = AlertRetention(spark, args.store, args.archive)
+    for path in args.load:
+        job.load(path, spark.read.schema(ALERT).parquet(path))
+    job.upkeep(args.as_of or datetime.now(UTC), args.keep_days)
+    return job.read().groupBy("tier", "status").count()
+
+
+def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
+    job_class, *readers = STREAMS[args.name]
+    return job_class(spark, args.output, *(read(spark, args.data) for read in readers))
+
+
 def _stream(spark: SparkSession, args: Namespace) -> str:
     """Run a streaming job until it has caught up or, with --every, until it is stopped."""
-    job_class, *readers = STREAMS[args.name]
-    job = job_class(spark, args.output, *(read(spark, args.data) for read in readers))
-    if job_class is ingest.ExportFacts:
+    job = _stream_job(spark, args)
+    if isinstance(job, ingest.ExportFacts):
         source = args.source or table_path(args.data, "alert_exports")
         rows = read_export_files(spark, source, streaming=True)
     else:
         rows = stream_parquet(spark, args.source or table_path(args.data, "alerts"), ALERT)
+    if isinstance(job, resolution.ReportResolution):
+        answers = args.answers or table_path(args.data, "report_responses")
+        rows = job.both_feeds(rows, read_report_answers(spark, answers, streaming=True))
     job.start(rows, args.every).awaitTermination()
     return job.table.path
 
 
+def _compact(spark: SparkSession, args: Namespace) -> str:
+    """Merge the segments of a store or stopped stream, and list the folders it no longer uses."""
+    if args.name in STORES:
+        tables = [STORES[args.name](spark, args.output).table]
+    else:
+        tables = _stream_job(spark, args).tables()
+    for table in tables:
+        table.compact()
+    return "\n".join(folder for table in tables for folder in table.clear_replaced())
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame | str:
     """Run a named query over the stored tables, and show or save its result."""
     result = named_queries()[args.name](spark, args.data)
@@ -185,6 +245,7 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--group-by", nargs="+", default=(), help="keep the newest alert per value")
 
     sub = command(_analytics_report, "--alert-files", "--catalog-file", "--output", "--project")
+    sub.add_argument("--title", **_OPTIONS["--title"])
     sub.add_argument("--csv", action=BooleanOptionalAction, default=False)
     sub.add_argument("--keep-revoked", action="store_true", help="match revoked techniques too")
     sub.add_argument("--scale-gradient", action="store_true", help="shade techniques by score")
@@ -192,6 +253,21 @@ def build_parser() -> ArgumentParser:
 
     sub = command(_watchlist_report, "--alert-files", "--answers", "--output", "--project")
     sub.add_argument("--csv", action=BooleanOptionalAction, default=True)
+    sub.add_argument("--title", help="name of the layer in the viewer; default the project")
+
+    command(_export_indicators, "--alert-files", "--output", "--project")
+    command(_export_reports, "--answers", "--output", "--project")
+
+    sub = command(_backfill_layers, "--data", "--output", "--project", "--days", "--title")
+    for end in ("first", "last"):
+        sub.add_argument(f"--{end}", required=True, **moment | {"help": f"time of the {end} run"})
+
+    sub = command(_retain_alerts)
+    sub.add_argument("--store", required=True, help="folder of the table of current versions")
+    sub.add_argument("--archive", required=True, help="folder of the table of all other versions")
+    sub.add_argument("--load", action="append", default=[], help="Parquet alerts to add first")
+    sub.add_argument("--keep-days", type=int, default=KEPT_DAYS)
+    sub.add_argument("--as-of", **moment)
 
     sub = command(_org_coverage, "--data", "--output", "--days")
     sub.add_argument("--as-of", required=True, **moment)
@@ -208,8 +284,12 @@ def build_parser() -> ArgumentParser:
     sub = command(_stream, "--data", "--output")
     sub.add_argument("name", choices=STREAMS)
     sub.add_argument("--source", help="where new files arrive; default the stored table")
+    sub.add_argument("--answers", help="where report answers arrive; default the stored table")
     sub.add_argument("--every", help='interval between batches, such as "5 minutes"')
 
+    sub = command(_compact, "--data", "--output")
+    sub.add_argument("name", choices=[*STORES, *STREAMS])
+
     sub = command(_query, "--data")
     sub.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     sub.add_argument("--output", help="new folder for the whole result, as Parquet")

@@ -44,6 +44,11 @@ def test_from_search_to_both_reports(run):
         ("load-scores --load DATA/alerts.parquet", "scores/manifests"),
         ("stream score-layer", "layers/live_score_00000000.json"),
         ("stream export-facts", "facts/manifests"),
+        ("stream report-resolution", "lookups/manifests"),
+        (
+            "backfill-layers --project p --first 2024-02-05 --last 2024-02-12 --title score S",
+            "20240212-000000_p_score.json",
+        ),
         ("query layer_score", "_SUCCESS"),
     ],
 )
@@ -52,6 +57,21 @@ def test_command_writes_its_output(run, tmp_path, line, written):
     assert (tmp_path / "new" / written).exists()
 
 
+def test_open_exports_and_retention(run):
+    indicators = run("export-indicators --alert-files DATA/alert_exports.parquet --output OUT --project p")
+    reports = run("export-reports --answers DATA/report_responses.parquet --output OUT --project p")
+    assert Path(indicators).is_dir() and Path(reports).is_dir()
+    tiers = run("retain-alerts --store OUT/s --archive OUT/a --load DATA/alerts.parquet")
+    assert "expired" in tiers and "superseded" in tiers
+
+
+def test_compacting_a_store_leaves_one_folder(run, tmp_path):
+    run("merge-exports --alert-files DATA/alert_exports.parquet --data DATA --output OUT")
+    assert len(list(tmp_path.glob("alerts/data/*"))) == 2
+    assert run("compact alert-store --data DATA --output OUT") == ""
+    assert len(list(tmp_path.glob("alerts/data/*"))) == 1
+
+
 def test_every_query_is_documented():
     guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
     assert set(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == set(named_queries())
