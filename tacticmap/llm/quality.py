@@ -27,7 +27,8 @@ N_FEATURES = 1 << 18
 MAX_TRAINING_DOCS = 10_000
 MAX_TRAINING_BYTES = 48 << 20
 
-_EPOCHS = 10
+_UPDATES = 100_000
+_MAX_EPOCHS = 100
 _LEARNING_RATE = 1.0
 
 
@@ -129,11 +130,15 @@ def _sample(texts: DataFrame, max_docs: int, max_bytes: int, max_bytes_each: int
 
 
 def _train(examples: list, n_features: int) -> np.ndarray:
-    """Logistic regression on soft labels, by stochastic gradient descent in a fixed order."""
+    """Logistic regression on soft labels, by stochastic gradient descent in a fixed order.
+
+    A small sample is passed over more often, so that its few bad texts are learnt as well.
+    """
     examples.sort(key=lambda example: [part.tobytes() for part in example[0]])
     weights, shuffle = np.zeros(n_features), np.random.default_rng(0).permutation
-    for epoch in range(_EPOCHS):
-        rate = _LEARNING_RATE * (1 - epoch / _EPOCHS)
+    n_epochs = min(_MAX_EPOCHS, _UPDATES // max(len(examples), 1) + 1)
+    for epoch in range(n_epochs):
+        rate = _LEARNING_RATE * (1 - epoch / n_epochs)
         for index in shuffle(len(examples)):
             (indices, values), label = examples[index]
             weights[indices] += rate * (label - sigmoid(weights[indices] @ values)) * values

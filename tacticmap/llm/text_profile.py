@@ -61,6 +61,7 @@ class TextProfile:
     def signals(self) -> Signals:
         """The measures that labellers vote on. ``variety`` is the type-token ratio on a log scale."""
         total = max(self.n_words, 1)
+        pairs = np.sort(np.fromiter(map(hash, pairwise(self._sequence)), np.int64))
 
         def shaped_like(pattern) -> float:
             return sum(count for shape, count in self._shapes.items() if pattern(shape)) / total
@@ -76,7 +77,7 @@ class TextProfile:
             stop_words=sum(self._words.get(word, 0) for word in STOP_WORDS) / total,
             top_word=max(self._words.values(), default=0) / total,
             stutter=self._n_stutters / total,
-            repeated_pairs=(total - 1 - len(set(pairwise(self._sequence)))) / total,
+            repeated_pairs=np.count_nonzero(pairs[1:] == pairs[:-1]) / total,
         )
 
     def features(self, n_features: int) -> tuple[np.ndarray, np.ndarray]:
