@@ -1,7 +1,6 @@
 """Line deduplication against levelled sorted runs of line hashes, in DataFrame functions only."""
 
 from collections.abc import Iterator
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from tacticmap.llm.cluster import stage
 from tacticmap.llm.columns import as_long, boxed, lower_ascii, text_or_empty, unboxed
 from tacticmap.llm.sorted_runs import RUNS_PER_LEVEL, SortedRuns
+from tacticmap.operators.joins import prefilter
 
 MIN_KEY_CHARS = 20
 MIN_DOCUMENTS = 3
@@ -24,6 +24,7 @@ def drop_common_lines(
     *,
     n_batches: int = N_BATCHES,
     runs_per_level: int = RUNS_PER_LEVEL,
+    index_folder: str | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -35,6 +36,9 @@ def drop_common_lines(
     a key belongs to the batch that adds it; the number of batches does not change the result. Adds
     ``n_lines``, ``n_dropped`` and ``kept_text``.
 
+    With ``index_folder`` the runs are kept there for later loads. A key then stays with the document
+    that an earlier load gave it to, which counts as one more holder. Repeating a load is harmless.
+
     A null or empty text is one empty line, and a text of any length is read whole. Rows that share
     an id count as one document, so repeated rows get equal results. A row with a null id is not
     counted and loses nothing. Other columns pass through, unless an added column replaces them.
@@ -42,12 +46,12 @@ def drop_common_lines(
     text = text_or_empty(text_column)
     rows = boxed(docs, id=as_long(id_column), content=F.xxhash64(text), text=text)
     lines = stage(_hashed_lines(rows.where("id IS NOT NULL"), min_chars))
-    with SortedRuns(docs.sparkSession, runs_per_level) as runs:
-        added = [
-            runs.admit(batch.groupBy("hash").agg(F.max("id").alias("id")))
-            for batch in _descending_batches(lines, n_batches)
-        ]
-    repeats = stage(lines.join(reduce(DataFrame.union, added), ["hash", "id"], "left_anti"))
+    with SortedRuns(docs.sparkSession, index_folder, runs_per_level) as index:
+        is_first_load = not index.runs
+        for batch in _descending_batches(lines, n_batches):
+            index.admit(batch.groupBy("hash").agg(F.max("id").alias("id")))
+        owners = index.entries() if is_first_load else prefilter(index.entries(), lines, ["hash"])
+    repeats = stage(lines.join(owners, ["hash", "id"], "left_anti"))
     holders = repeats.select("hash", "id").distinct().groupBy("hash").count()
     common = stage(holders.where(F.col("count") + 1 >= min_documents).select("hash"))
     dropped = stage(

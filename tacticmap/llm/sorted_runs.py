@@ -1,12 +1,14 @@
 """A growing set of hashes, kept as levelled sorted runs in bucketed Parquet tables."""
 
-from collections import defaultdict
+import json
 from functools import reduce
-from typing import Self
+from itertools import count
+from typing import NamedTuple, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tacticmap.filesystem import FileSystem
 from tacticmap.llm.cluster import STEP_SETTINGS, shuffle_partitions
 from tacticmap.session import temporary_settings
 from tacticmap.workspace import working_path
@@ -17,63 +19,120 @@ RUNS_PER_LEVEL = 2
 _MERGE_SETTINGS = {**STEP_SETTINGS, "spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 
+class Run(NamedTuple):
+    """The hashes that the batches ``first`` to ``last`` added, after ``level`` compactions."""
+
+    name: str
+    level: int
+    first: int
+    last: int
+    n_buckets: int
+    columns: str
+
+
 class SortedRuns:
-    """The values of ``hash`` seen so far. Use it in a ``with`` block.
+    """Rows with distinct values of ``hash``. Use it in a ``with`` block, one writer at a time.
 
     All runs have the same buckets and are sorted within them. So a batch is shuffled and sorted
     once and then merged against every run, which is only scanned. A level that has gathered
     ``runs_per_level`` runs is compacted into one run of the next, which keeps the number of runs,
     and of times that a hash is rewritten, logarithmic in the number of batches.
+
+    The runs last as long as the application, or in a ``folder`` for good.
     """
 
-    def __init__(self, spark: SparkSession, runs_per_level: int = RUNS_PER_LEVEL):
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, runs_per_level: int = RUNS_PER_LEVEL
+    ):
         if runs_per_level < 2:
             raise ValueError("a compaction needs at least two runs")
         self._spark = spark
+        self._folder = folder or working_path(spark)
+        self._files = FileSystem(spark, self._folder)
         self._runs_per_level = runs_per_level
-        self._n_buckets = shuffle_partitions(spark)
-        self.levels: dict[int, list[str]] = defaultdict(list)
+        self._tables = {run: self._declare(run) for run in self._stored_runs()}
+        self._n_buckets = self.runs[0].n_buckets if self.runs else shuffle_partitions(spark)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
-        for level in list(self.levels):
-            self._forget(level)
+        for run in self.runs:
+            self._forget(run)
+
+    @property
+    def runs(self) -> list[Run]:
+        return list(self._tables)
+
+    def entries(self) -> DataFrame:
+        """The rows of all runs. They can be read until the next batch is admitted."""
+        return self._spark.read.schema(self.runs[0].columns).parquet(*map(self._path, self.runs))
 
     def unseen(self, batch: DataFrame) -> DataFrame:
         """The rows of ``batch`` whose ``hash`` is in no run."""
         rows = batch.repartition(self._n_buckets, "hash")
-        for tables in self.levels.values():
-            for table in tables:
-                rows = rows.join(self._hashes(table).hint("merge"), "hash", "left_anti")
+        for table in self._tables.values():
+            run = self._spark.table(table).select("hash")
+            rows = rows.join(run.hint("merge"), "hash", "left_anti")
         return rows
 
-    def admit(self, batch: DataFrame) -> DataFrame:
-        """Add the unseen rows of ``batch``, which has one row per ``hash``, and return them."""
+    def admit(self, batch: DataFrame) -> None:
+        """Add the unseen rows of ``batch``, which has one row per ``hash``, as a new run."""
         self._compact()
-        return self._add_run(self.unseen(batch), 0)
+        number = max((run.last for run in self.runs), default=-1) + 1
+        self._add_run(self.unseen(batch), 0, number, number)
 
     def _compact(self) -> None:
-        level = 0
-        while len(self.levels[level]) >= self._runs_per_level:
-            merged = reduce(DataFrame.union, map(self._hashes, self.levels[level]))
-            self._add_run(merged.repartition(self._n_buckets, "hash"), level + 1)
-            self._forget(level)
-            level += 1
-
-    def _add_run(self, rows: DataFrame, level: int) -> DataFrame:
-        table, path = f"tacticmap_run_{uuid4().hex}", working_path(self._spark)
+        for level in count():
+            full = [run for run in self.runs if run.level == level]
+            if len(full) < self._runs_per_level:
+                return
+            merged = reduce(DataFrame.union, (self._spark.table(self._tables[run]) for run in full))
+            first, last = min(run.first for run in full), max(run.last for run in full)
+            self._add_run(merged.repartition(self._n_buckets, "hash"), level + 1, first, last)
+            for run in full:
+                self._forget(run)
+                self._files.remove_if_own(f"{self._folder}/{run.name}")
+
+    def _add_run(self, rows: DataFrame, level: int, first: int, last: int) -> None:
+        """Write a run. It exists once its description does, so a stop leaves the others intact."""
+        folder, table = self._files.new_folder(self._folder, "run"), _table_name()
+        name = folder.rpartition("/")[2]
+        run = Run(name, level, first, last, self._n_buckets, rows.schema.toDDL())
         with temporary_settings(self._spark, _MERGE_SETTINGS):
-            writer = rows.write.bucketBy(self._n_buckets, "hash").sortBy("hash")
-            writer.saveAsTable(table, format="parquet", path=path)
-        self.levels[level].append(table)
-        return self._spark.read.schema(rows.schema).parquet(path)
-
-    def _hashes(self, table: str) -> DataFrame:
-        return self._spark.table(table).select("hash")
-
-    def _forget(self, level: int) -> None:
-        """Take a level's tables out of the catalog. Their files stay for those who read them."""
-        for table in self.levels.pop(level):
-            self._spark.sql(f"DROP TABLE {table}")
+            writer = rows.write.bucketBy(run.n_buckets, "hash").sortBy("hash")
+            writer.saveAsTable(table, format="parquet", path=self._path(run))
+        self._tables[run] = table
+        self._files.write_text(f"{folder}/draft.json", json.dumps(run._asdict()))
+        self._files.publish(f"{folder}/draft.json", f"{folder}/run.json")
+
+    def _stored_runs(self) -> list[Run]:
+        """The finished runs in the folder that no compaction has replaced."""
+        listed = self._files.entries(self._folder) if self._files.exists(self._folder) else []
+        paths = filter(self._files.exists, (f"{self._folder}/{e.name}/run.json" for e in listed))
+        found = [Run(**json.loads(self._files.read_text(path))) for path in paths]
+        return [
+            run
+            for run in found
+            if not any(o.level > run.level and o.first <= run.first <= o.last for o in found)
+        ]
+
+    def _declare(self, run: Run) -> str:
+        table = _table_name()
+        location = self._path(run).replace("\\", "\\\\").replace("'", "\\'")
+        self._spark.sql(
+            f"CREATE TABLE {table} ({run.columns}) USING parquet LOCATION '{location}'"
+            f" CLUSTERED BY (hash) SORTED BY (hash) INTO {run.n_buckets} BUCKETS"
+        )
+        return table
+
+    def _forget(self, run: Run) -> None:
+        """Take a run's table, which only told Spark its layout, out of the catalog."""
+        self._spark.sql(f"DROP TABLE {self._tables.pop(run)}")
+
+    def _path(self, run: Run) -> str:
+        return f"{self._files.resolve(f'{self._folder}/{run.name}')}/rows"
+
+
+def _table_name() -> str:
+    return f"tacticmap_run_{uuid4().hex}"

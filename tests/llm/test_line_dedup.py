@@ -52,19 +52,34 @@ def test_an_empty_table_stays_empty(spark):
     assert drop_common_lines(documents(spark, [])).collect() == []
 
 
-def test_runs_admit_each_hash_once_and_are_compacted_by_level(spark):
+def test_runs_admit_each_hash_once_are_compacted_by_level_and_can_be_reopened(spark, tmp_path):
     def batch(start):
-        return spark.range(start, start + 15).toDF("hash")
-
-    with SortedRuns(spark) as runs:
-        added = [runs.admit(batch(start)) for start in range(0, 60, 10)]
-        assert {level: len(tables) for level, tables in runs.levels.items() if tables} == {0: 2, 2: 1}
-        plan = plan_of(runs.unseen(batch(0)))
+        return spark.range(start, start + 15).selectExpr("id AS hash", f"{start} AS added_by")
+
+    for starts in ((0, 10, 20), (30, 40, 50)):
+        with SortedRuns(spark, f"{tmp_path}/it's") as index:
+            for start in starts:
+                index.admit(batch(start))
+    with SortedRuns(spark, f"{tmp_path}/it's") as index:
+        assert sorted(run[1:4] for run in index.runs) == [(0, 4, 4), (0, 5, 5), (2, 0, 3)]
+        assert dict(index.entries().collect()) == {n: max(n - 5, 0) // 10 * 10 for n in range(65)}
+        assert index.unseen(batch(60)).count() == 10
+        plan = plan_of(index.unseen(batch(0)))
         assert (plan.count("SortMergeJoin"), plan.count("Exchange")) == (3, 1)
-    assert [rows.count() for rows in added] == [15, 10, 10, 10, 10, 10]
     assert not [table for table in spark.catalog.listTables() if "_run_" in table.name]
 
 
+def test_a_later_load_loses_the_lines_of_an_earlier_one(spark, unkind_spark, tmp_path):
+    def load(session, *docs):
+        table, options = documents(session, docs), {"n_batches": 1, "index_folder": str(tmp_path)}
+        rows = drop_common_lines(table, 1, 2, **options).orderBy("doc_id").collect()
+        return [row.kept_text for row in rows]
+
+    assert load(spark, (1, "old\nshared")) == ["old\nshared"]
+    second = [(2, "shared\nnew"), (3, "new\nown")]
+    assert load(unkind_spark, *second) == load(spark, *second) == ["", "new\nown"]
+
+
 def test_the_query_matches_brute_force_without_python(
     spark, sample_dir, sample_documents, python_steps
 ):
