@@ -8,14 +8,14 @@ so after any number of slots every source is less than one block from its target
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tacticmap.llm.cluster import stage
-from tacticmap.llm.columns import boxed, unboxed
+from tacticmap.llm.columns import as_long, boxed, unboxed
 from tacticmap.llm.queues import Queues, Shares, shares_by_size, with_queue_offset
 
-BLOCK_ROWS = 4
+BLOCK_SIZE = 4
 MAX_SOURCE_FRACTION = 0.1
 DRY_TOLERANCE = 0.01
 MAX_PERIOD = 20_000
@@ -37,46 +37,53 @@ _ONE_PERIOD = f"""
 
 
 def capped_shares(
-    docs: DataFrame, max_fraction: float = MAX_SOURCE_FRACTION, source_column: str = "source"
+    docs: DataFrame,
+    max_fraction: float = MAX_SOURCE_FRACTION,
+    *,
+    source_column: str = "source",
+    size_column: str | None = None,
 ) -> Shares:
-    """Target weights by number of rows, where no source counts as over ``max_fraction`` of all.
+    """Target weights by rows, or by size, where no source counts as over ``max_fraction`` of all.
 
     The smaller sources then run out together, and only the dominant ones are cut.
     """
-    return shares_by_size(docs, F.col(source_column), F.lit(1), max_fraction)
+    return shares_by_size(docs, F.col(source_column), _size(size_column), max_fraction)
 
 
 def mix_sources(
     docs: DataFrame,
     shares: Shares,
-    block_rows: int = BLOCK_ROWS,
+    block_size: int = BLOCK_SIZE,
     *,
     dry_tolerance: float = DRY_TOLERANCE,
     seed: int = 0,
     source_column: str = "source",
+    size_column: str | None = None,
     key_columns: Sequence[str] = ("doc_id", "text"),
 ) -> DataFrame:
-    """Interleave blocks of ``block_rows`` rows so that the sources follow ``shares`` all along.
-
-    Each source is shuffled by a hash of ``seed`` and ``key_columns`` and cut into blocks. Adds
-    ``target_weight``, ``block`` (within the source), its ``release`` and ``deadline``, its ``slot``,
-    ``position`` (the order to read rows in) and ``in_mix``. Nothing is repeated, so the weights hold
-    until sources run dry: ``in_mix`` is false from the slot at which over ``dry_tolerance`` of the
-    weight has. Rows of a source without a share are not in the mix and have no slot.
-
-    Null and unlisted sources form the queue ``None``. Texts are only hashed, so null, empty and long
-    ones count as one row each, as do repeated rows, which stand side by side. Equal deadlines go to
-    the source that sorts first. Other columns pass through, unless an added column replaces them.
+    """Interleave blocks of ``block_size`` rows so that the sources follow ``shares`` all along.
+
+    Each source is shuffled by a hash of ``seed`` and ``key_columns`` and cut into blocks. With a
+    ``size_column``, such as a token count, blocks are measured in its units, and a row belongs to
+    the block it starts in. Adds ``target_weight``, ``block`` (within the source), its ``release``,
+    ``deadline`` and ``slot``, ``position`` (the order to read rows in) and ``in_mix``. Nothing is
+    repeated, so the weights hold until sources run dry: ``in_mix`` is false from the slot at which
+    over ``dry_tolerance`` of the weight has. A source without a share is not in the mix at all.
+
+    Null and unlisted sources form the queue ``None``. Texts are only hashed, so null, empty and
+    long ones count as one row each, as do repeated rows, which stand side by side. A size that is
+    null or below 1 counts as 1. Equal deadlines go to the source that sorts first. An empty table
+    stays empty. Other columns pass through, unless an added column replaces them.
     """
     queues = Queues(shares)
     period = int(queues.shares.sum())
-    if period > MAX_PERIOD or block_rows < 1:
+    if period > MAX_PERIOD or block_size < 1:
         raise ValueError(f"blocks need a row, and shares may add up to {MAX_PERIOD} at most")
     rows = boxed(
         docs,
         queue=queues.number(F.col(source_column).cast("string")),
         ticket=F.xxhash64(F.lit(seed), *key_columns),
-        size=F.lit(1),
+        size=_size(size_column),
     )
     timetable = F.broadcast(stage(_timetable(docs.sparkSession, queues)))
 
@@ -91,7 +98,7 @@ def mix_sources(
 
     counts = rows.select("queue", "size").union(timetable.selectExpr("queue", "0 AS size"))
     first_missing = counts.groupBy("queue").agg(
-        F.expr(f"(sum(size) + {block_rows - 1}) div {block_rows} AS block")
+        F.expr(f"(sum(size) + {block_size - 1}) div {block_size} AS block")
     )
     dry = F.sum("share").over(Window.orderBy("slot"))
     horizon = (
@@ -100,7 +107,7 @@ def mix_sources(
         .agg(F.min(F.when(F.col("dry") > dry_tolerance * period, F.col("slot"))))
         .first()[0]
     )
-    blocks = with_queue_offset(rows).withColumn("block", F.expr(f"queue_offset div {block_rows}"))
+    blocks = with_queue_offset(rows).withColumn("block", F.expr(f"queue_offset div {block_size}"))
     in_mix = "slot IS NOT NULL" if horizon is None else f"(slot < {horizon}) IS TRUE"
     return unboxed(
         scheduled(blocks),
@@ -109,11 +116,15 @@ def mix_sources(
         release=F.expr(f"block * {period} div share"),
         deadline=F.expr(f"((block + 1) * {period} - 1) div share + 1"),
         slot=F.col("slot"),
-        position=F.expr(f"slot * {block_rows} + queue_offset % {block_rows}"),
+        position=F.expr(f"slot * {block_size} + queue_offset % {block_size}"),
         in_mix=F.expr(in_mix),
     )
 
 
+def _size(column: str | None) -> Column:
+    return F.greatest(as_long(column), F.lit(1)) if column else F.lit(1)
+
+
 def _timetable(spark: SparkSession, queues: Queues) -> DataFrame:
     """The ``first_slot`` of each ``turn`` of each ``queue``, by earliest deadline first.
 

@@ -52,6 +52,16 @@ def test_the_mix_ends_when_a_source_runs_dry(spark):
     assert mix_sources(docs, {"a": 1, "b": 1}, 1, dry_tolerance=1).where("in_mix").count() == 110
 
 
+def test_weights_can_be_measured_in_a_size_column(spark):
+    docs = corpus(spark, {"long": 60, "short": 600}).selectExpr(
+        "*", "if(source = 'long', 10, NULL) AS n_tokens"
+    )
+    shares = capped_shares(docs, 1.0, size_column="n_tokens")
+    assert shares == {"long": 500, "short": 500}
+    start = mix_sources(docs, shares, 20, size_column="n_tokens").where("slot < 10").collect()
+    assert Counter(row.source for row in start) == {"long": 10, "short": 100}
+
+
 def test_capped_shares_cut_only_the_dominant_source_and_pool_tiny_ones(spark):
     sizes = {"hot": 1198, "tiny": 1, None: 1} | {f"s{n}": 100 for n in range(8)}
     docs = corpus(spark, sizes)
