@@ -29,6 +29,8 @@ BLOCK_QUERIES = 2048
 # Below this length, no product of two integer vectors overflows a bigint.
 MAX_INTEGER_NORM = 3e9
 
+_TILE = ("shard", "block")
+_WAVE_GROWTH = 8
 _FOCUS_COORDINATES = 4
 # Verifying scattered pairs costs about this many times as much as verifying a block of them.
 _SCATTER_COST = 16
@@ -55,8 +57,8 @@ def top_inner_products(
     """For each query, the ``k`` vectors with another id and the greatest inner product.
 
     The vectors are sorted by length and cut into shards of ``shard_buckets`` buckets. A task
-    searches one shard for one block of queries. The longest vectors are searched first, and a query
-    then visits only the shards that are long enough to beat what it has.
+    searches one shard for one block of queries. Shards are searched from the longest down, in
+    growing waves, and a query visits only those that are long enough to beat what it has so far.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller id.
     Scores are exact bigints if both tables hold integers, and else doubles. A row takes no part if
@@ -82,35 +84,41 @@ def top_inner_products(
         "shard", F.expr(f"(rank - 1) div {bucket_rows * shard_buckets}")
     )
 
+    longest = broadcast_if_small(shards.groupBy("shard").agg(F.max("norm").alias("longest")))
+    best = asked.selectExpr("id AS query_id", "id AS vec_id", f"{number}(0) AS score").limit(0)
+    order = [F.desc("score"), "vec_id"]
+
     def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
         return search_shard(block, shard, k, bucket_rows)
 
-    def search(visits: DataFrame) -> DataFrame:
-        visited = visits.select("shard", "block").distinct()
-        tiles = shards.join(broadcast_if_small(visited), "shard")
-        return (
-            visits.select("shard", "block", "id", "vector", "threshold")
-            .groupBy("shard", "block")
-            .cogroup(tiles.select("shard", "block", "id", "vector").groupBy("shard", "block"))
-            .applyInArrow(search_tile, f"query_id bigint, vec_id bigint, score {number}")
+    first, n_shards = 0, longest.count()
+    while first < n_shards:
+        end = min(n_shards, max(1, _WAVE_GROWTH * first))
+        visits = (
+            _with_thresholds(asked, best, k)
+            .withColumn("shard", F.expr(f"explode(sequence({first}L, {end - 1}L))"))
+            .join(longest, "shard")
+            .where(f"norm * longest * {1 + _SLACK}D >= threshold")
         )
+        tiles = shards.join(broadcast_if_small(visits.select(*_TILE).distinct()), "shard")
+        found = (
+            visits.select(*_TILE, "id", "vector", "threshold")
+            .groupBy(*_TILE)
+            .cogroup(tiles.select(*_TILE, "id", "vector").groupBy(*_TILE))
+            .applyInArrow(search_tile, best.schema.toNullable())
+        )
+        best = stage(top_per_group(best.union(found), ["query_id"], order, k).select(*best.columns))
+        first = end
+    ranked = top_per_group(best, ["query_id"], order, k, "rank")
+    return ranked.select("query_id", "rank", "vec_id", "score")
+
 
-    first = stage(search(asked.selectExpr("*", "0L AS shard", "double('-inf') AS threshold")))
-    thresholds = first.groupBy(F.col("query_id").alias("id")).agg(
+def _with_thresholds(queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Add the ``threshold`` that a score must reach to enter a query's ``best``."""
+    last_scores = best.groupBy(F.col("query_id").alias("id")).agg(
         F.expr(f"if(count(*) = {k}, double(min(score)), NULL) AS threshold")
     )
-    longest = broadcast_if_small(shards.groupBy("shard").agg(F.max("norm").alias("longest")))
-    later = (
-        asked.join(thresholds, "id", "left")
-        .fillna({"threshold": float("-inf")})
-        .withColumn("shard", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(longest.count()))))
-        .join(longest, "shard")
-        .where(f"norm * longest * {1 + _SLACK}D >= threshold")
-    )
-    best = top_per_group(
-        first.union(search(later)), ["query_id"], [F.desc("score"), "vec_id"], k, "rank"
-    )
-    return best.select("query_id", "rank", "vec_id", "score")
+    return queries.join(last_scores, "id", "left").fillna({"threshold": float("-inf")})
 
 
 def search_shard(block: pa.Table, shard: pa.Table, k: int, bucket_rows: int) -> pa.Table:
