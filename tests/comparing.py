@@ -7,19 +7,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tacticmap.schemas import TABLES
-from tacticmap.sources.stored import table_path
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with the tables of a data folder as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 
