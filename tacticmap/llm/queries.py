@@ -1,9 +1,12 @@
 """The corpus operators as named queries: functions of a session and a data folder.
 
 Each applies one operator, with its production settings, to a whole table. Where the operator gives
-texts or tokens, the query gives their digests.
+texts or tokens, the query gives their digests. Where SQL can state a result, DuckDB's stands beside
+the query.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,14 +47,9 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixture_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents in sequences of 2,048 tokens that each mirror the corpus."""
-    return piece_digests(pack_documents(corpus_table(spark, data_dir)))
-
-
-def piece_digests(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
-    checksum = F.crc32("ids").alias("ids_crc32")
+    pieces = pack_documents(corpus_table(spark, data_dir)).withColumn("ids_crc32", F.crc32("ids"))
     return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source"
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"
     )
 
 
@@ -66,6 +64,22 @@ def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(quantized.where(f"vec_id % {QUERY_ID_DIVISOR} = 0"), quantized)
 
 
+EXACT_TOP_K_SQL = """
+WITH usable AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS vector
+    FROM embeddings WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+),
+scores AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
+    FROM usable AS q JOIN usable AS v ON v.vec_id != q.vec_id WHERE q.vec_id % 20 = 0
+)
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
+       vec_id, score
+FROM scores QUALIFY rank <= 20
+"""
+
+
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links at a cosine of 0.95 or more, its group, and whether it stays."""
     embeddings = corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
@@ -86,6 +100,35 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+SUBSTRING_DEDUP_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+places AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place,
+           len(words) AS n_words
+    FROM texts
+),
+windows AS (
+    SELECT *, if(place + 49 <= n_words, md5(string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)), NULL) AS run
+    FROM places
+),
+starts AS (
+    SELECT *, run IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY run) AS repeats
+    FROM windows
+),
+judged AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS gone
+    FROM starts
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM texts LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once the lines of three or more stay only in the last."""
     return drop_common_lines(corpus_table(spark, data_dir)).select(
@@ -93,12 +136,48 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LINE_DEDUP_SQL = rf"""
+WITH lines AS (
+    SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents)
+),
+keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        '{ascii_uppercase}', '{ascii_lowercase}') AS key
+    FROM lines
+),
+common AS (
+    SELECT key, max(doc_id) AS owner FROM keyed WHERE length(key) >= 20
+    GROUP BY key HAVING count(DISTINCT doc_id) >= 3
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (doc_id < owner) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place)
+                       FILTER ((doc_id < owner) IS NOT TRUE), '')) AS kept_sha256
+FROM keyed LEFT JOIN common USING (key) GROUP BY doc_id
+"""
+
+
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule and verdict for every page's URL; a page that no rule fits is allowed."""
     pages = corpus_table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, rule_table(spark, URL_RULES)).drop("url")
 
 
+URL_FILTER_SQL = f"""
+WITH addresses AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     '{ascii_uppercase}', '{ascii_lowercase}') AS host
+    FROM pages
+),
+rules (verdict, host, path) AS (VALUES {", ".join(str(tuple(rule)) for rule in URL_RULES)})
+SELECT page_id, a.host, a.path, r.host || r.path AS rule, coalesce(verdict, 'allow') AS verdict
+FROM addresses AS a
+LEFT JOIN rules AS r ON suffix('.' || a.host, '.' || r.host) AND prefix(a.path, r.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur twice."""
     return remove_repeated_bytes(corpus_table(spark, data_dir)).select(
