@@ -1,6 +1,7 @@
 """What the operators need from the cluster: durable steps, and this package on the executors."""
 
 import io
+from collections.abc import Callable
 from pathlib import Path
 from weakref import WeakSet
 from zipfile import ZipFile
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tacticmap.filesystem import FileSystem, parent_of
 from tacticmap.session import temporary_settings
-from tacticmap.workspace import materialize, working_path
+from tacticmap.workspace import materialize, materialize_result, working_path
 
 # Once a step is on shared storage its shuffle files are of no use, even to recover from a loss.
 STEP_SETTINGS = {
@@ -27,6 +28,12 @@ def stage(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def stage_result(build: Callable[..., DataFrame], rows: DataFrame, *arguments) -> DataFrame:
+    """``stage`` what ``build`` makes of its arguments, and free the tables it staged on the way."""
+    with temporary_settings(rows.sparkSession, STEP_SETTINGS):
+        return materialize_result(lambda: build(rows, *arguments))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacticmap.llm.arrays import lists_of, numpy_lists, python_values
-from tacticmap.llm.cluster import ship_package, stage
+from tacticmap.llm.cluster import ship_package, stage, stage_result
 from tacticmap.llm.columns import boxed, unboxed, utf8
 from tacticmap.llm.phrases import Phrasing, slice_hashes
 from tacticmap.llm.spans import SPANS_TYPE, merge_spans, outside, positions_in, spans_column
@@ -58,13 +58,7 @@ def remove_repeated_bytes(
     rows = boxed(docs, key=key, text=text)
     texts = rows.select("key", "text").where(F.length("text") >= length)
 
-    parsed = stage(_parse(texts, phrasing))
-    runs = stage(_repeated_runs(parsed, phrasing))
-    found = stage(
-        parsed.join(_compare_suffixes(runs, phrasing), "doc", "left")
-        .selectExpr("key", "doc", "sure", "concat(bare, coalesce(doubtful, array())) AS doubtful")
-        .where("size(sure) > 0 OR size(doubtful) > 0")
-    )
+    found = stage_result(_search, texts, phrasing)
     settled = stage(found.join(_unique_windows(texts, found, length), "doc", "left"))
 
     @F.arrow_udf(f"removed_spans {SPANS_TYPE}, kept_bytes binary")
@@ -84,11 +78,22 @@ def remove_repeated_bytes(
     return unboxed(result, "n_bytes", "n_removed", "removed_spans", "kept_bytes")
 
 
-def _parse(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
-    """Per document: ``key``, a number ``doc``, ``symbols``, ``edges`` and its ``bare`` windows.
+def _search(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
+    """The ``key`` and ``doc`` of each document with ``sure`` or ``doubtful`` repeated windows.
 
     Here and below, a set of windows is a flat list of the starts and ends of spans of first bytes.
     """
+    parsed = stage(_parse(texts, phrasing))
+    runs = stage(_repeated_runs(parsed, phrasing))
+    return (
+        parsed.join(_compare_suffixes(runs, phrasing), "doc", "left")
+        .selectExpr("key", "doc", "sure", "concat(bare, coalesce(doubtful, array())) AS doubtful")
+        .where("size(sure) > 0 OR size(doubtful) > 0")
+    )
+
+
+def _parse(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
+    """Per document: ``key``, a number ``doc``, ``symbols``, ``edges`` and its ``bare`` windows."""
 
     @F.arrow_udf("symbols array<bigint>, edges array<int>, bare array<int>")
     def parse(texts: pa.Array) -> pa.Array:
@@ -168,7 +173,7 @@ def _compare_suffixes(runs: DataFrame, phrasing: Phrasing) -> DataFrame:
     A suffix answers for the windows whose first whole phrase is its own first.
     """
     symbols = runs.selectExpr("run", "posexplode(symbols) AS (pos, symbol)")
-    suffixes = suffix_array(symbols, phrasing.depth)
+    suffixes = stage_result(suffix_array, symbols, phrasing.depth)
     matches = adjacent_prefixes(symbols, suffixes, phrasing.depth)
     shift = phrasing.overlap - phrasing.length
     # Windows from ``low`` to ``high`` start in the phrase before the suffix. Those below ``inside``
