@@ -3,13 +3,15 @@
 import io
 from collections.abc import Callable
 from pathlib import Path
+from threading import Lock
+from uuid import uuid4
 from weakref import WeakSet
 from zipfile import ZipFile
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from tacticmap.filesystem import FileSystem, parent_of
+from tacticmap.filesystem import FileSystem
 from tacticmap.session import temporary_settings
 from tacticmap.workspace import materialize, materialize_result, working_path
 
@@ -20,6 +22,7 @@ STEP_SETTINGS = {
 }
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -41,16 +44,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def ship_package(spark: SparkSession) -> None:
     """Let Python workers import this library where it is not installed, once per application."""
-    if spark.sparkContext in _supplied:
-        return
     package = Path(__file__).resolve().parents[1]
-    # A package that was itself imported from an archive has been shipped by the caller.
-    if package.is_dir():
+    with _supplying:
+        # A package that was itself imported from an archive has been shipped by the caller.
+        if spark.sparkContext in _supplied or not package.is_dir():
+            return
         content = io.BytesIO()
         with ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in package.rglob("*.py"):
                 archive.write(module, module.relative_to(package.parent))
-        path = f"{parent_of(working_path(spark))}/{package.name}.zip"
+        path = f"{working_path(spark)}/{package.name}-{uuid4().hex}.zip"
         FileSystem(spark, path).write_bytes(path, content.getvalue())
         spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
+        _supplied.add(spark.sparkContext)
