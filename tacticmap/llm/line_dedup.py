@@ -36,8 +36,9 @@ def drop_common_lines(
     a key belongs to the batch that adds it; the number of batches does not change the result. Adds
     ``n_lines``, ``n_dropped`` and ``kept_text``.
 
-    With ``index_folder`` the runs are kept there for later loads. A key then stays with the document
-    that an earlier load gave it to, which counts as one more holder. Repeating a load is harmless.
+    With ``index_folder`` the runs are kept there for later loads. A key then stays with the
+    document that an earlier load gave it to, which counts as one more holder. Repeating a load is
+    harmless.
 
     A null or empty text is one empty line, and a text of any length is read whole. Rows that share
     an id count as one document, so repeated rows get equal results. A row with a null id is not

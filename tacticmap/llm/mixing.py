@@ -2,8 +2,8 @@
 
 Baruah et al., "Proportionate Progress: A Notion of Fairness in Resource Allocation" (1996): block
 ``b`` of a source with weight ``w`` is released at slot ``floor(b / w)`` and due before slot
-``ceil((b + 1) / w)``. Giving each slot to the released block that is due first meets every deadline,
-so after any number of slots every source is less than one block from its target.
+``ceil((b + 1) / w)``. Giving each slot to the released block that is due first meets every
+deadline, so after any number of slots every source is less than one block from its target.
 """
 
 from collections.abc import Sequence

@@ -113,9 +113,9 @@ def _cut_pieces(
     batches: Iterator[pa.RecordBatch], service: DeficitRoundRobin
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        places = zip(*(batch[name].to_pylist() for name in ("queue", "queue_offset", "size")))
+        docs = zip(*map(python_values, batch.select(["queue", "queue_offset", "size", "ids"])))
         numbers, ids = [], []
-        for row, ((queue, first, size), packed) in enumerate(zip(places, python_values(batch["ids"]))):
+        for row, (queue, first, size, packed) in enumerate(docs):
             wide = np.frombuffer(packed, f"u{len(packed) // size}").astype("<u4").tobytes()
             start = 0
             for sequence, offset, length in service.turns(queue, first, first + size):

@@ -88,9 +88,8 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and its group of fingerprints chained by two bits or fewer."""
-    return simhash_classes(corpus_table(spark, data_dir)).select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return simhash_classes(corpus_table(spark, data_dir)).select("doc_id", digits, "component_id")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

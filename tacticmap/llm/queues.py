@@ -1,8 +1,8 @@
 """Source queues: what mixing and packing draw from.
 
 Target weights are whole numbers of shares per source, such as ``{"web": 6, "books": 3, None: 1}``.
-The key ``None`` stands for one common queue of null and unlisted sources, so that there is a bounded
-number of queues however many sources a corpus has.
+The key ``None`` stands for one common queue of null and unlisted sources, so that there is a
+bounded number of queues however many sources a corpus has.
 """
 
 from collections.abc import Mapping
@@ -62,7 +62,7 @@ def shares_by_size(
 
 
 def with_queue_offset(rows: DataFrame) -> DataFrame:
-    """Add ``queue_offset``: the total ``size`` of the rows of a ``queue`` with an earlier ``ticket``.
+    """Add ``queue_offset``: the total ``size`` in a row's ``queue`` before its ``ticket``.
 
     Tickets are hashes, so their leading bits cut even the largest queue into equal cells. Each cell
     is summed on its own and shifted by the cells before it. ``rows`` are read twice.

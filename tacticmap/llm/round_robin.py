@@ -1,10 +1,10 @@
 """Deficit round-robin over token queues, in a form that any task can enter at any window.
 
 A window is one round (Shreedhar and Varghese, "Efficient Fair Queuing Using Deficit Round Robin",
-1996). Every queue earns its quantum, its share of the window, and spends whole tokens of it. What it
-cannot spend is lent to the next queue, so that the window is full, and stays owed as its deficit.
-While no queue runs dry, the deficits after any number of rounds follow from one multiplication. That
-carries them across partitions without any partition waiting for another.
+1996). Every queue earns its quantum, its share of the window, and spends whole tokens of it. What
+it cannot spend is lent to the next queue, so that the window is full, and stays owed as its
+deficit. While no queue runs dry, the deficits after any number of rounds follow from one
+multiplication. That carries them across partitions without any partition waiting for another.
 """
 
 from bisect import bisect_right
@@ -14,7 +14,7 @@ import numpy as np
 
 
 class DeficitRoundRobin:
-    """The service of queues with ``totals`` tokens and whole ``shares``, in windows of a fixed size.
+    """The service of queues with ``totals`` tokens and whole ``shares``, in equal windows.
 
     The rounds fall into phases with constant quanta. A phase ends when a queue runs dry, and the
     others then divide its quantum; queues without a share go last. Only the last window is short.

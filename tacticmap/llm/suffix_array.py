@@ -23,7 +23,7 @@ _BLOCKS_PER_PARTITION = 16
 
 
 def suffix_array(symbols: DataFrame, depth: int) -> DataFrame:
-    """``run``, ``pos`` and ``rank`` (from 1, unique) of every suffix, by its first ``depth`` symbols.
+    """``run``, ``pos`` and ``rank`` (from 1, unique) of every suffix, sorted ``depth`` deep.
 
     Suffixes that agree that far come in any order, which ends the recursion after the logarithm of
     ``depth`` levels however long the repeats are.
@@ -132,7 +132,7 @@ def _merged(triples: DataFrame, sample_ranks: DataFrame, stride: int) -> DataFra
 
 
 def _by_place(rows: DataFrame, rank_terms: DataFrame, columns: list[str]) -> DataFrame:
-    """``columns`` of each place beside its summed ``rank``, in one shuffle that keeps runs whole."""
+    """``columns`` of each place beside its summed ``rank``, in one shuffle by run."""
     both = rows.select(*_PLACE, *columns).unionByName(rank_terms, allowMissingColumns=True)
     return (
         both.repartition("run")

@@ -18,7 +18,7 @@ STOP_WORDS = frozenset(
     el los las y en por con del se""".split()
 )
 
-# A word's shape has one "a" for a run of small or non-ASCII letters, "A" for capitals, "0" for digits.
+# In a word's shape, "a" is a run of small or non-ASCII letters, "A" of capitals and "0" of digits.
 _LETTERS = ascii_lowercase.encode() + bytes(range(128, 256))
 _SHAPES = bytes.maketrans(
     _LETTERS + (ascii_uppercase + digits).encode(), b"a" * len(_LETTERS) + b"A" * 26 + b"0" * 10
@@ -59,7 +59,7 @@ class TextProfile:
         self._n_stutters = sum(map(eq, words, words[1:]))
 
     def signals(self) -> Signals:
-        """The measures that labellers vote on. ``variety`` is the type-token ratio on a log scale."""
+        """What labellers vote on. ``variety`` is the type-token ratio on a log scale."""
         total = max(self.n_words, 1)
         pairs = np.sort(np.fromiter(map(hash, pairwise(self._sequence)), np.int64))
 

@@ -21,7 +21,7 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
 class Rule(NamedTuple):
-    """A ``verdict`` on the URLs of a ``host`` and its subdomains whose path starts with ``path``."""
+    """A ``verdict`` on the URLs under ``path`` at a ``host`` or any of its subdomains."""
 
     verdict: str
     host: str
@@ -77,7 +77,7 @@ def judge_urls(
         candidates.select("host", "path", _path_key("rule_host").alias("key")),
         listed.select(_path_key("host").alias("key"), precedence.alias("item")),
     )
-    winners = stage(under_paths.groupBy("host", "path").agg(F.max(F.array_max("stack")).alias("fit")))
+    winners = stage(under_paths.groupBy("host", "path").agg(F.expr("max(array_max(stack)) AS fit")))
     return unboxed(
         rows.join(winners, ["host", "path"], "left"),
         "host",
@@ -97,7 +97,7 @@ def _path_key(host: str) -> Column:
 
 
 def _sweep(points: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Give ``points`` the ``stack`` of each ``item`` whose ``key`` starts their own, shortest first.
+    """Give ``points`` the ``stack`` of each ``item`` whose ``key`` is a prefix of their own.
 
     A prefix opens at its key and closes at its key followed by a byte that UTF-8 never uses. Its
     ``level`` in the stack is the number of prefixes open around it, so the stack at a point is the

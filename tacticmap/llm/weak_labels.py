@@ -84,8 +84,9 @@ class LabelModel:
 def fit_label_model(voted: DataFrame, n_labellers: int) -> LabelModel:
     """Estimate the model from the column ``votes`` of all documents, by expectation-maximisation.
 
-    Documents with the same votes have the same posterior. So Spark counts the patterns once, and the
-    iterations run on these counts. A few imagined votes keep a rarely heard labeller from certainty.
+    Documents with the same votes have the same posterior. So Spark counts the patterns once, and
+    the iterations run on these counts. A few imagined votes keep a rarely heard labeller from
+    certainty.
     """
     counted = sorted(voted.groupBy("votes").count().collect())
     votes = np.array([row["votes"] for row in counted]).reshape(-1, n_labellers)
@@ -94,10 +95,13 @@ def fit_label_model(voted: DataFrame, n_labellers: int) -> LabelModel:
     for _ in range(_MAX_ITERATIONS):
         good = counts * model.posterior(votes)
         right = good @ (votes > 0) + (counts - good) @ (votes < 0)
-        accuracies = (right + _PRIOR_ACCURACY * _PRIOR_VOTES) / (counts @ abs(votes) + _PRIOR_VOTES)
+        accuracies = _smoothed(right, counts @ abs(votes))
         change = abs(accuracies - model.accuracies).max()
-        good_fraction = (good.sum() + _PRIOR_ACCURACY * _PRIOR_VOTES) / (counts.sum() + _PRIOR_VOTES)
-        model = LabelModel(good_fraction, accuracies)
+        model = LabelModel(_smoothed(good.sum(), counts.sum()), accuracies)
         if change < _TOLERANCE:
             break
     return model
+
+
+def _smoothed(part: np.ndarray | float, whole: np.ndarray | float) -> np.ndarray | float:
+    return (part + _PRIOR_ACCURACY * _PRIOR_VOTES) / (whole + _PRIOR_VOTES)

@@ -65,7 +65,7 @@ def remove_repeated_windows(
 
 
 def window_hashes(words: list[bytes], window: int) -> np.ndarray:
-    """The polynomial hash of every run of ``window`` words, rolled by differences of prefix sums."""
+    """The polynomial hash of every run of ``window`` words, rolled by way of prefix sums."""
     n_windows = len(words) - window + 1
     if n_windows < 1:
         return np.empty(0, np.int64)

@@ -8,7 +8,7 @@ from tacticmap.llm.queries import corpus_table
 @pytest.fixture(scope="session")
 def sample_documents(spark, sample_dir):
     """The id and text of every document of the sample corpus."""
-    return [tuple(row) for row in corpus_table(spark, sample_dir).select("doc_id", "text").collect()]
+    return [(row.doc_id, row.text) for row in corpus_table(spark, sample_dir).collect()]
 
 
 @pytest.fixture

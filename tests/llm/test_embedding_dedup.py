@@ -27,7 +27,7 @@ def test_a_chain_is_one_component_and_odd_vectors_link_with_nothing(unkind_spark
 
     vectors = [(3, at(0)), (2, at(18, 50)), (4, at(36, 1e-9)), (5, at(55)), (6, [2.0]), (6, [2.0])]
     vectors += [(7, at(180)), (8, at(180)), (None, at(180))]
-    vectors += enumerate([None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [nan, 1.0], [inf, 0.0]], 10)
+    vectors += enumerate([None, [], *[[0.0, 0.0]] * 2, [1.0, None], [nan, 1.0], [inf, 0.0]], 10)
     table = with_clashing_columns(embeddings(unkind_spark, vectors), "kept", "n_links")
     rows = embedding_classes(table).collect()
     expected = [(2, 3, 2, True), (3, 2, 2, False), (4, 1, 2, False), *[(6, 2, 2, False)] * 2]

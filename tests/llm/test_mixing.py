@@ -46,7 +46,7 @@ def test_the_mix_ends_when_a_source_runs_dry(spark):
     docs = corpus(spark, {"a": 100, "b": 10, "unlisted": 5})
     rows = mix_sources(docs, {"a": 1, "b": 1}, 1).collect()
     assert Counter(row.source for row in rows if row.in_mix) == {"a": 11, "b": 10}
-    assert {(row.slot, row.target_weight) for row in rows if row.source == "unlisted"} == {(None, 0)}
+    assert {(r.slot, r.target_weight) for r in rows if r.source == "unlisted"} == {(None, 0)}
     assert len(rows) == 115
     assert mix_sources(docs, {"a": 1, "absent": 1}, 1).where("in_mix").count() == 1
     assert mix_sources(docs, {"a": 1, "b": 1}, 1, dry_tolerance=1).where("in_mix").count() == 110

@@ -121,13 +121,15 @@ def test_odd_rows_come_back_from_their_sequences(unkind_spark, tokenizer):
         )
     ]
     encoded = [(doc_id, ids_of(tokenizer, text)) for doc_id, text, _ in docs]
-    assert bag(found) == bag((i, len(ids), *token) for i, ids in encoded for token in enumerate(ids))
+    assert bag(found) == bag((i, len(ids), *pair) for i, ids in encoded for pair in enumerate(ids))
     lengths = sequence_lengths(bag(pieces, "sequence_id", "offset", "length"))
     assert lengths == [sequences[n].n_tokens for n in sorted(sequences)]
     assert set(lengths[:-1]) == {100}
 
 
-@pytest.mark.parametrize(("n_docs", "expected"), [(0, []), (3, [[1, 1, 1, 9, 9, 9]]), (4, [[1] * 4])])
+@pytest.mark.parametrize(
+    ("n_docs", "expected"), [(0, []), (3, [[1, 1, 1, 9, 9, 9]]), (4, [[1, 1, 1, 1]])]
+)
 def test_a_short_sequence_is_padded_unless_it_is_a_power_of_two(spark, n_docs, expected):
     pieces = pack_documents(documents(spark, [(n, "") for n in range(n_docs)]), sequence_tokens=6)
     assert [unpacked(row.ids) for row in assemble_sequences(pieces, 6, 9).collect()] == expected

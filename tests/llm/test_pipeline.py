@@ -34,7 +34,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, sample_dir):
 @pytest.mark.parametrize("name", [name for name, _ in STAGES])
 def test_odd_rows_and_clashing_columns_pass_each_stage(unkind_spark, name):
     docs = [(n, f"{words(30, n)}\n{FOOTER}", "ab"[n % 2]) for n in range(6)]
-    docs += [docs[0], (None, "no id", None), (7, None, None), (8, "", ""), (9, words(10**5, 9), "a")]
+    docs += [docs[0], (None, "no id", None), (7, None, None), (8, "", "")]
+    docs += [(9, words(100_000, 9), "a")]
     outputs = ("kept", "kept_text", "n_dropped", "fingerprint", "position", "in_mix")
     table = with_clashing_columns(documents(unkind_spark, docs), *outputs)
     result = dict(STAGES)[name](unkind_spark, table, "")

@@ -64,7 +64,8 @@ def test_odd_rows_score_by_their_text_alone(spark, unkind_spark, sample_dir, sam
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_table_without_text_keeps_nothing(spark, rows):
-    assert [row.kept for row in classify_quality(documents(spark, rows)).collect()] == [False] * len(rows)
+    classified = classify_quality(documents(spark, rows)).collect()
+    assert [row.kept for row in classified] == [False] * len(rows)
 
 
 def test_the_training_sample_is_bounded_in_texts_and_bytes(spark):

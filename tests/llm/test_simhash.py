@@ -60,7 +60,8 @@ def test_odd_rows_match_brute_force(unkind_spark):
     base, long_text = words(2000, 0), words(150_000, 1)
     docs = [(n, f"{base} {words(n, n)}") for n in range(5, 45)]
     docs += [(50, None), (51, ""), (52, " "), (None, None), (None, "only here"), (None, base)]
-    docs += [(53, "a b")] * 2 + [(54, "A  B"), (54, "other"), (55, long_text), (-1, long_text + " x")]
+    docs += [(53, "a b")] * 2 + [(54, "A  B"), (54, "other")]
+    docs += [(55, long_text), (-1, long_text + " x")]
     table = with_clashing_columns(documents(unkind_spark, docs), "fingerprint", "first_id")
     rows = simhash_classes(table).collect()
     expected = [(i, signed(own), name, i == name) for i, own, name in expected_classes(docs, 2)]

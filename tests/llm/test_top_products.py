@@ -63,7 +63,8 @@ def test_a_bucket_prunes_by_what_the_local_cosine_allows():
     def proposed(threshold):
         steps = bucket.candidates(vectors[:1], np.array([threshold]), 1000)
         by_coordinate, *by_length = (set(columns) for _, columns in steps)
-        assert by_coordinate.union(*by_length) >= set(np.flatnonzero(vectors @ units[0] >= threshold))
+        reaching = set(np.flatnonzero(vectors @ units[0] >= threshold))
+        assert by_coordinate.union(*by_length) >= reaching
         return len(by_coordinate), len(by_length)
 
     assert proposed(1.1) == (0, 0)

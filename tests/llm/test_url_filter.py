@@ -42,7 +42,7 @@ def test_the_longest_fitting_rule_decides(spark):
         None: ("", "", None, ALLOW),
     }
     rows = judge_urls(pages(spark, list(enumerate(expected))), rule_table(spark, URL_RULES))
-    assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in rows.collect()} == expected
+    assert {row.url: row[2:] for row in rows.collect()} == expected
 
 
 def test_nested_rules_and_odd_rows_match_brute_force(unkind_spark):
@@ -57,7 +57,8 @@ def test_nested_rules_and_odd_rows_match_brute_force(unkind_spark):
     rules = [Rule(draw.choice([ALLOW, BLOCK]), host(), path()) for _ in range(200)]
     rules += [Rule(ALLOW, "twice", ""), Rule(BLOCK, "twice", "")]
     urls = [(n, f"http://{host()}{path()}") for n in range(600)]
-    urls += [(None, "http://twice"), (1, ""), (2, "://"), (3, f"http://{'a.' * 5000}a{'/x' * 50_000}")]
+    urls += [(None, "http://twice"), (1, ""), (2, "://")]
+    urls += [(3, f"http://{'a.' * 5000}a{'/x' * 50_000}")]
     urls += urls[:1] * 200
     unusable = [Rule(None, "a", "/"), Rule(BLOCK, None, "/"), Rule(BLOCK, "TWICE", None)]
     listed = unkind_spark.createDataFrame(rules + unusable)
