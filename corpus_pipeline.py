@@ -19,7 +19,7 @@ from tacticmap.llm.simhash import simhash_classes
 
 
 def _guarded(docs: DataFrame, *names: str) -> DataFrame:
-    """The columns that an operator reads, beside a ``row`` of all, which its results cannot touch."""
+    """The columns that an operator reads, beside a ``row`` of all that it cannot overwrite."""
     return boxed(docs, **{name: F.col(name) for name in names})
 
 
@@ -32,10 +32,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave the lines of three or more documents only in the last, and bring ``n_chars`` up to date.
+    """Leave the lines of three or more documents only in the last, and update ``n_chars``.
 
-    Every row stays, even one that loses all its lines. A row that loses none is unchanged, as is one
-    with a null id or text. Repeated rows count as one document.
+    Every row stays, even one that loses all its lines. A row that loses none is unchanged, as is
+    one with a null id or text. Repeated rows count as one document.
     """
     shortened = F.col("row").withField("text", F.col("kept_text"))
     if kind := dict(docs.dtypes).get("n_chars"):
