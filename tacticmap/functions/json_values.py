@@ -60,10 +60,10 @@ def parse_document(text: str) -> Column:
 
 
 def parse_in_parts(text: str, shape: str) -> Column:
-    """The text column as the SQL type ``shape`` if it is one complete value of that type, else null.
+    """The text column as the SQL type ``shape`` if it is exactly one such value, else null.
 
-    A variant holds 128 MB at most. With a shape such as ``array<variant>`` that limits each element,
-    and not the document.
+    A variant holds 128 MB at most. With a shape such as ``array<variant>`` that limits each
+    element, and not the document.
     """
     wrapped = F.concat(F.lit('{"values": ['), text, F.lit(f', null], "{_END_MARK}": true}}'))
     schema = f"values array<{shape}>, `{_END_MARK}` boolean, flaw string"
@@ -97,7 +97,7 @@ def json_members(value: str) -> Column:
 
 
 def unknown_members(value: str, known: StructType) -> Column:
-    """What a variant object holds that ``known`` has no field for, as a list of ``key`` and ``value``.
+    """What a variant object holds that ``known`` lacks, as a list of ``key`` and ``value``.
 
     Members of known records and lists of records count too, under a key such as ``owner.region`` or
     ``threat_indicators.0.size``.

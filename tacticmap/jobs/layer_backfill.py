@@ -64,7 +64,7 @@ def backfill_layers(
 def _found_by_runs(alerts: DataFrame, runs: list[datetime], days: int) -> DataFrame:
     """What the search of each of consecutive ``runs`` finds, with its stamp as ``run``."""
     in_reach = filter_lookback(alerts, runs[-1], (runs[-1] - runs[0]).days + days)
-    tokens = F.expr("transform(threat_indicators.ttps, t -> struct(t AS ttps)) AS threat_indicators")
+    tokens = F.expr("transform(threat_indicators.ttps, t -> struct(t AS ttps)) threat_indicators")
     needed = ("type", "severity", "create_time", "device_name", "sensor_action", tokens)
     versions = versions_as_of(recent_versions(alerts, in_reach), runs[0], WEEK, len(runs), *needed)
     age = F.unix_micros(F.lit(runs)[F.col("number")]) - F.unix_micros("create_time")

@@ -94,7 +94,7 @@ def project_layer_facts(facts: DataFrame) -> DataFrame:
 
 
 def tally_facts(facts: DataFrame, *columns: str) -> DataFrame:
-    """The distinct values of ``columns``, each with ``n_alike``, the number of facts that have them.
+    """The distinct values of ``columns``, each with ``n_alike``, their number of facts.
 
     Charts and layers take this in place of the facts.
     """

@@ -18,7 +18,10 @@ _INSTANT = [*_DEVICE, "first_event_time"]
 
 
 def multi_tactic_escalations(
-    alerts: DataFrame, catalog: DataFrame, hours: int = CONTEXT_HOURS, min_tactics: int = MIN_TACTICS
+    alerts: DataFrame,
+    catalog: DataFrame,
+    hours: int = CONTEXT_HOURS,
+    min_tactics: int = MIN_TACTICS,
 ) -> DataFrame:
     """The current alerts whose device showed ``min_tactics`` tactics in the ``hours`` up to them.
 

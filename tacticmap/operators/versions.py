@@ -85,16 +85,12 @@ def versions_as_of(
     numbers, from 0, of the first and the last such moment.
     """
     step = every // timedelta(microseconds=1)
+    replaced = f"lead(from_time, 1, {n_times}) OVER (PARTITION BY id ORDER BY from_time)"
     since_first = F.unix_micros("last_update_time") - F.unix_micros(F.lit(as_utc(first)))
     return (
         alerts.select("id", since_first.alias("age"), F.struct(*columns).alias("_row"))
         .groupBy("id", F.expr(f"(greatest(age, 0) + {step - 1}) div {step} AS from_time"))
         .agg(F.expr("max_by(_row, age) AS _row"))
         .where(f"from_time < {n_times}")
-        .selectExpr(
-            "id",
-            "_row.*",
-            "from_time",
-            f"lead(from_time, 1, {n_times}) OVER (PARTITION BY id ORDER BY from_time) - 1 until_time",
-        )
+        .selectExpr("id", "_row.*", "from_time", f"{replaced} - 1 AS until_time")
     )

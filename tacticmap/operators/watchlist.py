@@ -128,7 +128,9 @@ def report_tags_at_alert_time(alerts: DataFrame, report_versions: DataFrame) ->
     return matched.selectExpr("id", "report_id", "version.response_id", "version.technique_ids")
 
 
-def resolve_reports(alerts: DataFrame, lookups: DataFrame, days: int = RESOLUTION_DAYS) -> DataFrame:
+def resolve_reports(
+    alerts: DataFrame, lookups: DataFrame, days: int = RESOLUTION_DAYS
+) -> DataFrame:
     """Give each alert the first lookup of its report that ``succeeded`` within ``days`` of it.
 
     Adds that lookup's ``response_id``, ``fetched_at`` and ``report_title``, and a ``status``:

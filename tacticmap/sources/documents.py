@@ -113,7 +113,7 @@ def scalars_of(cells: DataFrame) -> DataFrame:
 
 
 def _unnested(nodes: DataFrame, depth: int) -> DataFrame:
-    """Replace each list or object ``node`` by its children, ``depth`` times, and extend ``path``."""
+    """Replace each list or object ``node`` by its children, ``depth`` times, along ``path``."""
     children = F.coalesce(
         F.map_entries(json_members("node")),
         F.transform(

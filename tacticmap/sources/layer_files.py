@@ -213,8 +213,8 @@ def write_layers(
 ) -> WrittenLayers:
     """Write one UTF-8 file per kind, with all its evidence in ascending order.
 
-    ``items`` come from ``layer_items``. Files are named by ``layer_path``, and each appears whole or
-    not at all. A layer without a title is called like the project.
+    ``items`` come from ``layer_items``. Files are named by ``layer_path``, and each appears whole
+    or not at all. A layer without a title is called like the project.
     """
     one_run = items.withColumn("run", F.lit(run_stamp(run_time)))
     entries = write_layer_runs(one_run, folder, project, [(run_time, kind) for kind in kinds])
@@ -289,7 +289,7 @@ def _sorted_pieces(items: DataFrame, entries: DataFrame, kinds: Sequence[LayerKi
 def _framed_parts(
     files: FileSystem, draft: str, run_time: datetime, kind: LayerKind, project: str
 ) -> list[str]:
-    """Write a document's head and tail beside its parts, and name them all relative to ``draft``."""
+    """Write a document's head and tail beside its parts, and name all relative to ``draft``."""
     own = f"run={run_stamp(run_time)}/layer={kind.name}"
     listed = files.entries(f"{draft}/{own}", "part-") if files.exists(f"{draft}/{own}") else []
     parts = [part.name for part in listed]

@@ -28,7 +28,7 @@ class ReportResolution(StreamJob):
 
     @staticmethod
     def both_feeds(alerts: DataFrame, answers: DataFrame) -> DataFrame:
-        """A stream of alerts and one of report answers as one, with an ``alert`` or an ``answer``."""
+        """The streams of alerts and report answers as one, with an ``alert`` or an ``answer``."""
         # Versions of other types come along, since they can supersede a watchlist version.
         alert = F.struct(
             "id",

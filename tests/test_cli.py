@@ -58,8 +58,9 @@ def test_command_writes_its_output(run, tmp_path, line, written):
 
 
 def test_open_exports_and_retention(run):
-    indicators = run("export-indicators --alert-files DATA/alert_exports.parquet --output OUT --project p")
-    reports = run("export-reports --answers DATA/report_responses.parquet --output OUT --project p")
+    shared = "--output OUT --project p"
+    indicators = run(f"export-indicators --alert-files DATA/alert_exports.parquet {shared}")
+    reports = run(f"export-reports --answers DATA/report_responses.parquet {shared}")
     assert Path(indicators).is_dir() and Path(reports).is_dir()
     tiers = run("retain-alerts --store OUT/s --archive OUT/a --load DATA/alerts.parquet")
     assert "expired" in tiers and "superseded" in tiers

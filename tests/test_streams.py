@@ -156,7 +156,7 @@ def test_placeholder_dates_count_in_their_seven_periods(spark, folder, deliver):
 
 
 @pytest.mark.parametrize("ahead", ["alerts", "report_responses"])
-def test_reports_are_resolved_whichever_feed_runs_ahead(spark, tmp_path, folder, awkward_dir, ahead):
+def test_reports_are_resolved_whichever_feed_leads(spark, tmp_path, folder, awkward_dir, ahead):
     job, feeds = ReportResolution(spark, folder), ("alerts", "report_responses")
     (behind,) = set(feeds) - {ahead}
     inboxes = {name: Path(table_path(str(tmp_path), name)) for name in feeds}

@@ -18,7 +18,8 @@ def test_upkeep_loses_no_version_and_a_rerun_changes_nothing(spark, tmp_path, st
     job = AlertRetention(spark, f"{tmp_path}/store", f"{tmp_path}/archive")
     old, edge = alert("old", create_time=at(-1, -30)), alert("edge", create_time=at(days=-30))
     job.load("first", table(spark, "alerts", [alert("revised", last_update_time=at(5)), old, edge]))
-    job.load("second", table(spark, "alerts", [alert("revised"), old, alert("t", create_time=None)]))
+    timeless = alert("t", create_time=None)
+    job.load("second", table(spark, "alerts", [alert("revised"), old, timeless]))
     with stopping_at_commit(stopped_table), pytest.raises(InterruptedError):
         job.upkeep(NOON)
     assert job.store.read().count() == 5

@@ -17,6 +17,7 @@ CATALOG = [
     technique("T1004", "x", revoked=True),
     technique("T1001.001", x_mitre_is_subtechnique=True),
 ]
+NEW_RELEASE = [technique("T1001"), technique("T1004")]
 
 A = alert(
     "A",
@@ -157,7 +158,7 @@ def data_dir(tmp_path_factory):
         alerts=ALERTS,
         techniques=CATALOG,
         reports=[{"id": "R1", "tags": ["t1001", "T1001.002", "port8443"]}, {"id": "R2"}],
-        catalog_files=[{"release_id": 1, "body": json.dumps([*map(technique, ["T1001", "T1004"])])}],
+        catalog_files=[{"release_id": 1, "body": json.dumps(NEW_RELEASE)}],
         alert_exports=[
             {"export_id": n, "alert_type": "CB_ANALYTICS", "exported_at": at(-n), "body": body}
             for n, body in enumerate(map(json.dumps, EXPORTS))
@@ -180,7 +181,8 @@ def run(unkind_spark, tmp_path):
 
 
 def test_a_spike_is_five_alerts_and_three_times_a_full_baseline(run):
-    counts = {("T1001", -14): 28, ("T1001", 0): 6, ("T1002", -1): 29, ("T1002", 0): 6, ("T1003", 0): 4}
+    counts = {("T1001", -14): 28, ("T1001", 0): 6, ("T1002", -1): 29, ("T1002", 0): 6}
+    counts["T1003", 0] = 4
     alerts = [
         alert(f"{name} {day} {n}", name, create_time=at(days=day))
         for (name, day), count in counts.items()
