@@ -20,9 +20,9 @@ def link_components(adjacency: DataFrame) -> DataFrame:
     the same components. Nodes without a neighbour are left out.
     """
     ship_package(adjacency.sparkSession)
-    stars = adjacency.select("node", "neighbours").mapInArrow(_forests, "src bigint, dst bigint")
+    thinned = adjacency.select("node", "neighbours").mapInArrow(_forests, "src bigint, dst bigint")
     with temporary_settings(adjacency.sparkSession, STEP_SETTINGS):
-        return connected_components(stars)
+        return connected_components(thinned)
 
 
 def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,14 +33,17 @@ def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links.append(np.stack([nodes, neighbours.flatten().to_numpy()]))
         n_links += len(nodes)
         if n_links >= _LINKS_PER_FOREST:
-            yield _stars(np.hstack(links))
+            yield pa.record_batch(list(stars(np.hstack(links))), ["src", "dst"])
             links, n_links = [], 0
     if n_links:
-        yield _stars(np.hstack(links))
+        yield pa.record_batch(list(stars(np.hstack(links))), ["src", "dst"])
 
 
-def _stars(links: np.ndarray) -> pa.RecordBatch:
-    """Hook roots onto smaller ones and shorten all paths, until no link joins two trees."""
+def stars(links: np.ndarray) -> np.ndarray:
+    """A column of node and smallest connected node, for each node in the columns of ``links``.
+
+    Roots are hooked onto smaller ones and all paths shortened, until no link joins two trees.
+    """
     nodes, ends = np.unique(links, return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(nodes))
     while ends.size:
@@ -49,4 +52,4 @@ def _stars(links: np.ndarray) -> pa.RecordBatch:
             root = higher
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    return pa.record_batch({"src": nodes, "dst": nodes[root]})
+    return np.stack([nodes, nodes[root]])

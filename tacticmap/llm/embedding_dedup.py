@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tacticmap.llm.arrays import as_matrix, list_column
 from tacticmap.llm.cluster import ship_package, stage
 from tacticmap.llm.columns import as_long, boxed, unboxed
-from tacticmap.llm.components import link_components
+from tacticmap.llm.components import link_components, stars
 from tacticmap.llm.numbering import numbered
 from tacticmap.llm.vectors import finite_vectors, norm
 
@@ -64,8 +64,9 @@ def embedding_classes(
     links = stage(_window_links(nodes, min_cosine, window, n_passes, block_rows, seed))
     components = link_components(links.selectExpr("src AS node", "array(dst) AS neighbours"))
 
-    ends = links.selectExpr("stack(2, src, dst, dst, src) AS (node, other)")
-    degrees = ends.groupBy("node").agg((2 * F.count("*") >= window).alias("crowded"))
+    ends = links.selectExpr("stack(2, src, dst, dst, src) AS (node, other)", "in_crowd")
+    crowded = F.expr(f"bool_or(in_crowd) OR 2 * count(*) >= {window} AS crowded")
+    degrees = ends.groupBy("node").agg(crowded)
     linked = stage(nodes.join(components, "node").join(degrees, "node"))
     others = linked.selectExpr("node AS other", "crowded AS other_crowded", "copies AS n_links")
     found = (
@@ -107,7 +108,11 @@ def passes_needed(n_vectors: int, min_cosine: float, window: int, recall: float)
 def _window_links(
     nodes: DataFrame, min_cosine: float, window: int, n_passes: int, block_rows: int, seed: int
 ) -> DataFrame:
-    """The distinct verified pairs ``src`` < ``dst`` of all passes, which are sorted in one go."""
+    """The distinct verified pairs ``src`` < ``dst`` of all passes, which are sorted in one go.
+
+    A vector that links with half a window is crowded. Links among such vectors are counted later, so
+    they are replaced by a few pairs ``in_crowd`` that connect the same vectors.
+    """
 
     @F.arrow_udf("array<bigint>")
     def sort_keys(vectors: pa.Array) -> pa.Array:
@@ -126,9 +131,12 @@ def _window_links(
         for start in range(0, len(ids), _ROWS_AT_ONCE):
             ahead = matrix[start : start + _ROWS_AT_ONCE + window]
             similar = _cosines(ahead[:_ROWS_AT_ONCE], ahead) >= min_cosine
-            pairs.append(ids[start + np.argwhere(np.tril(np.triu(similar, 1), window))])
-        ends = np.concatenate(pairs)
-        return pa.table({"src": ends.min(axis=1), "dst": ends.max(axis=1)})
+            pairs.append(start + np.argwhere(np.tril(np.triu(similar, 1), window)))
+        links = np.concatenate(pairs).T
+        is_dense = (2 * np.bincount(links.ravel()) >= window)[links].all(axis=0)
+        ends = ids[np.hstack([links[:, ~is_dense], stars(links[:, is_dense])])]
+        in_crowd = np.arange(ends.shape[1]) >= np.count_nonzero(~is_dense)
+        return pa.table({"src": ends.min(axis=0), "dst": ends.max(axis=0), "in_crowd": in_crowd})
 
     keys = stage(nodes.select("node", F.posexplode(sort_keys("vector")).alias("pass", "key")))
     ranked = numbered(keys, ["pass", "key", F.xxhash64("pass", "node"), "node"], ["node"])
@@ -138,7 +146,7 @@ def _window_links(
         ranked.join(nodes, "node")
         .select("node", "rank", "vector", F.explode(blocks).alias("block"))
         .groupBy("block")
-        .applyInArrow(verify, "src bigint, dst bigint")
+        .applyInArrow(verify, "src bigint, dst bigint, in_crowd boolean")
         .where("src < dst")
         .distinct()
     )
