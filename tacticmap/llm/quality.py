@@ -89,34 +89,43 @@ def fit_quality_model(
     scorer is undecided.
     """
     ship_package(docs.sparkSession)
-
-    @F.arrow_udf(", ".join(f"{name} double" for name in Signals._fields))
-    def measure(texts: pa.Array) -> pa.Array:
-        signals = [TextProfile(text).signals() for text in python_values(texts)]
-        return pa.array(signals, pa.struct(dict.fromkeys(Signals._fields, pa.float64())))
-
-    @F.arrow_udf("indices array<int>, values array<float>")
-    def featurize(texts: pa.Array) -> pa.Array:
-        features = [TextProfile(text).features(n_features) for text in python_values(texts)]
-        indices = lists_of((indices for indices, _ in features), np.int32)
-        values = lists_of((values for _, values in features), np.float32)
-        return pa.StructArray.from_arrays([indices, values], ["indices", "values"])
-
-    def voted(texts: DataFrame) -> DataFrame:
-        signals = texts.select("text", measure("text").alias("own")).select("text", "own.*")
-        return signals.where("n_words > 0").select("text", votes_of(labellers).alias("votes"))
-
-    measure = measure.asNondeterministic()
     texts = docs.select(utf8(text_column).alias("text"))
-    label_model = fit_label_model(voted(texts), len(labellers))
-    sample = voted(_sample(texts, max_training_docs, max_training_bytes, n_features))
-    examples = sample.select("votes", featurize("text").alias("own")).select("votes", "own.*")
-    table = examples.toArrow()
+    label_model = fit_label_model(_voted(texts, labellers), len(labellers))
+    sample = _sample(texts, max_training_docs, max_training_bytes, n_features)
+    table = _voted(sample, labellers, n_features).toArrow()
     labels = label_model.posterior(as_matrix(table["votes"], len(labellers)))
     features = zip(*(numpy_lists(table[name].combine_chunks()) for name in ("indices", "values")))
     return QualityModel(label_model, _train(list(zip(features, labels)), n_features))
 
 
+def _voted(texts: DataFrame, labellers: Sequence[Labeller], n_features: int = 0) -> DataFrame:
+    """The ``votes`` on each text with words; given ``n_features``, its ``indices`` and ``values``.
+
+    One function computes both, since each would hold a Python process of its own on every core.
+    """
+    signals_type = ", ".join(f"{name}: double" for name in Signals._fields)
+
+    @F.arrow_udf(f"signals struct<{signals_type}>, indices array<int>, values array<float>")
+    def describe(texts: pa.Array) -> pa.Array:
+        signals, features = [], []
+        for profile in map(TextProfile, python_values(texts)):
+            signals.append(profile.signals())
+            features.append(profile.features(n_features) if n_features else ((), ()))
+        columns = [
+            pa.array(signals, pa.struct(dict.fromkeys(Signals._fields, pa.float64()))),
+            lists_of((indices for indices, _ in features), np.int32),
+            lists_of((values for _, values in features), np.float32),
+        ]
+        return pa.StructArray.from_arrays(columns, ["signals", "indices", "values"])
+
+    return (
+        texts.select(describe.asNondeterministic()("text").alias("own"))
+        .select("own.signals.*", "own.indices", "own.values")
+        .where("n_words > 0")
+        .select(votes_of(labellers).alias("votes"), "indices", "values")
+    )
+
+
 def _sample(texts: DataFrame, max_docs: int, max_bytes: int, max_bytes_each: int) -> DataFrame:
     ticketed = texts.withColumn("ticket", F.xxhash64("text"))
     sizes = ticketed.select("ticket", F.least(F.length("text"), F.lit(max_bytes_each)).alias("size"))

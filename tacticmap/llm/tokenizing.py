@@ -2,9 +2,8 @@
 
 import os
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,10 +13,9 @@ from tokenizers import Tokenizer
 from tacticmap.llm.arrays import list_column, python_values
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-MAX_CACHED_WORDS = 650_000
+MAX_CACHED_BYTES = 24 << 20
 
-_MAX_CACHED_WORD_BYTES = 64
-_BYTES_AT_ONCE = 16 << 20
+_BYTES_AT_ONCE = 8 << 20
 _WORDS_AT_ONCE = 1024
 
 # Made-up text that shows whether white space changes a tokenizer's ids.
@@ -41,8 +39,8 @@ class Encoder:
     """Encodes UTF-8 text as packed ids, of two bytes each where the vocabulary allows, else four.
 
     Where a tokenizer drops white space, a text's ids are those of its words in a row. Each distinct
-    word of a batch is then encoded once, and the first ``MAX_CACHED_WORDS`` met, which include the
-    frequent ones, are remembered.
+    word of a batch is then encoded once, and the first words met, which include the frequent ones,
+    are remembered in about ``MAX_CACHED_BYTES``.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -50,7 +48,7 @@ class Encoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._typecode = "H" if max(tokenizer.get_vocab().values()) < 1 << 16 else "I"
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.binary())
         probe = pa.array([_PROBE.encode()])
         self._drops_space = self._whole(probe) == self._by_word(probe)
 
@@ -59,27 +57,30 @@ class Encoder:
         step = len(texts) // (texts.nbytes // _BYTES_AT_ONCE + 1) + 1
         for start in range(0, len(texts), step):
             yield from python_values(encode(texts[start : start + step].cast(pa.binary())))
+            # A worker outlives its task, and would keep this memory while other work needs it.
+            pa.default_memory_pool().release_unused()
 
     def packed(self, ids: list[int]) -> bytes:
         return array(self._typecode, ids).tobytes()
 
-    def _encode(self, texts: Iterable[bytes], at_once: int) -> Iterator[bytes]:
-        for batch in batched((text.decode(errors="replace") for text in texts), at_once):
+    def _encode(self, texts: pa.Array, at_once: int) -> Iterator[bytes]:
+        for start in range(0, len(texts), at_once):
+            batch = [own.decode(errors="replace") for own in texts.slice(start, at_once).tolist()]
             for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
                 yield self.packed(encoding.ids)
 
-    def _whole(self, texts: pa.Array) -> pa.Array:
-        return pa.array(self._encode(python_values(texts), 1), pa.binary())
+    def _whole(self, texts: pa.Array, at_once: int = 1) -> pa.Array:
+        return pa.array(self._encode(texts, at_once), pa.binary())
 
     def _by_word(self, texts: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(texts.view(pa.string()))
         coded = words.flatten().view(pa.binary()).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = list(map(self._known.get, distinct))
-        unknown = [place for place, own in enumerate(ids) if own is None]
-        for place, own in zip(unknown, self._encode(distinct[unknown], _WORDS_AT_ONCE)):
-            ids[place], word = own, distinct[place]
-            if len(self._known) < MAX_CACHED_WORDS and len(word) <= _MAX_CACHED_WORD_BYTES:
-                self._known[word] = own
-        per_word = pa.array(ids, pa.binary()).take(coded.indices)
-        return pc.binary_join(list_column(words.value_lengths().to_numpy(), per_word), b"")
+        places = pc.index_in(coded.dictionary, self._words)
+        new_words = coded.dictionary.filter(places.is_null())
+        new_ids = self._whole(new_words, _WORDS_AT_ONCE)
+        ids = pc.replace_with_mask(self._ids.take(places), places.is_null(), new_ids)
+        if self._words.nbytes + self._ids.nbytes < MAX_CACHED_BYTES:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        per_text = list_column(words.value_lengths().to_numpy(), ids.take(coded.indices))
+        return pc.binary_join(per_text, b"")
