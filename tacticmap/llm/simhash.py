@@ -24,6 +24,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 N_SEGMENTS = 2
 
+_KEY_TYPE = "struct<has_no_id: boolean, id: bigint, content: bigint>"
 _BITS = 64
 _SEED = 42
 _HASHES_PER_VOTE = (1 << 16) - 1
@@ -41,6 +42,7 @@ def simhash_classes(
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
     *,
+    distinct: bool = False,
     n_segments: int = N_SEGMENTS,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -48,12 +50,13 @@ def simhash_classes(
     """Group documents whose fingerprints are chained by at most ``max_distance`` differing bits.
 
     Adds ``fingerprint`` (the 64 bits as a bigint), ``component_id`` (the smallest id of the group)
-    and ``kept``, which is true for the rows with that id. Only distinct fingerprints are searched,
-    so copies cost nothing more.
+    and ``kept``, which is true for one document of each group: that with this id. Only distinct
+    fingerprints are searched, so copies cost nothing more.
 
-    A null, empty or blank text has the fingerprint 0, and a text of any length is read whole. Each
-    row is judged by its own text, so repeated rows get equal results. A row with a null id links
-    like any other but names no group, and is kept only if its group has no id at all. Other columns
+    A null, empty or blank text has the fingerprint 0, and a text of any length is read whole. Rows
+    equal in id and text are one document: they get equal results, or with ``distinct`` collapse to
+    one row. Of different texts with one id, a hash picks the one to keep. A row with a null id links
+    like any other, but counts as having the largest id. An empty table stays empty. Other columns
     pass through, unless an added column replaces them.
     """
     ship_package(docs.sparkSession)
@@ -64,24 +67,25 @@ def simhash_classes(
         return pa.array(values, pa.int64())
 
     text = utf8(text_column)
-    key = F.struct(as_long(id_column).alias("id"), F.xxhash64(text).alias("content"))
+    doc_id = as_long(id_column)
+    key = F.struct(F.isnull(doc_id), doc_id, F.xxhash64(text)).cast(_KEY_TYPE)
     rows = boxed(docs, key=key, text=text)
     signed = stage(rows.select("key", fingerprints("text").alias("node")).distinct())
-    distinct = stage(signed.groupBy("node").agg(F.min("key.id").alias("first_id")))
-    components = link_components(near_fingerprints(distinct, max_distance, n_segments))
+    nodes = stage(signed.groupBy("node").agg(F.min("key").alias("first")))
+    components = link_components(near_fingerprints(nodes, max_distance, n_segments))
     members = stage(
-        distinct.join(components, "node", "left").withColumn(
-            "component", F.coalesce("component", "node")
+        nodes.join(components, "node", "left").selectExpr(
+            "node", "first", "coalesce(component, node) AS component"
         )
     )
-    names = stage(members.groupBy("component").agg(F.min("first_id").alias("component_id")))
-    classes = members.join(names, "component").select("node", "component_id")
-    return unboxed(
-        rows.join(stage(signed.join(classes, "node")), "key", "left"),
-        fingerprint=F.col("node"),
-        component_id=F.col("component_id"),
-        kept=F.expr("key.id <=> component_id"),
+    keepers = stage(members.groupBy("component").agg(F.min("first").alias("keeper")))
+    classes = stage(
+        signed.join(members.join(keepers, "component"), "node").selectExpr(
+            "key", "node AS fingerprint", "keeper.id AS component_id", "key = keeper AS kept"
+        )
     )
+    shown = rows.dropDuplicates(["key"]) if distinct else rows
+    return unboxed(shown.join(classes, "key", "left"), "fingerprint", "component_id", "kept")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
