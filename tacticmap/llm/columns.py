@@ -11,6 +11,11 @@ def boxed(rows: DataFrame, **working: Column) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in working.items()))
 
 
+def in_box(name: str) -> str:
+    """Where an input column is once boxed. Reading it there after a join saves a shuffled copy."""
+    return f"row.{name}"
+
+
 def unboxed(rows: DataFrame, *names: str, **computed: Column) -> DataFrame:
     """The fields of ``row``, then the columns ``names`` and ``computed``, which win a clash."""
     added = {name: F.col(name) for name in names} | computed

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tacticmap.llm.cluster import stage
-from tacticmap.llm.columns import as_long, boxed, lower_ascii, text_or_empty, unboxed
+from tacticmap.llm.columns import as_long, boxed, in_box, lower_ascii, text_or_empty, unboxed
 from tacticmap.llm.sorted_runs import RUNS_PER_LEVEL, SortedRuns
 from tacticmap.operators.joins import prefilter
 
@@ -60,8 +60,10 @@ def drop_common_lines(
         .groupBy("id", "content")
         .agg(F.collect_set("line_no").alias("dropped"))
     )
-    result = rows.join(dropped, ["id", "content"], "left").select(
-        "row", "text", "dropped", _lines().alias("lines")
+    result = (
+        rows.join(dropped, ["id", "content"], "left")
+        .withColumn("text", text_or_empty(in_box(text_column)))
+        .withColumn("lines", _lines())
     )
     kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), n -> lines[n])"
     return unboxed(

@@ -39,6 +39,10 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return read_table(spark, data_dir, name, open_schema=True)
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corpus_table(spark, data_dir).select("doc_id", "text")
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in a reading order in which no source dominates."""
     docs = corpus_table(spark, data_dir).select("doc_id", "source", "text")
@@ -89,12 +93,12 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and its group of fingerprints chained by two bits or fewer."""
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
-    return simhash_classes(corpus_table(spark, data_dir)).select("doc_id", digits, "component_id")
+    return simhash_classes(_texts(spark, data_dir)).select("doc_id", digits, "component_id")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-word windows of smaller ids."""
-    return remove_repeated_windows(corpus_table(spark, data_dir)).select(
+    return remove_repeated_windows(_texts(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
 
@@ -130,7 +134,7 @@ FROM texts LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once the lines of three or more stay only in the last."""
-    return drop_common_lines(corpus_table(spark, data_dir)).select(
+    return drop_common_lines(_texts(spark, data_dir)).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256")
     )
 
@@ -179,7 +183,7 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur twice."""
-    return remove_repeated_bytes(corpus_table(spark, data_dir)).select(
+    return remove_repeated_bytes(_texts(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         "n_removed",
@@ -190,4 +194,4 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good prose, learnt from heuristics, and whether it stays."""
-    return classify_quality(corpus_table(spark, data_dir)).select("doc_id", "quality_score", "kept")
+    return classify_quality(_texts(spark, data_dir)).select("doc_id", "quality_score", "kept")

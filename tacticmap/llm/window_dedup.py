@@ -12,7 +12,7 @@ from xxhash import xxh3_64_intdigest
 
 from tacticmap.llm.arrays import list_column, numpy_lists, python_values
 from tacticmap.llm.cluster import ship_package, shuffle_partitions, stage
-from tacticmap.llm.columns import as_long, boxed, unboxed, utf8
+from tacticmap.llm.columns import as_long, boxed, in_box, unboxed, utf8
 from tacticmap.llm.spans import SPANS_TYPE, merge_spans, outside, spans_column
 
 WINDOW_WORDS = 50
@@ -54,7 +54,9 @@ def remove_repeated_windows(
     def cut(texts: pa.Array, hashes: pa.Array) -> pa.Array:
         return _cut_windows(texts, hashes, window)
 
-    result = rows.join(repeated, "id", "left").select("row", cut("text", "hashes").alias("cut"))
+    result = rows.join(repeated, "id", "left").select(
+        "row", cut(utf8(in_box(text_column)), "hashes").alias("cut")
+    )
     return unboxed(
         result.select("row", "cut.*"),
         "n_words",
