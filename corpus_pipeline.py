@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacticmap.llm.cluster import stage
-from tacticmap.llm.columns import boxed, unboxed
+from tacticmap.llm.columns import boxed, in_box, unboxed
 from tacticmap.llm.line_dedup import drop_common_lines
 from tacticmap.llm.mixing import capped_shares, mix_sources
 from tacticmap.llm.packing import pack_documents
@@ -17,10 +17,8 @@ from tacticmap.llm.quality import classify_quality
 from tacticmap.llm.queries import corpus_table
 from tacticmap.llm.simhash import simhash_classes
 
-
-def _guarded(docs: DataFrame, *names: str) -> DataFrame:
-    """The columns that an operator reads, beside a ``row`` of all that it cannot overwrite."""
-    return boxed(docs, **{name: F.col(name) for name in names})
+# Stages hand their documents to an operator boxed, so that its results cannot replace a column.
+_ID, _TEXT, _SOURCE = map(in_box, ("doc_id", "text", "source"))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +26,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Long texts are judged whole, and repeated rows stay or go together.
     """
-    return unboxed(classify_quality(_guarded(docs, "text")).where("kept"))
+    return unboxed(classify_quality(boxed(docs), text_column=_TEXT).where("kept"))
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +39,8 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     if kind := dict(docs.dtypes).get("n_chars"):
         shortened = shortened.withField("n_chars", F.length("kept_text").cast(kind))
     row = F.when(F.col("n_dropped") > 0, shortened).otherwise(F.col("row"))
-    return unboxed(drop_common_lines(_guarded(docs, "doc_id", "text")).select(row.alias("row")))
+    trimmed = drop_common_lines(boxed(docs), id_column=_ID, text_column=_TEXT)
+    return unboxed(trimmed.select(row.alias("row")))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,10 +48,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Null, empty and blank texts form one group, and repeated rows collapse to one.
     """
-    classes = simhash_classes(_guarded(docs, "doc_id", "text")).where("kept")
-    # Groups without any id are told apart by their fingerprints.
-    group = F.struct("component_id", F.when(F.isnull("component_id"), F.col("fingerprint")))
-    return unboxed(classes.groupBy(group).agg(F.min_by("row", F.xxhash64("text")).alias("row")))
+    classes = simhash_classes(boxed(docs), distinct=True, id_column=_ID, text_column=_TEXT)
+    return unboxed(classes.where("kept"))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +57,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     No source weighs more than a tenth of the documents would. Null and tiny sources count as one.
     """
-    mixed = mix_sources(_guarded(docs, "doc_id", "text", "source"), capped_shares(docs))
+    shares = capped_shares(docs)
+    mixed = mix_sources(boxed(docs), shares, source_column=_SOURCE, key_columns=[_ID, _TEXT])
     return unboxed(mixed.where("in_mix").orderBy("position"))
 
 
