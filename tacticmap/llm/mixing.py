@@ -18,6 +18,7 @@ from tacticmap.llm.queues import Queues, Shares, shares_by_size, with_queue_offs
 BLOCK_SIZE = 4
 MAX_SOURCE_FRACTION = 0.1
 DRY_TOLERANCE = 0.01
+RESOLUTION = 10_000
 MAX_PERIOD = 20_000
 
 # ``state.given`` counts each queue's scheduled blocks, and so is the number of its next one.
@@ -47,7 +48,7 @@ def capped_shares(
 
     The smaller sources then run out together, and only the dominant ones are cut.
     """
-    return shares_by_size(docs, F.col(source_column), _size(size_column), max_fraction)
+    return shares_by_size(docs, F.col(source_column), _size(size_column), RESOLUTION, max_fraction)
 
 
 def mix_sources(

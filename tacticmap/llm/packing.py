@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tacticmap.llm.arrays import python_values
 from tacticmap.llm.cluster import ship_package, stage
 from tacticmap.llm.columns import utf8
-from tacticmap.llm.queues import RESOLUTION, Queues, Shares, shares_by_size, with_queue_offset
+from tacticmap.llm.queues import Queues, Shares, shares_by_size, with_queue_offset
 from tacticmap.llm.round_robin import DeficitRoundRobin
 from tacticmap.llm.tokenizing import encoder_for, read_tokenizer
 
@@ -70,8 +70,8 @@ def pack_documents(
         ).select("doc_id", "source", "ticket", "tokens.*")
     )
     if shares is None:
-        resolution = min(RESOLUTION, sequence_tokens // 2)
-        shares = shares_by_size(tokenized, F.col("source"), F.col("size"), resolution=resolution)
+        # Rounding adds fewer shares than this, so each is worth at least a token of a sequence.
+        shares = shares_by_size(tokenized, F.col("source"), F.col("size"), sequence_tokens // 2)
     queues = Queues(shares)
     queued = tokenized.withColumn("queue", queues.number(F.col("source")))
     totals = np.zeros_like(queues.shares)

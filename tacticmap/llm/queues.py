@@ -15,7 +15,7 @@ from tacticmap.llm.cluster import shuffle_partitions
 
 Shares = Mapping[str | None, int]
 
-RESOLUTION = 1000
+MAX_QUEUES = 1000
 
 _CELLS_PER_PARTITION = 4
 
@@ -38,16 +38,13 @@ class Queues:
 
 
 def shares_by_size(
-    rows: DataFrame,
-    source: Column,
-    size: Column,
-    max_fraction: float = 1.0,
-    resolution: int = RESOLUTION,
+    rows: DataFrame, source: Column, size: Column, resolution: int, max_fraction: float = 1.0
 ) -> dict[str | None, int]:
     """About ``resolution`` shares in proportion to each source's total ``size``.
 
     A source counts as no more than ``max_fraction`` of the corpus. Sources that earn less than one
-    share go to the common queue, which bounds the result. An empty table has only that queue.
+    share, or one part in ``MAX_QUEUES``, go to the common queue, which bounds the result. An empty
+    table has only that queue.
     """
     sizes = rows.groupBy(source.cast("string").alias("source")).agg(F.sum(size).alias("size"))
     cap = sizes.agg(F.sum("size") * max_fraction).scalar()
@@ -55,7 +52,7 @@ def shares_by_size(
     share = F.col("size") * resolution / capped.agg(F.sum("size")).scalar()
     pooled = (
         capped.select("source", share.alias("share"))
-        .groupBy(F.expr("if(share >= 1, source, NULL)"))
+        .groupBy(F.when(F.col("share") >= max(1, resolution / MAX_QUEUES), F.col("source")))
         .agg(F.sum("share"))
     )
     return {name: max(1, round(share)) for name, share in pooled.collect()} or {None: 1}

@@ -57,7 +57,7 @@ def test_weights_can_be_measured_in_a_size_column(spark):
         "*", "if(source = 'long', 10, NULL) AS n_tokens"
     )
     shares = capped_shares(docs, 1.0, size_column="n_tokens")
-    assert shares == {"long": 500, "short": 500}
+    assert shares == {"long": 5000, "short": 5000}
     start = mix_sources(docs, shares, 20, size_column="n_tokens").where("slot < 10").collect()
     assert Counter(row.source for row in start) == {"long": 10, "short": 100}
 
@@ -66,7 +66,7 @@ def test_capped_shares_cut_only_the_dominant_source_and_pool_tiny_ones(spark):
     sizes = {"hot": 1198, "tiny": 1, None: 1} | {f"s{n}": 100 for n in range(8)}
     docs = corpus(spark, sizes)
     shares = capped_shares(docs)
-    assert shares == {"hot": 200, None: 2} | {f"s{n}": 100 for n in range(8)}
+    assert shares == {"hot": 1996, None: 20} | {f"s{n}": 998 for n in range(8)}
     kept = Counter(row.source for row in mix_sources(docs, shares, 1).where("in_mix").collect())
     assert 200 <= kept.pop("hot") <= 202
     assert kept == {source: size for source, size in sizes.items() if source != "hot"}
