@@ -50,8 +50,8 @@ def embedding_classes(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     So does a row with a null id, which is kept. A shorter vector goes on with zeros. Rows with one
-    id get one result, that of the vector that sorts first. Other columns pass through, unless an
-    added column replaces them.
+    id get one result, that of the vector that sorts first. An empty table stays empty. Other
+    columns pass through, unless an added column replaces them.
     """
     if not (0 < min_cosine < 1 and 0 < recall < 1 and window > 0):
         raise ValueError("min_cosine and recall lie between 0 and 1, and a window holds a vector")
@@ -110,8 +110,8 @@ def _window_links(
 ) -> DataFrame:
     """The distinct verified pairs ``src`` < ``dst`` of all passes, which are sorted in one go.
 
-    A vector that links with half a window is crowded. Links among such vectors are counted later, so
-    they are replaced by a few pairs ``in_crowd`` that connect the same vectors.
+    A vector that links with half a window is crowded. Links among such vectors are counted later,
+    so they are replaced by a few pairs ``in_crowd`` that connect the same vectors.
     """
 
     @F.arrow_udf("array<bigint>")
@@ -209,4 +209,5 @@ def _links_within_crowds(members: DataFrame, min_cosine: float, block_rows: int)
 
 def _cosines(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     rows, columns = rows.astype(float), columns.astype(float)
-    return rows @ columns.T / np.outer(np.linalg.norm(rows, axis=1), np.linalg.norm(columns, axis=1))
+    lengths = np.outer(np.linalg.norm(rows, axis=1), np.linalg.norm(columns, axis=1))
+    return rows @ columns.T / lengths

@@ -42,7 +42,8 @@ def drop_common_lines(
 
     A null or empty text is one empty line, and a text of any length is read whole. Rows that share
     an id count as one document, so repeated rows get equal results. A row with a null id is not
-    counted and loses nothing. Other columns pass through, unless an added column replaces them.
+    counted and loses nothing. An empty table stays empty. Other columns pass through, unless an
+    added column replaces them.
     """
     text = text_or_empty(text_column)
     rows = boxed(docs, id=as_long(id_column), content=F.xxhash64(text), text=text)

@@ -56,8 +56,9 @@ def classify_quality(
     """Add ``quality_score``, the chance of good prose, and ``kept``, whether it is ``min_score``.
 
     Without a ``model``, one is fitted to ``docs`` themselves. A null, empty or blank text scores 0,
-    and a text of any length is read whole. Only the text counts, so equal texts score alike whatever
-    their ids. Other columns pass through, unless an added column replaces them.
+    and a text of any length is read whole. Only the text counts, so equal texts score alike
+    whatever their ids. An empty table stays empty. Other columns pass through, unless an added
+    column replaces them.
     """
     ship_package(docs.sparkSession)
     scorer = model or fit_quality_model(docs, text_column=text_column)
@@ -128,7 +129,7 @@ def _voted(texts: DataFrame, labellers: Sequence[Labeller], n_features: int = 0)
 
 def _sample(texts: DataFrame, max_docs: int, max_bytes: int, max_bytes_each: int) -> DataFrame:
     ticketed = texts.withColumn("ticket", F.xxhash64("text"))
-    sizes = ticketed.select("ticket", F.least(F.length("text"), F.lit(max_bytes_each)).alias("size"))
+    sizes = ticketed.selectExpr("ticket", f"least(length(text), {max_bytes_each}) AS size")
     last_ticket = (
         first_rows(sizes.distinct(), ["ticket"], max_docs)
         .withColumn("total", F.sum("size").over(Window.orderBy("ticket")))

@@ -55,9 +55,9 @@ def simhash_classes(
 
     A null, empty or blank text has the fingerprint 0, and a text of any length is read whole. Rows
     equal in id and text are one document: they get equal results, or with ``distinct`` collapse to
-    one row. Of different texts with one id, a hash picks the one to keep. A row with a null id links
-    like any other, but counts as having the largest id. An empty table stays empty. Other columns
-    pass through, unless an added column replaces them.
+    one row. Of different texts with one id, a hash picks the one to keep. A row with a null id
+    links like any other, but counts as having the largest id. An empty table stays empty. Other
+    columns pass through, unless an added column replaces them.
     """
     ship_package(docs.sparkSession)
 

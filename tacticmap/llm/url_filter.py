@@ -47,7 +47,8 @@ def judge_urls(
 
     A URL that is null, empty or without ``://`` has an empty host and path, and a long one is read
     whole. Repeated rows get equal results. A rule without a host or verdict is ignored, and a null
-    path is empty. Other columns pass through, unless an added column replaces them.
+    path is empty. An empty table stays empty. Other columns pass through, unless an added column
+    replaces them.
     """
     url = text_or_empty(url_column)
     rows = boxed(

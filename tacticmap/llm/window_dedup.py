@@ -41,8 +41,8 @@ def remove_repeated_windows(
 
     A null or empty text has no words, and a text of any length is read whole. Repeats within one
     document stay. Rows that share an id are parts of one document and take nothing from each other,
-    so repeated rows get equal results. A row with a null id neither loses nor claims a window.
-    Other columns pass through, unless an added column replaces them.
+    so repeated rows get equal results. A row with a null id neither loses nor claims a window. An
+    empty table stays empty. Other columns pass through, unless an added column replaces them.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")

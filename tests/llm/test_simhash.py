@@ -70,7 +70,8 @@ def test_odd_rows_match_brute_force(unkind_spark):
 
 
 def test_exactly_one_row_of_a_group_is_kept_among_distinct_rows(spark):
-    docs = [(2, "a b"), (1, "a  b"), (1, "A b"), (1, "A b"), (None, "a b"), (None, "c"), (None, "C")]
+    docs = [(2, "a b"), (1, "a  b"), (1, "A b"), (1, "A b"), (None, "a b")]
+    docs += [(None, "c"), (None, "C")]
     rows = simhash_classes(documents(spark, docs), distinct=True).collect()
     assert len(rows) == 6 and bag([row for row in rows if row.kept], "doc_id") == bag([[1], [None]])
 
