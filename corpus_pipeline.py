@@ -46,7 +46,8 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group of nearly equal SimHash fingerprints.
 
-    Null, empty and blank texts form one group, and repeated rows collapse to one.
+    Long texts are read whole, null, empty and blank ones form one group, and repeated rows collapse
+    to one.
     """
     classes = simhash_classes(boxed(docs), distinct=True, id_column=_ID, text_column=_TEXT)
     return unboxed(classes.where("kept"))
@@ -55,7 +56,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents of the fair mix, in its order; a dominant source loses its surplus.
 
-    No source weighs more than a tenth of the documents would. Null and tiny sources count as one.
+    No source weighs more than a tenth of the documents would. Null and tiny sources count as one,
+    and every row counts once, whatever its text and however often it is repeated.
     """
     shares = capped_shares(docs)
     mixed = mix_sources(boxed(docs), shares, source_column=_SOURCE, key_columns=[_ID, _TEXT])
@@ -65,7 +67,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 2,048 tokens that each hold the sources as the mix does.
 
-    Returns the pieces of ``pack_documents``, with their ids and a checksum of them.
+    Each source is read in the order that the mix gave it. Returns the pieces of ``pack_documents``,
+    with their ids and a checksum of them; a null or empty text gives only its end mark.
     """
     return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
