@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tacticmap.functions.times import DAY
-from tacticmap.operators.joins import join_in_lanes, join_to_aggregate
+from tacticmap.operators.joins import join_in_blocks, join_to_aggregate
 from tacticmap.operators.ordering import with_preceding
 from tacticmap.operators.search import (
     ALL_TYPES,
@@ -31,6 +31,9 @@ from tacticmap.workspace import materialize
 _END = "unix_micros(requested_at)"
 _START = f"{_END} - least(lookback_days, 10000000) * {DAY}"
 
+# A page that more searches or requests than this need is copied, so that several tasks serve them.
+_PAGES_PER_TASK = 50
+
 _LEAVES_PER_PAGE = 16
 _BLOCK_GROWTH = 4
 _FEED = ["org_key", "type"]
@@ -85,14 +88,14 @@ def answer_requests(requests: DataFrame, alerts: DataFrame, page_size: int = PAG
     longest = ranges.agg(F.expr("max(high - low)")).first()[0] or 0
     sizes = _block_sizes(page_size, longest)
     blocks = _block_pages(numbered, sizes, page_size)
-    candidates = join_in_lanes(
-        _covering_blocks(ranges, sizes), blocks, [*_FEED, "block_size", "block"], "number"
-    ).where("number >= low AND number < high")
-    best = _first_page(candidates, ["search"], page_size)
+    covering, keys = _covering_blocks(ranges, sizes), [*_FEED, "block_size", "block"]
+    candidates = join_in_blocks(blocks, covering, keys, "search", _PAGES_PER_TASK)
+    best = _first_page(candidates.where("number >= low AND number < high"), ["search"], page_size)
     pages = materialize(best.select("search", "position", "id"))
     askers = requests.select("request_id", "search")
-    by_request = join_in_lanes(askers, pages, ["search"], "position")
-    return Answers(_summary(requests, ranges, pages), by_request.drop("search"))
+    by_request = join_in_blocks(pages, askers, ["search"], "request_id", _PAGES_PER_TASK)
+    summary = _summary(requests, ranges, pages)
+    return Answers(summary, by_request.select("request_id", "position", "id"))
 
 
 def _numbered_timeline(requests: DataFrame, alerts: DataFrame) -> DataFrame:
