@@ -25,7 +25,7 @@ from tacticmap.sources.documents import read_documents
 from tacticmap.sources.open_fields import EXTRAS
 from tacticmap.workspace import discard, materialize
 
-PAGE_BYTES = 64 << 20
+PAGE_BYTES = 32 << 20
 
 _PARALLEL_RENAMES = 16
 _SEARCH_FOLDER = "export_name="

@@ -24,23 +24,18 @@ def splice_files(spark: SparkSession, folder: str, groups: Sequence[list[str]])
         return [files.splice([f"{folder}/{name}" for name in group]) for group in groups]
     scheme, _, location = files.resolve(folder).partition(":")
 
-    def copy(batches):
+    def copy(group: list[str]) -> str:
         if scheme == "file":
             store, root = pyarrow.fs.LocalFileSystem(), location
         else:
-            store, root = pyarrow.fs.FileSystem.from_uri(
-                f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}"
-            )
-        for batch in batches:
-            # Every attempt writes a file of its own, and only a finished one reports its name.
-            names = [uuid4().hex for _ in range(len(batch))]
-            for number, name in zip(batch["id"].to_pylist(), names):
-                with store.open_output_stream(f"{root}/{name}", compression=None) as whole:
-                    for part in groups[number]:
-                        with store.open_input_stream(f"{root}/{part}", compression=None) as source:
-                            copyfileobj(source, whole, _BUFFER_BYTES)
-            yield batch.append_column("name", pyarrow.array(names, pyarrow.string()))
-
-    tasks = spark.range(len(groups), numPartitions=len(groups))
-    written = sorted(tasks.mapInArrow(copy, "id bigint, name string").collect())
-    return [f"{folder}/{row.name}" for row in written]
+            uri = f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}"
+            store, root = pyarrow.fs.FileSystem.from_uri(uri)
+        # Every attempt writes a file of its own, and only a finished one reports its name.
+        name = uuid4().hex
+        with store.open_output_stream(f"{root}/{name}", compression=None) as whole:
+            for part in group:
+                with store.open_input_stream(f"{root}/{part}", compression=None) as source:
+                    copyfileobj(source, whole, _BUFFER_BYTES)
+        return f"{folder}/{name}"
+
+    return spark.sparkContext.parallelize(groups, len(groups)).map(copy).collect()

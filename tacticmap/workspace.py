@@ -1,5 +1,7 @@
 """Intermediate results in the cluster's shared folder, where losing an executor loses nothing."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable
 from contextvars import ContextVar
@@ -24,6 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tacticmap-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
