@@ -3,8 +3,8 @@
 The suffix array is built over phrases (see ``phrases``), which makes it some fifty times shorter
 than one over bytes. The result is still exact to the byte:
 
-1. Every text is cut into phrases. One that occurs only once cannot lie inside a repeat, so the
-   texts fall into runs of repeated phrases.
+1. Every distinct text is cut into phrases. One that occurs only once cannot lie inside a repeat,
+   so the texts fall into runs of repeated phrases. A text of several documents is repeated whole.
 2. The suffixes of all runs are sorted with the difference-cover algorithm.
 3. A window that lies inside the prefix common to two adjacent suffixes is a repeat.
 4. A window that reaches beyond such a prefix, into a phrase in which the two differ, is in doubt.
@@ -18,12 +18,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tacticmap.llm.arrays import lists_of, numpy_lists, python_values
 from tacticmap.llm.cluster import ship_package, stage, stage_result
-from tacticmap.llm.columns import boxed, unboxed, utf8
+from tacticmap.llm.columns import boxed, in_box, unboxed, utf8
 from tacticmap.llm.phrases import Phrasing, slice_hashes
 from tacticmap.llm.spans import SPANS_TYPE, merge_spans, outside, positions_in, spans_column
 from tacticmap.llm.suffix_array import adjacent_prefixes, suffix_array
@@ -47,16 +47,16 @@ def remove_repeated_bytes(
 
     A null text is empty, and a text of any length is read whole. Rows equal in id and text are one
     document and get equal results; other rows are different documents, even if their ids are equal
-    or null. Other columns pass through, unless an added column replaces them.
+    or null. An empty table stays empty. Other columns pass through, unless an added column replaces
+    them.
     """
     if length < 1:
         raise ValueError("a repeat needs at least one byte")
     ship_package(docs.sparkSession)
     phrasing = Phrasing(length)
     text = utf8(text_column)
-    key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("content"))
-    rows = boxed(docs, key=key, text=text)
-    texts = rows.select("key", "text").where(F.length("text") >= length)
+    rows = boxed(docs, key=F.unhex(F.md5(text)), id=F.struct(id_column), text=text)
+    texts = rows.drop("row").where(F.length("text") >= length)
 
     found = stage_result(_search, texts, phrasing)
     settled = stage(found.join(_unique_windows(texts, found, length), "doc", "left"))
@@ -69,17 +69,18 @@ def remove_repeated_bytes(
         columns = [spans_column(spans), pa.array(kept, pa.binary())]
         return pa.StructArray.from_arrays(columns, ["removed_spans", "kept_bytes"])
 
+    text = utf8(in_box(text_column))
     result = rows.join(settled, "key", "left").select(
         "row",
-        F.length("text").cast("bigint").alias("n_bytes"),
-        cut("text", "sure", "doubtful", "unique").alias("cut"),
+        F.length(text).cast("bigint").alias("n_bytes"),
+        cut(text, "sure", "doubtful", "unique").alias("cut"),
     )
     result = result.selectExpr("*", "cut.*", "n_bytes - length(cut.kept_bytes) AS n_removed")
     return unboxed(result, "n_bytes", "n_removed", "removed_spans", "kept_bytes")
 
 
 def _search(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
-    """The ``key`` and ``doc`` of each document with ``sure`` or ``doubtful`` repeated windows.
+    """The ``key`` and ``doc`` of each text with ``sure`` or ``doubtful`` repeated windows.
 
     Here and below, a set of windows is a flat list of the starts and ends of spans of first bytes.
     """
@@ -87,13 +88,18 @@ def _search(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
     runs = stage(_repeated_runs(parsed, phrasing))
     return (
         parsed.join(_compare_suffixes(runs, phrasing), "doc", "left")
-        .selectExpr("key", "doc", "sure", "concat(bare, coalesce(doubtful, array())) AS doubtful")
+        .selectExpr(
+            "key",
+            "doc",
+            "if(is_copied, array(0, n_windows), sure) AS sure",
+            "concat(bare, coalesce(doubtful, array())) AS doubtful",
+        )
         .where("size(sure) > 0 OR size(doubtful) > 0")
     )
 
 
 def _parse(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
-    """Per document: ``key``, a number ``doc``, ``symbols``, ``edges`` and its ``bare`` windows."""
+    """Per distinct text: ``key``, a number ``doc``, ``symbols``, ``edges`` and ``bare`` windows."""
 
     @F.arrow_udf("symbols array<bigint>, edges array<int>, bare array<int>")
     def parse(texts: pa.Array) -> pa.Array:
@@ -104,9 +110,11 @@ def _parse(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
         return pa.StructArray.from_arrays(columns, ["symbols", "edges", "bare"])
 
     return (
-        texts.select("key", parse("text").alias("parsed"))
-        .dropDuplicates(["key"])
-        .select("key", F.monotonically_increasing_id().alias("doc"), "parsed.*")
+        texts.withColumn("n_windows", F.length("text") - phrasing.length + 1)
+        .select("key", "n_windows", "id", parse("text").alias("parsed"))
+        .groupBy("key", "n_windows")
+        .agg(F.expr("min(id) != max(id) AS is_copied"), F.any_value("parsed").alias("parsed"))
+        .selectExpr("* EXCEPT (parsed)", "monotonically_increasing_id() AS doc", "parsed.*")
     )
 
 
@@ -182,16 +190,17 @@ def _compare_suffixes(runs: DataFrame, phrasing: Phrasing) -> DataFrame:
         "doc",
         "edges[pos] + 1 AS low",
         "edges[pos + 1] + 1 AS high",
-        f"if(extends, greatest(low, least(high, edges[pos + shared + 1] + {shift})), low) AS inside",
+        f"if(extends, greatest(low, least(high, edges[pos + shared + 1] + {shift})), low) inside",
         f"least(high, edges[pos + shared + 2] + {shift}) AS near",
     )
+
+    def spans(start: str, end: str) -> Column:
+        return F.expr(f"flatten(collect_set(if({start} < {end}, array({start}, {end}), NULL)))")
+
     return (
         windows.where("low < near")
         .groupBy("doc")
-        .agg(
-            F.expr("flatten(collect_set(if(low < inside, array(low, inside), NULL))) AS sure"),
-            F.expr("flatten(collect_set(if(inside < near, array(inside, near), NULL))) AS doubtful"),
-        )
+        .agg(spans("low", "inside").alias("sure"), spans("inside", "near").alias("doubtful"))
     )
 
 
