@@ -12,7 +12,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tacticmap.filesystem import FileSystem
-from tacticmap.session import temporary_settings
+from tacticmap.session import set_defaults, temporary_settings
 from tacticmap.workspace import materialize, materialize_result, working_path
 
 # Once a step is on shared storage its shuffle files are of no use, even to recover from a loss.
@@ -21,6 +21,9 @@ STEP_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# A batch of texts is held both outside the JVM's heap and in Python; Spark's own limit is 64 MB.
+_WORKER_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
 
@@ -43,7 +46,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Let Python workers import this library where it is not installed, once per application."""
+    """Let Python workers import this library where it is not installed, once per application.
+
+    Batches for the workers are also kept small, unless the session has chosen their size.
+    """
+    set_defaults(spark, _WORKER_SETTINGS)
     package = Path(__file__).resolve().parents[1]
     with _supplying:
         # A package that was itself imported from an archive has been shipped by the caller.

@@ -15,7 +15,7 @@ from tacticmap.llm.arrays import list_column, python_values
 VOCABULARY_FILE = "word_bpe_49k.json"
 MAX_CACHED_BYTES = 24 << 20
 
-_BYTES_AT_ONCE = 8 << 20
+_BYTES_AT_ONCE = 10 << 20
 _WORDS_AT_ONCE = 1024
 
 # Made-up text that shows whether white space changes a tokenizer's ids.
