@@ -17,7 +17,7 @@ from tacticmap.functions.json_values import (
     why_unreadable,
 )
 from tacticmap.functions.times import TIMESTAMP_OPTIONS
-from tacticmap.operators.joins import broadcast_if_small
+from tacticmap.operators.joins import MAX_BROADCAST_HASHES, broadcast_if_small
 from tacticmap.operators.ordering import with_preceding
 from tacticmap.operators.search import PAGE_SIZE, newest_first
 from tacticmap.schemas import ALERT, ALERT_TYPES, quoted
@@ -28,6 +28,7 @@ from tacticmap.workspace import discard, materialize
 PAGE_BYTES = 32 << 20
 
 _PARALLEL_RENAMES = 16
+_PENDING = "_pending"
 _SEARCH_FOLDER = "export_name="
 
 # A file, or its folder, is named <project>_<lower-cased alert type>_alert.
@@ -118,46 +119,50 @@ def write_alert_export(
     as ``start``. Files that an earlier run saved for one of these searches move to
     ``folder/_superseded``; those of other searches stay.
     """
-    fields = F.struct(*(quoted(name) for name in alerts.columns if name != "export_name"))
-    text = F.to_json(fields, {"ignoreNullFields": "false", **TIMESTAMP_OPTIONS})
-    texts = materialize(
-        alerts.select("export_name", "id", "first_event_time", text.alias("text")).withColumn(
-            "n_bytes", F.octet_length("text")
+    options = {"ignoreNullFields": "false", **TIMESTAMP_OPTIONS}
+    alert = F.struct(*(quoted(name) for name in alerts.columns if name != "export_name"))
+    sized = materialize(
+        alerts.select("export_name", "id", "first_event_time", alert.alias("alert")).select(
+            "*",
+            F.octet_length(F.to_json("alert", options)).alias("n_bytes"),
+            F.monotonically_increasing_id().alias("serial"),
         )
     )
-    starts = broadcast_if_small(_later_pages(texts.drop("text"), page_size, page_bytes))
-    in_order = "struct(first_event_time IS NULL, -unix_micros(first_event_time), id, text)"
-    envelope = """concat('{"start":', start, ',"results":[', array_join(page.text, ','), ']}')"""
+    starts = _later_pages(sized.drop("alert"), page_size, page_bytes)
+    place = "struct(first_event_time IS NULL, -unix_micros(first_event_time), id, serial) AS place"
+    in_order = "(a, b) -> int(a.place > b.place) - int(a.place < b.place)"
     envelopes = (
-        texts.join(starts, ["export_name", "id"], "left")
+        sized.join(broadcast_if_small(starts, MAX_BROADCAST_HASHES), "serial", "left")
         .unionByName(searches.select("export_name"), allowMissingColumns=True)
         .groupBy("export_name", F.expr("coalesce(start, 0) AS start"))
-        .agg(F.expr(f"sort_array(collect_list({in_order})) AS page"))
-        .selectExpr("export_name", f"{envelope} AS envelope")
+        .agg(F.expr(f"collect_list(if(alert IS NULL, NULL, struct({place}, alert))) AS page"))
+        .selectExpr("export_name", "start", f"array_sort(page, {in_order}).alert AS results")
     )
     files = FileSystem(alerts.sparkSession, folder)
     with files.draft(parent_of(folder)) as draft:
-        envelopes.write.option("maxRecordsPerFile", 1).partitionBy("export_name").text(draft)
+        writer = envelopes.write.options(maxRecordsPerFile=1, **options)
+        writer.partitionBy("export_name").json(draft)
+        _settle(files, folder)
         # One rename makes the run final, however many searches it has.
-        files.publish(draft, f"{folder}/_pending" if _settle(files, folder) else folder)
-    discard(texts)
+        files.publish(draft, f"{folder}/{_PENDING}" if files.exists(folder) else folder)
+    discard(sized)
     _settle(files, folder)
 
 
 def _later_pages(sizes: DataFrame, page_size: int, page_bytes: int) -> DataFrame:
-    """The ``start`` of the page of each ``id`` that is not on the first page of its search."""
+    """The ``start`` of the page of each ``serial`` that is not on the first page of its search."""
     before = {"n_before": ("sum", "1L"), "bytes_before": ("sum", "n_bytes")}
     page = f"export_name, n_before div {page_size}, bytes_before div {page_bytes}"
     return (
-        with_preceding(sizes, ["export_name"], newest_first(), before)
+        with_preceding(sizes, ["export_name"], [*newest_first(), "serial"], before)
         .where(f"n_before >= {page_size} OR bytes_before >= {page_bytes}")
-        .selectExpr("export_name", "id", f"min(n_before) OVER (PARTITION BY {page}) AS start")
+        .selectExpr("serial", f"min(n_before) OVER (PARTITION BY {page}) AS start")
     )
 
 
-def _settle(files: FileSystem, folder: str) -> bool:
-    """Put the searches of a pending run in place, also after a stop; say if ``folder`` exists."""
-    pending, superseded = f"{folder}/_pending", f"{folder}/_superseded/{uuid4().hex}"
+def _settle(files: FileSystem, folder: str) -> None:
+    """Put the searches of a pending run in place, be it this run or one that was stopped."""
+    pending, superseded = f"{folder}/{_PENDING}", f"{folder}/_superseded/{uuid4().hex}"
 
     def replace(name: str) -> None:
         if files.exists(f"{folder}/{name}"):
@@ -168,20 +173,20 @@ def _settle(files: FileSystem, folder: str) -> bool:
         with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
             list(pool.map(replace, (name for name, _ in files.entries(pending, _SEARCH_FOLDER))))
         files.publish(pending, f"{superseded}/_settled")
-    return files.exists(folder)
 
 
 def read_saved_searches(spark: SparkSession, folder: str, schema: StructType = ALERT) -> DataFrame:
     """What ``write_alert_export`` saved: alerts with ``export_name`` and ``position``, from 1.
 
-    If the last run was stopped while it replaced searches, that is finished first.
+    The searches of a run that was stopped while it put them in place are read where they lie.
     """
-    _settle(FileSystem(spark, folder), folder)
     envelope = StructType().add("start", "long").add("results", ArrayType(schema))
     reader = spark.read.schema(envelope.add("export_name", "string"))
-    return (
-        reader.options(mode="FAILFAST", **TIMESTAMP_OPTIONS)
-        .json(folder)
-        .selectExpr("export_name", "start", "posexplode(results) AS (index, alert)")
-        .selectExpr("export_name", "start + index + 1 AS position", "alert.*")
+    reader = reader.options(mode="FAILFAST", **TIMESTAMP_OPTIONS)
+    pages = reader.json(folder)
+    if FileSystem(spark, folder).exists(f"{folder}/{_PENDING}"):
+        newer = reader.json(f"{folder}/{_PENDING}")
+        pages = newer.unionByName(pages.join(newer, "export_name", "left_anti"))
+    return pages.selectExpr("*", "posexplode(results) AS (index, alert)").selectExpr(
+        "export_name", "start + index + 1 AS position", "alert.*"
     )

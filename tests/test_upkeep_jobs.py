@@ -8,7 +8,7 @@ import pytest
 from tacticmap.jobs.alert_export import export_alerts
 from tacticmap.jobs.layer_backfill import backfill_layers
 from tacticmap.jobs.retention import AlertRetention
-from tacticmap.sources.exports import read_saved_searches, write_alert_export
+from tacticmap.sources.exports import read_alert_export, read_saved_searches, write_alert_export
 from tests.building import NOON, alert, at, table, technique, tuples, values
 from tests.failing import stopping_at_commit, stopping_before_publishing
 
@@ -83,7 +83,7 @@ def test_pages_are_bounded_in_bytes(spark, tmp_path):
     rows = [alert(f"a{n:02}", reason="é" * 5_000) for n in range(30)]
     alerts = table(spark, "alerts", rows).selectExpr("*", "'s' AS export_name")
     write_alert_export(alerts, alerts, f"{tmp_path}/saved", page_size=25, page_bytes=100_000)
-    sizes = [path.stat().st_size for path in tmp_path.glob("saved/*/part-*")]
+    sizes = [path.stat().st_size for path in tmp_path.glob("saved/*/part-*.json")]
     assert len(sizes) == 5 and max(sizes) < 111_000
     saved = read_saved_searches(spark, f"{tmp_path}/saved")
     assert tuples(saved, "position", "id") == [(n + 1, f"a{n:02}") for n in range(30)]
@@ -98,4 +98,6 @@ def test_searches_are_never_read_half_replaced(spark, tmp_path):
     with stopping_before_publishing(f"{folder}/export_name=B"), pytest.raises(InterruptedError):
         export("new")
     assert values(read_saved_searches(spark, folder), "id") == ["new A", "new B", "new C"]
-    assert len(list(Path(folder).glob("_superseded/*/export_name=*"))) == 3
+    export("next")
+    assert values(read_alert_export(spark, folder), "id") == ["next A", "next B", "next C"]
+    assert len(list(Path(folder).glob("_superseded/*/export_name=*"))) == 6
