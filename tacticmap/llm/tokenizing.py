@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
@@ -15,7 +16,7 @@ from tacticmap.llm.arrays import list_column, python_values
 VOCABULARY_FILE = "word_bpe_49k.json"
 MAX_CACHED_BYTES = 24 << 20
 
-_BYTES_AT_ONCE = 10 << 20
+_BYTES_AT_ONCE = 5 << 20
 _WORDS_AT_ONCE = 1024
 
 # Made-up text that shows whether white space changes a tokenizer's ids.
@@ -75,7 +76,11 @@ class Encoder:
     def _by_word(self, texts: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(texts.view(pa.string()))
         coded = words.flatten().view(pa.binary()).dictionary_encode()
-        places = pc.index_in(coded.dictionary, self._words)
+        # Looking the cache up in the batch needs a far smaller hash table than the reverse.
+        in_batch = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        found = np.full(len(coded.dictionary), -1)
+        found[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
+        places = pa.array(found, mask=found < 0)
         new_words = coded.dictionary.filter(places.is_null())
         new_ids = self._whole(new_words, _WORDS_AT_ONCE)
         ids = pc.replace_with_mask(self._ids.take(places), places.is_null(), new_ids)
