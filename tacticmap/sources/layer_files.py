@@ -238,11 +238,16 @@ def write_layer_runs(
     )
     entries = materialize(_with_entry_text(layer_entries(items, ["run"], *ends), kinds, ["run"]))
 
-    pieces = _sorted_pieces(items, entries, kinds)
+    names = F.lit([f"{run_stamp(run_time)} {kind.name}" for run_time, kind in documents])
+    number = F.array_position(names, F.concat_ws(" ", "run", "layer"))
+    pieces = _sorted_pieces(items, entries.withColumn("document", number), kinds)
     files = FileSystem(spark, folder)
     with files.draft(folder) as draft:
-        pieces.write.partitionBy("run", "layer").text(draft, compression="none", lineSep=",")
-        parts = [_framed_parts(files, draft, *document, project) for document in documents]
+        pieces.write.partitionBy("document").text(draft, compression="none", lineSep=",")
+        parts = [
+            _framed_parts(files, draft, f"document={n}", kind, project)
+            for n, (_, kind) in enumerate(documents, 1)
+        ]
         for (run_time, kind), whole in zip(documents, splice_files(spark, draft, parts)):
             files.publish(whole, layer_path(folder, kind, project, run_time))
     discard(items)
@@ -250,33 +255,34 @@ def write_layer_runs(
 
 
 def _sorted_pieces(items: DataFrame, entries: DataFrame, kinds: Sequence[LayerKind]) -> DataFrame:
-    """Each layer's entries as ordered rows of text that lack only the comma between them."""
-    keys = ["run", *ENTRY_KEYS]
-    entry = f"struct({', '.join(keys)}) AS entry"
-    frames = entries.selectExpr(entry, "opening", "closing", "min_serial", "max_serial")
+    """Each ``document`` from 1 up as ordered rows of text that lack only the comma between them."""
+    entry = f"struct(run, {', '.join(ENTRY_KEYS)}) AS entry"
+    frames = entries.where("document > 0").select(
+        F.expr(entry),
+        F.expr("row_number() OVER (PARTITION BY document ORDER BY technique_id, tactic) AS place"),
+        _per_layer(kinds, lambda kind: json.dumps(kind.separator)[2:-1]).alias("after_comma"),
+        *("document", "opening", "closing", "min_serial", "max_serial"),
+    )
+    order = ["document", "place", "item", "serial", "row"]
     last_row = f"if(item IS NULL, 0, (repeats - 1) div {_REPEATS_PER_ROW})"
     rows = (
         join_in_lanes(frames, items.selectExpr("*", entry), ["entry"], "serial")
         .where("item IS NOT NULL OR min_serial IS NULL")
         .selectExpr("*", f"explode(sequence(0, {last_row})) AS row")
         .selectExpr(
-            *keys,
-            "item",
-            "serial",
-            "row",
+            *order,
+            "after_comma",
             f"int(least(repeats - row * {_REPEATS_PER_ROW}, {_REPEATS_PER_ROW})) AS n",
             "if(item IS NULL OR serial = min_serial AND row = 0, opening, NULL) AS opening",
             f"if(item IS NULL OR serial = max_serial AND row = {last_row}, closing, '') AS closing",
         )
     )
-    after_comma = _per_layer(kinds, lambda kind: json.dumps(kind.separator)[2:-1])
     item = F.coalesce(_escaped("item"), F.lit(""))
     return (
-        rows.orderBy(*keys, "item", "serial", "row")
-        .withColumns({"after_comma": after_comma, "listed": item})
+        rows.orderBy(*order)
+        .withColumn("listed", item)
         .selectExpr(
-            "run",
-            "layer",
+            "document",
             """concat(
                 coalesce(opening, after_comma),
                 listed,
@@ -287,10 +293,9 @@ def _sorted_pieces(items: DataFrame, entries: DataFrame, kinds: Sequence[LayerKi
 
 
 def _framed_parts(
-    files: FileSystem, draft: str, run_time: datetime, kind: LayerKind, project: str
+    files: FileSystem, draft: str, own: str, kind: LayerKind, project: str
 ) -> list[str]:
-    """Write a document's head and tail beside its parts, and name all relative to ``draft``."""
-    own = f"run={run_stamp(run_time)}/layer={kind.name}"
+    """Add a head and tail to the parts in ``draft/own``, and name all relative to ``draft``."""
     listed = files.entries(f"{draft}/{own}", "part-") if files.exists(f"{draft}/{own}") else []
     parts = [part.name for part in listed]
     parts.sort(key=lambda name: [int(n) for n in _PART_NAME.fullmatch(name).groups()])
