@@ -17,9 +17,10 @@ from tacticmap.llm.spans import SPANS_TYPE, merge_spans, outside, spans_column
 
 WINDOW_WORDS = 50
 
-# The base of the polynomial hash. It is odd, and so has an inverse modulo 2 ** 64.
+# The bases of the two polynomial hashes. They are odd, and so have inverses modulo 2 ** 64.
 _BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+_BUCKET_BASE = 0xD6E8FEB86659FD93
+_INVERSES = {base: pow(base, -1, 1 << 64) for base in (_BASE, _BUCKET_BASE)}
 
 _WINDOWS_PER_CHUNK = 1 << 20
 _CUT_TYPE = f"n_words bigint, n_removed bigint, removed_spans {SPANS_TYPE}, kept binary"
@@ -39,6 +40,9 @@ def remove_repeated_windows(
     merge into maximal intervals. Adds ``n_words``, ``n_removed``, ``removed_spans`` (word offsets,
     end excluded) and ``kept_text`` (the remaining words, joined by single spaces).
 
+    A second hash picks the partition in which a window is counted. The chance of mistaking it for
+    another thus grows with the size of a partition, and not with that of the corpus.
+
     A null or empty text has no words, and a text of any length is read whole. Repeats within one
     document stay. Rows that share an id are parts of one document and take nothing from each other,
     so repeated rows get equal results. A row with a null id neither loses nor claims a window. An
@@ -67,16 +71,36 @@ def remove_repeated_windows(
 
 
 def window_hashes(words: list[bytes], window: int) -> np.ndarray:
-    """The polynomial hash of every run of ``window`` words, rolled by way of prefix sums."""
-    n_windows = len(words) - window + 1
+    """The polynomial hash of every run of ``window`` words."""
+    return _rolled(_terms(words), window, _BASE)
+
+
+def _terms(words: list[bytes]) -> np.ndarray:
+    """The hash of each word, after a zero for prefix sums to start from."""
+    return np.fromiter(chain([0], map(xxh3_64_intdigest, words)), np.uint64, len(words) + 1)
+
+
+def _rolled(terms: np.ndarray, window: int, base: int) -> np.ndarray:
+    """The polynomial in ``base`` of every run of ``window`` terms, by way of prefix sums."""
+    n_windows = len(terms) - window
     if n_windows < 1:
         return np.empty(0, np.int64)
-    terms = np.fromiter(chain([0], map(xxh3_64_intdigest, words)), np.uint64, len(words) + 1)
-    sums = np.cumsum(terms * np.full(len(terms), _BASE, np.uint64).cumprod())
-    unshift = np.full(n_windows, _INVERSE, np.uint64).cumprod()
+    sums = np.cumsum(terms * np.full(len(terms), base, np.uint64).cumprod())
+    unshift = np.full(n_windows, _INVERSES[base], np.uint64).cumprod()
     return ((sums[window:] - sums[:-window]) * unshift).view(np.int64)
 
 
+def _distinct_windows(words: list[bytes], window: int, n_buckets: int) -> np.ndarray:
+    """A column of hash and bucket for each distinct window of a text that has one."""
+    terms = _terms(words)
+    hashes = _rolled(terms, window, _BASE)
+    # The low bits of two such polynomials are related, so only the high ones pick the bucket.
+    buckets = (_rolled(terms, window, _BUCKET_BASE) >> 32) % n_buckets
+    by_hash = np.argsort(hashes)
+    distinct = by_hash[_run_starts(hashes[by_hash])]
+    return np.array([hashes[distinct], buckets[distinct]])
+
+
 def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     """Per ``id``, the ``hashes`` of its windows that a smaller id also has.
 
@@ -101,19 +125,18 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
 def _hash_texts(
     batches: Iterator[pa.RecordBatch], window: int, n_buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    ids, hashes, n_windows = [], [], 0
+    ids, per_doc, n_windows = [], [], 0
     for batch in batches:
         for doc_id, text in zip(batch["id"].to_pylist(), python_values(batch["text"])):
-            own = np.sort(window_hashes(text.split(), window))
-            if len(own):
+            if len(words := text.split()) >= window:
                 ids.append(doc_id)
-                hashes.append(own[_run_starts(own)])
-                n_windows += len(hashes[-1])
+                per_doc.append(_distinct_windows(words, window, n_buckets))
+                n_windows += per_doc[-1].shape[1]
             if n_windows >= _WINDOWS_PER_CHUNK:
-                yield _parcels(ids, hashes, n_buckets)
-                ids, hashes, n_windows = [], [], 0
+                yield _parcels(ids, per_doc, n_buckets)
+                ids, per_doc, n_windows = [], [], 0
     if ids:
-        yield _parcels(ids, hashes, n_buckets)
+        yield _parcels(ids, per_doc, n_buckets)
 
 
 def _parcels(doc_ids: list[int], per_doc: list[np.ndarray], n_buckets: int) -> pa.RecordBatch:
@@ -122,15 +145,15 @@ def _parcels(doc_ids: list[int], per_doc: list[np.ndarray], n_buckets: int) -> p
     The later holders are ``settled`` here and dealt by id, so a window found in a third of all
     documents burdens no single bucket.
     """
-    hashes = np.concatenate(per_doc)
-    ids = np.repeat(doc_ids, [len(own) for own in per_doc])
+    hashes, buckets = np.hstack(per_doc)
+    ids = np.repeat(doc_ids, [own.shape[1] for own in per_doc])
     by_hash = np.argsort(hashes)
-    starts, holders = _run_starts(hashes[by_hash]), ids[by_hash]
+    starts, holders = _run_starts(hashes[by_hash], buckets[by_hash]), ids[by_hash]
     first = np.repeat(np.minimum.reduceat(holders, starts), np.diff(starts, append=len(ids)))
     settled = np.empty(len(ids), bool)
     settled[by_hash] = holders > first
 
-    labels = np.where(settled, ids + hashes, hashes) % n_buckets * 2 + settled
+    labels = np.where(settled, (ids + hashes) % n_buckets, buckets) * 2 + settled
     by_label = np.argsort(labels.astype(np.min_scalar_type(2 * n_buckets)), kind="stable")
     used, lengths = np.unique(labels, return_counts=True)
     return pa.record_batch(
@@ -143,8 +166,9 @@ def _parcels(doc_ids: list[int], per_doc: list[np.ndarray], n_buckets: int) -> p
     )
 
 
-def _run_starts(ordered: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+def _run_starts(*columns: np.ndarray) -> np.ndarray:
+    changes = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return np.flatnonzero(np.concatenate([[True], changes]))
 
 
 def _cut_windows(texts: pa.Array, repeated: pa.ListArray, window: int) -> pa.StructArray:

@@ -6,6 +6,7 @@ import pytest
 
 from tacticmap.llm.queries import substring_dedup
 from tacticmap.llm.window_dedup import _parcels, remove_repeated_windows, window_hashes
+from tacticmap.session import temporary_settings
 from tests.llm.brute_force import without_repeated_windows
 from tests.llm.corpus import bag, documents, passed_through, with_clashing_columns, words
 
@@ -44,8 +45,22 @@ def test_a_hash_depends_on_the_words_and_their_order_but_not_their_place():
     assert len(set(hashes)) == len(hashes) - 1
 
 
+@pytest.mark.parametrize("n_tasks", [1, 3])
+def test_different_windows_with_one_hash_are_told_apart(spark, n_tasks):
+    # Made-up words, searched for so that the two windows collide.
+    one, other = "w421 w13545 w73669 w18557", "w164339 w144415 w142494 w133268"
+    assert window_hashes(one.encode().split(), 4) == window_hashes(other.encode().split(), 4)
+    docs = spark.range(3, numPartitions=n_tasks).selectExpr(
+        "id AS doc_id", f"if(id = 1, '{other}', '{one}') AS text"
+    )
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        rows = remove_repeated_windows(docs, 4).orderBy("doc_id").collect()
+    assert [row.kept_text for row in rows] == [one, other, ""]
+
+
 def test_a_window_of_all_documents_is_spread_over_the_buckets():
-    parcels = _parcels(list(range(800)), [np.array([77])] * 800, 8).to_pylist()
+    window = np.array([[77], [5]])
+    parcels = _parcels(list(range(800)), [window] * 800, 8).to_pylist()
     assert max(len(parcel["ids"]) for parcel in parcels) <= 100
     assert [parcel["ids"] for parcel in parcels if not parcel["settled"]] == [[0]]
 
