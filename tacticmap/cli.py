@@ -193,8 +193,7 @@ def _stream(spark: SparkSession, args: Namespace) -> str:
     """Run a streaming job until it has caught up or, with --every, until it is stopped."""
     job = _stream_job(spark, args)
     if isinstance(job, ingest.ExportFacts):
-        source = args.source or table_path(args.data, "alert_exports")
-        rows = read_export_files(spark, source, streaming=True)
+        rows = job.arrivals(args.source or table_path(args.data, "alert_exports"))
     else:
         rows = stream_parquet(spark, args.source or table_path(args.data, "alerts"), ALERT)
     if isinstance(job, resolution.ReportResolution):

@@ -13,7 +13,6 @@ from tacticmap.plans.shared_sql import (
     facts_of,
 )
 from tacticmap.schemas import ALERT
-from tacticmap.sources.exports import read_export_files
 from tacticmap.sources.report_answers import read_report_answers
 from tacticmap.sources.stored import read_catalog, read_table, stream_parquet, table_path
 from tacticmap.streaming.coverage import (
@@ -39,7 +38,7 @@ def _folder_and_catalog(spark: SparkSession, data_dir: str) -> tuple[str, DataFr
 def stream_export_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich export files as they arrive, appending their facts to a table exactly once."""
     job = ExportFacts(spark, *_folder_and_catalog(spark, data_dir))
-    files = read_export_files(spark, table_path(data_dir, "alert_exports"), streaming=True)
+    files = job.arrivals(table_path(data_dir, "alert_exports"))
     shown = ("export_id", "id", "severity", "device_name", "technique_id", "tactic")
     return job.catch_up(files).selectExpr(*shown)
 

@@ -42,9 +42,10 @@ def read_documents(
 
     A path that ends in ``.parquet`` is such a table. Any other is a JSON file, or a folder or glob
     of them; ``file_columns`` then derive the table's other columns from ``file`` and
-    ``modified_at``. A file of zero bytes has an empty ``body`` and no time; a stream skips it.
+    ``modified_at``. A file of zero bytes has an empty ``body`` and no time. In a stream it starts a
+    batch but gives no row; ``read_empty_documents`` finds it.
     """
-    if path.rstrip("/").endswith(".parquet"):
+    if is_archive(path):
         columns = ("*", "_metadata.file_path AS file")
         if streaming:
             return stream_parquet(spark, path, TABLES[archive]).selectExpr(*columns)
@@ -61,6 +62,20 @@ def read_documents(
     )
     if not streaming:
         texts = texts.union(_empty_files(spark, path))
+    return _as_documents(texts, file_columns)
+
+
+def read_empty_documents(spark: SparkSession, path: str, file_columns: Sequence[str]) -> DataFrame:
+    """The files of zero bytes at ``path``, as ``read_documents`` gives them. No file is opened."""
+    return _as_documents(_empty_files(spark, path), file_columns)
+
+
+def is_archive(path: str) -> bool:
+    """Whether ``path`` names a Parquet table of saved documents, and not the documents' files."""
+    return path.rstrip("/").endswith(".parquet")
+
+
+def _as_documents(texts: DataFrame, file_columns: Sequence[str]) -> DataFrame:
     return texts.selectExpr(
         "url_decode(replace(uri, '+', '%2B')) AS file",
         "modified_at",

@@ -21,7 +21,7 @@ from tacticmap.operators.joins import MAX_BROADCAST_HASHES, broadcast_if_small
 from tacticmap.operators.ordering import with_preceding
 from tacticmap.operators.search import PAGE_SIZE, newest_first
 from tacticmap.schemas import ALERT, ALERT_TYPES, quoted
-from tacticmap.sources.documents import read_documents
+from tacticmap.sources.documents import read_documents, read_empty_documents
 from tacticmap.sources.open_fields import EXTRAS
 from tacticmap.workspace import discard, materialize
 
@@ -46,6 +46,11 @@ def read_export_files(spark: SparkSession, path: str, streaming: bool = False) -
     return read_documents(spark, path, "alert_exports", _FILE_COLUMNS, streaming)
 
 
+def read_empty_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of ``read_export_files`` that a stream lacks: those of files with zero bytes."""
+    return read_empty_documents(spark, path, _FILE_COLUMNS)
+
+
 def open_exports(files: DataFrame) -> DataFrame:
     """Add each export's ``results`` and ``num_found`` as variants, or else its ``problem``."""
     envelope = parse_in_parts("body", "struct<results: array<variant>, num_found: variant>")

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tacticmap.operators.enrich import build_facts
-from tacticmap.sources.exports import accepted_alerts, rejected_exports, unpack_exports
+from tacticmap.sources.documents import is_archive
+from tacticmap.sources.exports import (
+    accepted_alerts,
+    read_empty_export_files,
+    read_export_files,
+    rejected_exports,
+    unpack_exports,
+)
 from tacticmap.sources.tables import KeyedTable, Load, Table
 from tacticmap.streaming.base import StreamJob, cached
 
@@ -11,8 +18,8 @@ from tacticmap.streaming.base import StreamJob, cached
 class ExportFacts(StreamJob):
     """Appends the facts of each arriving export file to a table.
 
-    The input is ``read_export_files(..., streaming=True)``. Unreadable files and alerts without an
-    id go to the table ``quarantine``.
+    The input comes from ``arrivals``. Unreadable files, those of zero bytes included, and alerts
+    without an id go to the table ``quarantine``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame):
@@ -20,15 +27,31 @@ class ExportFacts(StreamJob):
         self.catalog = catalog
         self.table = Table(spark, f"{folder}/facts")
         self.quarantine = Table(spark, f"{folder}/quarantine")
+        self._inbox: str | None = None
+
+    def arrivals(self, path: str) -> DataFrame:
+        """The exports at ``path``, present and future, as the stream to start this job on."""
+        self._inbox = None if is_archive(path) else path
+        return read_export_files(self.spark, path, streaming=True)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return unpack_exports(rows, required=["id"])
 
     def write_batch(self, batch: DataFrame, load: Load) -> None:
         with cached(batch) as unpacked:
-            self.quarantine.append(rejected_exports(unpacked), load)
+            rejects = rejected_exports(unpacked)
+            if self._inbox:
+                rejects = rejects.unionByName(self._new_empty_files())
+            self.quarantine.append(rejects, load)
             self.table.append(build_facts(accepted_alerts(unpacked), self.catalog), load)
 
+    def _new_empty_files(self) -> DataFrame:
+        """Rejects for the inbox's files of zero bytes that are not in the quarantine yet."""
+        empty = rejected_exports(self.transform(read_empty_export_files(self.spark, self._inbox)))
+        if not self.quarantine.version():
+            return empty
+        return empty.join(self.quarantine.read().where("problem = 'blank'"), "file", "left_anti")
+
 
 class CurrentAlerts(StreamJob):
     """Keeps each alert's newest version, whatever order the versions arrive in.

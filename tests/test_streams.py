@@ -10,7 +10,6 @@ from pyspark.errors import StreamingQueryException
 
 from tacticmap.plans import streams as stated
 from tacticmap.schemas import ALERT
-from tacticmap.sources.exports import read_export_files
 from tacticmap.sources.report_answers import read_report_answers
 from tacticmap.sources.stored import read_table, stream_parquet, table_path
 from tacticmap.sources.tables import Load
@@ -194,7 +193,7 @@ def test_export_files_are_enriched_exactly_once(spark, tmp_path, folder):
     def arrive(name, *alerts, cut=None):
         text = json.dumps({"results": alerts}, indent=4, default=str)
         (inbox / f"{name}.json").write_text(text[:cut])
-        return job.catch_up(read_export_files(spark, str(inbox), streaming=True))
+        return job.catch_up(job.arrivals(str(inbox)))
 
     arrive("first", alert("A", "T1"))
     with stopping_at_commit("facts"), pytest.raises(StreamingQueryException, match="stopped"):
@@ -205,3 +204,21 @@ def test_export_files_are_enriched_exactly_once(spark, tmp_path, folder):
     facts = arrive("third", alert("C", "T1"), cut=-1)
     assert values(facts, "id") == ["A", "A", "B"]
     assert values(job.quarantine.read(), "problem") == ["malformed", "missing_id"]
+
+
+def test_export_files_of_zero_bytes_are_set_aside_exactly_once(spark, tmp_path, folder):
+    job = ExportFacts(spark, folder, table(spark, "techniques", [technique("T1", "x")]))
+    inbox = tmp_path / "exports"
+    inbox.mkdir()
+
+    def arrive(name, text=""):
+        (inbox / name).write_text(text)
+        return job.catch_up(job.arrivals(str(inbox)))
+
+    arrive("first one.json")
+    with stopping_at_commit("facts"), pytest.raises(StreamingQueryException, match="stopped"):
+        arrive("second.json")
+    facts = arrive("good.json", json.dumps({"results": [alert("A", "T1")]}, default=str))
+    assert values(facts, "id") == ["A"]
+    rejects = sorted((Path(row.file).name, row.problem) for row in job.quarantine.read().collect())
+    assert rejects == [("first one.json", "blank"), ("second.json", "blank")]
