@@ -19,6 +19,9 @@ MAX_CACHED_BYTES = 24 << 20
 _BYTES_AT_ONCE = 5 << 20
 _WORDS_AT_ONCE = 1024
 
+# A control character that texts rarely hold, to mark where a word's ids end.
+_WORD_END = b" \x01 "
+
 # Made-up text that shows whether white space changes a tokenizer's ids.
 _PROBE = " One two,  Three\n\nfour\t5 's é. "
 
@@ -50,6 +53,7 @@ class Encoder:
         self._tokenizer = tokenizer
         self._typecode = "H" if max(tokenizer.get_vocab().values()) < 1 << 16 else "I"
         self._words = self._ids = pa.array([], pa.binary())
+        self._end_ids = np.frombuffer(self._encode(_WORD_END), self._typecode)
         probe = pa.array([_PROBE.encode()])
         self._drops_space = self._whole(probe) == self._by_word(probe)
 
@@ -64,14 +68,27 @@ class Encoder:
     def packed(self, ids: list[int]) -> bytes:
         return array(self._typecode, ids).tobytes()
 
-    def _encode(self, texts: pa.Array, at_once: int) -> Iterator[bytes]:
-        for start in range(0, len(texts), at_once):
-            batch = [own.decode(errors="replace") for own in texts.slice(start, at_once).tolist()]
-            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
-                yield self.packed(encoding.ids)
+    def _encode(self, text: bytes) -> bytes:
+        texts = [text.decode(errors="replace")]
+        (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return self.packed(encoding.ids)
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        return pa.array(map(self._encode, python_values(texts)), pa.binary())
+
+    def _in_one_call(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, cut from those of one text, which costs far less than a call each.
 
-    def _whole(self, texts: pa.Array, at_once: int = 1) -> pa.Array:
-        return pa.array(self._encode(texts, at_once), pa.binary())
+        If the marks between the words cannot be told from their ids, each is encoded on its own.
+        """
+        marked = _WORD_END.join([*words.tolist(), b""])
+        ids = np.frombuffer(self._encode(marked), self._typecode)
+        is_mark = np.isin(ids, self._end_ids)
+        if np.count_nonzero(is_mark) != len(words):
+            return self._whole(words)
+        offsets = np.r_[0, np.flatnonzero(is_mark) - np.arange(len(words))] * ids.itemsize
+        buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids[~is_mark])]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
 
     def _by_word(self, texts: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(texts.view(pa.string()))
@@ -82,7 +99,10 @@ class Encoder:
         found[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
         places = pa.array(found, mask=found < 0)
         new_words = coded.dictionary.filter(places.is_null())
-        new_ids = self._whole(new_words, _WORDS_AT_ONCE)
+        starts = range(0, len(new_words) + 1, _WORDS_AT_ONCE)
+        new_ids = pa.concat_arrays(
+            [self._in_one_call(new_words.slice(start, _WORDS_AT_ONCE)) for start in starts]
+        )
         ids = pc.replace_with_mask(self._ids.take(places), places.is_null(), new_ids)
         if self._words.nbytes + self._ids.nbytes < MAX_CACHED_BYTES:
             self._words = pa.concat_arrays([self._words, new_words])

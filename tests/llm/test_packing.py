@@ -146,3 +146,12 @@ def test_the_query_packs_every_id_once(spark, sample_dir, sample_documents, toke
         done[piece.doc_id] += piece.length
     assert done == {doc_id: len(own) for doc_id, own in ids.items()}
     assert set(sequence_lengths(bag(pieces, "sequence_id", "offset", "length"))[:-1]) == {2048}
+
+
+@pytest.mark.parametrize("n_words", [1, 1023, 1024, 1025, 3000])
+@pytest.mark.parametrize("odd_word", ["", "\x01", "a\x01"])
+def test_new_words_encoded_together_get_their_own_ids(tokenizer, n_words, odd_word):
+    text = " ".join([*(f"Wörd{n_words}x{n},{len(odd_word)}" for n in range(n_words)), odd_word])
+    encoder = encoder_for(read_tokenizer())
+    expected = encoder.packed(ids_of(tokenizer, text)[:-1])
+    assert list(encoder(pa.array([text.encode()]))) == [expected]
