@@ -44,7 +44,7 @@ def embedding_classes(
 
     There are as many passes as it takes to find a pair at the very threshold with the chance
     ``recall``; closer pairs are found more surely, and no pair below it is ever linked. Equal
-    vectors are searched once. Where a group is too dense for the ``window``, its links are counted
+    vectors are searched once. A vector that links with half a ``window`` has all its links found
     exactly afterwards. Adds ``n_links`` (other vectors linked directly), ``component_id`` (the
     smallest id that links lead to) and ``kept`` (whether that is the row's own id).
 
@@ -60,24 +60,37 @@ def embedding_classes(
     nodes = stage(
         usable.groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     )
-    n_passes = passes_needed(nodes.count(), min_cosine, window, recall)
+    n_nodes = nodes.count()
+    n_passes = passes_needed(n_nodes, min_cosine, window, recall)
     links = stage(_window_links(nodes, min_cosine, window, n_passes, block_rows, seed))
-    components = link_components(links.selectExpr("src AS node", "array(dst) AS neighbours"))
-
-    ends = links.selectExpr("stack(2, src, dst, dst, src) AS (node, other)", "in_crowd")
-    crowded = F.expr(f"bool_or(in_crowd) OR 2 * count(*) >= {window} AS crowded")
-    degrees = ends.groupBy("node").agg(crowded)
-    linked = stage(nodes.join(components, "node").join(degrees, "node"))
-    others = linked.selectExpr("node AS other", "crowded AS other_crowded", "copies AS n_links")
-    found = (
-        ends.join(linked.select("node", "crowded"), "node")
-        .join(others, "other")
-        .where("NOT (crowded AND other_crowded)")
+    crowds = stage(
+        _both_ways(links)
+        .groupBy("node")
+        .agg(F.expr(f"bool_or(in_crowd) OR 2 * count(*) >= {window} AS crowded"))
+        .where("crowded")
+        .join(_components(links), "node")
+        .selectExpr("node", "component AS crowd")
+    )
+    with_crowds = stage(_links_with_crowds(nodes, crowds, min_cosine, block_rows))
+    # The many partners of a crowd fill each other's windows, so they join it and are compared too.
+    partners = with_crowds.join(crowds, "node", "anti").groupBy("node").agg(F.min("crowd"))
+    if not partners.isEmpty():
+        crowds = stage(crowds.union(partners))
+        with_crowds = stage(_links_with_crowds(nodes, crowds, min_cosine, block_rows))
+
+    sparse = nodes.join(crowds, "node", "anti")
+    pairs = links.select("src", "dst")
+    counted = (
+        _both_ways(pairs)
+        .join(crowds, "node", "anti")
+        .join(sparse.selectExpr("node AS other", "copies AS n_links"), "other")
         .select("node", "n_links")
+        .union(with_crowds.select("node", "n_links"))
     )
-    counted = found.union(_links_within_crowds(linked.where("crowded"), min_cosine, block_rows))
+    connected = pairs.union(crowds).union(with_crowds.select("node", "crowd"))
+    components = _components(connected.where("src != dst"))
     classes = stage(
-        nodes.join(linked.select("node", "component"), "node", "left")
+        nodes.join(components, "node", "left")
         .join(counted.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
         .selectExpr(
             "vector",
@@ -152,59 +165,123 @@ def _window_links(
     )
 
 
-def _links_within_crowds(members: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
-    """Rows of ``node`` and ``n_links`` that add up to its links to crowded nodes of its component.
+def _links_with_crowds(
+    nodes: DataFrame, crowds: DataFrame, min_cosine: float, block_rows: int
+) -> DataFrame:
+    """Rows of ``crowd``, ``node`` and ``n_links`` that add up to all links with a crowded end.
 
-    Vectors within half the threshold angle of the component's centre all link with each other, so
-    this core is only counted. The fringe is compared with the rest in tiles. No pair is emitted.
+    A ``crowd`` is named by a node that links lead to from all its members. Its core is only
+    counted; its fringe and the outsiders in its reach are compared with all its members in tiles.
+    No pair is emitted, but each row's node is connected with its crowd.
     """
-    centres = (
-        members.select("component", norm("vector").alias("norm"), F.posexplode("vector"))
-        .groupBy("component", "pos")
-        .agg(F.expr("sum(col / norm) AS total"))
-        .groupBy("component")
-        .agg(F.expr("sort_array(collect_list(struct(pos, total))).total AS centre"))
-    )
-    along = F.expr("aggregate(transform(vector, (x, i) -> x * centre[i]), 0D, (a, b) -> a + b)")
-    half_angle = math.cos(math.acos(min_cosine) / 2) + _SLACK
-    in_core = along > half_angle * norm("vector") * norm("centre")
-    placed = stage(
-        members.join(stage(centres), "component").select(
-            "component", "node", "copies", "vector", in_core.alias("core")
-        )
-    )
-    sizes = placed.groupBy("component").agg(
+    placed = stage(_in_reach_of_crowds(nodes, crowds, min_cosine, block_rows))
+    sizes = placed.groupBy("crowd").agg(
         F.expr("sum(if(core, copies, 0)) AS core_copies"),
         F.expr(f"ceil(count_if(NOT core) / {block_rows}) AS n_down"),
-        F.expr(f"ceil(count(*) / {block_rows}) AS n_across"),
+        F.expr(f"ceil(count_if(member) / {block_rows}) AS n_across"),
     )
-    sized = placed.join(stage(sizes), "component")
+    sized = placed.join(stage(sizes), "crowd")
 
     def count_links(tile: pa.Table) -> pa.Table:
-        matrix, ids, copies = as_matrix(tile["vector"]), tile["node"].to_numpy(), tile["copies"]
-        asks, copies = tile["asks"].to_numpy(), copies.to_numpy()
+        matrix = as_matrix(tile["vector"])
+        ids, copies, asks, member, core = (
+            tile[name].to_numpy() for name in ("node", "copies", "asks", "member", "core")
+        )
         similar = _cosines(matrix[asks], matrix[~asks]) >= min_cosine
         similar &= ids[asks, None] != ids[~asks]
         n_links = np.empty(len(ids), np.int64)
         n_links[asks] = similar @ copies[~asks]
-        n_links[~asks] = copies[asks] @ similar * tile["core"].to_numpy()[~asks]
-        return pa.table({"node": ids, "n_links": n_links})
+        # Two members of the fringe meet twice, and each counts the link when it asks.
+        n_links[~asks] = copies[asks] @ (similar & (core[~asks] | ~member[asks, None]))
+        counts = pa.table({"crowd": tile["crowd"], "node": ids, "n_links": n_links})
+        return counts.filter(n_links > 0)
+
+    compared = (
+        _in_tiles(sized.where("NOT core"), sized.where("member AND n_down > 0"))
+        .groupBy("crowd", "down", "across")
+        .applyInArrow(count_links, "crowd bigint, node bigint, n_links bigint")
+    )
+    return compared.union(sized.where("core").selectExpr("crowd", "node", "core_copies - copies"))
+
+
+def _in_reach_of_crowds(
+    nodes: DataFrame, crowds: DataFrame, min_cosine: float, block_rows: int
+) -> DataFrame:
+    """Each ``crowd`` with every ``member``, and with every other node that may link with one.
+
+    No such node is further from the centre than the furthest member plus the threshold angle. Two
+    crowds meet only in the one with the smaller number. Members within half the threshold angle of
+    the centre all link with each other, and are the ``core``.
+    """
+    members = nodes.join(crowds, "node")
+    centres = stage(
+        members.select("crowd", norm("vector").alias("norm"), F.posexplode("vector"))
+        .groupBy("crowd", "pos")
+        .agg(F.expr("sum(col / norm) AS total"))
+        .groupBy("crowd")
+        .agg(F.expr("sort_array(collect_list(struct(pos, total))).total AS centre"))
+    )
+    along = F.expr("aggregate(transform(vector, (x, i) -> x * centre[i]), 0D, (a, b) -> a + b)")
+    # Members that cancel out leave a centre of length 0, which rules nothing out.
+    cosine = F.coalesce(F.try_divide(along, norm("vector") * norm("centre")), F.lit(-1.0))
+    radii = (
+        members.join(centres, "crowd")
+        .groupBy("crowd")
+        .agg(F.acos(F.greatest(F.min(cosine) - _SLACK, F.lit(-1.0))).alias("radius"))
+    )
+    angle = math.acos(min_cosine)
+
+    def place(tile: pa.Table) -> pa.Table:
+        matrix, asks = as_matrix(tile["vector"]), tile["asks"].to_numpy()
+        asking, others = tile.filter(asks), tile.filter(~asks)
+        with np.errstate(invalid="ignore"):
+            cosines = np.nan_to_num(_cosines(matrix[asks], matrix[~asks]))
+        reach = np.cos(np.minimum(asking["radius"].to_numpy() + angle, np.pi)) - _SLACK
+        crowd, other = np.nonzero(cosines >= reach[:, None])
+        central = cosines[crowd, other] > math.cos(angle / 2) + _SLACK
+        near, node = asking["crowd"].take(crowd), others["node"].take(other)
+        return pa.table({"near": near, "node": node, "central": central})
+
+    grid = {
+        "n_down": F.lit(centres.count() // block_rows + 1),
+        "n_across": F.lit(nodes.count() // block_rows + 1),
+    }
+    balls = centres.join(radii, "crowd").selectExpr("crowd", "radius", "centre AS vector")
+    return (
+        _in_tiles(balls.withColumns(grid), nodes.select("node", "vector").withColumns(grid))
+        .groupBy("down", "across")
+        .applyInArrow(place, "near bigint, node bigint, central boolean")
+        .join(nodes, "node")
+        .join(crowds, "node", "left")
+        .where("crowd IS NULL OR crowd >= near")
+        .withColumn("member", F.expr("crowd <=> near"))
+        .withColumn("core", F.expr("member AND central"))
+        .selectExpr("near AS crowd", "node", "copies", "vector", "member", "core")
+    )
+
+
+def _in_tiles(asking: DataFrame, answering: DataFrame) -> DataFrame:
+    """Deal rows into ``n_down`` by ``n_across`` tiles, where each that ``asks`` meets the rest."""
 
-    def in_tiles(rows: DataFrame, own: str, every: str, asks: bool) -> DataFrame:
+    def dealt(rows: DataFrame, own: str, every: str, asks: bool) -> DataFrame:
         return rows.selectExpr(
-            *placed.columns,
+            "* EXCEPT (n_down, n_across)",
             f"{asks} AS asks",
-            f"pmod(xxhash64(node), n_{own}) AS {own}",
+            f"pmod(xxhash64(vector), n_{own}) AS {own}",
             f"explode(sequence(0L, n_{every} - 1)) AS {every}",
         )
 
-    with_fringe = (
-        in_tiles(sized.where("NOT core"), "down", "across", True)
-        .unionByName(in_tiles(sized.where("n_down > 0"), "across", "down", False))
-        .groupBy("component", "down", "across")
-        .applyInArrow(count_links, "node bigint, n_links bigint")
+    return dealt(asking, "down", "across", True).unionByName(
+        dealt(answering, "across", "down", False), allowMissingColumns=True
     )
-    return sized.where("core").selectExpr("node", "core_copies - copies").union(with_fringe)
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.selectExpr("stack(2, src, dst, dst, src) AS (node, other)", "*")
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return link_components(links.selectExpr("src AS node", "array(dst) AS neighbours"))
 
 
 def _cosines(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:

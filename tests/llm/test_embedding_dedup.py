@@ -14,6 +14,13 @@ def units(matrix):
     return matrix / np.linalg.norm(matrix, axis=1)[:, None]
 
 
+def turned(originals, cosine, draw):
+    """For each of the unit vectors ``originals``, a random one at ``cosine`` to it."""
+    noise = draw.standard_normal(originals.shape)
+    across = units(noise - (noise * originals).sum(axis=1)[:, None] * originals)
+    return cosine * originals + np.sqrt(1 - cosine**2) * across
+
+
 def all_links(matrix):
     """The result for the rows of ``matrix``, numbered from 0, by comparing all pairs."""
     similar = units(matrix) @ units(matrix).T >= 0.95
@@ -49,6 +56,26 @@ def test_groups_larger_than_the_window_are_counted_exactly(spark):
     assert bag(rows, *RESULT) == bag(all_links(matrix))
 
 
+def test_an_original_links_with_all_its_copies_though_they_hardly_link_with_each_other(spark):
+    draw = np.random.default_rng(2)
+    others = units(draw.standard_normal((500, 64)))
+    matrix = np.vstack([others, turned(others[[0] * 5000], 0.955, draw)])
+    rows = embedding_classes(embeddings(spark, list(enumerate(matrix.tolist())), "double"))
+    rows = rows.select(*RESULT).orderBy("vec_id").collect()
+    assert rows[0].n_links == 5000
+    assert bag(rows) == bag(all_links(matrix))
+
+
+def test_crowds_that_touch_are_joined_and_count_each_link_once(spark):
+    draw = np.random.default_rng(3)
+    centres = turned(units(draw.standard_normal((1, 64)))[[0] * 12], 0.968, draw)
+    matrix = turned(np.repeat(centres, 60, axis=0), 0.998, draw)
+    matrix = np.vstack([matrix, matrix[::7]])
+    table = embeddings(spark, list(enumerate(matrix.tolist())), "double")
+    rows = embedding_classes(table, window=2, block_rows=64).collect()
+    assert bag(rows, *RESULT) == bag(all_links(matrix))
+
+
 def test_pairs_just_above_the_threshold_are_found_and_those_below_never(spark):
     draw = np.random.default_rng(1)
     originals, noise = units(draw.standard_normal((2000, 64))), draw.standard_normal((2000, 64))
