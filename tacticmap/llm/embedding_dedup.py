@@ -2,7 +2,8 @@
 
 In each pass a vector's key is the signs of 64 random projections. Similar vectors share long key
 prefixes, so they are close once sorted, and each is compared only with a window of its neighbours
-(Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002).
+(Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002). Where more vectors
+share a prefix than a window spans, all of them are compared with each other.
 """
 
 import math
@@ -43,10 +44,10 @@ def embedding_classes(
     """Link vectors whose cosine, in double precision, is at least ``min_cosine``, and group them.
 
     There are as many passes as it takes to find a pair at the very threshold with the chance
-    ``recall``; closer pairs are found more surely, and no pair below it is ever linked. Equal
-    vectors are searched once. A vector that links with half a ``window`` has all its links found
-    exactly afterwards. Adds ``n_links`` (other vectors linked directly), ``component_id`` (the
-    smallest id that links lead to) and ``kept`` (whether that is the row's own id).
+    ``recall``, however the vectors cluster; closer pairs are found more surely, and no pair below
+    it is ever linked. Equal vectors are searched once. A vector that links with half a ``window``
+    has all its links found exactly afterwards. Adds ``n_links`` (other vectors linked directly),
+    ``component_id`` (the smallest id that links lead to) and ``kept`` (whether that is its own id).
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     So does a row with a null id, which is kept. A shorter vector goes on with zeros. Rows with one
@@ -62,7 +63,8 @@ def embedding_classes(
     )
     n_nodes = nodes.count()
     n_passes = passes_needed(n_nodes, min_cosine, window, recall)
-    links = stage(_window_links(nodes, min_cosine, window, n_passes, block_rows, seed))
+    keys = stage(_sort_keys(nodes, n_passes, seed))
+    links = stage(_window_links(nodes, keys, min_cosine, window, block_rows))
     crowds = stage(
         _both_ways(links)
         .groupBy("node")
@@ -79,7 +81,10 @@ def embedding_classes(
         with_crowds = stage(_links_with_crowds(nodes, crowds, min_cosine, block_rows))
 
     sparse = nodes.join(crowds, "node", "anti")
-    pairs = links.select("src", "dst")
+    prefix = F.shiftright("key", _KEY_BITS - _prefix_bits(n_nodes, window))
+    buckets = keys.select("node", "pass", prefix.alias("prefix"))
+    beyond_window = _overfull_links(sparse, buckets, min_cosine, window, block_rows)
+    pairs = stage(links.select("src", "dst").union(beyond_window).distinct())
     counted = (
         _both_ways(pairs)
         .join(crowds, "node", "anti")
@@ -110,22 +115,20 @@ def embedding_classes(
 def passes_needed(n_vectors: int, min_cosine: float, window: int, recall: float) -> int:
     """How many passes find a pair at the threshold with the chance ``recall``.
 
-    A pass finds it if the two keys agree on enough bits to leave half a window of evenly spread
-    vectors with the same prefix.
+    A pass finds it if the two keys have the same prefix: in the window if that spans all vectors
+    with the prefix, and otherwise by comparing them all.
     """
-    prefix_bits = max(1, math.log2(2 * max(n_vectors, 1) / window))
-    found_in_a_pass = (1 - math.acos(min_cosine) / math.pi) ** prefix_bits
+    found_in_a_pass = (1 - math.acos(min_cosine) / math.pi) ** _prefix_bits(n_vectors, window)
     return math.ceil(math.log1p(-recall) / math.log1p(-found_in_a_pass))
 
 
-def _window_links(
-    nodes: DataFrame, min_cosine: float, window: int, n_passes: int, block_rows: int, seed: int
-) -> DataFrame:
-    """The distinct verified pairs ``src`` < ``dst`` of all passes, which are sorted in one go.
+def _prefix_bits(n_vectors: int, window: int) -> int:
+    """Enough bits to leave at most half a window of evenly spread vectors with the same prefix."""
+    return max(1, math.ceil(math.log2(2 * max(n_vectors, 1) / window)))
 
-    A vector that links with half a window is crowded. Links among such vectors are counted later,
-    so they are replaced by a few pairs ``in_crowd`` that connect the same vectors.
-    """
+
+def _sort_keys(nodes: DataFrame, n_passes: int, seed: int) -> DataFrame:
+    """The ``key`` of each ``node`` in each ``pass``."""
 
     @F.arrow_udf("array<bigint>")
     def sort_keys(vectors: pa.Array) -> pa.Array:
@@ -137,6 +140,18 @@ def _window_links(
             keys[:, number] = np.packbits(signs, axis=1).view(">i8")[:, 0]
         return list_column([n_passes] * len(keys), keys.ravel())
 
+    return nodes.select("node", F.posexplode(sort_keys("vector")).alias("pass", "key"))
+
+
+def _window_links(
+    nodes: DataFrame, keys: DataFrame, min_cosine: float, window: int, block_rows: int
+) -> DataFrame:
+    """The distinct verified pairs ``src`` < ``dst`` of all passes, which are sorted in one go.
+
+    A vector that links with half a window is crowded. Links among such vectors are counted later,
+    so they are replaced by a few pairs ``in_crowd`` that connect the same vectors.
+    """
+
     def verify(block: pa.Table) -> pa.Table:
         block = block.sort_by("rank")
         matrix, ids = as_matrix(block["vector"]), block["node"].to_numpy()
@@ -151,7 +166,6 @@ def _window_links(
         in_crowd = np.arange(ends.shape[1]) >= np.count_nonzero(~is_dense)
         return pa.table({"src": ends.min(axis=0), "dst": ends.max(axis=0), "in_crowd": in_crowd})
 
-    keys = stage(nodes.select("node", F.posexplode(sort_keys("vector")).alias("pass", "key")))
     ranked = numbered(keys, ["pass", "key", F.xxhash64("pass", "node"), "node"], ["node"])
     # The last vectors of a block are lent to the next, so that no window ends at a block's edge.
     blocks = F.expr(f"sequence(rank div {block_rows}, (rank + {window}) div {block_rows})")
@@ -165,6 +179,42 @@ def _window_links(
     )
 
 
+def _overfull_links(
+    nodes: DataFrame, buckets: DataFrame, min_cosine: float, window: int, block_rows: int
+) -> DataFrame:
+    """All links ``src`` < ``dst`` between ``nodes`` in a bucket that the window does not span.
+
+    A bucket is a ``prefix`` in a ``pass``. Rows of other nodes count towards its size, since they
+    take places in the window. It is cut into parts, and each two parts are compared in one tile.
+    """
+    bucket = ["pass", "prefix"]
+    overfull = stage(
+        buckets.join(nodes.selectExpr("node", "true AS wanted"), "node", "left")
+        .groupBy(*bucket)
+        .agg(F.count("*").alias("n_rows"), F.count("wanted").alias("n_wanted"))
+        .where(f"n_rows > {window + 1} AND n_wanted > 1")
+        .selectExpr(*bucket, f"ceil(n_wanted / {block_rows}) AS n_parts")
+    )
+
+    def compare(tile: pa.Table) -> pa.Table:
+        matrix, ids = as_matrix(tile["vector"]), tile["node"].to_numpy()
+        down, across = (tile["part"].to_numpy() == tile[n].to_numpy() for n in ("down", "across"))
+        rows, columns = np.nonzero(_cosines(matrix[down], matrix[across]) >= min_cosine)
+        ends = np.stack([ids[down][rows], ids[across][columns]])
+        links = pa.table({"src": ends.min(axis=0), "dst": ends.max(axis=0)})
+        return links.filter(ends[0] != ends[1])
+
+    return (
+        buckets.join(overfull, bucket)
+        .join(nodes.select("node", "vector"), "node")
+        .withColumn("part", F.expr("pmod(xxhash64(node), n_parts)"))
+        .withColumn("other", F.expr("explode(sequence(0L, n_parts - 1))"))
+        .withColumns({"down": F.least("part", "other"), "across": F.greatest("part", "other")})
+        .groupBy(*bucket, "down", "across")
+        .applyInArrow(compare, "src bigint, dst bigint")
+    )
+
+
 def _links_with_crowds(
     nodes: DataFrame, crowds: DataFrame, min_cosine: float, block_rows: int
 ) -> DataFrame:

@@ -87,6 +87,18 @@ def test_pairs_just_above_the_threshold_are_found_and_those_below_never(spark):
     assert linked <= set(range(1000)) and len(linked) >= 990
 
 
+def test_pairs_are_found_inside_a_large_cluster_of_similar_vectors(spark):
+    draw = np.random.default_rng(4)
+    cluster = turned(units(draw.standard_normal((1, 64)))[[0] * 5000], 0.9**0.5, draw)
+    matrix = np.vstack([cluster, turned(cluster[:500], 0.951, draw)])
+    table = embeddings(spark, list(enumerate(matrix.tolist())), "double")
+    rows = embedding_classes(table, window=8, block_rows=512).select(*RESULT).collect()
+    found, expected = np.array(sorted(rows)), np.array(all_links(matrix))
+    assert np.count_nonzero(found[:500, 2] == found[5000:, 2]) >= 495
+    assert (found[:, 1] <= expected[:, 1]).all()
+    assert found[:, 1].sum() >= 0.99 * expected[:, 1].sum()
+
+
 def test_a_larger_table_gets_more_passes():
     assert passes_needed(10**3, 0.95, 64, 0.99) < passes_needed(10**9, 0.95, 64, 0.99) < 100
 
