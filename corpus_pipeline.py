@@ -56,7 +56,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents of the fair mix, in its order; a dominant source loses its surplus.
 
-    No source weighs more than a tenth of the documents would. Null and tiny sources count as one,
+    No source weighs more than a tenth of the documents would. Null and tiny sources share a queue,
     and every row counts once, whatever its text and however often it is repeated.
     """
     shares = capped_shares(docs)

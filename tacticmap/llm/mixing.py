@@ -71,18 +71,23 @@ def mix_sources(
     repeated, so the weights hold until sources run dry: ``in_mix`` is false from the slot at which
     over ``dry_tolerance`` of the weight has. A source without a share is not in the mix at all.
 
-    Null and unlisted sources form the queue ``None``. Texts are only hashed, so null, empty and
-    long ones count as one row each, as do repeated rows, which stand side by side. A size that is
-    null or below 1 counts as 1. Equal deadlines go to the source that sorts first. An empty table
-    stays empty. Other columns pass through, unless an added column replaces them.
+    Null and unlisted sources form the queue ``None`` and divide its weight by their sizes. They
+    share its blocks, in which each has its own ``target_weight`` and its rows come at that pace.
+
+    Texts are only hashed, so null, empty and long ones count as one row each, as do repeated rows,
+    which stand side by side. A size that is null or below 1 counts as 1. Equal deadlines go to the
+    source that sorts first. An empty table stays empty. Other columns pass through, unless an added
+    column replaces them.
     """
     queues = Queues(shares)
     period = int(queues.shares.sum())
     if period > MAX_PERIOD or block_size < 1:
         raise ValueError(f"blocks need a row, and shares may add up to {MAX_PERIOD} at most")
+    source = F.col(source_column).cast("string")
     rows = boxed(
         docs,
-        queue=queues.number(F.col(source_column).cast("string")),
+        source=source,
+        queue=queues.number(source),
         ticket=F.xxhash64(F.lit(seed), *key_columns),
         size=_size(size_column),
     )
@@ -112,7 +117,7 @@ def mix_sources(
     in_mix = "slot IS NOT NULL" if horizon is None else f"(slot < {horizon}) IS TRUE"
     return unboxed(
         scheduled(blocks),
-        target_weight=F.zeroifnull("share") / period,
+        target_weight=F.zeroifnull("share") / period * F.col("queue_part"),
         block=F.col("block"),
         release=F.expr(f"block * {period} div share"),
         deadline=F.expr(f"((block + 1) * {period} - 1) div share + 1"),

@@ -2,7 +2,7 @@
 
 Target weights are whole numbers of shares per source, such as ``{"web": 6, "books": 3, None: 1}``.
 The key ``None`` stands for one common queue of null and unlisted sources, so that there is a
-bounded number of queues however many sources a corpus has.
+bounded number of queues however many sources a corpus has. Within it they take turns by size.
 """
 
 from collections.abc import Mapping
@@ -11,13 +11,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tacticmap.llm.cluster import shuffle_partitions
+from tacticmap.llm.cluster import shuffle_partitions, stage
 
 Shares = Mapping[str | None, int]
 
 MAX_QUEUES = 1000
 
 _CELLS_PER_PARTITION = 4
+# Due times span nearly all of a bigint, as hashes do.
+_DUE_RANGE = 9e18
 
 
 class Queues:
@@ -59,25 +61,64 @@ def shares_by_size(
 
 
 def with_queue_offset(rows: DataFrame) -> DataFrame:
-    """Add ``queue_offset``: the total ``size`` in a row's ``queue`` before its ``ticket``.
+    """Add ``queue_offset``, the total ``size`` before a row in its ``queue``, and ``queue_part``.
 
-    Tickets are hashes, so their leading bits cut even the largest queue into equal cells. Each cell
-    is summed on its own and shifted by the cells before it. ``rows`` are read twice.
+    Each ``source`` is read in the order of its hashes in ``ticket``. Those of the common queue take
+    turns by their sizes, and ``queue_part`` is the fraction of its queue that a source gets.
+    ``rows`` are read three times.
+    """
+    owned = rows.withColumn("owner", F.struct("source"))
+    turns = stage(_common_turns(owned.where("queue = 0")))
+    ordered = owned.join(turns, ["owner", "ticket"], "left").withColumns(
+        {"due": F.coalesce("due", "ticket"), "queue_part": F.coalesce("queue_part", F.lit(1.0))}
+    )
+    return _with_offset(ordered, "queue", ["due", "ticket"], "queue_offset").drop("owner", "due")
+
+
+def _common_turns(rows: DataFrame) -> DataFrame:
+    """When each ``ticket`` of each ``owner`` is ``due``: its offset divided by the owner's size.
+
+    Every owner starts at a hashed fraction of a row. Otherwise the rows of all small sources would
+    fall due together, in one cell, and hold up the larger ones.
+    """
+    tickets = stage(rows.groupBy("owner", "ticket").agg(F.sum("size").alias("size")))
+    owners = tickets.groupBy("owner").agg(
+        F.sum("size").alias("weight"),
+        F.expr("xxhash64(min(ticket)) / pow(2, 64) + 0.5D AS phase"),
+    )
+    return (
+        _with_offset(tickets, "owner", ["ticket"], "source_offset")
+        .join(owners, "owner")
+        .withColumn("progress", F.expr("(source_offset + phase * size) / weight"))
+        .select(
+            "owner",
+            "ticket",
+            F.expr(f"bigint((2 * progress - 1) * {_DUE_RANGE}) AS due"),
+            (F.col("weight") / owners.agg(F.sum("weight")).scalar()).alias("queue_part"),
+        )
+    )
+
+
+def _with_offset(rows: DataFrame, key: str, order: list[str], name: str) -> DataFrame:
+    """Add ``name``: the total ``size`` of the rows with the same ``key`` earlier in ``order``.
+
+    The first column of ``order`` is spread evenly, so its leading bits cut even the largest key
+    into equal cells. Each cell is summed on its own and shifted by the cells before it.
     """
     bits = (_CELLS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
-    cells = rows.withColumn("cell", F.shiftright("ticket", 64 - bits))
+    cells = rows.withColumn("cell", F.shiftright(order[0], 64 - bits))
 
-    def earlier(partition: list[str], order: str) -> Column:
-        before = Window.partitionBy(*partition).orderBy(order)
+    def earlier(partition: list[str], order: list[str]) -> Column:
+        before = Window.partitionBy(*partition).orderBy(*order)
         return F.zeroifnull(F.sum("size").over(before.rowsBetween(Window.unboundedPreceding, -1)))
 
     starts = (
-        cells.groupBy("queue", "cell")
+        cells.groupBy(key, "cell")
         .agg(F.sum("size").alias("size"))
-        .select("queue", "cell", earlier(["queue"], "cell").alias("cell_start"))
+        .select(key, "cell", earlier([key], ["cell"]).alias("cell_start"))
     )
     return (
-        cells.join(starts, ["queue", "cell"])
-        .withColumn("queue_offset", F.col("cell_start") + earlier(["queue", "cell"], "ticket"))
+        cells.join(starts, [key, "cell"])
+        .withColumn(name, F.col("cell_start") + earlier([key, "cell"], order))
         .drop("cell", "cell_start")
     )

@@ -72,6 +72,20 @@ def test_capped_shares_cut_only_the_dominant_source_and_pool_tiny_ones(spark):
     assert kept == {source: size for source, size in sizes.items() if source != "hot"}
 
 
+def test_each_source_of_the_common_queue_keeps_its_own_pace_and_weight(spark):
+    sizes = {f"s{n}": 4 + 4 * (n % 2) for n in range(1500)} | {None: 8}
+    docs = corpus(spark, sizes)
+    shares = capped_shares(docs)
+    assert list(shares) == [None]
+    rows, seen = mix_sources(docs, shares).orderBy("position").collect(), Counter()
+    assert [row.position for row in rows] == list(range(sum(sizes.values())))
+    for row in rows:
+        weight = sizes[row.source] / len(rows)
+        assert abs(seen[row.source] + 0.5 - row.position * weight) < 1
+        assert row.target_weight == pytest.approx(weight)
+        seen[row.source] += 1
+
+
 def test_odd_rows_each_get_a_position_whatever_the_partitioning(spark, unkind_spark):
     docs = [(n, words(3, n), ["a", "b", None, ""][n % 4]) for n in range(40)]
     docs += [(None, None, None)] * 2 + [(1, "", "a"), (2, words(200_000, 0), "b"), *docs[:3]]

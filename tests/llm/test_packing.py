@@ -155,3 +155,10 @@ def test_new_words_encoded_together_get_their_own_ids(tokenizer, n_words, odd_wo
     encoder = encoder_for(read_tokenizer())
     expected = encoder.packed(ids_of(tokenizer, text)[:-1])
     assert list(encoder(pa.array([text.encode()]))) == [expected]
+
+
+def test_the_sources_of_the_common_queue_take_turns(spark):
+    docs = documents(spark, [(n, "the same words", f"s{n % 30}") for n in range(150)])
+    pieces = pack_documents(docs, {None: 1}).where("start = 0").orderBy("sequence_id", "offset")
+    order = [row.source for row in pieces.collect()]
+    assert [len(set(order[n : n + 30])) for n in range(0, 150, 30)] == [30] * 5
