@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tacticmap.llm.cluster import stage
 from tacticmap.llm.columns import boxed, in_box, unboxed
 from tacticmap.llm.line_dedup import drop_common_lines
-from tacticmap.llm.mixing import capped_shares, mix_sources
+from tacticmap.llm.mixing import MAX_SOURCE_FRACTION, capped_shares, mix_sources
 from tacticmap.llm.packing import pack_documents
 from tacticmap.llm.quality import classify_quality
 from tacticmap.llm.queries import corpus_table
@@ -59,8 +59,13 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     No source weighs more than a tenth of the documents would. Null and tiny sources share a queue,
     and every row counts once, whatever its text and however often it is repeated.
     """
-    shares = capped_shares(docs)
-    mixed = mix_sources(boxed(docs), shares, source_column=_SOURCE, key_columns=[_ID, _TEXT])
+    mixed = mix_sources(
+        boxed(docs),
+        capped_shares(docs),
+        keep_fraction=MAX_SOURCE_FRACTION,
+        source_column=_SOURCE,
+        key_columns=[_ID, _TEXT],
+    )
     return unboxed(mixed.where("in_mix").orderBy("position"))
 
 

@@ -46,7 +46,8 @@ def capped_shares(
 ) -> Shares:
     """Target weights by rows, or by size, where no source counts as over ``max_fraction`` of all.
 
-    The smaller sources then run out together, and only the dominant ones are cut.
+    The smaller sources then run out at about the same time. Shares are rounded, so give the same
+    fraction to ``mix_sources`` as ``keep_fraction`` to have only the dominant ones cut.
     """
     return shares_by_size(docs, F.col(source_column), _size(size_column), RESOLUTION, max_fraction)
 
@@ -57,6 +58,7 @@ def mix_sources(
     block_size: int = BLOCK_SIZE,
     *,
     dry_tolerance: float = DRY_TOLERANCE,
+    keep_fraction: float | None = None,
     seed: int = 0,
     source_column: str = "source",
     size_column: str | None = None,
@@ -70,6 +72,8 @@ def mix_sources(
     ``deadline`` and ``slot``, ``position`` (the order to read rows in) and ``in_mix``. Nothing is
     repeated, so the weights hold until sources run dry: ``in_mix`` is false from the slot at which
     over ``dry_tolerance`` of the weight has. A source without a share is not in the mix at all.
+    With ``keep_fraction``, rows stay in the mix beyond that slot until their source has given that
+    fraction of the table, so a smaller source loses nothing.
 
     Null and unlisted sources form the queue ``None`` and divide its weight by their sizes. They
     share its blocks, in which each has its own ``target_weight`` and its rows come at that pace.
@@ -113,8 +117,12 @@ def mix_sources(
         .agg(F.min(F.when(F.col("dry") > dry_tolerance * period, F.col("slot"))))
         .first()[0]
     )
-    blocks = with_queue_offset(rows).withColumn("block", F.expr(f"queue_offset div {block_size}"))
-    in_mix = "slot IS NOT NULL" if horizon is None else f"(slot < {horizon}) IS TRUE"
+    in_mix, cap = F.lit(True) if horizon is None else F.col("slot") < horizon, None
+    if keep_fraction:
+        cap = rows.agg(F.zeroifnull(F.sum("size")) * keep_fraction).first()[0]
+        in_mix |= F.col("source_offset") < cap
+    queued = with_queue_offset(rows, cap)
+    blocks = queued.withColumn("block", F.expr(f"queue_offset div {block_size}"))
     return unboxed(
         scheduled(blocks),
         target_weight=F.zeroifnull("share") / period * F.col("queue_part"),
@@ -123,7 +131,7 @@ def mix_sources(
         deadline=F.expr(f"((block + 1) * {period} - 1) div share + 1"),
         slot=F.col("slot"),
         position=F.expr(f"slot * {block_size} + queue_offset % {block_size}"),
-        in_mix=F.expr(in_mix),
+        in_mix=F.col("slot").isNotNull() & in_mix,
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tacticmap.llm.embedding_dedup import embedding_classes
 from tacticmap.llm.line_dedup import drop_common_lines
-from tacticmap.llm.mixing import capped_shares, mix_sources
+from tacticmap.llm.mixing import MAX_SOURCE_FRACTION, capped_shares, mix_sources
 from tacticmap.llm.packing import pack_documents
 from tacticmap.llm.quality import classify_quality
 from tacticmap.llm.simhash import simhash_classes
@@ -46,7 +46,7 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in a reading order in which no source dominates."""
     docs = corpus_table(spark, data_dir).select("doc_id", "source", "text")
-    return mix_sources(docs, capped_shares(docs)).drop("text")
+    return mix_sources(docs, capped_shares(docs), keep_fraction=MAX_SOURCE_FRACTION).drop("text")
 
 
 def mixture_packing(spark: SparkSession, data_dir: str) -> DataFrame:

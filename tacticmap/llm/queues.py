@@ -60,22 +60,27 @@ def shares_by_size(
     return {name: max(1, round(share)) for name, share in pooled.collect()} or {None: 1}
 
 
-def with_queue_offset(rows: DataFrame) -> DataFrame:
+def with_queue_offset(rows: DataFrame, cap: float | None = None) -> DataFrame:
     """Add ``queue_offset``, the total ``size`` before a row in its ``queue``, and ``queue_part``.
 
     Each ``source`` is read in the order of its hashes in ``ticket``. Those of the common queue take
-    turns by their sizes, and ``queue_part`` is the fraction of its queue that a source gets.
-    ``rows`` are read three times.
+    turns by their sizes, and ``queue_part`` is the fraction of its queue that a source gets. What
+    one of them has beyond ``cap`` earns it nothing and comes last. Also adds ``source_offset``, the
+    size before a row in its own source. ``rows`` are read three times.
     """
     owned = rows.withColumn("owner", F.struct("source"))
-    turns = stage(_common_turns(owned.where("queue = 0")))
+    turns = stage(_common_turns(owned.where("queue = 0"), cap))
     ordered = owned.join(turns, ["owner", "ticket"], "left").withColumns(
         {"due": F.coalesce("due", "ticket"), "queue_part": F.coalesce("queue_part", F.lit(1.0))}
     )
-    return _with_offset(ordered, "queue", ["due", "ticket"], "queue_offset").drop("owner", "due")
+    return (
+        _with_offset(ordered, "queue", ["due", "ticket"], "queue_offset")
+        .withColumn("source_offset", F.coalesce("source_offset", "queue_offset"))
+        .drop("owner", "due")
+    )
 
 
-def _common_turns(rows: DataFrame) -> DataFrame:
+def _common_turns(rows: DataFrame, cap: float | None) -> DataFrame:
     """When each ``ticket`` of each ``owner`` is ``due``: its offset divided by the owner's size.
 
     Every owner starts at a hashed fraction of a row. Otherwise the rows of all small sources would
@@ -83,17 +88,20 @@ def _common_turns(rows: DataFrame) -> DataFrame:
     """
     tickets = stage(rows.groupBy("owner", "ticket").agg(F.sum("size").alias("size")))
     owners = tickets.groupBy("owner").agg(
-        F.sum("size").alias("weight"),
+        F.sum("size").alias("total"),
+        F.least(F.sum("size"), F.lit(cap)).alias("weight"),
         F.expr("xxhash64(min(ticket)) / pow(2, 64) + 0.5D AS phase"),
     )
     return (
         _with_offset(tickets, "owner", ["ticket"], "source_offset")
         .join(owners, "owner")
-        .withColumn("progress", F.expr("(source_offset + phase * size) / weight"))
+        .withColumn("done", F.expr("source_offset + phase * size"))
+        .withColumn("progress", F.expr("if(done < weight, done / weight - 1, done / total)"))
         .select(
             "owner",
             "ticket",
-            F.expr(f"bigint((2 * progress - 1) * {_DUE_RANGE}) AS due"),
+            "source_offset",
+            F.expr(f"bigint(progress * {_DUE_RANGE}) AS due"),
             (F.col("weight") / owners.agg(F.sum("weight")).scalar()).alias("queue_part"),
         )
     )

@@ -27,10 +27,22 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, sample_dir):
     assert bag(distinct) < bag(trimmed) and max(bag(distinct, "text").values()) == 1
     before, after = (Counter(row.source for row in rows) for rows in (distinct, mixed))
     assert bag(mixed) < bag(distinct) and after["hot"] < 0.16 * len(mixed)
-    assert len(mixed) - after["hot"] > 0.95 * (len(distinct) - before["hot"])
+    assert len(mixed) - after["hot"] == len(distinct) - before["hot"]
     assert {row.doc_id for row in pieces} == {row.doc_id for row in mixed}
 
 
+@pytest.mark.parametrize("dominant", ["hot", None])
+def test_mixing_cuts_only_the_dominant_source(spark, dominant):
+    sizes = {f"s{n}": 1000 // n for n in range(1, 301)}
+    sources = list(Counter(sizes | {dominant: 6000}).elements())
+    docs = documents(spark, [(n, f"text {n}", source) for n, source in enumerate(sources)])
+    mixed = corpus_pipeline.mix_to_target_weights(spark, docs, "")
+    kept = Counter(row.source for row in mixed.collect())
+    n_dominant = kept.pop(dominant)
+    assert kept.total() == sum(sizes.values()) and kept == sizes
+    assert n_dominant == pytest.approx(len(sources) / 10, rel=0.01)
+
+
 @pytest.mark.parametrize("name", [name for name, _ in STAGES])
 def test_odd_rows_and_clashing_columns_pass_each_stage(unkind_spark, name):
     docs = [(n, f"{words(30, n)}\n{FOOTER}", "ab"[n % 2]) for n in range(6)]
