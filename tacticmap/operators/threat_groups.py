@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from tacticmap.functions.text import template_words
 from tacticmap.operators.graphs import connected_components
-from tacticmap.operators.joins import join_in_blocks, join_salting_hot_keys, join_to_aggregate
+from tacticmap.operators.joins import (
+    join_in_blocks,
+    join_salting_hot_keys,
+    join_to_aggregate,
+    split_repeated,
+)
 from tacticmap.operators.versions import current_alerts
 from tacticmap.workspace import materialize
 
@@ -28,8 +33,7 @@ def similar_alert_groups(alerts: DataFrame, threshold: Fraction = MIN_SIMILARITY
     connect. Returns per alert the ``group_id``, which is the id of the group's newest alert, and
     the group's size, devices, worst severity and time span.
     """
-    current = current_alerts(
-        alerts,
+    columns = (
         "org_key",
         "type",
         "device_id",
@@ -39,13 +43,16 @@ def similar_alert_groups(alerts: DataFrame, threshold: Fraction = MIN_SIMILARITY
         F.array_join(template_words("reason"), " ").alias("wording"),
         F.expr("array_distinct(transform(threat_indicators.sha256, f -> lower(f))) AS files"),
     )
+    repeated, single = split_repeated(alerts.where("last_update_time IS NOT NULL"), ["id"])
+    current = current_alerts(repeated, *columns).union(single.select("id", *columns))
     # Alerts with no reason have nothing to be alike in, so each is a behaviour of its own.
     described = materialize(
         current.selectExpr(
             "*",
-            "md5(to_json(struct(org_key, type, program))) AS scope",
-            "md5(concat(scope, if(wording = '', concat('#', id), wording))) AS behaviour",
-        )
+            "unhex(md5(to_json(struct(org_key, type, program)))) AS scope",
+            "unhex(md5(hex(scope) || if(wording = '', concat('#', id), wording))) AS behaviour",
+        ),
+        compression="zstd",
     )
     wordings = described.where("wording != ''").select("scope", "behaviour", "wording").distinct()
     links = _file_links(described).union(_wording_links(wordings, threshold))
@@ -56,7 +63,8 @@ def similar_alert_groups(alerts: DataFrame, threshold: Fraction = MIN_SIMILARITY
     grouped = materialize(
         join_salting_hot_keys(members, labels, "behaviour", "left").selectExpr(
             "* EXCEPT (behaviour, component)", "coalesce(component, behaviour) AS component"
-        )
+        ),
+        compression="zstd",
     )
     groups = grouped.groupBy("component").agg(
         F.expr("max(struct(first_event_time, id)).id AS group_id"),
@@ -106,39 +114,64 @@ def _wording_links(wordings: DataFrame, threshold: Fraction) -> DataFrame:
     """
     shingled = materialize(
         wordings.selectExpr("scope", "behaviour", "split(wording, ' ') AS words").selectExpr(
+            "monotonically_increasing_id() AS number",
             "scope",
             "behaviour",
             "array_distinct(transform(words, (w, i) -> xxhash64(get(words, i - 1), w))) AS set",
         )
     )
-    pairs = shingled.selectExpr("scope", "behaviour", "size(set) AS size", "explode(set) AS pair")
-    rarity = "row_number() OVER (PARTITION BY behaviour ORDER BY count, pair)"
-    prefixes = materialize(
-        join_to_aggregate(pairs, pairs.groupBy("scope", "pair").count(), ["scope", "pair"])
-        .selectExpr("*", f"size + 1 - {rarity} AS n_from_here")
-        .where(f"n_from_here * {threshold.denominator}L >= size * {threshold.numerator}L")
-        .where("count > 1")
-    )
     sources, targets = (
-        prefixes.selectExpr("scope", "pair", f"struct(behaviour, size, n_from_here) AS {name}")
+        shingled.selectExpr(f"number AS number_{name}", f"struct(scope, behaviour, set) AS {name}")
         for name in "ab"
     )
-    # At the rarest pair that two wordings share, only the pairs from there on can be shared.
-    most = "least(a.n_from_here, b.n_from_here)"
     return (
-        join_in_blocks(sources, targets, ["scope", "pair"], "b.behaviour", WORDINGS_PER_BLOCK)
-        .where("a.behaviour < b.behaviour")
+        _candidates(shingled, threshold)
+        .join(sources, "number_a")
+        .join(targets, "number_b")
         .where(
-            f"{most} * {threshold.denominator}L"
-            f" >= (a.size + b.size - {most}) * {threshold.numerator}L"
+            "if(a.scope = b.scope, size(array_intersect(a.set, b.set)), 0)"
+            f" * {threshold.denominator}L"
+            f" >= size(array_union(a.set, b.set)) * {threshold.numerator}L"
         )
         .selectExpr("a.behaviour AS src", "b.behaviour AS dst")
-        .distinct()
-        .join(shingled.selectExpr("behaviour AS src", "set AS a"), "src")
-        .join(shingled.selectExpr("behaviour AS dst", "set AS b"), "dst")
-        .where(
-            f"size(array_intersect(a, b)) * {threshold.denominator}L"
-            f" >= size(array_union(a, b)) * {threshold.numerator}L"
+    )
+
+
+def _candidates(shingled: DataFrame, threshold: Fraction) -> DataFrame:
+    """``number_a`` and ``number_b`` of all wordings that are ``threshold`` alike, and of some more.
+
+    There is a row here for every word, so rows hold only numbers, with the scope hashed into the
+    pair. Each pair also flips one of its wording's 64 ``bits``: two wordings differ in at least as
+    many pairs as bits, which rules out most near misses before they are shuffled.
+    """
+    part, whole = threshold.numerator, threshold.denominator
+    pairs = shingled.selectExpr(
+        "number", "size(set) AS size", "scope", "explode(set) AS words"
+    ).selectExpr("number", "size", "xxhash64(scope, words) AS pair")
+    repeated = pairs.groupBy("pair").count().where("count > 1")
+    rare_first = "PARTITION BY number ORDER BY count NULLS FIRST, pair"
+    throughout = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    prefixes = materialize(
+        join_to_aggregate(pairs, repeated, ["pair"], "left")
+        .selectExpr(
+            "*",
+            f"size + 1 - row_number() OVER ({rare_first}) AS n_from_here",
+            f"bit_xor(shiftleft(1L, int(pair & 63))) OVER ({rare_first} {throughout}) AS bits",
         )
-        .select("src", "dst")
+        .where(f"count > 1 AND n_from_here * {whole}L >= size * {part}L")
+        .drop("count")
+    )
+    sources, targets = (
+        prefixes.selectExpr("pair", f"struct(number, size, n_from_here, bits) AS {name}")
+        for name in "ab"
+    )
+    # At the rarest pair that two wordings share, only the pairs from there on can be shared.
+    most = "least(a.n_from_here, b.n_from_here, (a.size + b.size - n_flipped) div 2)"
+    return (
+        join_in_blocks(sources, targets, ["pair"], "b.number", WORDINGS_PER_BLOCK)
+        .where("a.number < b.number")
+        .selectExpr("*", "bit_count(a.bits ^ b.bits) AS n_flipped")
+        .where(f"{most} * {whole}L >= (a.size + b.size - {most}) * {part}L")
+        .selectExpr("a.number AS number_a", "b.number AS number_b")
+        .distinct()
     )

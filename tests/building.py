@@ -1,11 +1,14 @@
 """Small made-up rows for the tests, and ways to turn them into tables."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -121,3 +124,17 @@ def shuffled_rows(rows: DataFrame) -> int:
         return own + sum(below(children.apply(n)) for n in range(children.size()))
 
     return below(rows._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def shuffled_rows_per_write() -> Iterator[list[int]]:
+    """Within this context, the list gains the ``shuffled_rows`` of every Parquet write."""
+    counts, parquet = [], DataFrameWriter.parquet
+
+    def count_and_write(writer, path):
+        final_plan(writer._df)
+        counts.append(shuffled_rows(writer._df))
+        parquet(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", count_and_write):
+        yield counts

@@ -8,7 +8,7 @@ import pytest
 from tacticmap.functions.text import template_words
 from tacticmap.operators import threat_groups
 from tacticmap.sources.stored import read_table
-from tests.building import alert, at, indicator, table, tuples
+from tests.building import alert, at, indicator, shuffled_rows_per_write, table, tuples
 
 
 def test_alerts_are_grouped_by_wording_or_by_a_rare_file(spark):
@@ -63,6 +63,19 @@ def test_a_payload_is_one_group_however_far_it_spreads(spark):
     assert sorted(sizes.values()) == [1, 1, 1, 5, 6, 500]
 
 
+def test_near_misses_are_ruled_out_before_they_are_shuffled(unkind_spark):
+    # Made-up reasons. Any two with the same noun fall just short of being alike.
+    names = ["".join(letters) for letters in combinations("abcdefghij", 2)]
+    verbs, nouns = names[:30], names[:40]
+    reasons = [f"The program tool.exe {verb}ed a {noun} today" for verb in verbs for noun in nouns]
+    alerts = [alert(reason, reason=reason) for reason in (*reasons, f"{reasons[0]} again")]
+    with shuffled_rows_per_write() as shuffled:
+        groups = threat_groups.similar_alert_groups(table(unkind_spark, "alerts", alerts))
+    assert tuples(groups.where("group_size > 1"), "id") == [(reasons[0],), (f"{reasons[0]} again",)]
+    n_near_misses = len(nouns) * len(list(combinations(verbs, 2)))
+    assert max(shuffled) < 2 * n_near_misses
+
+
 def exact_groups(current: list[dict]) -> dict[str, frozenset]:
     """Each alert's group when every two behaviours of a program are compared."""
     members, with_file = defaultdict(lambda: defaultdict(set)), defaultdict(set)
