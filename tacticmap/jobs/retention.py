@@ -3,11 +3,13 @@
 import logging
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacticmap.functions.times import as_utc
+from tacticmap.operators.joins import prefilter, split_repeated
 from tacticmap.operators.ordering import with_preceding
+from tacticmap.operators.versions import latest_per_key
 from tacticmap.sources.tables import KeyedTable, Load
 from tacticmap.workspace import discard, materialize
 
@@ -31,7 +33,8 @@ class AlertRetention:
 
     def load(self, name: str, alerts: DataFrame) -> None:
         """Add the load called ``name`` to the store, unless it has been added before."""
-        self.store.append(alerts, Load(name))
+        if name not in self.store.loads():
+            self.store.append(self.store.merge_repeated(alerts), Load(name), is_merged=True)
 
     def upkeep(self, as_of: datetime, days: int = KEPT_DAYS) -> None:
         """Leave in the store each alert's newest version, unless it was created over ``days`` ago.
@@ -41,21 +44,31 @@ class AlertRetention:
         named in the log.
         """
         stored = self.store.read()
-        versions = materialize(self.store.read_columns("create_time"))
-        leaving = materialize(self._not_current(versions, as_utc(as_of) - timedelta(days=days)))
-        news, holders = leaving, stored
+        oldest_kept = as_utc(as_of) - timedelta(days=days)
+        is_expired = F.coalesce(F.col("create_time") < oldest_kept, F.lit(False))
+        # An alert's only version is judged by its own age, so it is moved without a shuffle.
+        revised, single = split_repeated(stored, ["id"], self._archived_ids(stored))
+        expired = single.where(is_expired).withColumn("status", F.lit("expired"))
+        any_expired = not expired.isEmpty()
+
+        versions = materialize(revised.select(*_VERSION, "create_time"))
+        leaving = materialize(self._not_current(versions, is_expired))
+        news, holders = leaving, revised
         if self.archive.version():
             # A late version can change what is known of one that was archived before it.
             known = self.archive.read_matching(leaving, _VERSION)
             news = leaving.subtract(known.select(*leaving.columns))
-            holders = stored.unionByName(known.select(*stored.columns))
-        if not self.archive.version() or not news.isEmpty():
+            holders = revised.unionByName(known.select(*stored.columns))
+        if not self.archive.version() or any_expired or not news.isEmpty():
+            moved = latest_per_key(holders.join(news, _VERSION), _VERSION, ["last_update_time"])
+            moved = moved.unionByName(expired, allowMissingColumns=True)
             number = F.lit(self.archive.version())
-            self.archive.append(holders.join(news, _VERSION).withColumn("upkeep", number))
-        if versions.join(leaving, _VERSION, "left_semi").isEmpty():
+            self.archive.append(moved.withColumn("upkeep", number), is_merged=True)
+        if not any_expired and versions.join(leaving, _VERSION, "left_semi").isEmpty():
             self.store.compact()
         else:
-            self.store.replace(stored.join(leaving, _VERSION, "left_anti").select(*stored.columns))
+            current = revised.join(leaving, _VERSION, "left_anti")
+            self.store.replace(single.where(~is_expired).unionByName(current))
         discard(versions, leaving)
         if others := self.store.clear_replaced():
             log.warning("no longer in use, and safe to delete: %s", ", ".join(others))
@@ -66,15 +79,19 @@ class AlertRetention:
         archived = self.archive.read().selectExpr("* EXCEPT (upkeep)", "'archive' AS tier")
         return stored.unionByName(archived, allowMissingColumns=True)
 
-    def _not_current(self, versions: DataFrame, oldest_kept: datetime) -> DataFrame:
+    def _archived_ids(self, stored: DataFrame) -> DataFrame:
+        """The ids of the ``stored`` alerts that have a version in the archive, and perhaps more."""
+        if not self.archive.version():
+            return stored.select("id").limit(0)
+        return prefilter(self.archive.read_columns().select("id"), stored, ["id"])
+
+    def _not_current(self, versions: DataFrame, is_expired: Column) -> DataFrame:
         """``status`` and ``superseded_at`` of the stored alerts' versions that are not current."""
         if self.archive.version():
             archived = self.archive.read_matching(versions, ["id"]).select(*versions.columns)
             versions = versions.union(archived).distinct()
         following = {"superseded_at": ("min", "last_update_time")}
-        status = F.when(F.isnotnull("superseded_at"), "superseded").when(
-            F.col("create_time") < oldest_kept, "expired"
-        )
+        status = F.when(F.isnotnull("superseded_at"), "superseded").when(is_expired, "expired")
         return (
             with_preceding(versions, ["id"], [F.desc("last_update_time")], following)
             .select(*_VERSION, status.alias("status"), "superseded_at")

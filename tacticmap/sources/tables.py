@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tacticmap.filesystem import FileSystem
-from tacticmap.operators.joins import prefilter, split_by_keys
+from tacticmap.operators.joins import prefilter, split_by_keys, split_repeated
 from tacticmap.operators.versions import latest_per_key
 
 MAX_SEGMENTS = 24
 
+# Up to this share of the largest segment's bytes, shuffling the others beats counting all keys.
+_SMALL_CHANGE = 0.05
+
 _DAY_FOLDER = "table_day"
 _NO_DAY = "none"
 
@@ -105,11 +108,14 @@ class Table:
         """
         return self._merge(prefilter(self._rows(*self._segments(days)), wanted, columns))
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Add rows, unless ``load`` was applied before."""
+    def append(self, rows: DataFrame, load: Load | None = None, *, is_merged: bool = False) -> None:
+        """Add rows, unless ``load`` was applied before.
+
+        ``is_merged`` promises that no two of them describe the same thing, which saves a shuffle.
+        """
         manifest = self._manifest()
         if not _holds(manifest, load):
-            merged = self._merge(rows)
+            merged = rows if is_merged else self._merge(rows)
             schema = _widened(manifest, merged.schema)
             segments = manifest["segments"] + self._write(merged)
             self._commit(manifest, self._fold_small(segments, schema), schema, load)
@@ -267,8 +273,13 @@ class KeyedTable(Table):
         narrow = self._rows(*self._segments()).selectExpr(*self._identity, *expressions)
         return self._merge(prefilter(narrow, wanted, self._keys))
 
+    def merge_repeated(self, rows: DataFrame) -> DataFrame:
+        """The best of ``rows`` per key. They are read several times, but only repeats shuffled."""
+        repeated, single = split_repeated(rows, self._keys)
+        return single.unionByName(self._merge(repeated))
+
     def _settled(self, days: Iterable[int | None] | None, columns: list[str]) -> DataFrame:
-        """Merge the smaller segments with only those rows of the largest that share a key."""
+        """Merge the segments. Of large ones, only the rows that share a key are shuffled."""
         segments, schema = self._segments(days)
         by_size = sorted(segments, key=lambda segment: segment["n_bytes"])
         largest = list({segment["day"]: segment for segment in by_size}.values())
@@ -277,6 +288,8 @@ class KeyedTable(Table):
             return bulk
         smaller = [segment for segment in segments if segment not in largest]
         changes = self._rows(smaller, schema).selectExpr(*columns)
+        if _n_bytes(smaller) > _SMALL_CHANGE * _n_bytes(largest):
+            return self.merge_repeated(bulk.union(changes))
         contested, untouched = split_by_keys(bulk, changes, self._keys)
         return untouched.unionByName(self._merge(contested.union(changes)))
 
@@ -298,6 +311,10 @@ def _holds(manifest: dict, load: Load | None) -> bool:
     return load is not None and manifest["loads"].get(load.source, -math.inf) >= load.number
 
 
+def _n_bytes(segments: list[dict]) -> int:
+    return sum(segment["n_bytes"] for segment in segments)
+
+
 def _overlap(segments: list[dict]) -> bool:
     return len({segment["day"] for segment in segments}) < len(segments)
 

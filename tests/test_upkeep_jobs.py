@@ -9,7 +9,7 @@ from tacticmap.jobs.alert_export import export_alerts
 from tacticmap.jobs.layer_backfill import backfill_layers
 from tacticmap.jobs.retention import AlertRetention
 from tacticmap.sources.exports import read_alert_export, read_saved_searches, write_alert_export
-from tests.building import NOON, alert, at, table, technique, tuples, values
+from tests.building import NOON, alert, at, shuffled_rows_per_write, table, technique, tuples, values
 from tests.failing import stopping_at_commit, stopping_before_publishing
 
 
@@ -52,6 +52,32 @@ def test_upkeep_loses_no_version_and_a_rerun_changes_nothing(spark, tmp_path, st
     ]
 
 
+def retain_many(spark, folder):
+    """Load 2,000 alerts, every other one expired, with a revision and a few copies, and tidy up."""
+    alerts = [alert(f"a{n}", create_time=at(days=-40 * (n % 2))) for n in range(2_000)]
+    repeats = [alerts[1], alerts[-1], alert("a0", last_update_time=at(1))]
+    job = AlertRetention(spark, f"{folder}/store", f"{folder}/archive")
+    job.load("first", table(spark, "alerts", alerts[:1_200]))
+    job.load("second", table(spark, "alerts", alerts[1_200:] + repeats))
+    job.upkeep(NOON)
+    assert tuples(job.read().groupBy("tier", "status").count()) == [
+        ("archive", "expired", 1_000),
+        ("archive", "superseded", 1),
+        ("store", "current", 1_000),
+    ]
+
+
+def test_retention_shuffles_only_the_alerts_that_come_twice(unkind_spark, tmp_path):
+    with shuffled_rows_per_write() as shuffled:
+        retain_many(unkind_spark, tmp_path)
+    assert sum(shuffled) < 100
+
+
+def test_retention_copes_with_more_repeats_than_can_be_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tacticmap.operators.joins.MAX_BROADCAST_HASHES", 0)
+    retain_many(spark, tmp_path)
+
+
 def test_a_backfill_sees_versions_as_they_were_and_resumes(spark, tmp_path):
     alerts = [
         alert("revised", "T1"),
