@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from tacticmap.functions.labels import artifact_name, export_name
 from tacticmap.jobs.steps import quarantine, side_by_side
 from tacticmap.operators.search import LOOKBACK_DAYS, PAGE_SIZE, search_alerts, searched_types
-from tacticmap.operators.search_batch import answer_requests, searchable_alerts, validate_requests
+from tacticmap.operators.search_batch import (
+    PAGE_FILE_OPTIONS,
+    alerts_on_pages,
+    answer_requests,
+    searchable_alerts,
+    validate_requests,
+)
 from tacticmap.schemas import ANALYTICS, MIN_SEVERITY
 from tacticmap.sources.exports import write_alert_export
 
@@ -60,11 +66,10 @@ def answer_searches(
     """
     checked = validate_requests(requests)
     answers = answer_requests(checked, alerts, page_size)
-    on_a_page = answers.pages.select("id").distinct()
-    shown = searchable_alerts(checked, alerts).join(on_a_page, "id", "left_semi")
+    shown = alerts_on_pages(searchable_alerts(checked, alerts), answers.pages)
     side_by_side(
         alerts.sparkSession,
-        lambda: answers.pages.write.parquet(f"{output}/pages"),
+        lambda: answers.pages.write.options(**PAGE_FILE_OPTIONS).parquet(f"{output}/pages"),
         lambda: shown.write.parquet(f"{output}/alerts"),
         lambda: quarantine(checked.where("rejection IS NOT NULL"), f"{output}/rejected_requests"),
     )

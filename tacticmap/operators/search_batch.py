@@ -5,6 +5,9 @@ alerts of each organisation and type are numbered by creation time, which turns
 range of numbers. Its length is the number found. For the page, the numbers are cut into blocks of
 growing size, each of which keeps only its own best page, so any range is covered by a logarithmic
 number of blocks and a request costs a small multiple of its page, however much it finds.
+
+Requests that are close in time need mostly the same blocks, so they are answered in batches. A
+batch fetches and orders its alerts once and cuts each page from that list; no page is shuffled.
 """
 
 from typing import NamedTuple
@@ -13,7 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tacticmap.functions.times import DAY
-from tacticmap.operators.joins import join_in_blocks, join_to_aggregate
+from tacticmap.operators.joins import (
+    join_in_blocks,
+    join_to_aggregate,
+    split_by_keys,
+    split_repeated,
+)
 from tacticmap.operators.ordering import with_preceding
 from tacticmap.operators.search import (
     ALL_TYPES,
@@ -31,12 +39,30 @@ from tacticmap.workspace import materialize
 _END = "unix_micros(requested_at)"
 _START = f"{_END} - least(lookback_days, 10000000) * {DAY}"
 
-# A page that more searches or requests than this need is copied, so that several tasks serve them.
+# Parquet options for pages. Neighbouring pages list mostly the same ids, and with room for them in
+# the dictionary of each row group, a row takes a few bytes instead of a whole id.
+PAGE_FILE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.block.size": str(8 << 20),
+    "parquet.dictionary.page.size": str(16 << 20),
+    "parquet.page.size": str(4 << 20),
+    "parquet.page.row.count.limit": "100000",
+    "parquet.enable.dictionary#position": "false",
+}
+
+# A block that more batches than this need is copied, so that several tasks serve them.
 _PAGES_PER_TASK = 50
 
+# A batch ends at this many requests, or when their blocks add up to this many rows.
+_REQUESTS_PER_BATCH = 100
+_ROWS_PER_BATCH = 1_000_000
+_ROWS_PER_TASK = 250_000
+
 _LEAVES_PER_PAGE = 16
 _BLOCK_GROWTH = 4
 _FEED = ["org_key", "type"]
+_BLOCK = [*_FEED, "block_size", "block"]
+_BATCH = ["org_key", "batch"]
 
 
 class Answers(NamedTuple):
@@ -60,14 +86,31 @@ def searchable_alerts(requests: DataFrame, alerts: DataFrame) -> DataFrame:
     valid = requests.where("rejection IS NULL")
     start, end = valid.selectExpr(f"min({_START})", f"max({_END})").first()
     period = f"create_time BETWEEN timestamp_micros({start}) AND timestamp_micros({end})"
-    in_period = alerts.where("false" if start is None else period)
-    return still_current(filter_min_severity(filter_alert_type(in_period, ALERT_TYPES)), alerts)
+
+    def matching(rows: DataFrame) -> DataFrame:
+        in_period = rows.where("false" if start is None else period)
+        return filter_min_severity(filter_alert_type(in_period, ALERT_TYPES))
+
+    repeated, single = split_repeated(alerts, ["id"])
+    return materialize(still_current(matching(repeated), repeated)).unionByName(matching(single))
+
+
+def alerts_on_pages(searchable: DataFrame, pages: DataFrame) -> DataFrame:
+    """The ``searchable`` alerts that are on one of ``pages``.
+
+    Many requests leave out few alerts, and taking those away spares the rest a shuffle.
+    """
+    ids = searchable.selectExpr("id", "false AS is_shown").union(pages.selectExpr("id", "true"))
+    marked = ids.groupBy("id").agg(F.expr("bool_or(is_shown) AS is_shown"))
+    left_out = materialize(marked.where("NOT is_shown").select("id"))
+    doubtful, shown = split_by_keys(searchable, left_out, ["id"])
+    return doubtful.join(left_out, "id", "left_anti").unionByName(shown)
 
 
 def answer_requests(requests: DataFrame, alerts: DataFrame, page_size: int = PAGE_SIZE) -> Answers:
     """Search the current alerts for each row that ``validate_requests`` returned.
 
-    Equal requests are one search, which is run once.
+    Equal requests are one search, whose range and blocks are found once.
     """
     criteria = "struct(org_key, alert_type, lookback_days, unix_micros(requested_at))"
     requests = requests.selectExpr("*", f"unhex(md5(to_json({criteria}))) AS search")
@@ -84,18 +127,13 @@ def answer_requests(requests: DataFrame, alerts: DataFrame, page_size: int = PAG
         .agg(F.expr("min(number) AS low"), F.expr("max(number) AS high"))
         .where("high > low")
     )
-    numbered = timeline.where("search IS NULL").select(*_FEED, "number", "id", "first_event_time")
+    numbered = timeline.where("search IS NULL").drop("search", "side")
     longest = ranges.agg(F.expr("max(high - low)")).first()[0] or 0
     sizes = _block_sizes(page_size, longest)
     blocks = _block_pages(numbered, sizes, page_size)
-    covering, keys = _covering_blocks(ranges, sizes), [*_FEED, "block_size", "block"]
-    candidates = join_in_blocks(blocks, covering, keys, "search", _PAGES_PER_TASK)
-    best = _first_page(candidates.where("number >= low AND number < high"), ["search"], page_size)
-    pages = materialize(best.select("search", "position", "id"))
-    askers = requests.select("request_id", "search")
-    by_request = join_in_blocks(pages, askers, ["search"], "request_id", _PAGES_PER_TASK)
-    summary = _summary(requests, ranges, pages)
-    return Answers(summary, by_request.select("request_id", "position", "id"))
+    batches = _batches(requests, _covering_blocks(ranges, sizes), blocks, page_size)
+    pages = materialize(_cut_pages(batches, page_size), **PAGE_FILE_OPTIONS)
+    return Answers(_summary(requests, ranges, pages), pages.select("request_id", "position", "id"))
 
 
 def _numbered_timeline(requests: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -111,7 +149,8 @@ def _numbered_timeline(requests: DataFrame, alerts: DataFrame) -> DataFrame:
     )
     timeline = searchable.unionByName(ends, allowMissingColumns=True)
     order = ["moment", "side", "id", "search"]
-    return materialize(with_preceding(timeline, _FEED, order, {"number": ("sum", "int(side = 0)")}))
+    numbered = with_preceding(timeline, _FEED, order, {"number": ("sum", "int(side = 0)")})
+    return materialize(numbered, compression="zstd")
 
 
 def _block_sizes(page_size: int, longest: int) -> list[int]:
@@ -141,7 +180,7 @@ def _block_pages(numbered: DataFrame, sizes: list[int], page_size: int) -> DataF
     blocks = level = in_blocks(numbered, sizes[0])
     for size in sizes[1:]:
         best = _first_page(in_blocks(level, size), [*_FEED, "block"], page_size)
-        level = materialize(best.drop("position"))
+        level = materialize(best.drop("position"), compression="zstd")
         blocks = blocks.unionByName(level)
     return blocks
 
@@ -166,10 +205,64 @@ def _covering_blocks(ranges: DataFrame, sizes: list[int]) -> DataFrame:
     return blocks
 
 
+def _batches(
+    requests: DataFrame, covering: DataFrame, blocks: DataFrame, page_size: int
+) -> DataFrame:
+    """One row per batch: its ``requests``, and the ``alerts`` of all their blocks, newest first."""
+    n_rows = f"sum(least(block_size, {page_size}))"
+    weights = covering.groupBy("search").agg(
+        F.expr(f"greatest({n_rows}, {_ROWS_PER_BATCH // _REQUESTS_PER_BATCH}) AS weight")
+    )
+    weighed = join_to_aggregate(requests, weights, ["search"]).selectExpr(
+        "org_key",
+        "weight",
+        f"struct({_END} AS latest, {_START} AS earliest, alert_type, search, request_id) request",
+    )
+    queued = with_preceding(weighed, ["org_key"], ["request"], {"ahead": ("sum", "weight")})
+    batched = materialize(
+        queued.selectExpr("org_key", f"ahead div {_ROWS_PER_BATCH} AS batch", "request")
+    )
+    searches = batched.select("batch", "request.search").distinct()
+    needed = materialize(searches.join(covering, "search").select("batch", *_BLOCK).distinct())
+
+    age = "first_event_time IS NULL AS is_undated, -unix_micros(first_event_time) AS age"
+    fetched = join_in_blocks(blocks, needed, _BLOCK, "batch", _PAGES_PER_TASK).selectExpr(
+        *_BATCH, "first_event_time", "id", "moment", "type"
+    )
+    # The lists are held on the heap, so the number of tasks follows the rows and not their bytes.
+    n_tasks = (needed.selectExpr(n_rows).first()[0] or 0) // _ROWS_PER_TASK
+    return (
+        fetched.unionByName(batched, allowMissingColumns=True)
+        .repartition(max(n_tasks, requests.sparkSession.sparkContext.defaultParallelism), *_BATCH)
+        .selectExpr("*", f"if(request IS NULL, struct({age}, id, moment, type), NULL) AS alert")
+        .groupBy(*_BATCH)
+        .agg(
+            F.expr("collect_list(request) AS requests"),
+            F.expr("sort_array(collect_set(alert)) AS alerts"),
+        )
+    )
+
+
+def _cut_pages(batches: DataFrame, page_size: int) -> DataFrame:
+    """Each request's page: the first of its batch's alerts that meet its criteria."""
+    is_found = f"a.moment BETWEEN earliest AND latest AND alert_type IN (a.type, '{ALL_TYPES}')"
+    page = f"slice(filter(alerts, a -> {is_found}), 1, {page_size}).id AS page"
+    # Before an inner explode, Spark would add a filter that cuts every page again.
+    return (
+        batches.selectExpr("alerts", "inline_outer(requests)")
+        .selectExpr("request_id", "search", page)
+        .selectExpr("*", "bigint(size(page)) AS n_returned")
+        .selectExpr("* EXCEPT (page)", "posexplode_outer(page) AS (index, id)")
+        .where("index IS NOT NULL")
+        .selectExpr("* EXCEPT (index)", "index + 1 AS position")
+    )
+
+
 def _summary(requests: DataFrame, ranges: DataFrame, pages: DataFrame) -> DataFrame:
     found = ranges.groupBy("search").agg(F.expr("sum(high - low) AS num_found"))
-    returned = pages.groupBy("search").agg(
-        F.expr("count(*) AS n_returned"),
+    ends = pages.where("position IN (1, n_returned)")
+    returned = ends.groupBy("search").agg(
+        F.expr("max(n_returned) AS n_returned"),
         F.expr("min_by(id, position) AS first_id"),
         F.expr("max_by(id, position) AS last_id"),
     )

@@ -9,7 +9,7 @@ from tacticmap.jobs.alert_export import answer_searches, export_alerts, read_pag
 from tacticmap.operators import ordering, search
 from tacticmap.sources.exports import read_alert_export, read_export_files, read_saved_searches
 from tacticmap.sources.stored import read_table
-from tests.building import NOON, alert, at, table, tuples, values
+from tests.building import NOON, alert, at, shuffled_rows_per_write, table, tuples, values
 
 TICK = timedelta(microseconds=1)
 
@@ -154,3 +154,18 @@ def test_batched_searches_match_searching_one_by_one(unkind_spark, tmp_path, pag
         (98, "unknown_alert_type"),
         (99, "lookback_below_one_day"),
     ]
+
+
+def test_overlapping_pages_are_cut_without_shuffling_them(unkind_spark, tmp_path):
+    alerts = [alert(f"a{n:03}", create_time=at(n), first_event_time=at(n)) for n in range(600)]
+    alerts += [alerts[300], alerts[301] | {"last_update_time": at(1), "severity": 9}]
+    requests = [{"request_id": n, "org_key": "ORG", "requested_at": at(n)} for n in range(350, 600)]
+    inputs = table(unkind_spark, "search_requests", requests), table(unkind_spark, "alerts", alerts)
+    with shuffled_rows_per_write() as shuffled:
+        answer_searches(*inputs, str(tmp_path), page_size=300)
+    pages = [(n, k + 1, f"a{n - k:03}") for n in range(350, 600) for k in range(300)]
+    assert tuples(unkind_spark.read.parquet(f"{tmp_path}/pages")) == pages
+    assert tuples(unkind_spark.read.parquet(f"{tmp_path}/alerts"), "id", "severity") == [
+        (f"a{n:03}", 9 if n == 301 else 5) for n in range(51, 600)
+    ]
+    assert sum(shuffled) < len(pages) / 4
