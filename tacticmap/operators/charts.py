@@ -50,23 +50,27 @@ def tactic_severity_totals(facts: DataFrame) -> DataFrame:
         .groupBy("alert", "device", "tactic", "severity")
         .agg(F.expr("sum(n) AS n"))
     )
-    # An alert or device has at most tactics times severities rows now, so none is hot. Gathering
-    # them lets the subtotals be made distinct without being shuffled.
-    cells = (
-        members.repartition("alert", "device")
-        .selectExpr(
-            "alert",
-            "device",
-            "n",
-            """stack(4, 'both', tactic, severity, 'tactic', tactic, NULL,
-                        'severity', NULL, severity, 'total', NULL, NULL)
-               AS (level, tactic, severity)""",
-        )
-        .groupBy("alert", "device", "level", "tactic", "severity")
-        .agg(F.expr("sum(n) AS n"))
+    # An alert or device has at most tactics times severities rows now, so none is hot. One sorted
+    # pass marks its first row in each subtotal, so no task has to remember whom it has counted.
+    own = "PARTITION BY alert, device ORDER BY tactic, severity"
+    earlier = f"{own} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    cells = members.selectExpr(
+        "*",
+        f"row_number() OVER ({own}) = 1 AS is_first",
+        f"lag(tactic) OVER ({own}) AS last_tactic",
+        f"collect_set(struct(severity)) OVER ({earlier}) AS severities",
+    ).selectExpr(
+        "alert",
+        "device",
+        "n",
+        """stack(4, 'both', tactic, severity, true,
+                    'tactic', tactic, NULL, is_first OR tactic IS DISTINCT FROM last_tactic,
+                    'severity', NULL, severity, NOT array_contains(severities, struct(severity)),
+                    'total', NULL, NULL, is_first)
+           AS (level, tactic, severity, is_new)""",
     )
     return cells.groupBy("level", "tactic", "severity").agg(
         F.expr("sum(n) AS n_facts"),
-        F.expr("count(alert) AS n_alerts"),
-        F.expr("count(device) AS n_devices"),
+        F.expr("count(alert) FILTER (WHERE is_new) AS n_alerts"),
+        F.expr("count(device) FILTER (WHERE is_new) AS n_devices"),
     )

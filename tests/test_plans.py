@@ -4,11 +4,11 @@ import re
 
 import pytest
 
-from tacticmap.operators import triage
+from tacticmap.operators import charts, triage
 from tacticmap.operators.joins import broadcast_if_small, join_salting_hot_keys, join_to_aggregate
 from tacticmap.plans.inputs import alerts_and_catalog, stored_facts
 from tacticmap.plans.listing import named_queries
-from tests.building import final_plan, tuples
+from tests.building import final_plan, frame, tuples
 
 
 @pytest.fixture
@@ -58,6 +58,20 @@ def test_alerts_are_read_once_and_without_their_hashes(plan_of, name):
     assert "sha256" not in scan
 
 
+def test_subtotals_keep_no_entry_per_alert_and_level(spark):
+    rows = [
+        ([None, "x", "y"][n % 3], [None, 1, 2, 3][n % 4], f"a{n // 5}", n % 7 or None)
+        for n in range(100)
+    ]
+    facts = frame(spark, "tactic string, severity int, id string, device_id bigint", rows * 2)
+    totals = charts.tactic_severity_totals(facts)
+    assert not re.search(r"Aggregate\(keys?=\[alert[^]]*level", final_plan(totals))
+    cube = """SELECT array('both', 'tactic', 'severity', 'total')[int(grouping_id())], tactic,
+                     severity, count(*), count(DISTINCT id), count(DISTINCT device_id)
+              FROM {facts} GROUP BY CUBE (tactic, severity)"""
+    assert tuples(totals) == tuples(spark.sql(cube, facts=facts))
+
+
 def test_a_search_pushes_its_criteria_into_the_scan(plan_of):
     plan = plan_of("group_alerts")
     assert "GreaterThanOrEqual(create_time," in plan and "GreaterThanOrEqual(severity,1)" in plan
