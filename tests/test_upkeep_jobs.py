@@ -9,7 +9,16 @@ from tacticmap.jobs.alert_export import export_alerts
 from tacticmap.jobs.layer_backfill import backfill_layers
 from tacticmap.jobs.retention import AlertRetention
 from tacticmap.sources.exports import read_alert_export, read_saved_searches, write_alert_export
-from tests.building import NOON, alert, at, shuffled_rows_per_write, table, technique, tuples, values
+from tests.building import (
+    NOON,
+    alert,
+    at,
+    shuffled_rows_per_write,
+    table,
+    technique,
+    tuples,
+    values,
+)
 from tests.failing import stopping_at_commit, stopping_before_publishing
 
 
